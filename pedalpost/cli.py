@@ -15,7 +15,7 @@ from pedalpost.session import build_session
 from pedalpost.sources.languages import load_vocabulary, read_languages
 from pedalpost.sources.lines import read_lines, read_located_lines, stream_lines
 from pedalpost.sources.tables import load_table
-from pedalpost.streaming import bikes, demand, intake, posts
+from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
 
 Options = argparse.Namespace
@@ -158,7 +158,7 @@ def _stream_writer(spark: SparkSession, options: Options) -> DataStreamWriter:
         case "sessions":
             return bikes.maintain_sessions(trips, bikes.session_table(spark, path))
         case "turnarounds":
-            return bikes.append_turnarounds(trips, path)
+            return turnarounds.append_turnarounds(trips, path)
     raise ValueError(f"unknown streaming job {options.job}")
 
 

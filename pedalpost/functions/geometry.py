@@ -11,6 +11,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def unsigned_zero(number: Column) -> Column:
+    """Turn -0.0 into 0.0. Joins take the two as equal, but windows and array functions do not."""
+    return number + 0.0
+
+
 def length(dx: Column, dy: Column) -> Column:
     """The Euclidean length of a vector."""
     return F.sqrt(dx * dx + dy * dy)

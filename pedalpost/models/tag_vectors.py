@@ -27,9 +27,9 @@ _ROWS_PER_PRODUCT = 256
 def similar_tags(posts: DataFrame, count: int = 5, one_in: int = 20_000) -> DataFrame:
     """Return ``tag, relation, place, similar_tag, similarity``: what could be used instead.
 
-    The relation ``substitute`` lists a tag's ``count`` closest established tags by cosine. A tag
-    is established, and so worth suggesting, if it has one in ``one_in`` of all uses. The relation
-    ``spelling`` leads from every variant in case, spaces or hyphens to the usual spelling.
+    The relation ``substitute`` lists the ``count`` established tags with the highest positive
+    cosine. A tag is established, and so worth suggesting, if it has one in ``one_in`` of all uses.
+    The relation ``spelling`` leads from a variant in case, spaces or hyphens to the usual one.
     """
     tags = materialize(tag_vectors(tag_sets(posts)))
     found = _substitutes(tags, count, one_in).withColumn("relation", F.lit("substitute"))

@@ -38,7 +38,7 @@ def _hourly_profiles(trips: DataFrame) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, kinds: int, restarts: int) -> DataFrame:
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     models = (

@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pedalpost.functions.geometry import unsigned_zero
+
 
 def cell_index(coordinate: Column, cell_size: Column | float) -> Column:
     """The number of the cell along one axis, as a double so that no outlier can overflow it."""
-    return F.rint(coordinate / cell_size)
+    return unsigned_zero(F.rint(coordinate / cell_size))
 
 
 def z_order(x: Column, y: Column) -> Column:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalpost.functions.geometry import distance
+from pedalpost.functions.geometry import distance, unsigned_zero
 from pedalpost.operators.joins import lookup
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.operators.spatial.grid import cell_index, z_order
@@ -25,6 +25,7 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
 
     Neighbours are placed by distance and then by id.
     """
+    points = points.withColumns({axis: unsigned_zero(F.col(axis)) for axis in _SPOT})
     # Points on one spot share a search for one more than is wanted, as each must skip itself.
     # Ties go to the smallest ids, so the other points of a spot are nobody's neighbours.
     wanted = count + 1

@@ -6,12 +6,12 @@ rows rather than as an array, since nothing limits how many rows share an id.
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.functions.posts import tag_text
 from pedalpost.operators.graph.communities import communities
+from pedalpost.operators.itemsets import frequent_itemsets
 from pedalpost.operators.joins import lookup, with_group_size
 from pedalpost.operators.pairs import member_pairs
 from pedalpost.operators.ranking import top_per_group
@@ -72,37 +72,21 @@ def tag_association_rules(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     sets = tag_sets(posts)
     set_count = sets.select("post_id").distinct().count()
-    frequent = materialize(_frequent_combinations(sets, max(2, math.ceil(set_count / one_in))))
-    combination, together = F.col("combination"), F.col("post_count")
+    min_posts = max(2, math.ceil(set_count / one_in))
+    frequent = frequent_itemsets(sets.toDF("basket", "item"), min_posts)
     rules = (
-        frequent.where(F.size(combination) > 1)
-        .withColumn("tag", F.explode(combination))
-        .select(F.array_remove(combination, F.col("tag")), F.array("tag"), together)
+        frequent.where(F.size("items") > 1)
+        .withColumn("tag", F.explode("items"))
+        .select(F.array_remove("items", F.col("tag")), F.array("tag"), "baskets")
         .toDF("given", "suggested", "post_count")
     )
     rules = lookup(rules, frequent.toDF("given", "given_count"), ["given"])
     rules = lookup(rules, frequent.toDF("suggested", "suggested_count"), ["suggested"])
-    confidence = together / F.col("given_count")
+    confidence = F.col("post_count") / F.col("given_count")
     return rules.select(
         tag_text(F.col("given")).alias("antecedent"),
         F.col("suggested")[0].alias("consequent"),
-        together,
+        "post_count",
         confidence.alias("confidence"),
         (confidence * set_count / F.col("suggested_count")).alias("lift"),
     )
-
-
-def _frequent_combinations(sets: DataFrame, min_posts: int) -> DataFrame:
-    """Return ``combination, post_count``. Rare tags go first, which bounds every basket."""
-    common = sets.groupBy("tag").count().where(F.col("count") >= min_posts)
-    baskets = materialize(
-        lookup(sets, common, ["tag"], "left_semi")
-        .groupBy("post_id")
-        .agg(F.collect_list("tag").alias("items"))
-    )
-    basket_count = baskets.count()
-    if basket_count == 0:
-        return baskets.select("items", "post_id").toDF("combination", "post_count")
-    # The miner takes a share and turns it back into a count; the half absorbs the float error.
-    model = FPGrowth(minSupport=(min_posts - 0.5) / basket_count).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items"), "freq").toDF("combination", "post_count")

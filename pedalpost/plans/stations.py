@@ -6,7 +6,7 @@ The register may list one id several times. Joins to its raw rows multiply trips
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total
@@ -67,20 +67,21 @@ def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.select("trip_id", "duration", *details)
 
 
-def trip_ends(trips: DataFrame) -> DataFrame:
+def trip_ends(trips: DataFrame, *kept: str) -> DataFrame:
     """One row ``terminal, name, time, is_start`` per end of a trip that names a terminal."""
-    start, end = (
-        F.struct(
-            F.col(f"{end}_terminal").alias("terminal"),
-            F.col(f"{end}_station").alias("name"),
-            F.col(f"{end}_date").alias("time"),
-        )
-        for end in TRIP_ENDS
-    )
+
+    def at_this_end(field: str) -> Column:
+        return F.when(F.col("is_start"), F.col(f"start_{field}")).otherwise(F.col(f"end_{field}"))
+
     return (
         trips.withColumn("is_start", F.explode(F.lit([True, False])))
-        .select(F.when(F.col("is_start"), start).otherwise(end).alias("end"), "is_start")
-        .select("end.*", "is_start")
+        .select(
+            at_this_end("terminal").alias("terminal"),
+            at_this_end("station").alias("name"),
+            at_this_end("date").alias("time"),
+            "is_start",
+            *kept,
+        )
         .dropna(subset="terminal")
     )
 

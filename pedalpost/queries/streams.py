@@ -15,7 +15,7 @@ from pedalpost.queries.shared_sql import (
 )
 from pedalpost.sources.languages import load_vocabulary
 from pedalpost.sources.tables import load_table
-from pedalpost.streaming import bikes, demand, intake, posts
+from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.replay import replay_files, replay_table
 from pedalpost.workspace import scratch_path
 
@@ -131,5 +131,5 @@ WHERE a.trip_id <> b.trip_id
 def stream_bike_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken out again within 15 minutes of their return, matched as trips arrive."""
     path = scratch_path(spark, "turnarounds")
-    replay_table(spark, data_dir, "trips", partial(bikes.append_turnarounds, path=path))
-    return bikes.read_turnarounds(spark, path)
+    replay_table(spark, data_dir, "trips", partial(turnarounds.append_turnarounds, path=path))
+    return turnarounds.read_turnarounds(spark, path)

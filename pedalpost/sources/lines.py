@@ -99,7 +99,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
     if "file_name" in text.columns:
         name, part = F.col("file_name"), F.split_part(stored_name, F.lit("-"), F.lit(2))
     else:
-        name, part = stored_name, F.lit(0)
+        # The metadata spells names as in a URI, where unlike in a form a plus stands for itself.
+        decoded = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
+        name, part = F.when(stored_name.contains("%"), decoded).otherwise(stored_name), F.lit(0)
     raw = F.col("value")
     line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
     return text.select(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pedalpost.functions.clock import seconds_between, time_slot
 from pedalpost.operators.intervals import session_pieces
+from pedalpost.operators.joins import lookup
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.streaming.runs import append_to, read_appended, update_table
+from pedalpost.streaming.runs import for_each_batch, time_span
 
 
 def position_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -28,7 +28,7 @@ def maintain_positions(trips: DataFrame, table: KeyedTable) -> DataStreamWriter:
     def publish(changed: DataFrame, _batch_id: int) -> None:
         table.merge(changed.select("bike_id", "latest.*"))
 
-    return update_table(sightings, table, publish, "update")
+    return for_each_batch(sightings, table.path, publish, "update")
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -47,12 +47,15 @@ def maintain_sessions(
     """
 
     def extend(rides: DataFrame, batch_id: int) -> None:
-        stored = table.read().join(rides.select("bike_id").distinct(), "bike_id", "left_semi")
+        earliest, latest = time_span(rides, "start_date", "end_date", gap_seconds)
+        in_reach = (F.col("session_end") > earliest) & (F.col("session_start") < latest)
+        ridden = rides.select("bike_id").distinct()
+        stored = lookup(table.read().where(in_reach), ridden, ["bike_id"], "left_semi")
         changes = _session_changes(stored, rides, gap_seconds)
         table.merge(changes, deleted=F.isnull("trip_count"), batch_id=batch_id)
 
     usable = trips.where(F.isnotnull("bike_id") & (F.col("start_date") <= F.col("end_date")))
-    return update_table(usable.select("bike_id", "start_date", "end_date"), table, extend)
+    return for_each_batch(usable.select("bike_id", "start_date", "end_date"), table.path, extend)
 
 
 def _session_changes(stored: DataFrame, rides: DataFrame, gap_seconds: int) -> DataFrame:
@@ -83,34 +86,3 @@ def _session_changes(stored: DataFrame, rides: DataFrame, gap_seconds: int) -> D
     return touched.withColumn("session_start", every_start).select(
         "bike_id", "session_start", "session_end", trip_count.alias("trip_count")
     )
-
-
-def append_turnarounds(
-    trips: DataFrame, path: str, within_seconds: int = 15 * 60
-) -> DataStreamWriter:
-    """Append each return of a bike that is followed soon by a departure from the same terminal.
-
-    The join key includes a time slot as long as the allowed wait. A return looks into its own
-    slot and the next, and so never meets the bike's whole history at that terminal.
-    """
-    place = ["bike_id", "terminal"]
-    returns = trips.select("bike_id", "end_terminal", "trip_id", "end_date").dropna()
-    returns = returns.toDF(*place, "returning_trip", "returned_at").distinct()
-    departures = trips.select("bike_id", "start_terminal", "trip_id", "start_date").dropna()
-    departures = departures.toDF(*place, "departing_trip", "departed_at").distinct()
-
-    returned_at, departed_at = F.col("returned_at"), F.col("departed_at")
-    own_slot = time_slot(returned_at, within_seconds)
-    matches = (
-        returns.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .join(departures.withColumn("slot", time_slot(departed_at, within_seconds)), [*place, "slot"])
-        .where(F.col("returning_trip") != F.col("departing_trip"))
-        .where(seconds_between(returned_at, departed_at).between(0, within_seconds))
-    )
-    return append_to(matches.select(*place, "returning_trip", "departing_trip").distinct(), path)
-
-
-def read_turnarounds(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``append_turnarounds`` writes."""
-    schema = "bike_id bigint, terminal bigint, returning_trip bigint, departing_trip bigint"
-    return read_appended(spark, path, schema)

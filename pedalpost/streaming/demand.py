@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pedalpost.plans.demand import landmark_departures
 from pedalpost.plans.riders import HEAVY_USE_SECONDS, rider_totals
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.streaming.runs import update_table
+from pedalpost.streaming.runs import for_each_batch, time_span
 
 
 def heavy_user_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -25,7 +25,7 @@ def maintain_heavy_users(
         # the batch saves its state.
         table.merge(changed_totals, deleted=F.col("total_duration") <= seconds)
 
-    return update_table(rider_totals(trips), table, publish, "update")
+    return for_each_batch(rider_totals(trips), table.path, publish, "update")
 
 
 def departure_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -44,12 +44,13 @@ def maintain_departures(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read().withColumnRenamed("departures", "stored")
+        span = time_span(batch, "start_date", "start_date", margin_seconds=3600)
+        stored = table.read().where(F.col("hour_start").between(*span))
         updated = (
             landmark_departures(batch, stations)
-            .join(stored, list(table.keys), "left")
+            .join(stored.withColumnRenamed("departures", "stored"), list(table.keys), "left")
             .withColumn("departures", F.col("departures") + F.zeroifnull("stored"))
         )
         table.merge(updated.drop("stored"), batch_id=batch_id)
 
-    return update_table(trips.select("start_terminal", "start_date"), table, add)
+    return for_each_batch(trips.select("start_terminal", "start_date"), table.path, add)

@@ -10,7 +10,7 @@ from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.delimited import accepted, rejected, validate
 from pedalpost.sources.lines import with_positions
 from pedalpost.sources.tables import TRIP_COLUMNS, table_schema
-from pedalpost.streaming.runs import update_table
+from pedalpost.streaming.runs import for_each_batch
 
 
 def intake_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -33,7 +33,7 @@ def maintain_trips(lines: DataFrame, table: KeyedTable, quarantine: str) -> Data
         outdated = [F.col("trip_id") == F.col("stored_id"), F.col("file_name") < F.col("stored_file")]
         table.merge(delivered.join(stored, outdated, "left_anti"), batch_id=batch_id)
 
-    return update_table(lines, table, take_in)
+    return for_each_batch(lines, table.path, take_in)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

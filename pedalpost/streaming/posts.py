@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pedalpost import filesystem
 from pedalpost.plans.languages import REPORT_TOP, REPORT_YEARS, rank_languages
 from pedalpost.plans.tags import post_tags
 from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.posts import parse_tagged_posts
-from pedalpost.streaming.runs import append_to, read_appended, update_table
+from pedalpost.streaming.runs import for_each_batch, resumable
 
 
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,14 +37,16 @@ def maintain_language_report(
     def publish(all_counts: DataFrame, _batch_id: int) -> None:
         table.replace(rank_languages(all_counts, top))
 
-    return update_table(counts, table, publish, "complete")
+    return for_each_batch(counts, table.path, publish, "complete")
 
 
 def append_post_tags(lines: DataFrame, path: str) -> DataStreamWriter:
     """Append each tag of arriving dump files exactly once; ill-formed lines are passed over."""
-    return append_to(post_tags(parse_tagged_posts(lines, "file_name"), "file_name"), path)
+    occurrences = post_tags(parse_tagged_posts(lines, "file_name"), "file_name")
+    return resumable(occurrences, path).format("parquet").option("path", path)
 
 
 def read_post_tags(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``append_post_tags`` writes."""
-    return read_appended(spark, path, "file_name string, year int, tag string")
+    """The table that ``append_post_tags`` writes, which is empty before its first run."""
+    paths = [path] if filesystem.list_names(spark, path) else []
+    return spark.read.schema("file_name string, year int, tag string").parquet(*paths)

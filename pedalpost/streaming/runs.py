@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pedalpost import filesystem
-from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.lines import ANY_AGE
 from pedalpost.sources.tables import table_schema
 
@@ -20,30 +19,27 @@ def stream_table(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def update_table(
+def for_each_batch(
     stream: DataFrame,
-    table: KeyedTable,
+    path: str,
     apply_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """Hand each micro-batch to ``apply_batch``, keeping the stream's progress with the table."""
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{table.path}/_progress")
-        .foreachBatch(apply_batch)
-    )
+    """Hand each micro-batch to ``apply_batch``, which writes the table at ``path``."""
+    return resumable(stream, path).outputMode(output_mode).foreachBatch(apply_batch)
 
 
-def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet table through Spark's file sink, which shows each batch exactly once."""
-    writer = stream.writeStream.format("parquet")
-    return writer.options(path=path, checkpointLocation=f"{path}/_progress")
+def resumable(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Keep a stream's progress inside the table that it writes, so the two cannot be parted."""
+    return stream.writeStream.option("checkpointLocation", f"{path}/_progress")
 
 
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``append_to`` has written, which is nothing before the first run."""
-    paths = [path] if filesystem.list_names(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths)
+def time_span(batch: DataFrame, first: str, last: str, margin_seconds: int) -> tuple[Column, Column]:
+    """Return constant bounds around a batch's times, by which stored rows can be skipped unread."""
+    margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+    bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
+    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    return earliest - margin, latest + margin
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,15 +1,88 @@
-"""Comparing results, and reading a data folder without Spark."""
+"""Writing and reading data folders without Spark, and comparing results."""
 
 import contextlib
+import io
 import math
 from collections.abc import Iterator
+from pathlib import Path
+from xml.sax.saxutils import quoteattr
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpost.sources.tables import TABLES
 
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.shuffle.partitions": "4",
+}
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def write_tables(folder: Path, **rows: list[tuple]) -> str:
+    """Write a data folder; a table that is not given is empty."""
+    for name, columns in TABLES.items():
+        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
+        records = [dict(zip(columns, row)) for row in rows.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """Build a DataFrame from tuples and a schema such as ``id bigint, name string``."""
+    fields = [column.split() for column in schema.split(",")]
+    arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write text files, given as lists of lines, into a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
+def trip_line(trip_id: int, duration: int) -> str:
+    """Return a valid line of a trip file."""
+    return f"{trip_id},{duration},2023-01-01 8:0,A,1,2023-01-01 8:5,B,2,7,Customer,z"
+
+
+def post_line(post_id: int, year: int, tags: str) -> str:
+    """Return a valid line of a post dump."""
+    return f'  <row Id="{post_id}" CreationDate="{year}-06-01T12:00:00.000" Tags={quoteattr(tags)} />'
+
+
+def archive_rows(files: dict[str, list[str]]) -> list[tuple]:
+    """Return the rows ``file_name, byte_offset, line`` of text files."""
+    rows = []
+    for name, lines in files.items():
+        offset = 0
+        for line in lines:
+            rows.append((name, offset, line))
+            offset += len(line.encode()) + 1
+    return rows
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with one view per table of a data folder."""
@@ -19,6 +92,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """Run SQL over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> list:
     """Sort by the exact values first, so that float noise cannot change the order."""
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
