@@ -17,6 +17,7 @@ from pedalpost.sources.lines import read_lines, read_located_lines, stream_lines
 from pedalpost.sources.tables import load_table
 from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
+from pedalpost.workspace import discard_scratch
 
 Options = argparse.Namespace
 
@@ -25,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, start a session and run the chosen job."""
     options = build_parser().parse_args(arguments)
     with build_session(options.master, dict(options.conf)) as spark:
-        options.run(spark, options)
+        try:
+            options.run(spark, options)
+        finally:
+            discard_scratch(spark)
 
 
 def _bike_report(spark: SparkSession, options: Options) -> None:
@@ -139,7 +143,7 @@ def _stream_writer(spark: SparkSession, options: Options) -> DataStreamWriter:
             return posts.append_post_tags(stream_lines(spark, inbox), path)
         case "trip-intake":
             table = intake.intake_table(spark, path)
-            return intake.maintain_trips(stream_lines(spark, inbox), table, options.quarantine)
+            return intake.maintain_trips(stream_lines(spark, inbox), table)
         case "language-report":
             return posts.maintain_language_report(
                 stream_table(spark, inbox, "posts"),
@@ -256,7 +260,7 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, purpose, *further_paths in (
         ("post-tags", "append the tags of XML dump files"),
-        ("trip-intake", "keep the latest version of each trip of CSV files", "quarantine"),
+        ("trip-intake", "keep the latest version of each trip of CSV files"),
         ("language-report", "rank the languages of Parquet posts", "data_dir"),
         ("departures", "count Parquet trips per town and hour", "data_dir"),
         ("heavy-users", "list the heavy users of Parquet trips"),

@@ -7,6 +7,7 @@ doubles, partial times. Each conversion therefore checks the spelling before it
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pedalpost.functions.columns import evaluated_once
 from pedalpost.functions.geometry import is_finite
 
 _INTEGER = r" *[+-]?[0-9]+ *"
@@ -28,18 +29,10 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(valid & is_finite(value) if data_type == "double" else valid, value)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly ``value`` so that later filters read it instead of recomputing it.
-
-    Filter pushdown copies a projected expression into every condition that mentions it, but it
-    stops at a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def or_fail(value: Column, valid: Column, message: Column) -> Column:
-    """Select ``value``, failing the job with ``message`` on any row that is not ``valid``.
+def or_fail(value: Column, valid: Column, problem: Column, line: Column) -> Column:
+    """Select the ``value`` of a ``line``, failing the job with ``problem`` unless it is ``valid``.
 
     The check runs whichever of the value's fields the rest of the query reads or filters on.
     """
+    message = F.format_string("malformed line in %s (%s): %s", F.input_file_name(), problem, line)
     return evaluated_once(F.when(valid, value).otherwise(F.raise_error(message)))

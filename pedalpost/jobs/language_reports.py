@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalpost.operators.positions import head_per_block
 from pedalpost.plans.languages import REPORT_TOP, REPORT_YEARS, language_ranking
 from pedalpost.plans.tags import post_tags
-from pedalpost.sources.lines import read_lines
+from pedalpost.sources.lines import read_text
 from pedalpost.sources.posts import is_candidate, parse_tagged_posts
 
 PREVIEW_YEARS = (2008, 2019)
@@ -24,7 +24,7 @@ def language_report(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the languages in one pass over the dump; only partial counts are shuffled."""
-    posts = parse_tagged_posts(read_lines(spark, posts_path), strict=strict)
+    posts = parse_tagged_posts(read_text(spark, posts_path), strict=strict)
     return language_ranking(post_tags(posts), vocabulary, years, top)
 
 

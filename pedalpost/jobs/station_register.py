@@ -23,7 +23,7 @@ def sync_register(register: KeyedTable, edition_path: str) -> DataFrame:
     """
     lines = read_lines(register.spark, edition_path)
     delivered = accepted(validate(lines, STATION_COLUMNS), *PLACE)
-    edition = materialize(last_delivered(delivered, "station_id").drop("file_name"))
+    edition = materialize(last_delivered(delivered, "station_id").drop(*PLACE))
     before = register.read()
     register.merge(edition)
     return compare_editions(before, edition)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.posts import post_year, tag_array
-from pedalpost.operators.positions import PLACE, last_delivered
 from pedalpost.plans.tags import post_tags
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.sources.lines import read_lines
-from pedalpost.sources.posts import parse_posts, parse_tagged_posts
+from pedalpost.sources.lines import read_text
+from pedalpost.sources.posts import parse_tagged_posts, read_latest_posts
 
 
 def write_post_tags(posts: DataFrame, target: str, by_year: bool = False) -> None:
@@ -24,7 +23,7 @@ def export_post_tags(
     spark: SparkSession, posts_path: str, target: str, by_year: bool = False, strict: bool = False
 ) -> None:
     """Write the tags of a dump, of every year and whether or not they are languages."""
-    posts = parse_tagged_posts(read_lines(spark, posts_path), strict=strict)
+    posts = parse_tagged_posts(read_text(spark, posts_path), strict=strict)
     write_post_tags(posts, target, by_year)
 
 
@@ -43,8 +42,7 @@ def refresh_post_tags(table: KeyedTable, posts_path: str) -> None:
 
     A post that no longer has a year or a tag loses its rows.
     """
-    posts = parse_posts(read_lines(table.spark, posts_path), *PLACE).dropna(subset="post_id")
-    changes = last_delivered(posts, "post_id").select(
+    changes = read_latest_posts(table.spark, posts_path).select(
         "post_id",
         post_year(F.col("creation_date")).alias("year"),
         F.explode_outer(tag_array(F.col("tags"))).alias("tag"),

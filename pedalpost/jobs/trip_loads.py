@@ -33,7 +33,7 @@ def trip_table(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_trips(table: KeyedTable, files_path: str) -> None:
     """Let the last valid line of each trip id replace that id's stored rows, or add it."""
     delivered = accepted(validate(read_lines(table.spark, files_path), TRIP_COLUMNS), *PLACE)
-    table.merge(last_delivered(delivered, "trip_id").drop("file_name"))
+    table.merge(last_delivered(delivered, "trip_id").drop(*PLACE))
 
 
 def load_new_files(

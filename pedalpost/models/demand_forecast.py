@@ -30,7 +30,8 @@ def forecast_held_out_demand(
     on_weekday = [total(F.when(F.weekday(day) == weekday, actual)) for weekday in _WEEKDAYS]
     network = history.agg(*on_weekday).first()
     prior = [_PRIOR_TRIPS * (count + 1) / (sum(network) + 7) for count in network]
-    shares = [(own + extra) / (F.sum(actual) + _PRIOR_TRIPS) for own, extra in zip(on_weekday, prior)]
+    all_trips = F.sum(actual) + _PRIOR_TRIPS
+    shares = [(own + extra) / all_trips for own, extra in zip(on_weekday, prior)]
 
     # Days without trips have no row, so the weights of all weeks are summed as a series.
     decay = F.lit(0.5 ** (1 / half_life_weeks))

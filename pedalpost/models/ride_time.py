@@ -35,7 +35,8 @@ def predict_held_out_durations(trips: DataFrame, stations: DataFrame) -> DataFra
         residual = log_duration - estimate
         effect = fit_group_effect(rides.where(~is_held_out), keys, residual, name, prior_rows)
         rides, estimate = effect.attach(rides), estimate + F.col(name)
-    return rides.where(is_held_out).select("trip_id", "duration", F.exp(estimate).alias("predicted"))
+    predicted = F.exp(estimate).alias("predicted")
+    return rides.where(is_held_out).select("trip_id", "duration", predicted)
 
 
 def _features(rides: DataFrame, stations: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def tag_vectors(sets: DataFrame) -> DataFrame:
     dimension = F.pmod(F.hash("dst"), F.lit(DIMENSIONS))
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda index: (F.zeroifnull(F.try_element_at("values", index)) / F.col("norm")).cast("float"),
-    )
+        lambda index: F.zeroifnull(F.try_element_at("values", index)) / F.col("norm"),
+    ).cast("array<float>")
     vectors = (
         links.where(information > 0)
         .groupBy(F.col("src").alias("tag"), dimension.alias("dimension"))

@@ -21,7 +21,7 @@ def first_held_out_day(rows: DataFrame, day: Column, days: int = HELD_OUT_DAYS)
 def is_customer() -> Column:
     """True for a casual customer's trip, false for a subscriber's, and null for anything else."""
     kind = F.col("subscription_type")
-    return F.when(kind.rlike(r"(?i)^customer\z"), True).when(kind.rlike(r"(?i)^subscriber\z"), False)
+    return F.when(kind.rlike(r"(?i)^(customer|subscriber)\z"), kind.rlike("(?i)^customer"))
 
 
 class GroupEffect(NamedTuple):

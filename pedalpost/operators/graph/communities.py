@@ -31,7 +31,7 @@ def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
         grouping = grouping.withColumn("community", F.col("node"))
         for to_larger in _SWEEPS_TO_LARGER:
             grouping = materialize(_sweep(graph, grouping, total_weight, to_larger))
-        graph = materialize(_contract(graph, grouping))
+        graph = materialize(_collapse(graph, grouping))
         gain = _modularity(graph, total_weight) - quality
         if gain > 0:
             quality += gain
@@ -78,7 +78,7 @@ def _with_communities(graph: DataFrame, grouping: DataFrame) -> DataFrame:
     return lookup(graph, labels.toDF("dst", "dst_community"), ["dst"])
 
 
-def _contract(graph: DataFrame, grouping: DataFrame) -> DataFrame:
+def _collapse(graph: DataFrame, grouping: DataFrame) -> DataFrame:
     merged = _with_communities(graph, grouping).groupBy("src_community", "dst_community")
     return merged.sum("weight").toDF("src", "dst", "weight")
 

@@ -5,28 +5,58 @@ needs a logarithmic number of passes even on a long chain. A node's neighbours a
 aggregated, never gathered, so a hub costs no more per edge than any other node.
 """
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.operators.joins import lookup
 from pedalpost.workspace import materialize
 
+_BATCHES_PER_MERGE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node, component`` for every node with an edge to another one.
 
-    Direction is ignored, and a component is named by its smallest node.
+    Direction is ignored, and a component is named by its smallest node. Collapse repeated edges
+    first if there may be very many copies of one.
     """
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    links = materialize(links.distinct())
+    links = materialize(_merge_locally(links))
     while not _forms_stars(links):
         links = materialize(_small_star(_large_star(links)))
     centres = links.select("low").distinct()
     return links.union(centres.select("low", "low")).toDF("node", "component")
 
 
+def _merge_locally(links: DataFrame) -> DataFrame:
+    """Replace each run of links by stars that connect the same nodes, before any pass is paid for.
+
+    Neighbours tend to have nearby ids, so a range of the links often holds whole components.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in itertools.batched(batches, _BATCHES_PER_MERGE):
+            ends = [column.to_numpy() for column in pa.Table.from_batches(run).columns]
+            nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+            numbers, root = numbers.reshape(2, -1), np.arange(len(nodes))
+            while (numbers[0] != numbers[1]).any():
+                np.minimum.at(root, numbers.max(axis=0), numbers.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                numbers = root[numbers]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=run[0].schema)
+
+    return links.repartitionByRange("low", "high").mapInArrow(to_stars, links.schema)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 

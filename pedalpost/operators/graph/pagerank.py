@@ -43,25 +43,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _iterate(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """Take one cycle of steps, keeping every iterate in a column of its own."""
+    kept = [F.expr(f"max({name}) FILTER (WHERE stays) AS {name}") for name in _ITERATES]
     state = scores.toDF("src", _ITERATES[0])
-    for step, name in enumerate(_ITERATES[1:], start=1):
-        kept = [F.max(F.when(F.col("stays"), F.col(old))).alias(old) for old in _ITERATES[:step]]
-        inflow = F.zeroifnull(F.sum(F.col("share") * F.col(_ITERATES[step - 1])))
-        state = (
-            lookup(links, state, ["src"])
-            .groupBy(F.col("dst").alias("src"))
-            .agg(*kept, (inflow * damping + (1 - damping)).alias(name))
-        )
+    for step, (old, new) in enumerate(itertools.pairwise(_ITERATES), start=1):
+        score = F.expr(f"zeroifnull(sum(share * {old}))") * damping + (1 - damping)
+        messages = lookup(links, state, ["src"]).groupBy(F.col("dst").alias("src"))
+        state = messages.agg(*kept[:step], score.alias(new))
     return state
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[Column, float]:
     """Return the best mix of the iterates and the root mean square change that it leaves."""
-    changes = [F.col(new) - F.col(old) for old, new in itertools.pairwise(_ITERATES)]
+    changes = [f"({new} - {old})" for old, new in itertools.pairwise(_ITERATES)]
+    pairs = itertools.combinations_with_replacement(changes, 2)
+    means = iterates.selectExpr(*(f"zeroifnull(sum({a} * {b}) / count(*))" for a, b in pairs))
     rows, columns = np.triu_indices(len(changes))
-    means = [F.zeroifnull(F.avg(changes[i] * changes[j])) for i, j in zip(rows, columns)]
     products = np.zeros((len(changes), len(changes)))
-    products[rows, columns] = products[columns, rows] = iterates.agg(*means).first()
+    products[rows, columns] = products[columns, rows] = means.first()
     if not products.diagonal().all():
         return F.col(_ITERATES[-1]), 0.0
 

@@ -85,9 +85,8 @@ def _summaries(
     lookbacks: dict[str, Lookback], values: dict[str, Column], window: WindowSpec, last_row: int
 ) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-    return F.struct(
-        *(lookbacks[name].aggregate(value).over(frame).alias(name) for name, value in values.items())
-    )
+    aggregates = {name: lookbacks[name].aggregate(value) for name, value in values.items()}
+    return F.struct(*(aggregate.over(frame).alias(name) for name, aggregate in aggregates.items()))
 
 
 def _carried_over(

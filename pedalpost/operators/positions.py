@@ -43,4 +43,4 @@ def head_per_block(lines: DataFrame, block_bytes: int, count: int) -> DataFrame:
 def last_delivered(records: DataFrame, key: str) -> DataFrame:
     """Keep each key's record from the last line of the last file by name."""
     latest_first = [F.desc(column) for column in PLACE]
-    return top_per_group(records, [key], latest_first, 1).drop("position", "place")
+    return top_per_group(records, [key], latest_first, 1).drop("place")

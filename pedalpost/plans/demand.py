@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total, whole_quotient
-from pedalpost.functions.clock import day_of, hour_start, iso_weekday, midnight, month_text
+from pedalpost.functions.clock import (
+    day_of,
+    hour_start,
+    iso_weekday,
+    midnight,
+    month_of,
+    month_text,
+)
+from pedalpost.functions.columns import named
 from pedalpost.functions.text import lower_case
 from pedalpost.operators.intervals import coverage
 from pedalpost.operators.ranking import top_per_group
@@ -69,9 +77,10 @@ def peak_rides_in_progress(trips: DataFrame) -> DataFrame:
     """Each day's largest number of rides under way at once, and when it was first reached."""
     start, end, day = F.col("start"), F.col("end"), F.col("day")
     rides = trips.select("start_date", "end_date").toDF("start", "end").where(start < end)
+    midnights_passed = F.datediff(day_of(end), day_of(start))
     daily_stretches = (
         coverage(rides)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(day_of(end), day_of(start)))))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), midnights_passed)))
         .withColumn("day", F.date_add(day_of(start), "offset"))
         .where(midnight(day) < end)
         .select(day, "depth", F.greatest(start, midnight(day)))
@@ -85,23 +94,24 @@ def ridership_rollup(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips, distinct bikes and ride time by town and month, by town, and in total."""
     per_bike = (
         with_start_landmark(trips, stations)
-        .withColumn("month", month_text(F.col("start_date")))
-        .fillna(UNKNOWN, ["landmark", "month"])
-        .groupBy("landmark", "month", "bike_id")
+        .fillna(UNKNOWN, "landmark")
+        .groupBy("landmark", month_of(F.col("start_date")).alias("month"), "bike_id")
         .agg(F.count("*").alias("trips"), F.sum("duration").alias("seconds"))
     )
+    labels = {
+        "landmark": F.col("landmark"),
+        "month": F.coalesce(month_text(F.col("month")), F.lit(UNKNOWN)),
+    }
+    measures = {
+        "trip_count": total("trips"),
+        "bike_count": F.count_distinct("bike_id"),
+        "total_duration": total("seconds"),
+    }
 
     def level(name: str, *keys: str) -> DataFrame:
-        labels = [key if key in keys else F.lit("all").alias(key) for key in ("landmark", "month")]
-        return (
-            per_bike.groupBy(*keys)
-            .agg(
-                total("trips").alias("trip_count"),
-                F.count_distinct("bike_id").alias("bike_count"),
-                total("seconds").alias("total_duration"),
-            )
-            .select(F.lit(name).alias("level"), *labels, "trip_count", "bike_count", "total_duration")
-        )
+        totals = per_bike.groupBy(*keys).agg(*named(measures))
+        shown = {key: label if key in keys else F.lit("all") for key, label in labels.items()}
+        return totals.select(F.lit(name).alias("level"), *named(shown), *measures)
 
     # The three levels share one shuffle of the trips. Unlike a rollup, they keep the total row
     # when there are no trips at all.

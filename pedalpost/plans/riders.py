@@ -1,8 +1,9 @@
 """Riders and their ride time. Trips name no rider, so the zip code stands in for one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalpost.functions.clock import month_of
 from pedalpost.operators.ordered import look_back, total_before
 from pedalpost.operators.ranking import top_per_group
 
@@ -44,3 +45,16 @@ def heavy_user_crossings(trips: DataFrame, seconds: int = HEAVY_USE_SECONDS) ->
     )
     above = running.where(F.col("running_total") > seconds)
     return top_per_group(above, ["zip_code"], ["crossed_at"], 1).drop("place")
+
+
+def rider_retention(trips: DataFrame) -> DataFrame:
+    """How many of the riders who first rode in a month, their ``cohort``, rode in later ones."""
+    month, riders = F.col("month"), F.col("riders")
+    active = trips.select("zip_code", month_of(F.col("start_date")).alias("month")).dropna()
+    return (
+        active.distinct()
+        .withColumn("cohort", F.min(month).over(Window.partitionBy("zip_code")))
+        .groupBy("cohort", F.months_between(month, "cohort").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("riders"))
+        .withColumn("share", riders / F.max(riders).over(Window.partitionBy("cohort")))
+    )

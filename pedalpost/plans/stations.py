@@ -6,12 +6,14 @@ The register may list one id several times. Joins to its raw rows multiply trips
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total
+from pedalpost.functions.clock import day_of
 from pedalpost.functions.geometry import distance, is_finite
 from pedalpost.operators.joins import lookup
+from pedalpost.operators.ranking import top_per_group
 
 TripEnd = Literal["start", "end"]
 TRIP_ENDS: tuple[TripEnd, TripEnd] = ("start", "end")
@@ -57,7 +59,7 @@ def join_station(trips: DataFrame, stations: DataFrame, end: TripEnd) -> DataFra
     """Pair trips with the register rows of one end, adding its ``_name`` and ``_landmark``."""
     entries = stations.select("station_id", "name", "landmark")
     entries = entries.toDF(f"{end}_terminal", f"{end}_name", f"{end}_landmark")
-    return trips.join(entries, f"{end}_terminal")
+    return trips.join(entries, f"{end}_terminal").select(*trips.columns, *entries.columns[1:])
 
 
 def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -130,3 +132,26 @@ def reconcile_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
         .select("station_id", status.alias("status"), "mentions", "spellings", "usual_name")
         .fillna(0, ["mentions", "spellings"])
     )
+
+
+def station_name_history(trips: DataFrame) -> DataFrame:
+    """The periods in which each terminal went by each name, which the register does not keep.
+
+    A day counts for the name that most of its trips use. ``valid_until`` is the first day of the
+    next name, and null for the current one.
+    """
+    name, day = F.col("name"), F.col("day")
+    daily = (
+        trip_ends(trips)
+        .dropna()
+        .groupBy("terminal", day_of(F.col("time")).alias("day"), name)
+        .count()
+    )
+    in_order = Window.partitionBy("terminal").orderBy(day)
+    return (
+        top_per_group(daily, ["terminal", "day"], [F.desc("count"), name], 1)
+        .withColumn("unchanged", name.eqNullSafe(F.lag(name).over(in_order)))
+        .where(~F.col("unchanged"))
+        .select("terminal", name, day, F.lead(day).over(in_order))
+        .toDF("terminal", "name", "valid_from", "valid_until")
+    )

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalpost.functions.columns import evaluated_once
 from pedalpost.functions.posts import post_year, tag_array
 from pedalpost.operators.ranking import top_per_group, top_rows
+from pedalpost.workspace import materialize
 
 
 def _each_tag() -> Column:
@@ -20,7 +22,8 @@ def tag_occurrences(posts: DataFrame, *kept: Column | str) -> DataFrame:
 
 def post_tags(posts: DataFrame, *kept: str) -> DataFrame:
     """One row ``year, tag`` per use of a tag in a dated post, after the ``kept`` columns."""
-    dated = posts.withColumn("year", post_year(F.col("creation_date"))).dropna(subset="year")
+    year = evaluated_once(post_year(F.col("creation_date")))
+    dated = posts.withColumn("year", year).dropna(subset="year")
     return tag_occurrences(dated, *kept, "year")
 
 
@@ -70,3 +73,25 @@ def approx_frequent_tags(posts: DataFrame, share: float = 0.005) -> DataFrame:
         .where(F.col("uses") >= F.col("all_uses") * threshold)
         .drop("all_uses")
     )
+
+
+def tag_changes(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """To how many stored posts their ``newer`` versions add each tag, and from how many remove it.
+
+    Posts that only one side has are no edits and do not count.
+    """
+
+    def tags_of(posts: DataFrame, others: DataFrame, is_new: bool) -> DataFrame:
+        shared = posts.join(others.select("post_id"), "post_id", "left_semi")
+        return tag_occurrences(shared, "post_id", F.lit(is_new).alias("is_new"))
+
+    newer = materialize(newer.select("post_id", "tags"))
+    return (
+        tags_of(stored, newer, is_new=False)
+        .union(tags_of(newer, stored.select("post_id").distinct(), is_new=True))
+        .groupBy("post_id", "tag")
+        .agg(F.bool_and("is_new").alias("added"), (~F.bool_or("is_new")).alias("removed"))
+        .where(F.col("added") | F.col("removed"))
+        .groupBy("tag")
+        .agg(F.count_if("added").alias("added"), F.count_if("removed").alias("removed"))
+    )

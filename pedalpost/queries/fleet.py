@@ -123,7 +123,8 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BIKE_ITINERARIES_SQL = f"""
 SELECT bike_id, legs,
-       [passed[i] FOR i IN range(1, len(passed) + 1) IF i = 1 OR passed[i] <> passed[i - 1]] AS stops
+       [passed[i] FOR i IN range(1, len(passed) + 1)
+        IF i = 1 OR passed[i] <> passed[i - 1]] AS stops
 FROM (SELECT bike_id, count(*) AS legs,
              flatten(list([start_terminal, end_terminal]
                           ORDER BY start_date, trip_id, start_terminal, end_terminal)) AS passed

@@ -31,7 +31,7 @@ REFRESH_POST_TAGS_SQL = f"""
 WITH winners AS ({last_delivered_sql(DELIVERED_POSTS_SQL, "post_id")}),
 refreshed AS (
     FROM winners WHERE post_id IS NOT NULL UNION ALL FROM posts ANTI JOIN winners USING (post_id))
-SELECT post_id, year, tag FROM ({post_tags_sql("refreshed", "post_id")})
+{post_tags_sql("refreshed", "post_id")}
 """
 
 

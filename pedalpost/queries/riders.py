@@ -30,3 +30,20 @@ WHERE running_total > 10800 ORDER BY crossed_at
 def heavy_user_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each zip code first passed three hours of riding."""
     return riders.heavy_user_crossings(load_table(spark, data_dir, "trips"))
+
+
+RIDER_RETENTION_SQL = """
+WITH cohorts AS (
+    SELECT zip_code, date_trunc('month', min(start_date))::DATE AS cohort,
+           count(*) OVER (PARTITION BY cohort) AS members
+    FROM trips WHERE zip_code IS NOT NULL GROUP BY zip_code)
+SELECT cohort, date_diff('month', cohort, start_date)::INT AS months_later,
+       count(DISTINCT zip_code) AS riders, riders / members AS share
+FROM trips JOIN cohorts USING (zip_code)
+WHERE start_date IS NOT NULL GROUP BY cohort, months_later, members
+"""
+
+
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new riders who still ride in each later month."""
+    return riders.rider_retention(load_table(spark, data_dir, "trips"))

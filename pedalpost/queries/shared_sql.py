@@ -19,9 +19,10 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY lat, lon) = 1
 DISTANCE_SQL = "sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon))"
 
 
-def post_tags_sql(posts: str, kept: str = "") -> str:
-    """One row per use of a tag in a dated post; ``kept`` lists further columns."""
-    return f"SELECT {YEAR_SQL} AS year, {TAG_SQL} AS tag, {kept} FROM {posts} WHERE year IS NOT NULL"
+def post_tags_sql(posts: str, *kept: str) -> str:
+    """One row per use of a tag in a dated post, after the ``kept`` columns."""
+    columns = ", ".join([*kept, f"{YEAR_SQL} AS year", f"{TAG_SQL} AS tag"])
+    return f"SELECT {columns} FROM {posts} WHERE year IS NOT NULL"
 
 
 def language_ranking_sql(posts: str, vocabulary: str, years: tuple[int, int], top: int) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpost.plans import stations
-from pedalpost.sources.tables import load_tables
+from pedalpost.sources.tables import load_table, load_tables
 
 STATION_TRIP_COUNTS_SQL = """
 SELECT (SELECT count(*) FROM trips JOIN stations ON start_terminal = station_id) AS start_trips,
@@ -16,6 +16,28 @@ def station_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_trip_counts(*load_tables(spark, data_dir, "trips", "stations"))
 
 
+TRIPS_WITH_START_STATION_SQL = """
+SELECT trips.*, name AS start_name, landmark AS start_landmark
+FROM trips JOIN stations ON station_id = start_terminal
+"""
+
+
+def trips_with_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole trips with the registered name and town of their start, wherever they end."""
+    return stations.join_station(*load_tables(spark, data_dir, "trips", "stations"), "start")
+
+
+TRIPS_WITH_END_STATION_SQL = """
+SELECT trips.*, name AS end_name, landmark AS end_landmark
+FROM trips JOIN stations ON station_id = end_terminal
+"""
+
+
+def trips_with_end_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole trips with the registered name and town of their end, wherever they start."""
+    return stations.join_station(*load_tables(spark, data_dir, "trips", "stations"), "end")
+
+
 TRIPS_WITH_STATIONS_SQL = """
 SELECT trip_id, duration, start_terminal, a.name AS start_name, a.landmark AS start_landmark,
        end_terminal, b.name AS end_name, b.landmark AS end_landmark
@@ -49,3 +71,24 @@ GROUP BY id, listed
 def reconcile_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle stations, unregistered terminals and names that trips spell in several ways."""
     return stations.reconcile_stations(*load_tables(spark, data_dir, "trips", "stations"))
+
+
+STATION_NAME_HISTORY_SQL = """
+WITH daily AS (
+    SELECT terminal, day, name
+    FROM (SELECT start_terminal AS terminal, start_date::DATE AS day, start_station AS name
+          FROM trips UNION ALL SELECT end_terminal, end_date::DATE, end_station FROM trips)
+    WHERE terminal IS NOT NULL AND day IS NOT NULL AND name IS NOT NULL
+    GROUP BY terminal, day, name
+    QUALIFY row_number() OVER (PARTITION BY terminal, day ORDER BY count(*) DESC, name) = 1),
+renamed AS (
+    FROM daily QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY terminal ORDER BY day))
+SELECT terminal, name, day AS valid_from,
+       lead(day) OVER (PARTITION BY terminal ORDER BY day) AS valid_until
+FROM renamed
+"""
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name each terminal went by from when to when, as the trips record it."""
+    return stations.station_name_history(load_table(spark, data_dir, "trips"))

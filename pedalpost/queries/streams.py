@@ -14,7 +14,7 @@ from pedalpost.queries.shared_sql import (
     post_tags_sql,
 )
 from pedalpost.sources.languages import load_vocabulary
-from pedalpost.sources.tables import load_table
+from pedalpost.sources.tables import TRIP_COLUMNS, load_table
 from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.replay import replay_files, replay_table
 from pedalpost.workspace import scratch_path
@@ -33,7 +33,7 @@ def stream_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_EXPORT_POST_TAGS_SQL = f"""
 WITH arrived AS (FROM ({CHECKED_POST_LINES_SQL}) WHERE well_formed)
-SELECT file_name, year, tag FROM ({post_tags_sql("arrived", "file_name")})
+{post_tags_sql("arrived", "file_name")}
 """
 
 
@@ -50,9 +50,8 @@ STREAM_TRIP_INTAKE_SQL = last_delivered_sql(DELIVERED_TRIPS_SQL, "trip_id")
 def stream_trip_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every trip, kept current while trip files land."""
     table = intake.intake_table(spark, scratch_path(spark, "trips"))
-    job = partial(intake.maintain_trips, table=table, quarantine=scratch_path(spark, "quarantine"))
-    replay_files(spark, data_dir, "trip_lines", job)
-    return table.read().drop("file_name")
+    replay_files(spark, data_dir, "trip_lines", partial(intake.maintain_trips, table=table))
+    return table.read().select(*TRIP_COLUMNS)
 
 
 STREAM_HEAVY_USERS_SQL = HEAVY_USERS_SQL

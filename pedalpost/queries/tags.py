@@ -3,10 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpost.plans import cooccurrence, tags
-from pedalpost.queries.shared_sql import TAG_SETS_SQL, TAG_USES_SQL, VOCABULARY_SQL, post_tags_sql
+from pedalpost.queries.shared_sql import (
+    DELIVERED_POSTS_SQL,
+    TAG_SETS_SQL,
+    TAG_SQL,
+    TAG_USES_SQL,
+    VOCABULARY_SQL,
+    last_delivered_sql,
+    post_tags_sql,
+)
+from pedalpost.sources.archive import unpack
 from pedalpost.sources.languages import load_vocabulary
+from pedalpost.sources.posts import read_latest_posts
 from pedalpost.sources.tables import load_table
 
+POST_TAGS_SQL = post_tags_sql("posts")
+
+
+def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per use of a tag, with the year of its post."""
+    return tags.post_tags(load_table(spark, data_dir, "posts"))
+
+
+TAG_CHANGES_SQL = f"""
+WITH newer AS ({last_delivered_sql(DELIVERED_POSTS_SQL, "post_id")}),
+old AS (SELECT post_id, {TAG_SQL} AS tag FROM posts SEMI JOIN newer USING (post_id)),
+new AS (SELECT post_id, {TAG_SQL} AS tag FROM newer SEMI JOIN posts USING (post_id))
+SELECT tag, count(*) FILTER (is_new) AS added, count(*) FILTER (NOT is_new) AS removed
+FROM (SELECT tag, true AS is_new FROM (FROM new EXCEPT FROM old)
+      UNION ALL SELECT tag, false FROM (FROM old EXCEPT FROM new))
+GROUP BY tag
+"""
+
+
+def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags the newer dump adds to stored posts, and which it takes away from them."""
+    newer = read_latest_posts(spark, unpack(spark, data_dir, "post_lines"))
+    return tags.tag_changes(load_table(spark, data_dir, "posts"), newer)
+
+
 TOP_TAGS_SQL = f"""
 SELECT tag, row_number() OVER (ORDER BY uses DESC, tag)::INT AS place, uses,
        tag IN ({VOCABULARY_SQL}) AS is_language

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Recording the Python call site of every column takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept rows however late they come, so their state must not live on the heap.

@@ -11,7 +11,8 @@ def write_sections(report: DataFrame, sections: Sequence[str], path: str) -> Non
 
     The part files read in name order give the whole report. Fails if ``path`` exists.
     """
-    headings = report.sparkSession.range(1).select(F.explode(F.lit(list(sections))).alias("section"))
+    names = F.lit(list(sections))
+    headings = report.sparkSession.range(1).select(F.explode(names).alias("section"))
     headings = headings.select("section", F.lit(-1), F.format_string("[%s]", "section"))
-    section_number = F.array_position(F.lit(list(sections)), F.col("section"))
+    section_number = F.array_position(names, F.col("section"))
     report.union(headings).orderBy(section_number, "leg", "line").select("line").write.text(path)

@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalpost.functions.parsing import evaluated_once, or_fail, parse_as
-from pedalpost.sources.lines import read_lines
+from pedalpost.functions.columns import evaluated_once
+from pedalpost.functions.parsing import or_fail, parse_as
+from pedalpost.sources.lines import read_text
 from pedalpost.sources.tables import STATION_COLUMNS, TRIP_COLUMNS
 
 
@@ -44,8 +45,8 @@ def accepted(validated: DataFrame, *kept: str, strict: bool = False) -> DataFram
     """
     valid = F.col("reason").isNull()
     if strict:
-        message = F.format_string("malformed line in %s (%s): %s", "file_name", "reason", "line")
-        validated = validated.withColumn("record", or_fail(F.col("record"), valid, message))
+        checked = or_fail(F.col("record"), valid, F.col("reason"), F.col("line"))
+        validated = validated.withColumn("record", checked)
     else:
         validated = validated.where(valid)
     return validated.select("record.*", *kept)
@@ -58,10 +59,10 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def read_trips(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read trip files into typed trips."""
-    return accepted(validate(read_lines(spark, path), TRIP_COLUMNS), strict=strict)
+    return accepted(validate(read_text(spark, path), TRIP_COLUMNS), strict=strict)
 
 
 def read_stations(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read station files into typed stations. The files never fill the ``notes`` column."""
-    stations = accepted(validate(read_lines(spark, path), STATION_COLUMNS), strict=strict)
+    stations = accepted(validate(read_text(spark, path), STATION_COLUMNS), strict=strict)
     return stations.withColumn("notes", F.lit(None).cast("string"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pedalpost import filesystem
 from pedalpost.workspace import materialize
 
+PLACE_SCHEMA = "file_name string, position struct<part: int, split_start: bigint, row: bigint>"
 # By default a file stream ignores files dated a week or more before the newest one.
 ANY_AGE = "36500d"
 
@@ -36,6 +37,11 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return files
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read just the ``line`` column, for jobs to which the order of lines means nothing."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Read a file, folder or glob as a line table; ``only`` picks some paths inside a folder."""
     return with_positions(_scan(spark, path, only))

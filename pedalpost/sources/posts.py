@@ -7,8 +7,10 @@ recognised by their content, so the envelope may have any length or be missing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalpost.functions.parsing import evaluated_once, or_fail, parse_as
-from pedalpost.sources.lines import read_lines
+from pedalpost.functions.columns import evaluated_once
+from pedalpost.functions.parsing import or_fail, parse_as
+from pedalpost.operators.positions import PLACE, last_delivered
+from pedalpost.sources.lines import read_lines, read_text
 
 # The XML attributes that are read, and the columns they become.
 _ATTRIBUTES = {"Id": "post_id", "CreationDate": "creation_date", "Tags": "tags"}
@@ -40,8 +42,8 @@ def parse_posts(lines: DataFrame, *kept: str, strict: bool = False) -> DataFrame
     rows = with_post(lines.where(is_candidate(F.col("line"))))
     post = F.col("post")
     if strict:
-        message = F.format_string("ill-formed post in %s: %s", "file_name", "line")
-        rows = rows.withColumn("post", or_fail(post, post.isNotNull(), message))
+        checked = or_fail(post, post.isNotNull(), F.lit("ill-formed XML"), F.col("line"))
+        rows = rows.withColumn("post", checked)
     else:
         rows = rows.where(post.isNotNull())
     post_id = parse_as(post["post_id"], "bigint").alias("post_id")
@@ -57,11 +59,17 @@ def parse_tagged_posts(lines: DataFrame, *kept: str, strict: bool = False) -> Da
 
 def read_posts(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read dump files into ``post_id, creation_date, tags``."""
-    return parse_posts(read_lines(spark, path), strict=strict)
+    return parse_posts(read_text(spark, path), strict=strict)
+
+
+def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read each post id's last version in a dump, by file name and then by line."""
+    posts = parse_posts(read_lines(spark, path), *PLACE).dropna(subset="post_id")
+    return last_delivered(posts, "post_id").drop(*PLACE)
 
 
 def _is_plain(line: Column) -> Column:
-    """Whether ``from_xml`` judges a line correctly, as it does for nearly all of a dump.
+    """Whether ``from_xml`` can be trusted with a line, as it can with nearly all of a dump.
 
     It is fast, but it ignores text after the element, matches names regardless of case, refuses
     very long attributes and lets two forbidden characters through.

@@ -8,34 +8,42 @@ from pedalpost.operators.positions import PLACE, last_delivered
 from pedalpost.sinks.commits import append_once, read_committed
 from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.delimited import accepted, rejected, validate
-from pedalpost.sources.lines import with_positions
+from pedalpost.sources.lines import PLACE_SCHEMA, with_positions
 from pedalpost.sources.tables import TRIP_COLUMNS, table_schema
 from pedalpost.streaming.runs import for_each_batch
 
 
 def intake_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per trip, with the ``file_name`` that its values came from."""
-    return KeyedTable(spark, path, f"{table_schema('trips')}, file_name string", ["trip_id"])
+    """One row per trip, with the ``file_name`` and ``position`` that its values came from."""
+    return KeyedTable(spark, path, f"{table_schema('trips')}, {PLACE_SCHEMA}", ["trip_id"])
 
 
-def maintain_trips(lines: DataFrame, table: KeyedTable, quarantine: str) -> DataStreamWriter:
-    """Merge each batch's valid lines into ``table``, and set the others aside in ``quarantine``.
+def maintain_trips(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Merge each batch's valid lines into ``table``, and the others into its quarantine folder.
 
     The last file by name holds a trip's latest version, even if it is not the last to arrive.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         validated = validate(with_positions(batch), TRIP_COLUMNS)
-        append_once(rejected(validated).drop("position"), quarantine, batch_id)
+        append_once(rejected(validated), _quarantine(table), batch_id)
 
         delivered = last_delivered(accepted(validated, *PLACE), "trip_id")
-        stored = table.read().select("trip_id", "file_name").toDF("stored_id", "stored_file")
-        outdated = [F.col("trip_id") == F.col("stored_id"), F.col("file_name") < F.col("stored_file")]
-        table.merge(delivered.join(stored, outdated, "left_anti"), batch_id=batch_id)
+        stored = table.read().select("trip_id", F.struct(*PLACE)).toDF("stored_id", "stored_place")
+        is_outdated = [
+            F.col("trip_id") == F.col("stored_id"),
+            F.struct(*PLACE) < F.col("stored_place"),
+        ]
+        table.merge(delivered.join(stored, is_outdated, "left_anti"), batch_id=batch_id)
 
     return for_each_batch(lines, table.path, take_in)
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The lines that ``maintain_trips`` has rejected."""
-    return read_committed(spark, quarantine, "file_name string, line string, reason string")
+def read_quarantine(table: KeyedTable) -> DataFrame:
+    """The lines that ``maintain_trips`` has rejected, with their file and the reason."""
+    schema = "file_name string, line string, reason string"
+    return read_committed(table.spark, _quarantine(table), schema)
+
+
+def _quarantine(table: KeyedTable) -> str:
+    return f"{table.path}/quarantine"

@@ -34,7 +34,9 @@ def resumable(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/_progress")
 
 
-def time_span(batch: DataFrame, first: str, last: str, margin_seconds: int) -> tuple[Column, Column]:
+def time_span(
+    batch: DataFrame, first: str, last: str, margin_seconds: int
+) -> tuple[Column, Column]:
     """Return constant bounds around a batch's times, by which stored rows can be skipped unread."""
     margin = F.make_dt_interval(secs=F.lit(margin_seconds))
     bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()

@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalpost import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"pedalpost-{uuid.uuid4().hex}"
 
 
 @functools.cache
@@ -30,9 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/pedalpost-{application}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path inside the folder that this run creates in the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this run has created, once its results are no longer needed."""
+    system, location = filesystem.resolve(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

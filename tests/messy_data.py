@@ -22,6 +22,7 @@ TAGS = ["java", "java", "java", "c++", "éiffel", "go", "go ", "GO", "visual-bas
 TAGS += ["r", "spring", "spring", "ｚ", "😀", "a&b", *(f"lang{number}" for number in range(12))]
 LANGUAGES = ["Java", "JAVA", "C++", "ÉIFFEL", "Go ", "Visual Basic", "R", "Ada", "", "😀", "ｚ"]
 LANGUAGES += [f"Lang{number}" for number in range(12)]
+ODD_DATES = ["", "201", "2012", "٢٠١٢", "+201"]
 
 BROKEN_TRIP_LINES = [
     "",
@@ -93,7 +94,10 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def _with_nulls(rng: random.Random, rows: list[tuple]) -> list[tuple]:
-    return [(row[0], *(None if rng.random() < 0.04 else value for value in row[1:])) for row in rows]
+    return [
+        (key, *(None if rng.random() < 0.04 else value for value in values))
+        for key, *values in rows
+    ]
 
 
 def _trip(rng: random.Random) -> tuple:
@@ -136,7 +140,7 @@ def _post(rng: random.Random) -> tuple:
     tags = "".join(f"<{tag}>" for tag in rng.choices(TAGS, k=rng.randrange(5)))
     return (
         rng.randrange(1500),
-        f"{date}-01T00:00" if rng.random() < 0.9 else rng.choice(["", "201", "2012", "٢٠١٢", "+201"]),
+        f"{date}-01T00:00" if rng.random() < 0.9 else rng.choice(ODD_DATES),
         tags + rng.choice(["", "", "", "<>", "<java", "<<r>>"]),
     )
 

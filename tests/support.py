@@ -62,7 +62,7 @@ def trip_line(trip_id: int, duration: int) -> str:
 
 def post_line(post_id: int, year: int, tags: str) -> str:
     """Return a valid line of a post dump."""
-    return f'  <row Id="{post_id}" CreationDate="{year}-06-01T12:00:00.000" Tags={quoteattr(tags)} />'
+    return f'  <row Id="{post_id}" CreationDate="{year}-06-01T12:00:00" Tags={quoteattr(tags)} />'
 
 
 def archive_rows(files: dict[str, list[str]]) -> list[tuple]:
@@ -142,7 +142,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

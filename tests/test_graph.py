@@ -19,10 +19,10 @@ WEIGHTED = "src bigint, dst bigint, weight bigint"
 RIDDEN = "FROM trips WHERE start_terminal IS NOT NULL AND end_terminal IS NOT NULL"
 
 
-def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
+def test_components_of_a_long_chain_a_star_and_loose_ends(cluster):
     chain = list(itertools.pairwise(random.Random(3).sample(range(100, 300), 200)))
     star = [(50, leaf) for leaf in range(40)]
-    edges = frame(spark, "src bigint, dst bigint", chain + star * 2 + [(60, 60), (61, None)])
+    edges = frame(cluster, "src bigint, dst bigint", chain + star * 2 + [(60, 60), (61, None)])
     assert rows_of(connected_components(edges)) == in_order(
         brute_force.components(chain + star).items()
     )

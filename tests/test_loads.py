@@ -102,10 +102,11 @@ def test_the_register_keeps_missing_stations_and_an_edition_applies_once(spark,
     register.seed(frame(spark, table_schema("stations"), [station(1, "Gone"), station(2, "Old")]))
     lines = ["2,New,1,2,9,North,2020", "3,Added,1,2,9,North,2020"]
     edition = write_files(tmp_path / "edition", {"a.csv": lines})
+    expected = [station(1, "Gone"), station(2, "New"), station(3, "Added")]
     for statuses in (["missing", "changed", "added"], ["missing", "unchanged", "unchanged"]):
         changes = station_register.sync_register(register, edition)
         assert [row[1] for row in rows_of(changes)] == statuses
-        assert rows_of(register.read()) == [station(1, "Gone"), station(2, "New"), station(3, "Added")]
+        assert rows_of(register.read()) == expected
 
 
 def test_refreshing_twice_equals_refreshing_once(spark, tmp_path, stop_before_commit):

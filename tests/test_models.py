@@ -20,6 +20,7 @@ from pedalpost.queries.shared_sql import LANDMARKS_SQL, TAG_SQL, VOCABULARY_SQL,
 from pedalpost.sources.tables import load_table, load_tables
 from tests.support import fetch, frame, in_order, rows_of
 
+STARTS = "start_terminal int, start_date timestamp_ntz"
 HELD_OUT = "start_date::DATE > max(start_date::DATE) OVER () - 28"
 
 
@@ -85,7 +86,7 @@ def test_terminal_clusters(spark, data_dir, sample_dir):
 
 
 def test_a_lone_terminal_is_its_own_cluster(spark):
-    trips = frame(spark, "start_terminal int, start_date timestamp_ntz", [(5, datetime(2023, 1, 1))])
+    trips = frame(spark, STARTS, [(5, datetime(2023, 1, 1))])
     assert rows_of(cluster_terminals(trips)) == [(5, 1, 0, 0.0)]
 
 
@@ -111,7 +112,7 @@ def test_demand_forecast(spark, data_dir, sample_dir):
 
 def test_steady_demand_is_forecast_to_stay(spark):
     starts = [(1, datetime(2023, 1, 1, 9) + timedelta(day)) for day in range(70)] * 3
-    trips = frame(spark, "start_terminal int, start_date timestamp_ntz", starts)
+    trips = frame(spark, STARTS, starts)
     stations = frame(spark, "station_id int, landmark string", [(1, "North")])
     forecasts = [row.forecast for row in forecast_held_out_demand(trips, stations).collect()]
     assert forecasts == pytest.approx([3.0] * 28)
@@ -119,7 +120,8 @@ def test_steady_demand_is_forecast_to_stay(spark):
 
 def test_post_languages(spark, data_dir, sample_dir):
     merged = f"""
-        WITH dated AS (SELECT *, {YEAR_SQL} AS year FROM posts WHERE year >= 0 AND tags IS NOT NULL),
+        WITH dated AS (SELECT *, {YEAR_SQL} AS year
+                       FROM posts WHERE year IS NOT NULL AND tags IS NOT NULL),
         sets AS (SELECT *, tag IN ({VOCABULARY_SQL}) AS listed
                  FROM (SELECT DISTINCT post_id, {TAG_SQL} AS tag FROM dated))
         SELECT post_id, min(tag) FILTER (listed), min(year) FROM sets JOIN dated USING (post_id)
@@ -129,7 +131,7 @@ def test_post_languages(spark, data_dir, sample_dir):
     seen = Counter(language for _, language, year in posts if language and year < last_year)
     found = rows_of(models.post_language_classifier(spark, data_dir))
     assert [row[:2] for row in found] == in_order(
-        (post_id, language) for post_id, language, year in posts if not language or year == last_year
+        (post_id, label) for post_id, label, year in posts if not label or year == last_year
     )
     assert {predicted for _, _, predicted in found} <= seen.keys()
     if data_dir == sample_dir:
@@ -139,7 +141,7 @@ def test_post_languages(spark, data_dir, sample_dir):
 
 def test_tags_with_the_same_company_substitute_for_each_other(spark):
     tag_lists = [
-        *(f"<{db}><{topic}>" for db in ("pg-sql", "pg-sql", "mysql") for topic in ("join", "index")),
+        *(f"<{db}><{topic}>" for db in ("pg-sql", "pg-sql", "mysql") for topic in ("join", "key")),
         *(f"<{ui}><{topic}>" for ui in ("react", "vue") for topic in ("css", "dom")),
         "<PG SQL>",
         "<hermit>",

@@ -2,7 +2,10 @@
 
 import pytest
 
+from pedalpost.plans.fleet import route_of_bike
 from pedalpost.queries.catalog import all_queries, sql_of
+from pedalpost.queries.fleet import BIKE_ROUTES_SQL
+from pedalpost.sources.tables import load_table
 from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
@@ -30,3 +33,8 @@ def test_empty_tables(spark, empty_dir, name):
         check(spark, name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_route_of_a_given_bike(spark, messy_dir):
+    route = route_of_bike(load_table(spark, messy_dir, "trips"), 3)
+    assert_matches_sql(route, f"FROM ({BIKE_ROUTES_SQL}) WHERE bike_id = 3", messy_dir)

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pedalpost.operators.itemsets import frequent_itemsets
 from pedalpost.operators.joins import lookup
 from pedalpost.operators.ordered import look_back, number_repeated_rows, previous, total_before
 from pedalpost.operators.pairs import member_pairs
@@ -28,8 +30,8 @@ def skewed(cluster):
 def test_look_back_equals_a_plain_window(cluster, skewed, keys):
     value, order = F.col("value"), [F.desc("step")]
     window = Window.partitionBy(*keys).orderBy(*order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select("*", F.zeroifnull(F.sum(value).over(earlier)), F.lag(value).over(window))
+    earlier = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    expected = skewed.select("*", F.zeroifnull(earlier), F.lag(value).over(window))
     with settings(cluster, {"spark.sql.shuffle.partitions": "23"}):
         found = look_back(skewed, keys, order, total=total_before(value), last=previous(value))
     assert rows_of(found) == rows_of(expected)
@@ -78,7 +80,8 @@ def test_top_per_group_equals_the_union_of_each_groups_top(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(skewed, how):
     details = skewed.where(~F.col("key").eqNullSafe(2)).groupBy("key").count()
-    assert rows_of(lookup(skewed, details, ["key"], how)) == rows_of(skewed.join(details, "key", how))
+    expected = skewed.join(details, "key", how)
+    assert rows_of(lookup(skewed, details, ["key"], how)) == rows_of(expected)
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(cluster):
@@ -94,3 +97,20 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(cluster):
     with settings(cluster, small_partitions):
         assert "skew=true" not in final_plan(facts.join(details, "key").agg(summary))
         assert "skew=true" in final_plan(lookup(facts, details, ["key"]).agg(summary))
+
+
+def test_itemsets_with_one_basket_that_holds_every_item(spark):
+    rng = random.Random(2)
+    small = [sorted(rng.sample(range(9), rng.randrange(1, 7))) for _ in range(60)]
+    small += [[item] for item in range(9, 900)] * 3
+    baskets = enumerate([*small, range(1000)])
+    rows = [(basket, item) for basket, items in baskets for item in items]
+    contents = frame(spark, "basket int, item int", rows)
+    counts = Counter(
+        combination
+        for items in small
+        for size in range(1, 7)
+        for combination in itertools.combinations(items, size)
+    )
+    expected = [(list(items), count + 1) for items, count in counts.items() if count + 1 >= 4]
+    assert rows_of(frequent_itemsets(contents, 4)) == in_order(expected)

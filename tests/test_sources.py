@@ -112,7 +112,7 @@ def test_a_trip_keeps_empty_text_and_a_time_that_daylight_saving_skips(spark, tm
 def test_strict_trips_fail_whatever_the_query_reads(spark, tmp_path, use):
     path = write_files(tmp_path, {"a.csv": [TRIP, TRIP.replace(",10,", ",ten,")]})
     assert use(read_trips(spark, path)).count() == 1
-    with pytest.raises(Exception, match=r"malformed line in a.csv \(bike_id\)"):
+    with pytest.raises(Exception, match=r"malformed line in .*a.csv \(bike_id\)"):
         use(read_trips(spark, path, strict=True)).count()
 
 
@@ -139,7 +139,7 @@ def test_strict_posts_allow_the_envelope_but_no_cut_off_row(spark, tmp_path):
     whole = write_files(tmp_path / "whole", {"a.xml": ["<posts>", "", ROWS[0], "</posts>"]})
     assert read_posts(spark, whole, strict=True).count() == 1
     cut = write_files(tmp_path / "cut", {"a.xml": ["<posts>", ROWS[0], '<row Id="2']})
-    with pytest.raises(Exception, match="ill-formed post in a.xml"):
+    with pytest.raises(Exception, match=r"a.xml \(ill-formed XML\)"):
         read_posts(spark, cut, strict=True).count()
 
 

@@ -32,7 +32,7 @@ LAYOUTS = {
     "lone point": [(3, 4)],
     "one spot": [(0.0, -0.0), (-0.0, 0.0)] * 5,
     "lattice with ties": [(x / 256, y / 256) for x in range(-4, 5) for y in range(-4, 5)],
-    "circle": [(math.cos(step * math.pi / 150), math.sin(step * math.pi / 150)) for step in range(300)],
+    "circle": [(math.cos(n * math.pi / 150), math.sin(n * math.pi / 150)) for n in range(300)],
     "city and outposts": [
         *blob(40, -3, 0.012, 150),
         *blob(40, -3, 1e-7, 60),

@@ -104,13 +104,13 @@ def test_a_turnaround_is_appended_once_whichever_side_comes_first(spark, target,
 def test_the_last_file_by_name_wins_even_if_it_comes_first(
     spark, tmp_path, target, crash_after_writing
 ):
-    table, quarantine = intake.intake_table(spark, target), str(tmp_path / "quarantine")
+    table = intake.intake_table(spark, target)
     inbox = write_files(tmp_path / "inbox", {"2.csv": [trip_line(1, 20), trip_line(1, 21), "x"]})
-    crash_after_writing(intake.maintain_trips(stream_lines(spark, inbox), table, quarantine))
+    crash_after_writing(intake.maintain_trips(stream_lines(spark, inbox), table))
     write_files(tmp_path / "inbox", {"1.csv": [trip_line(1, 10), trip_line(2, 10)]})
-    catch_up(intake.maintain_trips(stream_lines(spark, inbox), table, quarantine))
+    catch_up(intake.maintain_trips(stream_lines(spark, inbox), table))
     assert rows_of(table.read().select("trip_id", "duration")) == [(1, 21), (2, 10)]
-    assert rows_of(intake.read_quarantine(spark, quarantine)) == [("2.csv", "x", "short_row")]
+    assert rows_of(intake.read_quarantine(table)) == [("2.csv", "x", "short_row")]
 
 
 def test_each_dump_file_is_exported_once(spark, tmp_path, target):
