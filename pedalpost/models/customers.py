@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import day_of, iso_weekday
-from pedalpost.models.training import first_held_out_day, fit_group_effect, is_customer
+from pedalpost.models.training import GroupEffect, first_held_out_day, is_customer
 from pedalpost.workspace import materialize
 
-_CATEGORIES = ("hour_of_week", "start_terminal", "zip_code")
-_PRIOR_ROWS = 30.0
+_EFFECTS = (
+    GroupEffect("hour_effect", ["hour_of_week"], prior_rows=30, few_groups=True),
+    GroupEffect("terminal_effect", ["start_terminal"], prior_rows=30),
+    GroupEffect("zip_effect", ["zip_code"], prior_rows=30),
+)
 
 
 def score_customers(trips: DataFrame) -> DataFrame:
@@ -31,13 +34,9 @@ def score_customers(trips: DataFrame) -> DataFrame:
         return rides.where(is_scored).select("trip_id", "is_customer", constant.alias("score"))
 
     training = rides.where(~is_scored)
-    effects = [
-        fit_group_effect(training, [key], label - base_rate, f"{key}_effect", _PRIOR_ROWS)
-        for key in _CATEGORIES
-    ]
-    for effect in effects:
-        rides = effect.attach(rides)
-    inputs = ["log_duration", "is_timed", "is_loop", *(effect.name for effect in effects)]
+    for effect in _EFFECTS:
+        rides = effect.attach(rides, effect.fit(training, label - base_rate))
+    inputs = ["log_duration", "is_timed", "is_loop", *(effect.name for effect in _EFFECTS)]
     rides = materialize(rides.select("trip_id", "is_customer", day, *inputs))
     rides = rides.withColumns({"features": array_to_vector(F.array(*inputs)), "label": label})
 

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import day_of
-from pedalpost.models.training import first_held_out_day, fit_group_effect, is_customer
+from pedalpost.models.training import GroupEffect, first_held_out_day, is_customer
 from pedalpost.plans.network import ROUTE
 from pedalpost.plans.stations import with_trip_distance
 from pedalpost.workspace import materialize
 
 _BANDS_PER_DOUBLING = 4
-# Each effect is fitted to what the ones before it leave unexplained: its keys and prior rows.
-_EFFECTS = {
-    "distance_effect": (["distance_band", "rider"], 1.0),
-    "route_effect": (ROUTE, 4.0),
-}
+# Each effect is fitted to what the ones before it leave unexplained.
+_EFFECTS = (
+    GroupEffect("distance_effect", ["distance_band", "rider"], prior_rows=1, few_groups=True),
+    GroupEffect("route_effect", ROUTE, prior_rows=4),
+)
 
 
 def predict_held_out_durations(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -31,10 +31,9 @@ def predict_held_out_durations(trips: DataFrame, stations: DataFrame) -> DataFra
 
     log_duration = F.log("duration")
     estimate = F.lit(rides.where(~is_held_out).agg(F.avg(log_duration)).first()[0] or 0.0)
-    for name, (keys, prior_rows) in _EFFECTS.items():
-        residual = log_duration - estimate
-        effect = fit_group_effect(rides.where(~is_held_out), keys, residual, name, prior_rows)
-        rides, estimate = effect.attach(rides), estimate + F.col(name)
+    for effect in _EFFECTS:
+        fitted = effect.fit(rides.where(~is_held_out), log_duration - estimate)
+        rides, estimate = effect.attach(rides, fitted), estimate + F.col(effect.name)
     predicted = F.exp(estimate).alias("predicted")
     return rides.where(is_held_out).select("trip_id", "duration", predicted)
 

@@ -28,21 +28,21 @@ class GroupEffect(NamedTuple):
     """What belonging to a group adds to a prediction.
 
     Routes and zip codes grow in number with the data, so their effects are kept in a table and
-    joined, rather than in a coefficient vector that every task has to hold.
+    joined, rather than in a coefficient vector that every task has to hold. ``few_groups`` says
+    that the keys can only take a small, fixed number of values, as the hours of a week do.
     """
 
-    keys: Sequence[str]
     name: str
-    table: DataFrame
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the effect as a column; it is 0 for a null key or a group that was never seen."""
-        return rows.join(self.table, list(self.keys), "left").fillna(0.0, self.name)
+    keys: Sequence[str]
+    prior_rows: float
+    few_groups: bool = False
 
+    def fit(self, rows: DataFrame, residual: Column) -> DataFrame:
+        """Return each group's mean ``residual``, drawn toward 0 as if by ``prior_rows`` more."""
+        effect = F.sum(residual) / (F.count("*") + self.prior_rows)
+        return materialize(rows.groupBy(*self.keys).agg(effect.alias(self.name)))
 
-def fit_group_effect(
-    rows: DataFrame, keys: Sequence[str], residual: Column, name: str, prior_rows: float
-) -> GroupEffect:
-    """Fit each group's mean ``residual``, drawn toward 0 as if by ``prior_rows`` further rows."""
-    effect = F.sum(residual) / (F.count("*") + prior_rows)
-    return GroupEffect(keys, name, materialize(rows.groupBy(*keys).agg(effect.alias(name))))
+    def attach(self, rows: DataFrame, fitted: DataFrame) -> DataFrame:
+        """Add the effect as a column; it is 0 for a null key or a group that was never seen."""
+        fitted = F.broadcast(fitted) if self.few_groups else fitted
+        return rows.join(fitted, list(self.keys), "left").fillna(0.0, self.name)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pedalpost.operators.ranges import spread
 from pedalpost.workspace import materialize
 
+# A block this small is cheaper to expand where it is than to move.
+_FEW_MEMBERS = 12
+
 
 def member_pairs(members: DataFrame, group: str, member: str, block_size: int = 256) -> DataFrame:
     """Return ``group, a, b`` with ``a <= b`` from distinct ``(group, member)`` rows.
@@ -16,8 +19,10 @@ def member_pairs(members: DataFrame, group: str, member: str, block_size: int =
     """
     blocks = materialize(_blocks(members, group, member, block_size))
     items, index = F.col("items"), F.col("index")
+    fans_out = F.size(items) > _FEW_MEMBERS
     inside = (
-        spread(blocks, group, "block")
+        spread(blocks.where(fans_out), group, "block")
+        .union(blocks.where(~fans_out))
         .select(group, items, F.posexplode(items).alias("index", "a"))
         .select(group, "a", F.explode(F.slice(items, index + 1, F.size(items))).alias("b"))
     )

@@ -48,16 +48,19 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    """Whether a micro-batch has been committed. A restarted stream may offer it again."""
-    return any(commit.label == batch_label(batch_id) for commit in commits(spark, folder))
+def find_batch(spark: SparkSession, folder: str, batch_id: int) -> Commit | None:
+    """Return a micro-batch's commit, if it has one. A restarted stream may offer a batch again."""
+    label = batch_label(batch_id)
+    return next((commit for commit in commits(spark, folder) if commit.label == label), None)
 
 
-def append_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+def append_once(rows: DataFrame, folder: str, batch_id: int) -> Commit:
     """Commit a micro-batch unless that has been done before."""
-    if not has_batch(rows.sparkSession, folder, batch_id):
+    commit = find_batch(rows.sparkSession, folder, batch_id)
+    if commit is None:
         with new_commit(rows.sparkSession, folder, batch_label(batch_id)) as commit:
             rows.write.parquet(commit.path)
+    return commit
 
 
 def read_committed(spark: SparkSession, folder: str, schema: str, part: str = "") -> DataFrame:

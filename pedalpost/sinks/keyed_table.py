@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalpost.sinks.commits import Commit, batch_label, commits, has_batch, new_commit
+from pedalpost.sinks.commits import Commit, batch_label, commits, find_batch, new_commit
 
 _SNAPSHOT = "snapshot"
 
@@ -59,7 +59,7 @@ class KeyedTable:
         A row for which ``deleted`` is true clears its key without being stored itself. A merge
         with a ``batch_id`` is applied once, however often a stream retries it.
         """
-        if batch_id is not None and has_batch(self.spark, self.path, batch_id):
+        if batch_id is not None and find_batch(self.spark, self.path, batch_id):
             return
         label = "merge" if batch_id is None else batch_label(batch_id)
         with new_commit(self.spark, self.path, label) as commit:

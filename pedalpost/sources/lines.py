@@ -39,7 +39,7 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Read just the ``line`` column, for jobs to which the order of lines means nothing."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(_line())
 
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -100,6 +100,12 @@ def _pin_split_size(spark: SparkSession) -> None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
+def _line() -> Column:
+    """Files are split at line feeds only, so that a carriage return is counted before it goes."""
+    raw = F.col("value")
+    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     stored_name = F.col("_metadata.file_name")
     if "file_name" in text.columns:
@@ -108,14 +114,12 @@ def _with_origin(text: DataFrame) -> DataFrame:
         # The metadata spells names as in a URI, where unlike in a form a plus stands for itself.
         decoded = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
         name, part = F.when(stored_name.contains("%"), decoded).otherwise(stored_name), F.lit(0)
-    raw = F.col("value")
-    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
     return text.select(
         name.alias("file_name"),
         part.cast("int").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        (F.octet_length(raw) + 1).cast("bigint").alias("line_bytes"),
-        line.alias("line"),
+        (F.octet_length("value") + 1).cast("bigint").alias("line_bytes"),
+        _line(),
     )
 
 

@@ -27,10 +27,11 @@ def append_turnarounds(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         spark, history = batch.sparkSession, f"{path}/_history"
-        append_once(batch, history, batch_id)
-        in_reach = F.col("time").between(*time_span(batch, "time", "time", within_seconds))
+        recorded = append_once(batch.distinct(), history, batch_id)
+        new = spark.read.schema(_HISTORY_SCHEMA).parquet(recorded.path)
+        in_reach = F.col("time").between(*time_span(new, "time", "time", within_seconds))
         known = read_committed(spark, history, _HISTORY_SCHEMA).where(in_reach)
-        matches = _matches(batch, known, within_seconds)
+        matches = _matches(new, known, within_seconds)
         append_once(matches.subtract(read_turnarounds(spark, path)), path, batch_id)
 
     return for_each_batch(trip_ends(trips, "bike_id", "trip_id").drop("name").dropna(), path, match)
@@ -61,8 +62,7 @@ def _matches(new: DataFrame, known: DataFrame, within_seconds: int) -> DataFrame
     )
     own, partner = F.col("trip_id"), F.col("partner_id")
     return (
-        new.distinct()
-        .withColumn("slot", F.explode(slots))
+        new.withColumn("slot", F.explode(slots))
         .join(partners, ["bike_id", "terminal", "slot", "is_start"])
         .where((own != partner) & F.col("partner_time").between(earliest, earliest + wait))
         .select(

@@ -8,6 +8,9 @@ from pedalpost.session import build_session
 from tests.messy_data import messy_tables
 from tests.support import CLUSTER_LIKE, settings, write_tables
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr {QUICK_START}",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "America/Los_Angeles",
