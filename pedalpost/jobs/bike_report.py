@@ -2,7 +2,7 @@
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import minute_text
@@ -13,6 +13,17 @@ from pedalpost.sources.delimited import read_stations, read_trips
 from pedalpost.sources.lines import read_lines
 from pedalpost.workspace import materialize
 
+# The sections of the report in their order, with the format of their lines.
+LINE_FORMATS = {
+    "trips_first_line": "%s",
+    "stations_first_line": "%s",
+    "top_bike": "bikeId = %d, duration = %d",
+    "farthest_stations": "Max distance %.6f between %d and %d stations",
+    "top_bike_route": "%s %s ---> %s %s",
+    "bike_count": "CountOfBikes = %d",
+    "heavy_users": 'user "%s" spent %d seconds',
+}
+
 
 def write_bike_report(
     spark: SparkSession, trips_path: str, stations_path: str, output: str, strict: bool = False
@@ -24,45 +35,25 @@ def write_bike_report(
     # Four analyses read the trips, so the files are parsed once and kept in columnar form.
     trips = read_trips(spark, trips_path, strict)
     trips = materialize(trips.drop("start_terminal", "end_terminal", "subscription_type"))
-    sections = {
-        "trips_first_line": _lines(first_line(read_lines(spark, trips_path)), "%s", "line"),
-        "stations_first_line": _lines(first_line(read_lines(spark, stations_path)), "%s", "line"),
-        **analysis_sections(trips, read_stations(spark, stations_path, strict)),
+    farthest = geography.farthest_stations(read_stations(spark, stations_path, strict))
+    times = {column: minute_text(F.col(column)) for column in ("start_date", "end_date")}
+    values = {
+        "trips_first_line": first_line(read_lines(spark, trips_path)).select("line"),
+        "stations_first_line": first_line(read_lines(spark, stations_path)).select("line"),
+        "top_bike": fleet.top_bike(trips),
+        "farthest_stations": farthest.select("distance", "station_a", "station_b"),
+        "top_bike_route": fleet.top_bike_route(trips).drop("bike_id").withColumns(times),
+        "bike_count": fleet.bike_count(trips),
+        "heavy_users": riders.heavy_users(trips),
     }
-    labelled = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
-    report = materialize(functools.reduce(DataFrame.unionByName, labelled))
-    write_sections(report, list(sections), output)
+    sections = (_section(name, rows) for name, rows in values.items())
+    report = materialize(functools.reduce(DataFrame.unionByName, sections))
+    write_sections(report, list(LINE_FORMATS), output)
     return report
 
 
-def analysis_sections(trips: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """Return each analysis as rows ``leg, line``, in the order of the report."""
-    return {
-        "top_bike": _lines(
-            fleet.top_bike(trips), "bikeId = %d, duration = %d", "bike_id", "total_duration"
-        ),
-        "farthest_stations": _lines(
-            geography.farthest_stations(stations),
-            "Max distance %.6f between %d and %d stations",
-            "distance",
-            "station_a",
-            "station_b",
-        ),
-        "top_bike_route": _lines(
-            fleet.top_bike_route(trips),
-            "%s %s ---> %s %s",
-            "start_station",
-            minute_text(F.col("start_date")),
-            "end_station",
-            minute_text(F.col("end_date")),
-        ),
-        "bike_count": _lines(fleet.bike_count(trips), "CountOfBikes = %d", "bike_count"),
-        "heavy_users": _lines(
-            riders.heavy_users(trips), 'user "%s" spent %d seconds', "zip_code", "total_duration"
-        ),
-    }
-
-
-def _lines(rows: DataFrame, template: str, *values: Column | str) -> DataFrame:
-    leg = F.col("leg") if "leg" in rows.columns else F.lit(0).cast("bigint")
-    return rows.select(leg.alias("leg"), F.format_string(template, *values).alias("line"))
+def _section(name: str, values: DataFrame) -> DataFrame:
+    """Fill a section's line format with the columns of ``values`` other than ``leg``."""
+    leg = F.col("leg") if "leg" in values.columns else F.lit(0).cast("bigint")
+    line = F.format_string(LINE_FORMATS[name], *values.drop("leg").columns)
+    return values.select(F.lit(name).alias("section"), leg.alias("leg"), line.alias("line"))

@@ -9,6 +9,7 @@ from pedalpost.plans.tags import post_tags
 from pedalpost.sources.lines import read_text
 from pedalpost.sources.posts import is_candidate, parse_tagged_posts
 
+# The years, the languages per year and the sample of the standard preview.
 PREVIEW_YEARS = (2008, 2019)
 PREVIEW_TOP = 5
 PREVIEW_BLOCK_BYTES = 1024 * 1024

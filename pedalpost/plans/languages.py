@@ -13,6 +13,7 @@ from pedalpost.functions.text import folded_spelling
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.plans.tags import post_tags, tag_occurrences, tag_uses
 
+# The first and last year of the standard report, and its number of languages per year.
 REPORT_YEARS = (2010, 2020)
 REPORT_TOP = 10
 

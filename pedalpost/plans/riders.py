@@ -7,6 +7,7 @@ from pedalpost.functions.clock import month_of
 from pedalpost.operators.ordered import look_back, total_before
 from pedalpost.operators.ranking import top_per_group
 
+# A heavy user has ridden for more than three hours in all.
 HEAVY_USE_SECONDS = 3 * 60 * 60
 
 

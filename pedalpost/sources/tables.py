@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The columns of trips and of stations, in the order of the fields in their files.
 TRIP_COLUMNS = {
     "trip_id": "bigint",
     "duration": "int",

@@ -1,4 +1,10 @@
-"""Every named query that has SQL must return exactly what the SQL returns."""
+"""Every named query that has SQL must return exactly what the SQL returns.
+
+Each runs on the sample data, on messy data that is spread over many partitions with ANSI mode
+off, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,33 +12,48 @@ from pedalpost.plans.fleet import route_of_bike
 from pedalpost.queries.catalog import all_queries, sql_of
 from pedalpost.queries.fleet import BIKE_ROUTES_SQL
 from pedalpost.sources.tables import load_table
-from tests.support import assert_matches_sql, settings
+from tests.support import CLUSTER_LIKE, assert_matches_sql, settings
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_messy_data_in_many_partitions_without_ansi_mode(cluster, messy_dir, name):
-    with settings(cluster, {"spark.sql.ansi.enabled": "false"}):
-        check(cluster, name, messy_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+SETTINGS = {
+    "sample_dir": {},
+    "messy_dir": {**CLUSTER_LIKE, "spark.sql.ansi.enabled": "false"},
+    "empty_dir": {},
+}
+CASES = [
+    (name, folder)
+    for folder in SETTINGS
+    for name, query in QUERIES.items()
+    if sql_of(query) or folder == "empty_dir"
+]
+
+
+def check(spark, name, data_dir, session_settings):
+    query, session = QUERIES[name], spark.newSession()
+    with settings(session, session_settings):
+        if sql_of(query):
+            assert_matches_sql(query(session, data_dir), sql_of(query), data_dir)
+        else:
+            assert query(session, data_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Run the selected cases a few at a time; one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    for case in selected:
+        name, folder = case["name"], case["folder"]
+        data_dir = request.getfixturevalue(folder)
+        started[name, folder] = pool.submit(check, spark, name, data_dir, SETTINGS[folder])
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query(outcomes, name, folder):
+    outcomes[name, folder].result()
 
 
 def test_the_route_of_a_given_bike(spark, messy_dir):
