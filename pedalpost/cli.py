@@ -13,7 +13,7 @@ from pedalpost.plans.tags import post_tags
 from pedalpost.queries.catalog import all_queries
 from pedalpost.session import build_session
 from pedalpost.sources.languages import load_vocabulary, read_languages
-from pedalpost.sources.lines import read_lines, read_located_lines, stream_lines
+from pedalpost.sources.lines import read_lines, stream_lines
 from pedalpost.sources.tables import load_table
 from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
@@ -51,7 +51,7 @@ def _language_report(spark: SparkSession, options: Options) -> None:
 def _language_preview(spark: SparkSession, options: Options) -> None:
     """Print the language ranking from the first posts in each block of a dump."""
     report = language_reports.language_report_preview(
-        read_located_lines(spark, options.posts),
+        read_lines(spark, options.posts),
         read_languages(spark, options.languages, options.header_lines),
         options.years,
         options.top,
@@ -88,7 +88,7 @@ def _audit_dump(spark: SparkSession, options: Options) -> None:
 
 def _quarantine_trips(spark: SparkSession, options: Options) -> None:
     """Split trip files into a table of valid trips and a quarantine of rejected lines."""
-    lines = read_located_lines(spark, options.files)
+    lines = read_lines(spark, options.files)
     trip_loads.quarantine_trips(lines, options.target, options.quarantine)
 
 

@@ -30,7 +30,7 @@ def language_report(
 
 
 def language_report_preview(
-    located_lines: DataFrame,
+    lines: DataFrame,
     vocabulary: DataFrame,
     years: tuple[int, int] = PREVIEW_YEARS,
     top: int = PREVIEW_TOP,
@@ -42,8 +42,8 @@ def language_report_preview(
     Blocks are cut by byte offset, so the sample does not depend on how Spark splits the files.
     The counts are those of the sample and are not scaled up.
     """
-    candidates = located_lines.where(is_candidate(F.col("line")))
-    posts = parse_tagged_posts(head_per_block(candidates, block_bytes, lines_per_block))
+    sample = head_per_block(lines, is_candidate(F.col("line")), block_bytes, lines_per_block)
+    posts = parse_tagged_posts(sample)
     return language_ranking(post_tags(posts), vocabulary, years, top)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total
-from pedalpost.operators.positions import PLACE, last_delivered
+from pedalpost.operators.positions import PLACE, last_delivered, with_byte_offsets
 from pedalpost.sinks.commits import new_commit, read_committed
 from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.delimited import accepted, rejected, validate
@@ -15,14 +15,17 @@ _LOADED_SCHEMA = f"{table_schema('trips')}, file_name string"
 _LEDGER_SCHEMA = "file_name string, loaded bigint, rejected bigint, total_duration bigint"
 
 
-def quarantine_trips(located_lines: DataFrame, trips_path: str, quarantine_path: str) -> None:
+def quarantine_trips(lines: DataFrame, trips_path: str, quarantine_path: str) -> None:
     """Write the valid lines as trips, and the others with their place and reason.
 
     Together the two new folders account for every line exactly once.
     """
-    validated = validate(located_lines, TRIP_COLUMNS)
+    validated = validate(lines, TRIP_COLUMNS)
     accepted(validated).write.parquet(trips_path)
-    rejected(validated).write.parquet(quarantine_path)
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line"))
+    located = with_byte_offsets(validated.drop("record").withColumn("line", rejected_text))
+    quarantine = rejected(located).select("file_name", "byte_offset", "line", "reason")
+    quarantine.write.parquet(quarantine_path)
 
 
 def trip_table(spark: SparkSession, path: str) -> KeyedTable:

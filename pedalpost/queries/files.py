@@ -54,7 +54,8 @@ FROM post_lines
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the dump files with its number in its file, from 0."""
-    return lines.read_numbered_lines(spark, unpack(spark, data_dir, "post_lines"))
+    dump = lines.read_lines(spark, unpack(spark, data_dir, "post_lines"))
+    return positions.with_line_numbers(dump).select("file_name", "line_no", "line")
 
 
 TRIM_LINES_SQL = """

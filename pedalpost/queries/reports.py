@@ -16,7 +16,7 @@ from pedalpost.queries.shared_sql import (
     IS_CANDIDATE_SQL,
     language_ranking_sql,
 )
-from pedalpost.sources.archive import unpack, unpack_located
+from pedalpost.sources.archive import unpack, unpack_lines
 from pedalpost.workspace import scratch_path
 
 LANGUAGE_REPORT_SQL = language_ranking_sql(
@@ -43,7 +43,7 @@ LANGUAGE_REPORT_PREVIEW_SQL = language_ranking_sql(
 
 def language_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading languages of 2008 to 2019 among the first 1,000 posts of each mebibyte."""
-    dump = unpack_located(spark, data_dir, "post_lines")
+    dump = unpack_lines(spark, data_dir, "post_lines")
     return language_reports.language_report_preview(dump, read_languages(spark, data_dir))
 
 

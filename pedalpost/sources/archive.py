@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalpost.sources.lines import read_located_lines
+from pedalpost.sources.lines import read_lines
 from pedalpost.sources.tables import load_table
 from pedalpost.workspace import scratch_path
 
@@ -30,16 +30,14 @@ def unpack(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def unpack_located(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Restore an archive's files and read them as ``file_name, byte_offset, line``.
+def unpack_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Restore an archive's files and read them as a line table, for a job that uses offsets.
 
     An archive whose lines were edited or thinned out no longer gives back the delivered bytes.
     It is read as it is, so that the offsets still point into the original files.
     """
-    archive = load_table(spark, data_dir, name)
-    if not _is_gapless(archive):
-        return archive
-    return read_located_lines(spark, unpack(spark, data_dir, name))
+    archive = archived_lines(spark, data_dir, name)
+    return read_lines(spark, unpack(spark, data_dir, name)) if _is_gapless(archive) else archive
 
 
 def _is_gapless(archive: DataFrame) -> bool:

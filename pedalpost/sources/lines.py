@@ -1,29 +1,26 @@
 """Text files as tables of lines that remember where they came from.
 
 A *line table* has the columns ``file_name``, ``position`` and ``line``. Positions sort a file's
-lines into their order and cost nothing to produce. Line numbers and byte offsets take a second
-scan, so they are added on request.
+lines into their order and cost nothing to produce. Together with ``line_bytes`` they are all that
+``operators.positions`` needs to work out line numbers and byte offsets.
 
 A file is either an ordinary one, or a folder ``file_name=<name>`` whose ``part-<number>-...``
 files hold consecutive runs of its lines. File names must be unique within one input.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost import filesystem
-from pedalpost.workspace import materialize
 
 PLACE_SCHEMA = "file_name string, position struct<part: int, split_start: bigint, row: bigint>"
 # By default a file stream ignores files dated a week or more before the newest one.
 ANY_AGE = "36500d"
 
 _PARTS_PREFIX = "file_name="
-_SPLIT = ["file_name", "part", "split_start"]
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -44,7 +41,12 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Read a file, folder or glob as a line table; ``only`` picks some paths inside a folder."""
-    return with_positions(_scan(spark, path, only))
+    _pin_split_size(spark)
+    if only is None:
+        text = spark.read.text(path, lineSep="\n")
+    else:
+        text = spark.read.option("basePath", path).text(list(only), lineSep="\n")
+    return with_positions(_with_origin(text))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -56,38 +58,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 def with_positions(scanned: DataFrame) -> DataFrame:
     """Turn lines that come straight from a scan, still in their order, into a line table."""
     position = F.struct("part", "split_start", F.monotonically_increasing_id().alias("row"))
-    return scanned.select("file_name", position.alias("position"), "line")
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name, line_no, line``, numbering each file from 0 without a shuffle of text."""
-    scanned = _scan(spark, path).withColumn("row", F.monotonically_increasing_id())
-    splits = scanned.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min("row").alias("first"))
-    line_no = F.col("before") + F.col("row") - F.col("first")
-    return scanned.join(_with_size_before(splits), _SPLIT).select(
-        "file_name", line_no.alias("line_no"), "line"
-    )
-
-
-def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name, byte_offset, line`` without a shuffle of text.
-
-    Offsets count uncompressed bytes, starting after the byte order mark if a file has one.
-    """
-    scanned = _scan(spark, path)
-    splits = scanned.groupBy(_SPLIT).agg(F.sum("line_bytes").alias("size"))
-    return (
-        scanned.withColumn("within", _bytes_before(F.xxhash64(*_SPLIT), F.col("line_bytes")))
-        .join(_with_size_before(splits), _SPLIT)
-        .select("file_name", (F.col("before") + F.col("within")).alias("byte_offset"), "line")
-    )
-
-
-def _scan(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    _pin_split_size(spark)
-    if only is None:
-        return _with_origin(spark.read.text(path, lineSep="\n"))
-    return _with_origin(spark.read.option("basePath", path).text(list(only), lineSep="\n"))
+    return scanned.select("file_name", position.alias("position"), "line_bytes", "line")
 
 
 def _pin_split_size(spark: SparkSession) -> None:
@@ -121,23 +92,3 @@ def _with_origin(text: DataFrame) -> DataFrame:
         (F.octet_length("value") + 1).cast("bigint").alias("line_bytes"),
         _line(),
     )
-
-
-def _with_size_before(splits: DataFrame) -> DataFrame:
-    """Add the total ``size`` of the same file's earlier splits to a table of one row per split."""
-    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "split_start"))
-    return materialize(splits.withColumn("before", so_far - F.col("size")))
-
-
-def _bytes_before(split: Column, line_bytes: Column) -> Column:
-    """Sum the sizes of a split's earlier lines during the scan; a window would shuffle them."""
-
-    @F.pandas_udf("bigint")
-    def running_bytes(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        open_split, carried = 0, 0
-        for splits, sizes in batches:
-            ends = sizes.groupby(splits).cumsum() + (splits == open_split) * carried
-            open_split, carried = splits.iloc[-1], ends.iloc[-1]
-            yield ends - sizes
-
-    return running_bytes.asNondeterministic()(split, line_bytes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pedalpost import filesystem
 from pedalpost.jobs import station_register, tag_tables, trip_loads
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.sources.lines import read_located_lines
+from pedalpost.sources.lines import read_lines
 from pedalpost.sources.tables import table_schema
 from tests.support import frame, post_line, rows_of, trip_line, write_files
 
@@ -86,7 +86,7 @@ def test_a_restarted_load_takes_every_file_once(spark, tmp_path, stop_before_com
 def test_trips_and_quarantine_account_for_every_line(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"a.csv": ["x", trip_line(1, 10), "x"]})
     trips, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
-    trip_loads.quarantine_trips(read_located_lines(spark, inbox), trips, quarantine)
+    trip_loads.quarantine_trips(read_lines(spark, inbox), trips, quarantine)
     assert rows_of(spark.read.parquet(trips).select("trip_id")) == [(1,)]
     assert rows_of(spark.read.parquet(quarantine)) == [
         ("a.csv", 0, "x", "short_row"),

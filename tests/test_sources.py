@@ -1,19 +1,26 @@
 """The file readers. The corrupted lines are made up for these tests."""
 
 import gzip
+from collections import defaultdict
 from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from pedalpost.operators.positions import first_line, head_per_block, trim_lines
-from pedalpost.sources.archive import unpack, unpack_located
+from pedalpost.operators.positions import (
+    first_line,
+    head_per_block,
+    trim_lines,
+    with_byte_offsets,
+    with_line_numbers,
+)
+from pedalpost.sources.archive import unpack, unpack_lines
 from pedalpost.sources.delimited import read_stations, read_trips
 from pedalpost.sources.languages import read_languages
-from pedalpost.sources.lines import list_files, read_lines, read_located_lines, read_numbered_lines
+from pedalpost.sources.lines import list_files, read_lines
 from pedalpost.sources.posts import read_posts
-from tests.support import archive_rows, in_order, rows_of, settings, write_files, write_tables
+from tests.support import archive_rows, in_order, rows_of, write_files, write_tables
 
 TRIP = "1,600,2023-03-12 2:8,Alpha,1,2023-03-12 2:18,,2,10,Subscriber,"
 FILES = {
@@ -46,21 +53,24 @@ ROWS = [
 ]
 
 
+def located(lines):
+    return rows_of(with_byte_offsets(lines).select("file_name", "byte_offset", "line"))
+
+
 def test_lines_are_numbered_across_splits(cluster, tmp_path):
-    expected = [(name, *numbered) for name in FILES for numbered in enumerate(FILES[name])]
-    assert rows_of(read_numbered_lines(cluster, write_files(tmp_path, FILES))) == expected
+    numbered = with_line_numbers(read_lines(cluster, write_files(tmp_path, FILES)))
+    expected = [(name, *entry) for name in FILES for entry in enumerate(FILES[name])]
+    assert rows_of(numbered.select("file_name", "line_no", "line")) == expected
 
 
-def test_byte_offsets_hold_across_splits_and_arrow_batches(cluster, tmp_path):
-    with settings(cluster, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        located = rows_of(read_located_lines(cluster, write_files(tmp_path, FILES)))
-    assert located == archive_rows(FILES)
+def test_byte_offsets_hold_across_splits(cluster, tmp_path):
+    assert located(read_lines(cluster, write_files(tmp_path, FILES))) == archive_rows(FILES)
 
 
 def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"one\r\n\r\nlast")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
-    assert rows_of(read_located_lines(spark, str(tmp_path))) == [
+    assert located(read_lines(spark, str(tmp_path))) == [
         ("a.txt", 0, "one"),
         ("a.txt", 5, ""),
         ("a.txt", 7, "last"),
@@ -73,26 +83,32 @@ def test_trimming_and_peeking_go_by_position(cluster, tmp_path):
     lines = read_lines(cluster, write_files(tmp_path, FILES))
     kept = trim_lines(lines, head=3, tail=1).orderBy("position")
     assert [row.line for row in kept.collect()] == FILES["long.txt"][3:-1]
-    assert rows_of(first_line(lines).drop("position")) == [("long.txt", "")]
+    assert rows_of(first_line(lines).select("file_name", "line")) == [("long.txt", "")]
 
 
-def test_block_heads_are_cut_by_offset(cluster, tmp_path):
-    lines = read_located_lines(cluster, write_files(tmp_path, {"a": ["123"] * 3000}))
-    heads = head_per_block(lines, block_bytes=5000, count=2).select("byte_offset")
-    assert rows_of(heads) == [(0,), (4,), (5000,), (5004,), (10_000,), (10_004,)]
+@pytest.mark.parametrize(("block_bytes", "count"), [(500, 2), (10_000, 70), (2**40, 1500)])
+def test_block_heads_are_cut_by_offset_and_not_by_split(cluster, tmp_path, block_bytes, count):
+    blocks = defaultdict(list)
+    for name, offset, line in archive_rows(FILES):
+        if line:
+            blocks[name, offset // block_bytes].append((name, line))
+    lines = read_lines(cluster, write_files(tmp_path, FILES))
+    heads = head_per_block(lines, F.col("line") != "", block_bytes, count)
+    expected = in_order(entry for block in blocks.values() for entry in block[:count])
+    assert rows_of(heads.select("file_name", "line")) == expected
 
 
 def test_an_unpacked_archive_reads_back_exactly(cluster, tmp_path):
     data_dir = write_tables(tmp_path, post_lines=archive_rows(FILES)[::-1])
     folder = unpack(cluster, data_dir, "post_lines")
     assert list(list_files(cluster, folder)) == list(FILES)
-    assert rows_of(read_located_lines(cluster, folder)) == archive_rows(FILES)
+    assert located(read_lines(cluster, folder)) == archive_rows(FILES)
 
 
 def test_an_archive_with_gaps_keeps_its_recorded_offsets(spark, tmp_path):
     thinned = archive_rows(FILES)[::2]
     data_dir = write_tables(tmp_path, post_lines=thinned)
-    assert rows_of(unpack_located(spark, data_dir, "post_lines")) == thinned
+    assert located(unpack_lines(spark, data_dir, "post_lines")) == thinned
 
 
 def test_a_trip_keeps_empty_text_and_a_time_that_daylight_saving_skips(spark, tmp_path):
