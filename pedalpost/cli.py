@@ -224,11 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_output(sync)
 
     _add_streams(command("stream", _stream))
-
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    _add_output(query)
+    _add_queries(command("query", _query))
     return parser
 
 
@@ -256,6 +252,15 @@ def _add_seed(parser: argparse.ArgumentParser, content: str) -> None:
     parser.add_argument("--seed", help=f"Parquet {content} to start from if the table is new")
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    queries = dict(sorted(all_queries().items()))
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:30}{query.__doc__}" for name, query in queries.items())
+    parser.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
+    parser.add_argument("data_dir")
+    _add_output(parser)
+
+
 def _add_streams(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, purpose, *further_paths in (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pedalpost.functions.text import folded_spelling
 from pedalpost.operators.graph.edges import both_ways
 from pedalpost.operators.joins import lookup
+from pedalpost.operators.ordered import number_rows
 from pedalpost.operators.ranges import spread
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.plans.cooccurrence import pair_counts, tag_sets
@@ -29,11 +30,11 @@ def similar_tags(posts: DataFrame, count: int = 5, one_in: int = 20_000) -> Data
 
     The relation ``substitute`` lists the ``count`` established tags with the highest positive
     cosine. A tag is established, and so worth suggesting, if it has one in ``one_in`` of all uses.
-    The relation ``spelling`` leads from a variant in case, spaces or hyphens to the usual one.
+    The relation ``spelling`` links a usual spelling with its variants in case, spaces or hyphens.
     """
     tags = materialize(tag_vectors(tag_sets(posts)))
     found = _substitutes(tags, count, one_in).withColumn("relation", F.lit("substitute"))
-    found = found.unionByName(_usual_spellings(tags).withColumn("relation", F.lit("spelling")))
+    found = found.unionByName(_spellings(tags).withColumn("relation", F.lit("spelling")))
     return found.select("tag", "relation", "place", "similar_tag", "similarity")
 
 
@@ -95,20 +96,23 @@ def _substitutes(tags: DataFrame, count: int, one_in: int) -> DataFrame:
                     )
                     cosines[best] = 0
 
-    schema = "tag string, place int, similar_tag string, similarity double"
+    schema = "tag string, place bigint, similar_tag string, similarity double"
     return spread(tags, "tag").mapInPandas(search, schema).where(F.col("similarity") > 0)
 
 
-def _usual_spellings(tags: DataFrame) -> DataFrame:
+def _spellings(tags: DataFrame) -> DataFrame:
+    """Give each variant its most used spelling, and that one all its variants by their uses."""
     folded = tags.withColumn("folded", folded_spelling(F.col("tag")))
     usual = top_per_group(folded, ["folded"], [F.desc("uses"), "tag"], 1)
-    usual = usual.drop("uses").withColumnsRenamed({"tag": "similar_tag", "vector": "usual_vector"})
+    usual = usual.select("folded", "tag", "vector").toDF("folded", "dst", "usual_vector")
     cosine = _dot(F.col("vector"), F.col("usual_vector"))
-    return (
+    variants = (
         lookup(folded, usual, ["folded"])
-        .where(F.col("tag") != F.col("similar_tag"))
-        .select("tag", "place", "similar_tag", cosine.alias("similarity"))
+        .where(F.col("tag") != F.col("dst"))
+        .select(F.col("tag").alias("src"), "dst", "uses", cosine.alias("similarity"))
     )
+    links = both_ways(variants).withColumnsRenamed({"src": "tag", "dst": "similar_tag"})
+    return number_rows(links, ["tag"], [F.desc("uses"), "similar_tag"], "place").drop("uses")
 
 
 def _dot(a: Column, b: Column) -> Column:

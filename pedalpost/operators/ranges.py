@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalpost.session import useful_partitions
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash ``rows`` over all shuffle partitions before they fan out.
+    """Hash ``rows`` over the whole cluster before they fan out.
 
     The explicit count stops adaptive execution from merging partitions that only look small.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(useful_partitions(rows.sparkSession), *keys)
 
 
 def expand_range(

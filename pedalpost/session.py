@@ -1,9 +1,12 @@
-"""The Spark session that the command line runs on."""
+"""Starting a Spark session and working with its settings."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Recording the Python call site of every column takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,3 +33,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def useful_partitions(spark: SparkSession) -> int:
+    """Return enough partitions to keep every core busy, where Spark cannot adapt their number."""
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), 2 * spark.sparkContext.defaultParallelism)
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

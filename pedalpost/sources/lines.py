@@ -8,6 +8,7 @@ A file is either an ordinary one, or a folder ``file_name=<name>`` whose ``part-
 files hold consecutive runs of its lines. File names must be unique within one input.
 """
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -45,7 +46,8 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
     if only is None:
         text = spark.read.text(path, lineSep="\n")
     else:
-        text = spark.read.option("basePath", path).text(list(only), lineSep="\n")
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", each) for each in only]
+        text = spark.read.option("basePath", path).text(literal, lineSep="\n")
     return with_positions(_with_origin(text))
 
 

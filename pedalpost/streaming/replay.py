@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost import filesystem
+from pedalpost.session import SHUFFLE_PARTITIONS, settings, useful_partitions
 from pedalpost.sources.archive import unpack
 from pedalpost.sources.lines import stream_lines
 from pedalpost.sources.tables import load_table
@@ -28,7 +29,7 @@ def replay_table(
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
     for inbox in _deliver(spark, waiting, deliveries):
-        catch_up(job(stream_table(spark, inbox, name)))
+        _run(spark, job(stream_table(spark, inbox, name)))
 
 
 def replay_files(
@@ -36,7 +37,13 @@ def replay_files(
 ) -> None:
     """Run ``job`` over the lines of every file in a line archive."""
     for inbox in _deliver(spark, unpack(spark, data_dir, name), deliveries):
-        catch_up(job(stream_lines(spark, inbox)))
+        _run(spark, job(stream_lines(spark, inbox)))
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    # A stream saves one state store per shuffle partition in every batch, however empty.
+    with settings(spark, {SHUFFLE_PARTITIONS: useful_partitions(spark)}):
+        catch_up(writer)
 
 
 def _deliver(spark: SparkSession, waiting: str, deliveries: int) -> Iterator[str]:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalpost import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_RUN_FOLDER = f"pedalpost-{uuid.uuid4().hex}"
+
+# The folder that this run has created in each shared folder that it has used.
+_run_folders: dict[str, str] = {}
 
 
 @functools.cache
@@ -34,13 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path inside the folder that this run creates in the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    run_folder = _run_folders.setdefault(shared, f"{shared}/pedalpost-{uuid.uuid4().hex}")
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this run has created, once its results are no longer needed."""
-    system, location = filesystem.resolve(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(location, True)
+    """Remove the scratch folders that this run has created, once it has used all its results."""
+    while _run_folders:
+        system, location = filesystem.resolve(spark, _run_folders.popitem()[1])
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

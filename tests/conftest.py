@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from pedalpost.session import build_session
+from pedalpost.session import build_session, settings
 from tests.messy_data import messy_tables
-from tests.support import CLUSTER_LIKE, settings, write_tables
+from tests.support import CLUSTER_LIKE, write_tables
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -3,7 +3,6 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterator
 from pathlib import Path
 from xml.sax.saxutils import quoteattr
 
@@ -131,19 +130,3 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"
-
-
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in reversed(before.items()):
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -70,17 +70,17 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_completes_it(
 
 
 def test_a_restarted_load_takes_every_file_once(spark, tmp_path, stop_before_commit):
-    files = {"a.csv": [trip_line(1, 10)] * 2, "b c.csv": ["", trip_line(2, 5)], "empty.csv": []}
+    files = {"a.csv": [trip_line(1, 10)] * 2, "b [1].csv": ["", trip_line(2, 5)], "empty.csv": []}
     inbox, target = write_files(tmp_path / "inbox", files), str(tmp_path / "table")
     assert trip_loads.load_new_files(spark, inbox, target, max_files=1) == ["a.csv"]
     stop_before_commit(trip_loads.load_new_files, spark, inbox, target)
-    assert trip_loads.load_new_files(spark, inbox, target, None, 1) == ["b c.csv", "empty.csv"]
+    assert trip_loads.load_new_files(spark, inbox, target, None, 1) == ["b [1].csv", "empty.csv"]
     assert trip_loads.load_new_files(spark, inbox, target) == []
 
-    ledger = [("a.csv", 2, 0, 20), ("b c.csv", 1, 1, 5), ("empty.csv", 0, 0, 0)]
+    ledger = [("a.csv", 2, 0, 20), ("b [1].csv", 1, 1, 5), ("empty.csv", 0, 0, 0)]
     assert rows_of(trip_loads.load_ledger(spark, target)) == ledger
     loaded = trip_loads.loaded_trips(spark, target).select("file_name", "trip_id")
-    assert rows_of(loaded) == [("a.csv", 1), ("a.csv", 1), ("b c.csv", 2)]
+    assert rows_of(loaded) == [("a.csv", 1), ("a.csv", 1), ("b [1].csv", 2)]
 
 
 def test_trips_and_quarantine_account_for_every_line(spark, tmp_path):

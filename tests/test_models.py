@@ -151,7 +151,7 @@ def test_tags_with_the_same_company_substitute_for_each_other(spark):
     best = {(tag, relation): other for tag, relation, place, other, _ in found if place == 1}
     assert best["mysql", "substitute"] == "pg-sql"
     assert best["react", "substitute"] == "vue"
-    assert best["PG SQL", "spelling"] == "pg-sql"
+    assert (best["PG SQL", "spelling"], best["pg-sql", "spelling"]) == ("pg-sql", "PG SQL")
     assert all(tag not in (other, "hermit") for tag, _, _, other, _ in found)
 
 

@@ -11,8 +11,9 @@ import pytest
 from pedalpost.plans.fleet import route_of_bike
 from pedalpost.queries.catalog import all_queries, sql_of
 from pedalpost.queries.fleet import BIKE_ROUTES_SQL
+from pedalpost.session import settings
 from pedalpost.sources.tables import load_table
-from tests.support import CLUSTER_LIKE, assert_matches_sql, settings
+from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 QUERIES = all_queries()
 SETTINGS = {

@@ -15,7 +15,8 @@ from pedalpost.operators.pairs import member_pairs
 from pedalpost.operators.quantiles import exact_percentiles
 from pedalpost.operators.ranges import expand_range
 from pedalpost.operators.ranking import top_per_group, top_rows
-from tests.support import final_plan, frame, in_order, rows_of, settings
+from pedalpost.session import settings, useful_partitions
+from tests.support import final_plan, frame, in_order, rows_of
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_a_long_range_is_expanded_by_every_task(cluster):
     ranges = frame(cluster, "first bigint, last bigint", [(1, 500), (3, 3), (5, 4), (None, 1)])
     numbers = expand_range(ranges, F.col("first"), F.col("last"), "number", chunk=7)
     assert rows_of(numbers) == [*((1, 500, number) for number in range(1, 501)), (3, 3, 3)]
-    assert numbers.select(F.spark_partition_id()).distinct().count() == 4
+    assert numbers.select(F.spark_partition_id()).distinct().count() == useful_partitions(cluster)
 
 
 def test_pairs_of_a_large_group_are_each_made_once(cluster):

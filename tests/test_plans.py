@@ -6,7 +6,8 @@ import pytest
 
 from pedalpost.queries import files, fleet, languages, loads, reports
 from pedalpost.queries.demand import ridership_rollup
-from tests.support import final_plan, settings
+from pedalpost.session import settings
+from tests.support import final_plan
 
 
 @pytest.fixture

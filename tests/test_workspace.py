@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from pedalpost.session import settings
 from pedalpost.workspace import SHARED_FOLDER_SETTING, discard_scratch, materialize, shared_folder
-from tests.support import settings
 
 
 def session_without_shared_folder(master):
