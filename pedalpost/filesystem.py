@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the names in ``folder`` in descending order, fetching each only when it is wanted."""
+    system, pattern = resolve(spark, f"{folder}/*")
+    for entry in reversed(system.globStatus(pattern) or []):
+        yield entry.getPath().getName()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
     system, location = resolve(spark, folder)

@@ -8,6 +8,7 @@ from pedalpost.plans.tags import post_tags
 from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.lines import read_text
 from pedalpost.sources.posts import parse_tagged_posts, read_latest_posts
+from pedalpost.workspace import materialize
 
 
 def write_post_tags(posts: DataFrame, target: str, by_year: bool = False) -> None:
@@ -24,7 +25,8 @@ def export_post_tags(
 ) -> None:
     """Write the tags of a dump, of every year and whether or not they are languages."""
     posts = parse_tagged_posts(read_text(spark, posts_path), strict=strict)
-    write_post_tags(posts, target, by_year)
+    # A strict failure must come before the target exists, or that would block the next attempt.
+    write_post_tags(materialize(posts) if strict else posts, target, by_year)
 
 
 def read_post_tags(spark: SparkSession, path: str) -> DataFrame:

@@ -25,8 +25,7 @@ def farthest_pair(points: DataFrame, few: int = 256) -> DataFrame:
 
     A lone point pairs with itself. Sectors are narrowed until one end has at most ``few`` points.
     """
-    spots = points.groupBy("x", "y").agg(F.min("id").alias("id"))
-    rim = spots.select("*", F.lit(0).alias("sector"), F.explode(F.lit([1, -1])).alias("end"))
+    rim = points.select("*", F.lit(0).alias("sector"), F.explode(F.lit([1, -1])).alias("end"))
     sectors = 1
     while sectors == 1 or (sectors < _MOST_SECTORS and _has_crowded_sector(rim, few)):
         sectors *= _FAN_OUT
@@ -44,7 +43,7 @@ def farthest_pair(points: DataFrame, few: int = 256) -> DataFrame:
 
 
 def _narrow(rim: DataFrame, sectors: int) -> DataFrame:
-    """Split every sector, and keep the points that can still be one end of the farthest pair."""
+    """Split every sector, and keep the spots that can still be one end of the farthest pair."""
     x, y, end, reach = F.col("x"), F.col("y"), F.col("end"), F.col("reach")
     first_child = F.col("sector") * _FAN_OUT
     angle = (F.col("sector") + 0.5) * (math.pi / sectors)
@@ -63,8 +62,14 @@ def _narrow(rim: DataFrame, sectors: int) -> DataFrame:
     shortening = math.cos(math.pi / sectors / 2)
     needed = extents.agg(F.max(width) * shortening - F.max("magnitude") * _FLOAT_SLACK).first()[0]
     opposite = F.when(end > 0, F.col("behind")).otherwise(F.col("ahead"))
-    survivors = fanned.join(extents.where(width >= needed), "sector")
-    return survivors.where(reach + opposite >= needed).select(rim.columns)
+    # The first pass reads every point but has only a handful of sectors to tell them about.
+    extents = F.broadcast(extents) if sectors == _FAN_OUT else extents
+    return (
+        fanned.join(extents.where(width >= needed), "sector")
+        .where(reach + opposite >= needed)
+        .groupBy("sector", end, x, y)
+        .agg(F.min("id").alias("id"))
+    )
 
 
 def _has_crowded_sector(rim: DataFrame, few: int) -> bool:

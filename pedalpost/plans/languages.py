@@ -5,9 +5,10 @@ are matched, so the leading language never makes a join uneven, and every window
 at most one row per language and period.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalpost.functions.columns import named
 from pedalpost.functions.posts import post_month
 from pedalpost.functions.text import folded_spelling
 from pedalpost.operators.ranking import top_per_group
@@ -94,28 +95,31 @@ def language_share_trend_fit(posts: DataFrame, vocabulary: DataFrame) -> DataFra
     slope_weight = F.try_divide(year - mean, F.var_pop(year).over(all_years) * count)
     next_weight = 1 / count + slope_weight * (F.max(year).over(all_years) + 1 - mean)
     weights = {"slope": slope_weight, "next_share": next_weight}
-    fitted = {name: F.sum(share * F.col(name)) for name in weights}
+    fitted = {name: _without_noise(F.sum(share * F.col(name))) for name in weights}
     return (
         per_year.withColumns(weights)
         .select(*weights, F.inline("shares"))
         .groupBy("language")
-        .agg(*(F.when(F.abs(v) < 1e-12, 0.0).otherwise(v).alias(k) for k, v in fitted.items()))
+        .agg(*named(fitted))
     )
 
 
+def _without_noise(value: Column) -> Column:
+    """Give a flat trend as exactly 0 rather than as what is left of float error."""
+    return F.when(F.abs(value) < 1e-12, 0.0).otherwise(value)
+
+
 def language_monthly_trend(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each language's monthly uses without gaps, with the total of the last twelve months."""
     month, number = F.col("month"), F.col("number")
     dated = posts.withColumn("month", post_month(F.col("creation_date"))).dropna(subset="month")
     counts = count_languages(tag_occurrences(dated, month), vocabulary, "month")
 
-    months_since_year_zero = (
-        month.substr(1, 4).cast("int") * 12 + month.substr(6, 2).cast("int") - 1
-    )
+    month_number = month.substr(1, 4).cast("int") * 12 + month.substr(6, 2).cast("int") - 1
     in_order = Window.partitionBy("language").orderBy(number)
     idle_after = F.zeroifnull(F.lead(number).over(in_order) - number - 1)
     gap_free = (
-        counts.withColumn("number", months_since_year_zero)
+        counts.withColumn("number", month_number)
         .withColumn("idle_after", idle_after)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "idle_after")))
         .withColumn("number", number + F.col("step"))

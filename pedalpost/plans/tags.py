@@ -11,13 +11,10 @@ from pedalpost.operators.ranking import top_per_group, top_rows
 from pedalpost.workspace import materialize
 
 
-def _each_tag() -> Column:
-    return F.explode(tag_array(F.col("tags"))).alias("tag")
-
-
 def tag_occurrences(posts: DataFrame, *kept: Column | str) -> DataFrame:
     """One row per use of a ``tag``, after the ``kept`` columns of its post."""
-    return posts.where(F.col("tags").isNotNull()).select(*kept, _each_tag())
+    tags = F.col("tags")
+    return posts.where(tags.isNotNull()).select(*kept, F.explode(tag_array(tags)).alias("tag"))
 
 
 def post_tags(posts: DataFrame, *kept: str) -> DataFrame:

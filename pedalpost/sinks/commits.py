@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalpost import filesystem
 
 _MARKERS = "_committed"
+_BATCH = "batch-"
 
 
 class Commit(NamedTuple):
@@ -25,19 +26,17 @@ class Commit(NamedTuple):
     path: str
 
 
-def commits(spark: SparkSession, folder: str) -> list[Commit]:
-    """Return the finished writes, oldest first."""
-    found = []
-    for name in filesystem.list_names(spark, f"{folder}/{_MARKERS}"):
+def commits(spark: SparkSession, folder: str) -> Iterator[Commit]:
+    """Yield the finished writes, newest first. A long-lived stream makes very many."""
+    for name in filesystem.names_from_last(spark, f"{folder}/{_MARKERS}"):
         number, label, _ = name.split(".")
-        found.append(Commit(int(number), label, f"{folder}/{name}"))
-    return sorted(found)
+        yield Commit(int(number), label, f"{folder}/{name}")
 
 
 @contextlib.contextmanager
 def new_commit(spark: SparkSession, folder: str, label: str) -> Iterator[Commit]:
     """Offer a fresh path to write to, and commit it if the block ends without an error."""
-    number = max((commit.number for commit in commits(spark, folder)), default=0) + 1
+    number = next((commit.number for commit in commits(spark, folder)), 0) + 1
     name = f"{number:08d}.{label}.{uuid.uuid4().hex}"
     yield Commit(number, label, f"{folder}/{name}")
     filesystem.create_marker(spark, f"{folder}/{_MARKERS}/{name}")
@@ -45,13 +44,14 @@ def new_commit(spark: SparkSession, folder: str, label: str) -> Iterator[Commit]
 
 def batch_label(batch_id: int) -> str:
     """Return the label under which a stream's micro-batch is committed."""
-    return f"batch-{batch_id}"
+    return f"{_BATCH}{batch_id}"
 
 
 def find_batch(spark: SparkSession, folder: str, batch_id: int) -> Commit | None:
-    """Return a micro-batch's commit, if it has one. A restarted stream may offer a batch again."""
-    label = batch_label(batch_id)
-    return next((commit for commit in commits(spark, folder) if commit.label == label), None)
+    """Return a micro-batch's commit if it is the newest, the one that a restart may repeat."""
+    batches = (commit for commit in commits(spark, folder) if commit.label.startswith(_BATCH))
+    newest = next(batches, None)
+    return newest if newest and newest.label == batch_label(batch_id) else None
 
 
 def append_once(rows: DataFrame, folder: str, batch_id: int) -> Commit:

@@ -48,7 +48,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table unless it has been written before."""
-        if not commits(self.spark, self.path):
+        if not any(commits(self.spark, self.path)):
             self.replace(rows)
 
     def merge(
@@ -73,13 +73,12 @@ class KeyedTable:
 
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """Return the last snapshot, if there is one, and the merges since."""
-        snapshot, merges = [], []
+        merges = []
         for commit in commits(self.spark, self.path):
             if commit.label == _SNAPSHOT:
-                snapshot, merges = [commit], []
-            else:
-                merges.append(commit)
-        return snapshot, merges
+                return [commit], merges
+            merges.append(commit)
+        return [], merges
 
     def _open(self, parts: list[Commit], schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in parts))

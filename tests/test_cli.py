@@ -115,9 +115,10 @@ def test_a_report_from_the_export_equals_the_report_from_the_dump(run, layout):
         "export-tags ./cut.xml ./tags",
     ],
 )
-def test_strict_jobs_fail_on_a_malformed_line(run, command):
+def test_strict_jobs_fail_on_a_malformed_line_and_write_nothing(run, tmp_path, command):
     with pytest.raises(Exception, match="malformed line"):
         run(f"{command} --strict")
+    assert {entry.name for entry in tmp_path.iterdir()} == FILES.keys()
 
 
 def test_checks_before_a_load(run):
@@ -151,4 +152,4 @@ def test_a_named_query(spark, run, tmp_path, messy_dir):
 )
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path, messy_dir, arguments):
     run(f"stream {arguments.format(data=messy_dir)}")
-    assert len(commits(spark, f"{tmp_path}/table")) == 1
+    assert [commit.number for commit in commits(spark, f"{tmp_path}/table")] == [1]

@@ -1,4 +1,7 @@
-"""Written tables survive stops, and repeating a load changes nothing."""
+"""Written tables survive stops, and repeating a load changes nothing.
+
+The broken lines and the failures are made up for these tests.
+"""
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalpost import filesystem
 from pedalpost.jobs import station_register, tag_tables, trip_loads
+from pedalpost.sinks.commits import commits, new_commit
 from pedalpost.sinks.keyed_table import KeyedTable
 from pedalpost.sources.lines import read_lines
 from pedalpost.sources.tables import table_schema
@@ -29,6 +33,13 @@ def stop_before_commit(monkeypatch):
     return run
 
 
+def test_commits_come_newest_first(spark, tmp_path):
+    for _ in range(12):
+        with new_commit(spark, str(tmp_path), "load"):
+            pass
+    assert [commit.number for commit in commits(spark, str(tmp_path))] == list(range(12, 0, -1))
+
+
 @pytest.mark.parametrize("compact_after", [2, 32])
 def test_merges_replace_add_and_remove_by_key(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after)

@@ -1,4 +1,7 @@
-"""Streams take in late rows, and resume after a stop without losing or doubling any."""
+"""Streams take in late rows, and resume after a stop without losing or doubling any.
+
+The broken lines and the failures are made up for these tests.
+"""
 
 from datetime import datetime, timedelta
 
