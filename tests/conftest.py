@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": f"-Duser.language=tr {QUICK_START}",
             "spark.driver.memory": "4g",
