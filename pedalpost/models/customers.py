@@ -38,11 +38,15 @@ def score_customers(trips: DataFrame) -> DataFrame:
         rides = effect.attach(rides, effect.fit(training, label - base_rate))
     inputs = ["log_duration", "is_timed", "is_loop", *(effect.name for effect in _EFFECTS)]
     rides = materialize(rides.select("trip_id", "is_customer", day, *inputs))
-    rides = rides.withColumns({"features": array_to_vector(F.array(*inputs)), "label": label})
+    features = array_to_vector(F.array(*inputs)).alias("features")
 
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(rides.where(~is_scored))
+    # Equal rows become one weighted row, so that the many passes of the fit stay balanced.
+    examples = rides.where(~is_scored).groupBy(label.alias("label"), *inputs).count()
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count")
+    model = regression.fit(examples.select("label", features, "count"))
+    scored = model.transform(rides.where(is_scored).select("trip_id", "is_customer", features))
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(rides.where(is_scored)).select("trip_id", "is_customer", score)
+    return scored.select("trip_id", "is_customer", score)
 
 
 def _features(trips: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ _STEPS_PER_CYCLE = 12
 _ITERATES = [f"score_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_cycles: int = 200
+) -> DataFrame:
     """Return ``node, score`` from edges ``src, dst, weight``; the scores add up to 1.
 
     A walker at a node without outgoing edges jumps to any node. Such jumps scale all scores
@@ -33,12 +35,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = materialize(with_stays(lookup(edges, outgoing, ["src"]).select("src", "dst", share)))
 
     scores = links.where("stays").select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
-    change = np.inf
-    while change > tolerance:
+    for _ in range(max_cycles):
         iterates = materialize(_iterate(links, scores, damping))
         extrapolated, change = _extrapolate(iterates)
         scores = iterates.select(F.col("src").alias("node"), extrapolated.alias("score"))
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).first()[0])
+        if change <= tolerance:
+            all_scores = scores.agg(F.sum("score")).first()[0]
+            return scores.withColumn("score", F.col("score") / all_scores)
+    raise RuntimeError(f"PageRank did not converge in {max_cycles} cycles")
 
 
 def _iterate(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:

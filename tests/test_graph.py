@@ -47,6 +47,12 @@ def test_pagerank_rejects_a_walk_that_never_jumps(spark):
         pagerank(frame(spark, WEIGHTED, []), damping=1)
 
 
+def test_pagerank_fails_rather_than_return_scores_that_have_not_converged(spark):
+    chain = frame(spark, WEIGHTED, [(node, node + 1, 1) for node in range(40)])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(chain, max_cycles=1)
+
+
 def test_station_pagerank(spark, data_dir):
     edges = fetch(data_dir, f"SELECT start_terminal, end_terminal, 1 {RIDDEN}")
     scores = dict(network.station_pagerank(spark, data_dir).collect())
