@@ -21,7 +21,6 @@ from pedalpost.llm.batches import offsets_of, ranges
 from pedalpost.llm.words import folded_words, hash_spans
 
 TABLE_ROWS = 1 << 20
-ROWS_PER_WORD = 3
 DIMENSIONS = 4
 FILTER_WIDTHS = (1, 3, 5)
 FILTERS_PER_WIDTH = 6
@@ -90,16 +89,15 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Tr
     if len(set(labels)) < 2:
         return model
 
-    model.table[:, 0], without_own = _evidence(texts, labels)
+    model.table[:, 0], from_others = _evidence(texts, labels)
     adam = _Adam(model[1:], training.rate)
     steps = max(training.epochs * len(texts) // training.batch_texts, training.min_steps)
     for _ in range(steps):
         chosen = random.integers(len(texts), size=training.batch_texts)
-        batch = [texts[number] for number in chosen]
-        rows, firsts = _padded(np.concatenate(batch), offsets_of([len(text) for text in batch]))
+        offsets = offsets_of([len(texts[number]) for number in chosen])
+        rows, firsts = _padded(np.concatenate([texts[number] for number in chosen]), offsets)
         vectors = _vectors(model.table, rows)
-        own_label = np.repeat(labels[chosen], np.diff(firsts, append=len(rows)))
-        vectors[:, 0] = without_own[own_label[:, None], rows].sum(axis=1)
+        vectors[:, 0], _ = _padded(np.concatenate([from_others[n] for n in chosen]), offsets)
         dense, places, by_vector = gradients(model, vectors, firsts, labels[chosen])
         adam.step(dense)
         step = training.embedding_rate * by_vector[..., None, 1:]
@@ -130,11 +128,11 @@ def gradients(
     return dense, strongest[..., None] + np.arange(_SPAN), by_vector
 
 
-def _padded(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _padded(by_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Set texts apart so that no window sees two, and say where each one's windows start."""
     firsts = offsets + (_SPAN - 1) * np.arange(len(offsets))
-    padded = np.zeros((firsts[-1] + _SPAN - 1, ROWS_PER_WORD), np.int32)
-    padded[ranges(firsts[:-1] + _SPAN - 1, np.diff(offsets))] = rows
+    padded = np.zeros((firsts[-1] + _SPAN - 1, *by_word.shape[1:]), by_word.dtype)
+    padded[ranges(firsts[:-1] + _SPAN - 1, np.diff(offsets))] = by_word
     return padded, firsts[:-1]
 
 
@@ -146,19 +144,31 @@ def _windows(vectors: np.ndarray) -> np.ndarray:
     return sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS].copy()
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return each row's evidence, and what it would be without one negative or one positive text."""
-    counts, base_rate = np.zeros((2, TABLE_ROWS), np.float32), float(labels.mean())
-    for rows, label in zip(texts, labels):
-        counts[label, rows] += 1
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Return each table row's evidence, and each text's words' evidence from the other texts alone.
+
+    A text counts once for each distinct word, so several words of one stem add up.
+    """
+    counts, base_rate = np.zeros((TABLE_ROWS, 2), np.float32), float(labels.mean())
 
-    def excess(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    def excess(by_label: np.ndarray) -> np.ndarray:
+        negatives, positives = by_label.T
         share = (positives + _PRIOR_TEXTS * base_rate) / (negatives + positives + _PRIOR_TEXTS)
         return np.where(positives > 0, np.maximum(share - base_rate, 0) / (1 - base_rate), 0)
 
-    negatives, positives = counts
-    without_own = np.stack([excess(negatives - 1, positives), excess(negatives, positives - 1)])
-    return excess(negatives, positives), without_own
+    def own_counts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, distinct = np.unique(rows[:, 0] * np.int64(TABLE_ROWS) + rows[:, 1], return_index=True)
+        return np.unique(rows[distinct], return_counts=True)
+
+    for rows, label in zip(texts, labels):
+        used, uses = own_counts(rows)
+        counts[used, label] += uses
+    from_others, by_row = [], np.zeros(TABLE_ROWS, np.float32)
+    for rows, label in zip(texts, labels):
+        used, uses = own_counts(rows)
+        by_row[used] = excess(counts[used] - np.outer(uses, [1 - label, label]))
+        from_others.append(by_row[rows].sum(axis=1))
+    return excess(counts), from_others
 
 
 class _Adam:
