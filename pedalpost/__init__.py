@@ -1,3 +1,10 @@
 """Spark analytics for bike-share trips and tagged Q&A posts."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need from this package, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,17 +1,43 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's ``FileSystem`` and ``Path`` for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return the URI that a path means to Spark."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Return Arrow's file system and path for a URI, for tasks that open a file themselves."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:%@="))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that fit a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside ``folder``; none if it does not exist."""
     system, location = resolve(spark, folder)

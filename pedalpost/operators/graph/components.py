@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 _BATCHES_PER_MERGE = 200
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(_merge_locally(links))
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = advance(links, _small_star(_large_star(links)))
     centres = links.select("low").distinct()
     return links.union(centres.select("low", "low")).toDF("node", "component")
 

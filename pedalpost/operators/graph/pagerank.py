@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalpost.operators.graph.edges import with_stays
 from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 _STEPS_PER_CYCLE = 12
 _ITERATES = [f"score_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
@@ -35,8 +35,9 @@ def pagerank(
     links = materialize(with_stays(lookup(edges, outgoing, ["src"]).select("src", "dst", share)))
 
     scores = links.where("stays").select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
+    iterates = scores
     for _ in range(max_cycles):
-        iterates = materialize(_iterate(links, scores, damping))
+        iterates = advance(iterates, _iterate(links, scores, damping))
         extrapolated, change = _extrapolate(iterates)
         scores = iterates.select(F.col("src").alias("node"), extrapolated.alias("score"))
         if change <= tolerance:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalpost.operators.graph.edges import with_stays
 from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 _STEPS_PER_CYCLE = 6
 
@@ -20,9 +20,10 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).cast("bigint").alias("cost"), F.col("node").alias("origin"))
     reached = origins.select("node", start, F.lit(True)).toDF("src", "best", "improved")
     while True:
+        farther = reached
         for _ in range(_STEPS_PER_CYCLE):
-            reached = _relax(links, reached)
-        reached = materialize(reached)
+            farther = _relax(links, farther)
+        reached = advance(reached, farther)
         if reached.where("improved").isEmpty():
             break
     nodes = links.where("stays").select("src")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -28,10 +28,11 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
     )
+    stored = remainders
     while True:
-        remainders = materialize(_take_next_item(remainders))
+        stored = advance(stored, _take_next_item(remainders))
         extensions = materialize(
-            remainders.withColumn("item", F.explode("rest"))
+            stored.withColumn("item", F.explode("rest"))
             .groupBy("items", "item")
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
@@ -40,7 +41,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
             return found
         found = found.union(extensions.select(F.array_append("items", F.col("item")), "baskets"))
         viable = extensions.groupBy("items").agg(F.collect_list("item").alias("viable"))
-        remainders = lookup(remainders, viable, ["items"]).withColumn(
+        remainders = lookup(stored, viable, ["items"]).withColumn(
             "rest", F.array_intersect("rest", "viable")
         )
 

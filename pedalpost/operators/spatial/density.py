@@ -13,7 +13,7 @@ from pedalpost.operators.graph.components import connected_components
 from pedalpost.operators.joins import lookup
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.operators.spatial.grid import cell_index
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 # More than the square root of two, so that a cell's diagonal is shorter than the radius.
 _CELLS_PER_RADIUS = 1.5
@@ -98,23 +98,24 @@ def _touching_cells(spots: DataFrame, radius: float, box_size: float, witnesses:
         .join(targets.select(_BOX).distinct(), _CELL)
         .where(F.col("src") < F.col("dst"))
     )
-    links = probes.select("src", "dst").limit(0)
+    links, undecided = probes.select("src", "dst").limit(0), probes
     while True:
         chosen = top_per_group(targets, _BOX, [F.xxhash64("spot")], witnesses)
         hits = lookup(probes, chosen, _BOX).where(distance(F.col("probe"), F.col("spot")) <= radius)
-        links = materialize(links.union(hits.select("src", "dst")).distinct())
+        links = advance(links, links.union(hits.select("src", "dst")).distinct())
 
         crowded = _bounds(targets).where(F.col("spots") > witnesses)
         reaching = lookup(probes, crowded, _BOX).where(_distance_to_bounds() <= radius)
-        undecided = lookup(reaching, links, ["src", "dst"], "left_anti")
-        undecided = materialize(undecided.select("src", "probe", F.struct(*_BOX).alias("parent")))
+        unlinked = lookup(reaching, links, ["src", "dst"], "left_anti")
+        parent = F.struct(*_BOX).alias("parent")
+        undecided = advance(undecided, unlinked.select("src", "probe", parent))
         if undecided.isEmpty():
             return links
 
         box_size /= 5
         children = _in_cells(targets.withColumn("parent", F.struct(*_BOX)), box_size)
         parents = undecided.select("parent").distinct()
-        targets = materialize(lookup(children, parents, ["parent"], "left_semi"))
+        targets = advance(targets, lookup(children, parents, ["parent"], "left_semi"))
         probes = undecided.join(targets.select("parent", *_BOX).distinct(), "parent").drop("parent")
         targets = targets.drop("parent")
 

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder that this run has created in each shared folder that it has used.
 _run_folders: dict[str, str] = {}
 
+# The folder of each table that ``materialize`` has written.
+_step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -57,4 +61,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[written] = path
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again; ignore any other table."""
+    for table in tables:
+        if path := _step_folders.pop(table, None):
+            system, location = filesystem.resolve(table.sparkSession, path)
+            system.delete(location, True)
+
+
+def advance(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state and release the last, so that passes do not pile up."""
+    following = materialize(rows)
+    release(state)
+    return following

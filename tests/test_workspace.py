@@ -4,8 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from pedalpost import filesystem
 from pedalpost.session import settings
-from pedalpost.workspace import SHARED_FOLDER_SETTING, discard_scratch, materialize, shared_folder
+from pedalpost.workspace import (
+    SHARED_FOLDER_SETTING,
+    advance,
+    discard_scratch,
+    materialize,
+    shared_folder,
+)
 
 
 def session_without_shared_folder(master):
@@ -33,3 +40,13 @@ def test_scratch_is_written_to_the_shared_folder_and_nothing_else_is_discarded(s
         assert files and all(str(tmp_path) in name for name in files)
         discard_scratch(spark)
     assert [entry.name for entry in tmp_path.iterdir()] == ["pedalpost-of-another-run"]
+
+
+def test_a_loop_releases_its_own_earlier_states_but_never_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    states = [spark.read.parquet(str(tmp_path / "input"))]
+    for _ in range(3):
+        states.append(advance(states[-1], states[-1].selectExpr("id + 1 AS id")))
+    present = [filesystem.exists(spark, state.inputFiles()[0]) for state in states]
+    assert present == [True, False, False, True]
+    assert sorted(states[-1].collect()) == [(3,), (4,), (5,)]
