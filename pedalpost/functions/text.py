@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 def lower_case(text: Column) -> Column:
     """Lower-case text by Unicode rules, whatever the locale of the executors.
 
-    The built-in ``lower`` follows the JVM's locale for non-ASCII text, so a Turkish cluster would
-    give such names a dotless i. Use this on distinct values: the call is reflective.
+    Under the default collation, ``lower`` follows the JVM's locale for non-ASCII text, so a Turkish
+    cluster would give such names a dotless i.
     """
-    lowered = F.java_method(
-        F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text
-    )
-    return F.when(text.isNotNull(), lowered)
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def folded_spelling(text: Column) -> Column:
     """Reduce a name to what its variant spellings share: no case, spaces or hyphens."""
     return F.translate(lower_case(text), " -", "")
+
+
+def name_key(text: Column) -> Column:
+    """A value that is equal for names that differ only in case, white space or Unicode form."""
+    return F.collate(F.regexp_replace(text, r"(?U)\s+", ""), "UNICODE_CI")
