@@ -5,42 +5,50 @@ post. A tag's vector holds its positive pointwise mutual information with each c
 into a fixed number of dimensions by feature hashing.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalpost.functions.posts import tag_array
 from pedalpost.functions.text import folded_spelling
 from pedalpost.operators.graph.edges import both_ways
 from pedalpost.operators.joins import lookup
+from pedalpost.operators.neighbours import closest_by_cosine
 from pedalpost.operators.ordered import number_rows
-from pedalpost.operators.ranges import spread
 from pedalpost.operators.ranking import top_per_group
-from pedalpost.plans.cooccurrence import pair_counts, tag_sets
 from pedalpost.workspace import materialize
 
 DIMENSIONS = 256
-_ROWS_PER_PRODUCT = 256
+
+# A tag's companions stand at most so many places from it in a tag list. Lists are seldom longer.
+CONTEXT = 8
 
 
-def similar_tags(posts: DataFrame, count: int = 5, one_in: int = 20_000) -> DataFrame:
+def similar_tags(posts: DataFrame, count: int = 5) -> DataFrame:
     """Return ``tag, relation, place, similar_tag, similarity``: what could be used instead.
 
-    The relation ``substitute`` lists the ``count`` established tags with the highest positive
-    cosine. A tag is established, and so worth suggesting, if it has one in ``one_in`` of all uses.
-    The relation ``spelling`` links a usual spelling with its variants in case, spaces or hyphens.
+    The relation ``substitute`` lists the ``count`` tags with the highest positive cosine, however
+    rare they are. The relation ``spelling`` links a usual spelling with its variants in case,
+    spaces or hyphens.
     """
-    tags = materialize(tag_vectors(tag_sets(posts)))
-    found = _substitutes(tags, count, one_in).withColumn("relation", F.lit("substitute"))
+    tags = materialize(tag_vectors(posts))
+    closest = closest_by_cosine(tags.select(F.col("tag").alias("name"), "vector").dropna(), count)
+    substitutes = closest.withColumnsRenamed({"name": "tag", "other": "similar_tag"})
+    found = substitutes.withColumn("relation", F.lit("substitute"))
     found = found.unionByName(_spellings(tags).withColumn("relation", F.lit("spelling")))
     return found.select("tag", "relation", "place", "similar_tag", "similarity")
 
 
-def tag_vectors(sets: DataFrame) -> DataFrame:
-    """Return every tag's ``uses`` and its unit ``vector``, which is null if it has no company."""
-    links = materialize(both_ways(pair_counts(sets).toDF("src", "dst", "together")))
+def tag_vectors(posts: DataFrame) -> DataFrame:
+    """Return every tag's ``uses`` and its unit ``vector``, which is null if it has no company.
+
+    Each distinct tag list of a post is a context of its own, so the work is linear in the input.
+    """
+    listed = F.array_distinct(tag_array(F.col("tags"))).alias("listed")
+    lists = materialize(posts.dropna(subset="tags").select("post_id", listed).distinct())
+    uses = lists.select("listed", F.posexplode("listed").alias("place", "tag"))
+    following = F.explode(F.slice("listed", F.col("place") + 2, CONTEXT))
+    pairs = both_ways(uses.select("tag", following).toDF("src", "dst"))
+    links = materialize(pairs.groupBy("src", "dst").agg(F.count("*").alias("together")))
     all_links = links.agg(F.sum("together")).first()[0]
     degrees = links.groupBy("src").sum("together")
     links = lookup(links, degrees.toDF("src", "src_degree"), ["src"])
@@ -66,38 +74,7 @@ def tag_vectors(sets: DataFrame) -> DataFrame:
         )
         .select("tag", F.when(F.col("norm") > 0, dense).alias("vector"))
     )
-    return sets.groupBy("tag").agg(F.count("*").alias("uses")).join(vectors, "tag", "left")
-
-
-def _substitutes(tags: DataFrame, count: int, one_in: int) -> DataFrame:
-    """Search the established tags exactly. There cannot be more than ``one_in`` of them."""
-    all_uses = tags.agg(F.sum("uses")).first()[0]
-    tags = tags.dropna(subset="vector")
-    established = tags.where(F.col("uses") * one_in >= all_uses).toArrow().sort_by("tag")
-    shared = tags.sparkSession.sparkContext.broadcast(
-        (
-            established["tag"].to_numpy(),
-            established["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS),
-        )
-    )
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, matrix = shared.value
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_PRODUCT):
-                rows = batch.iloc[first : first + _ROWS_PER_PRODUCT]
-                cosines = np.stack(rows["vector"]) @ matrix.T
-                own = pd.Index(names).get_indexer(rows["tag"])
-                cosines[own >= 0, own[own >= 0]] = 0
-                for place in range(1, min(count, len(names)) + 1):
-                    best = np.arange(len(rows)), cosines.argmax(axis=1)
-                    yield rows[["tag"]].assign(
-                        place=place, similar_tag=names[best[1]], similarity=cosines[best]
-                    )
-                    cosines[best] = 0
-
-    schema = "tag string, place bigint, similar_tag string, similarity double"
-    return spread(tags, "tag").mapInPandas(search, schema).where(F.col("similarity") > 0)
+    return uses.groupBy("tag").agg(F.count("*").alias("uses")).join(vectors, "tag", "left")
 
 
 def _spellings(tags: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pedalpost.models.demand_forecast import forecast_held_out_demand
 from pedalpost.models.ride_time import predict_held_out_durations
 from pedalpost.models.tag_vectors import similar_tags, tag_vectors
 from pedalpost.models.usage_profiles import cluster_terminals
-from pedalpost.plans.cooccurrence import tag_sets
+from pedalpost.operators.neighbours import closest_by_cosine
 from pedalpost.queries import models
 from pedalpost.queries.shared_sql import LANDMARKS_SQL, TAG_SQL, VOCABULARY_SQL, YEAR_SQL
 from pedalpost.sources.tables import load_table, load_tables
+from pedalpost.workspace import materialize
 from tests.support import fetch, frame, in_order, rows_of
 
 STARTS = "start_terminal int, start_date timestamp_ntz"
@@ -155,18 +156,23 @@ def test_tags_with_the_same_company_substitute_for_each_other(spark):
     assert all(tag not in (other, "hermit") for tag, _, _, other, _ in found)
 
 
-def test_substitutes_are_exactly_the_closest_established_tags(spark, sample_dir):
-    posts = load_table(spark, sample_dir, "posts")
-    tags = tag_vectors(tag_sets(posts)).toArrow().to_pandas().set_index("tag")
-    all_uses, tags = tags["uses"].sum(), tags.dropna()
-    vectors = np.stack(tags["vector"])
-    cosines = pd.DataFrame(vectors @ vectors.T * (1 - np.eye(len(tags))), tags.index, tags.index)
-    cosines = cosines.loc[:, tags["uses"] * 2000 >= all_uses]
+def test_substitutes_have_the_recall_of_a_search_over_all_tags(spark, sample_dir):
+    tags = materialize(tag_vectors(load_table(spark, sample_dir, "posts")).dropna())
+    table = tags.toArrow().to_pandas().set_index("tag")
+    vectors = np.stack(table["vector"])
+    cosines = pd.DataFrame(vectors @ vectors.T * (1 - np.eye(len(table))), table.index, table.index)
+    third_best = pd.Series(np.sort(cosines.to_numpy())[:, -3], table.index)
 
-    found = similar_tags(posts, count=3, one_in=2000).where("relation = 'substitute'")
+    # Leaves this small hold as low a share of these tags as the usual ones do of 20,000.
+    found = closest_by_cosine(tags.withColumnRenamed("tag", "name"), 3, leaf_size=len(table) // 20)
     found = found.toArrow().to_pandas()
-    closest = -np.sort(-cosines.sort_index().to_numpy())[:, :3]
-    listed = found.pivot(index="tag", columns="place", values="similarity")
-    np.testing.assert_allclose(listed, np.where(closest > 0, closest, np.nan), atol=1e-5)
-    named = [cosines.at[tag, other] for tag, other in zip(found["tag"], found["similar_tag"])]
+    named = [cosines.at[tag, other] for tag, other in zip(found["name"], found["other"])]
     np.testing.assert_allclose(found["similarity"], named, atol=1e-5)
+    assert (named >= third_best[found["name"]] - 1e-5).sum() >= 0.9 * 3 * len(table)
+
+
+def test_two_rare_tags_can_be_each_others_closest(spark):
+    common = spark.range(30_000).selectExpr("id", "concat('<a', id % 7, '><b', id % 11, '>')")
+    rare = frame(spark, "post_id bigint, tags string", [(-1, "<x><a1><b1>"), (-2, "<y><a1><b1>")])
+    firsts = similar_tags(rare.union(common)).where("place = 1 AND tag IN ('x', 'y')")
+    assert rows_of(firsts.select("tag", "similar_tag")) == [("x", "y"), ("y", "x")]
