@@ -1,100 +1,199 @@
-"""Communities of high modularity, by a parallel form of the Louvain method.
+"""Communities of high modularity, by a parallel form of the Louvain method with refinement.
 
-All nodes move at once to the neighbouring community that suits them best. A sweep allows moves
-either only to larger or only to smaller communities, so two nodes can never just swap places.
-The communities then become the nodes of a smaller graph, for as long as that pays.
+Nodes are dealt into blocks of bounded size. Each task moves its own nodes until none wants to, and
+the blocks are dealt anew until modularity stops rising. The communities are then moved in the same
+way as the nodes of a smaller graph, single nodes are refined again, and so on while that pays.
+
+A *crowd* is a set of nodes that are all linked with each other. It is kept as a list of members,
+and its pull is worked out from counts per community, so its pairs are never built.
 """
 
-from pyspark.sql import Column, DataFrame
+import itertools
+import math
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.operators.graph.components import connected_components
-from pedalpost.operators.graph.edges import both_ways, nodes_of
-from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.operators.graph.edges import both_ways
+from pedalpost.operators.graph.local_moves import improve_block
+from pedalpost.operators.joins import lookup, with_group_size
+from pedalpost.operators.ordered import number_rows
+from pedalpost.workspace import advance, materialize, release
+
 
-_SWEEPS_TO_LARGER = (True, False, True)
+class _Graph(NamedTuple):
+    """Nodes ``node, degree``, arcs ``src, dst, weight`` and members ``crowd, node, weight``."""
 
+    nodes: DataFrame
+    arcs: DataFrame
+    members: DataFrame
+    total_weight: int
 
-def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+
+def communities(
+    edges: DataFrame,
+    crowds: DataFrame | None = None,
+    min_gain: float = 0.0005,
+    block_links: int = 250_000,
+) -> DataFrame:
     """Return ``node, community`` from undirected edges ``src, dst, weight``, each given once.
 
-    Every community is connected and is named by its smallest node. The search stops at the first
-    level that raises the modularity by less than ``min_gain``.
+    ``crowds`` has distinct rows ``crowd, node``, and adds 1 to the weight between any two nodes of
+    a crowd. Every community is connected and is named by its smallest node. The search stops once
+    neither single nodes nor whole communities can raise the modularity by ``min_gain``.
     """
-    arcs = graph = materialize(both_ways(edges))
-    total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
-    membership = nodes_of(arcs).withColumn("community", F.col("node"))
-    quality, gain = _modularity(graph, total_weight), min_gain
-    while gain >= min_gain:
-        grouping = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-        grouping = grouping.withColumn("community", F.col("node"))
-        for to_larger in _SWEEPS_TO_LARGER:
-            grouping = materialize(_sweep(graph, grouping, total_weight, to_larger))
-        graph = materialize(_collapse(graph, grouping))
-        gain = _modularity(graph, total_weight) - quality
-        if gain > 0:
-            quality += gain
-            merged = grouping.select("node", "community").toDF("community", "merged")
-            membership = lookup(membership, merged, ["community"]).select(
-                "node", F.col("merged").alias("community")
-            )
-    return _split_disconnected(arcs, materialize(membership))
-
-
-def _sweep(graph: DataFrame, grouping: DataFrame, total_weight: int, to_larger: bool) -> DataFrame:
-    volumes = grouping.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(grouping, volumes, ["community"]).select(
-        "node", "degree", F.struct("volume", "community")
-    )
-    # A self-loop follows its node everywhere, so it pulls toward no community.
-    pull = F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0)
-    offers = (
-        lookup(graph, placed.drop("degree").toDF("dst", "target"), ["dst"])
-        .groupBy("src", "target")
-        .agg(F.sum(pull).alias("pull"))
-    )
-    home, target, degree = F.col("home"), F.col("target"), F.col("degree")
-
-    def benefit(pulled: Column, volume: Column) -> Column:
-        return pulled - degree / total_weight * volume
-
-    allowed = target > home if to_larger else target < home
-    move = F.struct(benefit(F.col("pull"), target["volume"]).alias("benefit"), target)
-    best = F.max(F.when(allowed, move))
-    home_pull = F.sum(F.when(target == home, F.col("pull")).otherwise(0))
-    moves = best["benefit"] > benefit(home_pull, home["volume"] - degree)
-    return (
-        lookup(offers, placed.toDF("src", "degree", "home"), ["src"])
-        .groupBy(F.col("src").alias("node"), degree, home)
-        .agg(F.when(moves, best["target"]).otherwise(home).alias("chosen"))
-        .select("node", degree, "chosen.community")
+    if crowds is None:
+        crowds = edges.select(F.lit(0).alias("crowd"), F.col("src").alias("node")).limit(0)
+    names, graph = _numbered(edges, crowds)
+    grouping, quality = _settled(graph, _each_alone(graph), -math.inf, min_gain, block_links)
+    while True:
+        coarse = _collapsed(graph, grouping)
+        merged, gained = _settled(coarse, _each_alone(coarse), quality, min_gain, block_links)
+        if gained < quality + min_gain:
+            break
+        by_merged = lookup(grouping, merged.toDF("community", "merged"), ["community"])
+        grouping = advance(grouping, by_merged.select("node", F.col("merged").alias("community")))
+        release(merged, coarse.nodes, coarse.arcs, coarse.members)
+        grouping, quality = _settled(graph, grouping, gained, min_gain, block_links)
+
+    parts = names.join(connected_components(_inner_links(graph, grouping)), "node", "left")
+    parts = parts.withColumn("component", F.coalesce("component", "node"))
+    smallest = parts.groupBy("component").agg(F.min("name").alias("community"))
+    return lookup(parts, smallest, ["component"]).select(F.col("name").alias("node"), "community")
+
+
+def _numbered(edges: DataFrame, crowds: DataFrame) -> tuple[DataFrame, _Graph]:
+    """Return each ``name`` with its ``node`` number, and the graph in those numbers."""
+    arcs, crowds = materialize(both_ways(edges)), _or_nothing(crowds)
+    in_crowds = with_group_size(crowds, "crowd", "size").select("node", F.col("size") - 1)
+    degrees = arcs.select("src", "weight").union(in_crowds).groupBy("src").sum("weight")
+    names = materialize(number_rows(degrees.toDF("name", "degree"), [], ["name"], "node"))
+
+    def renumbered(rows: DataFrame, column: str) -> DataFrame:
+        joined = lookup(rows, names.select("name", "node").toDF(column, "number"), [column])
+        return joined.withColumn(column, F.col("number")).drop("number")
+
+    graph = _Graph(
+        names.drop("name"),
+        advance(arcs, renumbered(renumbered(arcs, "src"), "dst")),
+        _or_nothing(renumbered(crowds, "node").withColumn("weight", F.lit(1))),
+        names.agg(F.sum("degree")).first()[0] or 1,
     )
+    return names, graph
+
 
+def _or_nothing(members: DataFrame) -> DataFrame:
+    """Tell the optimiser if there are no crowds, so that it plans no work for them."""
+    return members.limit(0) if members.isEmpty() else materialize(members)
 
-def _with_communities(graph: DataFrame, grouping: DataFrame) -> DataFrame:
-    labels = grouping.select("node", "community")
-    graph = lookup(graph, labels.toDF("src", "src_community"), ["src"])
-    return lookup(graph, labels.toDF("dst", "dst_community"), ["dst"])
 
+def _each_alone(graph: _Graph) -> DataFrame:
+    return graph.nodes.select("node", F.col("node").alias("community"))
 
-def _collapse(graph: DataFrame, grouping: DataFrame) -> DataFrame:
-    merged = _with_communities(graph, grouping).groupBy("src_community", "dst_community")
-    return merged.sum("weight").toDF("src", "dst", "weight")
 
+def _settled(
+    graph: _Graph, grouping: DataFrame, quality: float, min_gain: float, block_links: int
+) -> tuple[DataFrame, float]:
+    """Improve a grouping until a pass in each direction has gained next to nothing."""
+    blocks = math.ceil((graph.arcs.count() + graph.members.count()) / block_links) or 1
+    idle = 0
+    for number in itertools.count():
+        moved = materialize(_moved(graph, grouping, blocks, number))
+        reached = _modularity(graph, moved)
+        idle = idle + 1 if reached < quality + min_gain else 0
+        if reached > quality:
+            grouping, moved, quality = moved, grouping, reached
+        release(moved)
+        # A block without neighbours has nothing new to learn from another pass.
+        if idle == 2 or blocks == 1:
+            return grouping, quality
 
-def _modularity(graph: DataFrame, total_weight: int) -> float:
-    """The modularity of the grouping in which every node of ``graph`` is a community."""
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    term = inside / total_weight - (F.sum("weight") / total_weight) ** 2
-    return graph.groupBy("src").agg(term.alias("term")).agg(F.sum("term")).first()[0] or 0.0
 
+def _moved(graph: _Graph, grouping: DataFrame, blocks: int, number: int) -> DataFrame:
+    total_weight = graph.total_weight
 
-def _split_disconnected(arcs: DataFrame, membership: DataFrame) -> DataFrame:
-    """Split each community into its connected parts, which never lowers the modularity."""
-    inner = _with_communities(arcs.where(F.col("src") < F.col("dst")), membership).where(
-        F.col("src_community") == F.col("dst_community")
+    def improve(block: pa.Table) -> pa.Table:
+        chosen = improve_block(block.to_pylist(), total_weight, number % 2 == 0, number)
+        return pa.table({"node": list(chosen), "chosen": list(chosen.values())})
+
+    placed = graph.nodes.join(grouping, "node")
+    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+    block = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(blocks)).cast("int")
+    placed = lookup(placed, volumes, ["community"]).withColumn("block", block)
+    ties = _arc_ties(graph, placed).unionByName(
+        _crowd_ties(graph, placed), allowMissingColumns=True
+    )
+    listed = F.sort_array(F.collect_list(F.struct(*ties.drop("node").columns)))
+    chosen = (
+        placed.join(ties.groupBy("node").agg(listed.alias("ties")), "node")
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(improve, "node bigint, chosen bigint")
     )
-    return membership.join(connected_components(inner), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("community")
+    return grouping.join(chosen, "node", "left").select(
+        "node", F.coalesce("chosen", "community").alias("community")
+    )
+
+
+def _arc_ties(graph: _Graph, placed: DataFrame) -> DataFrame:
+    """Arcs that leave a block are added up per community, which keeps a hub's list short."""
+    far = placed.select("node", "community", "volume", "block")
+    arcs = lookup(graph.arcs, far.withColumnRenamed("node", "dst"), ["dst"])
+    arcs = lookup(arcs, placed.select("node", "block").toDF("src", "own_block"), ["src"])
+    neighbour = F.when(F.col("block") == F.col("own_block"), F.col("dst")).alias("neighbour")
+    by_target = arcs.groupBy(F.col("src").alias("node"), neighbour, "community", "volume")
+    return by_target.agg(F.sum("weight").alias("weight"))
+
+
+def _crowd_ties(graph: _Graph, placed: DataFrame) -> DataFrame:
+    members = lookup(graph.members, placed, ["node"])
+    sizes = members.groupBy("crowd", "community", "volume").agg(F.sum("weight").alias("here"))
+    largest = F.max(F.struct(F.col("here").alias("there"), "community", "volume")).alias("largest")
+    counted = lookup(members, sizes.drop("volume"), ["crowd", "community"])
+    tied = lookup(counted, sizes.groupBy("crowd").agg(largest), ["crowd"])
+    return tied.select("node", "crowd", "weight", "here", "largest.*")
+
+
+def _between_communities(graph: _Graph, grouping: DataFrame) -> DataFrame:
+    arcs = lookup(graph.arcs, grouping.toDF("src", "src_community"), ["src"])
+    return lookup(arcs, grouping.toDF("dst", "dst_community"), ["dst"])
+
+
+def _collapsed(graph: _Graph, grouping: DataFrame) -> _Graph:
+    """Make each community a node. Arcs within one can no longer be cut, and are left out."""
+    nodes = graph.nodes.join(grouping, "node").groupBy("community").sum("degree")
+    cut = _between_communities(graph, grouping).where("src_community != dst_community")
+    arcs = cut.groupBy("src_community", "dst_community").sum("weight")
+    members = lookup(graph.members, grouping, ["node"]).groupBy("crowd", "community").sum("weight")
+    return _Graph(
+        materialize(nodes.toDF("node", "degree")),
+        materialize(arcs.toDF("src", "dst", "weight")),
+        _or_nothing(members.toDF("crowd", "node", "weight")),
+        graph.total_weight,
+    )
+
+
+def _modularity(graph: _Graph, grouping: DataFrame) -> float:
+    """One, less the share of weight that is cut, less the share that chance would leave uncut."""
+    cut = _between_communities(graph, grouping).where("src_community != dst_community")
+    sizes = lookup(graph.members, grouping, ["node"]).groupBy("crowd", "community").sum("weight")
+    size = F.col("sum(weight)")
+    cut_in_crowds = sizes.groupBy("crowd").agg(F.sum(size) ** 2 - F.sum(size**2)).drop("crowd")
+    by_community = graph.nodes.join(grouping, "node").groupBy("community")
+    chance = by_community.agg(F.sum("degree") ** 2 / graph.total_weight).drop("community")
+    lost = cut.select("weight").union(cut_in_crowds).union(chance).agg(F.sum("weight")).first()[0]
+    return 1 - (lost or 0) / graph.total_weight
+
+
+def _inner_links(graph: _Graph, grouping: DataFrame) -> DataFrame:
+    """Links that join each community's connected parts; splitting those never lowers modularity."""
+    inner = _between_communities(graph, grouping).where(
+        "src < dst AND src_community = dst_community"
     )
+    members = lookup(graph.members, grouping, ["node"])
+    firsts = members.groupBy("crowd", "community").agg(F.min("node").alias("first"))
+    stars = lookup(members, firsts, ["crowd", "community"]).select("node", "first")
+    return inner.select("src", "dst").union(stars)

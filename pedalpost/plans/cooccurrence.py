@@ -58,10 +58,16 @@ def language_companion_tags(posts: DataFrame, vocabulary: DataFrame, count: int
     return top.select("language", "place", "tag", "post_count")
 
 
-def tag_communities(posts: DataFrame) -> DataFrame:
-    """Groups of tags that are mostly used among themselves, named by their first tag."""
-    links = pair_counts(tag_sets(posts)).toDF("src", "dst", "weight")
-    grouped = communities(links).withColumnRenamed("node", "tag")
+def tag_communities(posts: DataFrame, crowd_size: int = 64) -> DataFrame:
+    """Groups of tags that are mostly used among themselves, named by their first tag.
+
+    A set of ``crowd_size`` tags or more links them like any other, but is not expanded into pairs.
+    """
+    sets = tag_sets(posts)
+    large = materialize(sets.groupBy("post_id").count().where(F.col("count") >= crowd_size))
+    links = pair_counts(sets.join(large, "post_id", "left_anti")).toDF("src", "dst", "weight")
+    crowds = sets.join(large, "post_id", "left_semi").toDF("crowd", "node")
+    grouped = communities(links, crowds).withColumnRenamed("node", "tag")
     return with_group_size(grouped, "community", "community_size")
 
 

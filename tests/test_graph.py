@@ -10,6 +10,7 @@ from pedalpost.operators.graph.communities import communities
 from pedalpost.operators.graph.components import connected_components
 from pedalpost.operators.graph.pagerank import pagerank
 from pedalpost.operators.graph.paths import cheapest_paths
+from pedalpost.plans.cooccurrence import tag_communities
 from pedalpost.queries import network, tags
 from pedalpost.queries.shared_sql import LANDMARKS_SQL
 from tests import brute_force
@@ -101,3 +102,32 @@ def test_tag_communities_are_connected_and_modular(spark, sample_dir):
     parts = brute_force.components(inner + [(tag, tag) for edge in edges for tag in edge[:2]])
     sizes = Counter(parts.values())
     assert found == in_order((tag, part, sizes[part]) for tag, part in parts.items())
+
+
+def planted_groups(seed):
+    dice = random.Random(seed)
+    pairs = itertools.combinations(range(120), 2)
+    return [(a, b, 1) for a, b in pairs if dice.random() < (0.3 if a % 3 == b % 3 else 0.058)]
+
+
+@pytest.mark.parametrize(
+    ("edges", "block_links"),
+    [
+        pytest.param([(node, (node + 1) % 10, 1) for node in range(10)], 10**6, id="ring"),
+        *(pytest.param(planted_groups(seed), 10**6, id=f"planted {seed}") for seed in range(3)),
+        pytest.param(planted_groups(3), 700, id="planted, in three blocks"),
+    ],
+)
+def test_faint_communities_are_found_and_are_connected(spark, edges, block_links):
+    found = dict(rows_of(communities(frame(spark, WEIGHTED, edges), block_links=block_links)))
+    assert brute_force.modularity(edges, found) >= 0.35
+    inner = [(a, b) for a, b, _ in edges if found[a] == found[b]]
+    assert brute_force.components(inner + [(node, node) for node in found]) == found
+
+
+def test_large_tag_sets_link_their_tags_without_being_paired_up(spark):
+    rows = [(post, f"<{post}-{number:03d}>") for post in (1, 2, 3) for number in range(300)]
+    rows += [(4, "<1-007><2-007>"), (5, "<3-000><extra>"), (6, "<alone>")]
+    found = tag_communities(frame(spark, "post_id bigint, tags string", rows))
+    sizes = rows_of(found.select("community", "community_size").distinct())
+    assert sizes == [("1-000", 300), ("2-000", 300), ("3-000", 301)]
