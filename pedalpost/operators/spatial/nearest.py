@@ -1,37 +1,33 @@
 """Every point's nearest neighbours, however unevenly the points are spread.
 
-A point's neighbours along a space-filling curve give a radius that certainly holds enough
-points. The point then searches that radius on a grid whose cells fit it: fine in a city centre,
-coarse for a point in the middle of nowhere.
+The points are cut, along a space-filling curve, into leaves of equal size, and those are gathered
+level by level into a tree of bounding boxes. A point's own leaf gives a radius that holds enough
+points. It then descends into the boxes within that radius, which shrinks on the way, so a point in
+the middle of nowhere opens only the near edge of a city.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalpost.functions.geometry import distance, unsigned_zero
+from pedalpost.functions.geometry import distance, length, unsigned_zero
 from pedalpost.operators.joins import lookup
+from pedalpost.operators.ordered import number_rows
 from pedalpost.operators.ranking import top_per_group
-from pedalpost.operators.spatial.grid import cell_index, z_order
+from pedalpost.operators.spatial.grid import z_order
 from pedalpost.workspace import materialize
 
 _SPOT = ["x", "y"]
-_FLOAT_SLACK = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, fan_out: int = 32) -> DataFrame:
     """Return ``id, place, neighbour_id, distance`` for points with unique ids.
 
     Neighbours are placed by distance and then by id.
     """
     points = points.withColumns({axis: unsigned_zero(F.col(axis)) for axis in _SPOT})
     # Points on one spot share a search for one more than is wanted, as each must skip itself.
-    # Ties go to the smallest ids, so the other points of a spot are nobody's neighbours.
     wanted = count + 1
-    eligible = top_per_group(points, _SPOT, ["id"], wanted)
-    eligible = materialize(_with_search_radius(eligible, count))
-    found = _within_radius(eligible.where(F.col("place") == 1), eligible)
+    found = candidates(points, wanted, fan_out)
     closest = (
         top_per_group(found, _SPOT, ["distance", "neighbour_id"], wanted)
         .groupBy(_SPOT)
@@ -45,46 +41,69 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_search_radius(points: DataFrame, count: int) -> DataFrame:
-    """Add a ``radius`` with at least ``count`` other points in it, and a ``cell_size`` to match."""
-    spot = F.struct(*_SPOT)
-    along_curve = Window.partitionBy("stretch").orderBy("z", *_SPOT)
-    steps = [step for step in range(-count, count + 1) if step]
-    nearby = F.array_compact(F.array(*(F.lag(spot, step).over(along_curve) for step in steps)))
-    distances = F.sort_array(F.transform("nearby", lambda other: distance(spot, other)))
-    radius = F.coalesce(F.get(distances, count - 1), F.lit(math.inf))
-    return (
-        points.withColumn("z", z_order(F.col("x"), F.col("y")))
-        .repartitionByRange("z", *_SPOT)
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumn("nearby", nearby)
-        .withColumn("radius", radius * (1 + _FLOAT_SLACK) + _FLOAT_SLACK)
-        .withColumn("cell_size", F.pow(4.0, F.ceil(F.log(4.0, F.col("radius") * 2))))
-        .drop("z", "stretch", "nearby")
+def candidates(points: DataFrame, wanted: int, fan_out: int) -> DataFrame:
+    """Return ``x, y, neighbour_id, distance`` for all points that a spot's search looks at."""
+    leaves, boxes = _leaves(points, wanted, max(fan_out // 2, wanted))
+    levels = [leaves]
+    while boxes > 1:
+        levels.append(_parents(levels[-1], fan_out))
+        boxes = -(-boxes // fan_out)
+
+    spot, radius = F.struct(*_SPOT), F.col("radius")
+    within_leaf = F.sort_array(F.transform("points", lambda other: distance(spot, other)))
+    spots = leaves.select("points", F.inline("points")).where("place = 1")
+    seekers = spots.select(
+        *_SPOT, F.array_max(F.slice(within_leaf, 1, wanted)).alias("radius"), F.lit(0).alias("box")
     )
+    for level in reversed(levels[1:]):
+        nearest, farthest = _reach(F.col("bounds"))
+        # Every box holds enough points, so nothing beyond any box's far corner is needed.
+        enough = F.least(radius, F.min(farthest).over(Window.partitionBy(_SPOT)))
+        seekers = (
+            lookup(seekers, level.select("box", "children"), ["box"])
+            .select(*_SPOT, radius, F.inline("children"))
+            .where(nearest <= radius)
+            .withColumn("radius", enough)
+            .where(nearest <= radius)
+            .drop("bounds")
+        )
+    opened = lookup(seekers, leaves, ["box"]).withColumn("other", F.explode("points"))
+    apart = distance(spot, F.col("other")).alias("distance")
+    return opened.select(*_SPOT, F.col("other.id").alias("neighbour_id"), apart)
 
 
-def _within_radius(seekers: DataFrame, points: DataFrame) -> DataFrame:
-    """Join each seeker to the points in its radius, which touches at most two cells per axis."""
-    radius, cell_size = F.col("radius"), F.col("cell_size")
+def _leaves(points: DataFrame, wanted: int, size: int) -> tuple[DataFrame, int]:
+    """Return boxes of ``size`` points, of which the last takes any rest, and their number."""
+    # Ties go to the smallest ids, so the other points of a spot are nobody's neighbours.
+    eligible = top_per_group(points, _SPOT, ["id"], wanted)
+    on_curve = eligible.withColumn("z", z_order(F.col("x"), F.col("y")))
+    numbered = number_rows(on_curve, [], ["z", *_SPOT, "id"], "number")
+    boxes = max(numbered.count() // size, 1)
+    box = F.least(F.expr(f"(number - 1) div {size:d}"), F.lit(boxes - 1)).alias("box")
+    listed = F.collect_list(F.struct("id", *_SPOT, "place")).alias("points")
+    ends = {axis: (F.col(axis), F.col(axis)) for axis in _SPOT}
+    return materialize(numbered.groupBy(box).agg(listed, _bounds(ends))), boxes
 
-    def touched(coordinate: Column) -> Column:
-        reached = (coordinate - radius, coordinate, coordinate + radius)
-        return F.explode(F.array_distinct(F.array(*(cell_index(c, cell_size) for c in reached))))
 
-    # Cell sizes are powers of four, so there are only as many as a double has exponents.
-    sizes = F.lit(seekers.agg(F.collect_set(cell_size)).first()[0]).cast("array<double>")
-    gridded = points.withColumn("cell_size", F.explode(sizes)).select(
-        cell_size,
-        cell_index(F.col("x"), cell_size).alias("cell_x"),
-        cell_index(F.col("y"), cell_size).alias("cell_y"),
-        F.struct("id", *_SPOT).alias("other"),
-    )
-    return (
-        seekers.withColumn("cell_x", touched(F.col("x")))
-        .withColumn("cell_y", touched(F.col("y")))
-        .join(gridded, ["cell_size", "cell_x", "cell_y"])
-        .withColumn("distance", distance(F.struct(*_SPOT), F.col("other")))
-        .where(F.col("distance") <= radius)
-        .select(*_SPOT, F.col("other.id").alias("neighbour_id"), "distance")
+def _parents(level: DataFrame, fan_out: int) -> DataFrame:
+    listed = F.collect_list(F.struct("box", "bounds")).alias("children")
+    ends = {axis: (F.col(f"bounds.{axis}.low"), F.col(f"bounds.{axis}.high")) for axis in _SPOT}
+    parents = level.groupBy(F.expr(f"box div {fan_out:d}").alias("parent"))
+    return materialize(parents.agg(listed, _bounds(ends)).withColumnRenamed("parent", "box"))
+
+
+def _bounds(ends: dict[str, tuple[Column, Column]]) -> Column:
+    spans = (
+        F.struct(F.min(low).alias("low"), F.max(high).alias("high")).alias(axis)
+        for axis, (low, high) in ends.items()
     )
+    return F.struct(*spans).alias("bounds")
+
+
+def _reach(bounds: Column) -> tuple[Column, Column]:
+    """The distances from a spot to the nearest and to the farthest point of a box."""
+    gaps = [
+        (bounds[axis]["low"] - F.col(axis), F.col(axis) - bounds[axis]["high"]) for axis in _SPOT
+    ]
+    nearest = length(*(F.greatest(*pair, F.lit(0.0)) for pair in gaps))
+    return nearest, length(*(F.least(*pair) for pair in gaps))

@@ -7,7 +7,7 @@ import pytest
 
 from pedalpost.operators.spatial.density import density_clusters
 from pedalpost.operators.spatial.farthest import farthest_pair
-from pedalpost.operators.spatial.nearest import nearest_neighbours
+from pedalpost.operators.spatial.nearest import candidates, nearest_neighbours
 from tests import brute_force
 from tests.support import frame, in_order, rows_of
 
@@ -71,3 +71,15 @@ def test_dense_streets_touch_only_through_a_single_point(spark, bridge, clusters
     found = rows_of(density_clusters(frame(spark, POINTS, points), 0.005, 4, witnesses=2))
     assert found == in_order(brute_force.density_clusters(points, 0.005, 4))
     assert len({cluster for _, _, cluster in found}) == clusters
+
+
+def test_a_far_outlier_opens_only_the_near_edge_of_a_dense_city(cluster):
+    points = numbered([*blob(40, -3, 0.01, 1500), (0, 0)])
+    table = frame(cluster, POINTS, points)
+    counts = candidates(table, 4, 8).groupBy("x", "y").count().collect()
+    looked_at = {(x, y): count for x, y, count in counts}
+    assert looked_at[0, 0] < 50 and max(looked_at.values()) < 150
+    found = rows_of(nearest_neighbours(table, 3, fan_out=8))
+    assert [row[:3] for row in found] == in_order(
+        row[:3] for row in brute_force.nearest_neighbours(points, 3)
+    )
