@@ -10,6 +10,8 @@ from pedalpost.functions.posts import post_year, tag_array
 from pedalpost.operators.ranking import top_per_group, top_rows
 from pedalpost.workspace import materialize
 
+_SKETCHES_PER_MERGE = 512
+
 
 def tag_occurrences(posts: DataFrame, *kept: Column | str) -> DataFrame:
     """One row per use of a ``tag``, after the ``kept`` columns of its post."""
@@ -58,15 +60,22 @@ def rising_tags(posts: DataFrame, count: int = 10) -> DataFrame:
 def approx_frequent_tags(posts: DataFrame, share: float = 0.005) -> DataFrame:
     """Tags with at least ``share`` of all uses, from one pass through a sketch of fixed size.
 
-    Counts are off by at most a twentieth of that share, and tags slightly below it may appear.
+    Counts are off by at most a twentieth of that share, and tags slightly below it may appear. The
+    tasks' sketches are merged in groups first, so that no task receives them all.
     """
     threshold = 0.9 * share
     listed, tracked = math.ceil(2 / share), math.ceil(60 / share)
-    frequent = F.call_function("approx_top_k", "tag", F.lit(listed), F.lit(tracked))
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {listed})")
     return (
-        tag_occurrences(posts)
-        .agg(frequent.alias("frequent"), F.count("*").alias("all_uses"))
-        .select(F.inline("frequent").alias("tag", "uses"), "all_uses")
+        tag_occurrences(posts, F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS merge"))
+        .groupBy("merge")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(tag, {tracked}) AS sketch"), F.count("*").alias("uses")
+        )
+        .agg(merged.alias("sketch"), F.sum("uses").alias("all_uses"))
+        .dropna(subset="all_uses")
+        .select(F.inline(frequent).alias("tag", "uses"), "all_uses")
         .where(F.col("uses") >= F.col("all_uses") * threshold)
         .drop("all_uses")
     )
