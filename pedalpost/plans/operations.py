@@ -1,11 +1,23 @@
 """Work lists for the crews that run the network."""
 
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import day_of
+from pedalpost.functions.geometry import distance
 from pedalpost.operators.ordered import look_back, total_before
-from pedalpost.plans.stations import trip_ends, with_trip_distance
+from pedalpost.operators.ranges import spread
+from pedalpost.operators.transport import cheapest_moves
+from pedalpost.plans.stations import (
+    station_points,
+    terminal_landmarks,
+    trip_ends,
+    with_trip_distance,
+)
 from pedalpost.workspace import materialize
 
 # About 100 km/h along a meridian.
@@ -40,24 +52,68 @@ def station_stock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def missing_bikes(trips: DataFrame, min_days: int = 14) -> DataFrame:
-    """Bikes that may be lost: unused for ``min_days``, and for longer than ever before.
+def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each night's van moves from terminals that gained ``bikes`` that day to those that lost some.
+
+    Moves stay within a town, which moves the smaller of its surplus and its deficit over the least
+    total distance. Trips are netted first, so a task plans on one row per terminal of a town.
+    """
+
+    @F.arrow_udf("array<struct<giver: int, taker: int, bikes: bigint>>")
+    def plan(nights: pa.Array) -> pa.Array:
+        x, y, nets = (nights.flatten().field(name).to_numpy() for name in ("x", "y", "net"))
+        cuts = np.cumsum(nights.value_lengths())[:-1]
+        moves = map(cheapest_moves, np.split(x + 1j * y, cuts), np.split(nets, cuts))
+        move = pa.struct({"giver": pa.int32(), "taker": pa.int32(), "bikes": pa.int64()})
+        return pa.array(moves, pa.list_(move))
+
+    towns = terminal_landmarks(stations).toDF("terminal", "landmark")
+    places = towns.join(station_points(stations).toDF("terminal", "x", "y"), "terminal")
+    giver, taker = (F.get("terminals", end) for end in ("giver", "taker"))
+    return (
+        trip_ends(trips)
+        .dropna(subset="time")
+        .groupBy("terminal", day_of(F.col("time")).alias("day"))
+        .agg(F.sum(F.when(F.col("is_start"), -1).otherwise(1)).alias("net"))
+        .where("net != 0")
+        .join(places, "terminal")
+        .transform(spread, "day", "landmark")
+        .groupBy("day", "landmark")
+        .agg(F.sort_array(F.collect_list(F.struct("terminal", "x", "y", "net"))).alias("terminals"))
+        .select("*", F.inline(plan("terminals")))
+        .select(
+            "day",
+            "landmark",
+            giver["terminal"].alias("from_terminal"),
+            taker["terminal"].alias("to_terminal"),
+            "bikes",
+            distance(giver, taker).alias("distance"),
+        )
+    )
+
+
+def missing_bikes(trips: DataFrame, min_days: int = 14, as_of: date | None = None) -> DataFrame:
+    """Bikes that on ``as_of`` have been unused for ``min_days``, and for longer than ever before.
 
-    Silence is measured up to the last day on which any bike was ridden.
+    By default that is the last day with more than a tenth as many bikes in use as on the busiest,
+    which a few misdated trips cannot move. Trips after it are ignored.
     """
-    day = F.col("day")
-    active_days = trips.select("bike_id", day_of(F.col("start_date")).alias("day")).dropna()
+    day, ridden = F.col("day"), trips.select("bike_id", day_of(F.col("start_date")).alias("day"))
+    active_days = materialize(ridden.dropna().distinct())
+    if as_of is None:
+        # This window sees one row per day.
+        busiest = F.max("count").over(Window.partitionBy()).alias("busiest")
+        calendar = active_days.groupBy(day).count().select("*", busiest)
+        as_of = calendar.where("10 * count > busiest").agg(F.max(day)).first()[0]
+    today, silent_days = F.lit(as_of).cast("date"), F.col("silent_days")
     pause = F.datediff(day, F.lag(day).over(Window.partitionBy("bike_id").orderBy(day)))
-    habits = materialize(
-        active_days.distinct()
+    return (
+        active_days.where(day <= today)
         .withColumn("pause", pause)
         .groupBy("bike_id")
         .agg(F.max(day).alias("last_day"), F.zeroifnull(F.max("pause")).alias("longest_pause"))
-    )
-    today = F.lit(habits.agg(F.max("last_day")).first()[0])
-    silent_days = F.col("silent_days")
-    return habits.withColumn("silent_days", F.datediff(today, "last_day")).where(
-        (silent_days >= min_days) & (silent_days > F.col("longest_pause"))
+        .withColumn("silent_days", F.datediff(today, "last_day"))
+        .where((silent_days >= min_days) & (silent_days > F.col("longest_pause")))
     )
 
 

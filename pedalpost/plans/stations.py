@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pedalpost.functions.aggregates import total
 from pedalpost.functions.clock import day_of
 from pedalpost.functions.geometry import distance, is_finite
+from pedalpost.functions.text import name_key
 from pedalpost.operators.joins import lookup
-from pedalpost.operators.ranking import top_per_group
 
 TripEnd = Literal["start", "end"]
 TRIP_ENDS: tuple[TripEnd, TripEnd] = ("start", "end")
@@ -137,21 +137,33 @@ def reconcile_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def station_name_history(trips: DataFrame) -> DataFrame:
     """The periods in which each terminal went by each name, which the register does not keep.
 
-    A day counts for the name that most of its trips use. ``valid_until`` is the first day of the
-    next name, and null for the current one.
+    Spellings that differ only in case, white space or Unicode form are one name, and a period shows
+    its commonest. A day counts for the name that most of its trips use. ``valid_until`` is the
+    first day of the next name, and null for the current one.
     """
-    name, day = F.col("name"), F.col("day")
-    daily = (
+    name, day, key = F.col("name"), F.col("day"), F.col("key")
+    by_name = Window.partitionBy("terminal", day, key)
+    by_day = Window.partitionBy("terminal", day).orderBy(F.desc("mentions"), "first_spelling")
+    in_order = Window.partitionBy("terminal").orderBy(day)
+    valid_until = F.lead("valid_from").over(Window.partitionBy("terminal").orderBy("valid_from"))
+    return (
         trip_ends(trips)
         .dropna()
         .groupBy("terminal", day_of(F.col("time")).alias("day"), name)
         .count()
-    )
-    in_order = Window.partitionBy("terminal").orderBy(day)
-    return (
-        top_per_group(daily, ["terminal", "day"], [F.desc("count"), name], 1)
-        .withColumn("unchanged", name.eqNullSafe(F.lag(name).over(in_order)))
-        .where(~F.col("unchanged"))
-        .select("terminal", name, day, F.lead(day).over(in_order))
-        .toDF("terminal", "name", "valid_from", "valid_until")
+        .withColumn("key", name_key(name))
+        # Even the busiest terminal has only a few rows per day by now.
+        .repartition("terminal")
+        .withColumn("mentions", F.sum("count").over(by_name))
+        .withColumn("first_spelling", F.min(name).over(by_name))
+        .withColumn("rank", F.rank().over(by_day))
+        .where("rank = 1")
+        .withColumn("last_key", F.lag(key).over(in_order))
+        .withColumn("renamed_on", F.when(~key.eqNullSafe(F.col("last_key")), day))
+        .withColumn("valid_from", F.max("renamed_on").over(in_order))
+        .groupBy("terminal", "valid_from", name)
+        .agg(F.sum("count").alias("uses"))
+        .groupBy("terminal", "valid_from")
+        .agg(F.min(F.struct(-F.col("uses"), name))["name"].alias("name"))
+        .select("terminal", name, "valid_from", valid_until.alias("valid_until"))
     )

@@ -26,15 +26,22 @@ def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.station_stock_needs(*load_tables(spark, data_dir, "trips", "stations"))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town's nightly van moves from terminals that gained bikes to those that lost some."""
+    return operations.rebalancing_plan(*load_tables(spark, data_dir, "trips", "stations"))
+
+
 MISSING_BIKES_SQL = """
-WITH paused AS (
-    SELECT bike_id, start_date::DATE AS day,
-           day - lag(day) OVER (PARTITION BY bike_id ORDER BY start_date) AS pause
-    FROM trips WHERE bike_id IS NOT NULL AND start_date IS NOT NULL)
+WITH active AS (
+    SELECT DISTINCT bike_id, start_date::DATE AS day
+    FROM trips WHERE bike_id IS NOT NULL AND start_date IS NOT NULL),
+ordinary AS (SELECT day FROM active GROUP BY day QUALIFY 10 * count(*) > max(count(*)) OVER ()),
+paused AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY bike_id ORDER BY day) AS pause
+    FROM (SELECT *, (SELECT max(day) FROM ordinary) AS today FROM active) WHERE day <= today)
 SELECT bike_id, max(day) AS last_day, coalesce(max(pause), 0)::INT AS longest_pause,
        (today - last_day)::INT AS silent_days
-FROM (SELECT *, max(day) OVER () AS today FROM paused)
-GROUP BY bike_id, today HAVING silent_days >= 14 AND silent_days > longest_pause
+FROM paused GROUP BY bike_id, today HAVING silent_days >= 14 AND silent_days > longest_pause
 """
 
 

@@ -73,19 +73,24 @@ def reconcile_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.reconcile_stations(*load_tables(spark, data_dir, "trips", "stations"))
 
 
-STATION_NAME_HISTORY_SQL = """
-WITH daily AS (
-    SELECT terminal, day, name
+STATION_NAME_HISTORY_SQL = r"""
+WITH mentions AS (
+    SELECT *, lower(nfc_normalize(regexp_replace(name, '[\s\pZ]', '', 'g'))) AS key
     FROM (SELECT start_terminal AS terminal, start_date::DATE AS day, start_station AS name
           FROM trips UNION ALL SELECT end_terminal, end_date::DATE, end_station FROM trips)
-    WHERE terminal IS NOT NULL AND day IS NOT NULL AND name IS NOT NULL
-    GROUP BY terminal, day, name
-    QUALIFY row_number() OVER (PARTITION BY terminal, day ORDER BY count(*) DESC, name) = 1),
-renamed AS (
-    FROM daily QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY terminal ORDER BY day))
-SELECT terminal, name, day AS valid_from,
-       lead(day) OVER (PARTITION BY terminal ORDER BY day) AS valid_until
-FROM renamed
+    WHERE terminal IS NOT NULL AND day IS NOT NULL AND name IS NOT NULL),
+daily AS (
+    SELECT terminal, day, key FROM mentions GROUP BY terminal, day, key
+    QUALIFY row_number() OVER (PARTITION BY terminal, day ORDER BY count(*) DESC, min(name)) = 1),
+periods AS (
+    SELECT terminal, key, day AS valid_from,
+           lead(day) OVER (PARTITION BY terminal ORDER BY day) AS valid_until
+    FROM (FROM daily
+          QUALIFY key IS DISTINCT FROM lag(key) OVER (PARTITION BY terminal ORDER BY day)))
+SELECT DISTINCT ON (terminal, valid_from) terminal, name, valid_from, valid_until
+FROM periods JOIN mentions USING (terminal, key)
+WHERE day >= valid_from AND (day < valid_until OR valid_until IS NULL)
+GROUP BY terminal, name, valid_from, valid_until ORDER BY count(*) DESC, name
 """
 
 
