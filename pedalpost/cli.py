@@ -6,12 +6,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pedalpost.jobs import bike_report, language_reports, station_register, tag_tables, trip_loads
-from pedalpost.plans import quality
+from pedalpost.jobs import (
+    bike_report,
+    language_reports,
+    station_register,
+    station_report,
+    tag_tables,
+    trip_loads,
+)
+from pedalpost.plans import fleet, quality
 from pedalpost.plans.languages import REPORT_TOP, REPORT_YEARS, language_ranking
 from pedalpost.plans.tags import post_tags
 from pedalpost.queries.catalog import all_queries
 from pedalpost.session import build_session
+from pedalpost.sinks.text import print_heads
+from pedalpost.sources.blocks import read_located_lines
+from pedalpost.sources.delimited import read_trips
 from pedalpost.sources.languages import load_vocabulary, read_languages
 from pedalpost.sources.lines import read_lines, stream_lines
 from pedalpost.sources.tables import load_table
@@ -33,10 +43,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _bike_report(spark: SparkSession, options: Options) -> None:
-    """Write the text report of the five fleet analyses."""
-    bike_report.write_bike_report(
+    """Write the text report of the five fleet analyses, and print the head of each section."""
+    report = bike_report.write_bike_report(
         spark, options.trips, options.stations, options.output, options.strict
     )
+    print_heads(report, bike_report.LINE_FORMATS)
+    print(f"the whole report is in {options.output}")
+
+
+def _station_report(spark: SparkSession, options: Options) -> None:
+    """Write the report of matched trips and mean ride times; print the counts and three means."""
+    report = station_report.write_station_report(
+        spark, options.trips, options.stations, options.output, options.strict
+    )
+    print_heads(report, station_report.LINE_FORMATS)
+    print(f"the whole report is in {options.output}")
+
+
+def _bike_route(spark: SparkSession, options: Options) -> None:
+    """List the trips of one bike in time order."""
+    trips = read_trips(spark, options.trips, options.strict)
+    chosen = options.bike is not None
+    route = fleet.route_of_bike(trips, options.bike) if chosen else fleet.top_bike_route(trips)
+    _emit(route.orderBy("leg"), options)
 
 
 def _language_report(spark: SparkSession, options: Options) -> None:
@@ -51,16 +80,32 @@ def _language_report(spark: SparkSession, options: Options) -> None:
 def _language_preview(spark: SparkSession, options: Options) -> None:
     """Print the language ranking from the first posts in each block of a dump."""
     report = language_reports.language_report_preview(
-        read_lines(spark, options.posts),
+        spark,
+        options.posts,
         read_languages(spark, options.languages, options.header_lines),
         options.years,
         options.top,
         options.block_bytes,
         options.lines_per_block,
+        options.strict,
     )
     language_reports.show_report(report, options.years, options.top)
 
 
+def _answer_report(spark: SparkSession, options: Options) -> None:
+    """List how many of each language's questions are answered each year, and how fast."""
+    vocabulary = read_languages(spark, options.languages, options.header_lines)
+    report = language_reports.answer_report(spark, options.posts, vocabulary)
+    _emit(report.orderBy("year", "language"), options)
+
+
+def _language_migration(spark: SparkSession, options: Options) -> None:
+    """List where each language's askers go from one year to the next."""
+    vocabulary = read_languages(spark, options.languages, options.header_lines)
+    report = language_reports.migration_report(spark, options.posts, vocabulary)
+    _emit(report.orderBy("year", "from_language", "to_language"), options)
+
+
 def _export_tags(spark: SparkSession, options: Options) -> None:
     """Write a dump's tags with their years to a new Parquet folder."""
     tag_tables.export_post_tags(
@@ -78,7 +123,7 @@ def _report_from_export(spark: SparkSession, options: Options) -> None:
 
 def _peek(spark: SparkSession, options: Options) -> None:
     """List the first line and the line count of text files."""
-    _emit(quality.peek_files(read_lines(spark, options.files)), options)
+    _emit(quality.peek_files(read_located_lines(spark, options.files)), options)
 
 
 def _audit_dump(spark: SparkSession, options: Options) -> None:
@@ -88,8 +133,7 @@ def _audit_dump(spark: SparkSession, options: Options) -> None:
 
 def _quarantine_trips(spark: SparkSession, options: Options) -> None:
     """Split trip files into a table of valid trips and a quarantine of rejected lines."""
-    lines = read_lines(spark, options.files)
-    trip_loads.quarantine_trips(lines, options.target, options.quarantine)
+    trip_loads.quarantine_trips(spark, options.files, options.target, options.quarantine)
 
 
 def _load_trips(spark: SparkSession, options: Options) -> None:
@@ -192,6 +236,11 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     _add_strict(command("bike-report", _bike_report, "trips", "stations", "output"))
+    _add_strict(command("station-report", _station_report, "trips", "stations", "output"))
+    route = command("bike-route", _bike_route, "trips")
+    route.add_argument("--bike", type=int, help="its id; by default the most ridden bike")
+    _add_strict(route)
+    _add_output(route)
 
     report = command("language-report", _language_report, "posts", "languages")
     _add_ranking(report, REPORT_YEARS, REPORT_TOP)
@@ -203,6 +252,14 @@ def build_parser() -> argparse.ArgumentParser:
     preview.add_argument(
         "--lines-per-block", type=int, default=language_reports.PREVIEW_LINES_PER_BLOCK
     )
+    _add_strict(preview)
+
+    for name, run in (
+        ("answer-report", _answer_report), ("language-migration", _language_migration)
+    ):
+        by_language = command(name, run, "posts", "languages")
+        _add_header_lines(by_language)
+        _add_output(by_language)
 
     export = command("export-tags", _export_tags, "posts", "target")
     export.add_argument("--by-year", action="store_true", help="write one folder per year")
@@ -240,6 +297,10 @@ def _add_strict(parser: argparse.ArgumentParser) -> None:
 def _add_ranking(parser: argparse.ArgumentParser, years: tuple[int, int], top: int) -> None:
     parser.add_argument("--years", type=int, nargs=2, default=years, metavar=("FIRST", "LAST"))
     parser.add_argument("--top", type=int, default=top, help="languages per year")
+    _add_header_lines(parser)
+
+
+def _add_header_lines(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--header-lines", type=int, default=1, help="of the language list")
 
 

@@ -15,6 +15,12 @@ def post_month(creation_date: Column) -> Column:
     return F.when(is_month, F.substring(creation_date, 1, 7))
 
 
+def post_time(creation_date: Column) -> Column:
+    """The wall-clock time; null unless it is a real one written as ``yyyy-MM-ddTHH:mm:ss.SSS``."""
+    spelling = r"^(?!0000)[0-9]{4}(-[0-9]{2}){2}T[0-9]{2}(:[0-9]{2}){2}\.[0-9]{3}\z"
+    return F.when(creation_date.rlike(spelling), creation_date.try_cast("timestamp_ntz"))
+
+
 def tag_array(tags: Column) -> Column:
     """Split ``<a><b>`` into its tags, ignoring empty and unclosed brackets."""
     return F.regexp_extract_all(tags, F.lit("<([^<>]+)>"), 1)

@@ -1,16 +1,13 @@
 """The bike-share report: five analyses of trip and station files, as lines of text."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import minute_text
-from pedalpost.operators.positions import first_line
 from pedalpost.plans import fleet, geography, riders
-from pedalpost.sinks.text import write_sections
+from pedalpost.sinks.text import write_report
+from pedalpost.sources.blocks import read_first_line
 from pedalpost.sources.delimited import read_stations, read_trips
-from pedalpost.sources.lines import read_lines
 from pedalpost.workspace import materialize
 
 # The sections of the report in their order, with the format of their lines.
@@ -38,22 +35,12 @@ def write_bike_report(
     farthest = geography.farthest_stations(read_stations(spark, stations_path, strict))
     times = {column: minute_text(F.col(column)) for column in ("start_date", "end_date")}
     values = {
-        "trips_first_line": first_line(read_lines(spark, trips_path)).select("line"),
-        "stations_first_line": first_line(read_lines(spark, stations_path)).select("line"),
+        "trips_first_line": read_first_line(spark, trips_path).select("line"),
+        "stations_first_line": read_first_line(spark, stations_path).select("line"),
         "top_bike": fleet.top_bike(trips),
         "farthest_stations": farthest.select("distance", "station_a", "station_b"),
         "top_bike_route": fleet.top_bike_route(trips).drop("bike_id").withColumns(times),
         "bike_count": fleet.bike_count(trips),
         "heavy_users": riders.heavy_users(trips),
     }
-    sections = (_section(name, rows) for name, rows in values.items())
-    report = materialize(functools.reduce(DataFrame.unionByName, sections))
-    write_sections(report, list(LINE_FORMATS), output)
-    return report
-
-
-def _section(name: str, values: DataFrame) -> DataFrame:
-    """Fill a section's line format with the columns of ``values`` other than ``leg``."""
-    leg = F.col("leg") if "leg" in values.columns else F.lit(0).cast("bigint")
-    line = F.format_string(LINE_FORMATS[name], *values.drop("leg").columns)
-    return values.select(F.lit(name).alias("section"), leg.alias("leg"), line.alias("line"))
+    return write_report(values, LINE_FORMATS, output)

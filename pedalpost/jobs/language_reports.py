@@ -1,13 +1,13 @@
-"""The yearly ranking of programming languages, from a post dump and a language list."""
+"""Yearly reports on programming languages, from a post dump and a language list."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pedalpost.operators.positions import head_per_block
+from pedalpost.plans import questions
 from pedalpost.plans.languages import REPORT_TOP, REPORT_YEARS, language_ranking
 from pedalpost.plans.tags import post_tags
+from pedalpost.sources.blocks import read_block_heads
 from pedalpost.sources.lines import read_text
-from pedalpost.sources.posts import is_candidate, parse_tagged_posts
+from pedalpost.sources.posts import CANDIDATE, parse_tagged_posts, read_latest_posts
 
 # The years, the languages per year and the sample of the standard preview.
 PREVIEW_YEARS = (2008, 2019)
@@ -30,23 +30,37 @@ def language_report(
 
 
 def language_report_preview(
-    lines: DataFrame,
+    spark: SparkSession,
+    posts_path: str,
     vocabulary: DataFrame,
     years: tuple[int, int] = PREVIEW_YEARS,
     top: int = PREVIEW_TOP,
     block_bytes: int = PREVIEW_BLOCK_BYTES,
     lines_per_block: int = PREVIEW_LINES_PER_BLOCK,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rank the languages from the first posts of each block; the other posts are not parsed.
+    """Rank the languages from the first posts of each block; the other posts are not read.
 
     Blocks are cut by byte offset, so the sample does not depend on how Spark splits the files.
     The counts are those of the sample and are not scaled up.
     """
-    sample = head_per_block(lines, is_candidate(F.col("line")), block_bytes, lines_per_block)
-    posts = parse_tagged_posts(sample)
+    sample = read_block_heads(spark, posts_path, block_bytes, lines_per_block, CANDIDATE)
+    posts = parse_tagged_posts(sample, strict=strict)
     return language_ranking(post_tags(posts), vocabulary, years, top)
 
 
+def answer_report(spark: SparkSession, posts_path: str, vocabulary: DataFrame) -> DataFrame:
+    """Report how many of each language's questions in a dump are answered, and how fast."""
+    posts = read_latest_posts(spark, posts_path, "post_type", "parent_id")
+    return questions.answer_rates(posts, vocabulary)
+
+
+def migration_report(spark: SparkSession, posts_path: str, vocabulary: DataFrame) -> DataFrame:
+    """Report where each language's askers in a dump go from one year to the next."""
+    posts = read_latest_posts(spark, posts_path, "post_type", "author_id")
+    return questions.language_migration(posts, vocabulary)
+
+
 def show_report(report: DataFrame, years: tuple[int, int], top: int) -> None:
     """Print a whole ranking, which has at most ``top`` rows for each of ``years``."""
     first, last = years

@@ -1,31 +1,37 @@
 """Loading delivered trip files into tables."""
 
+import itertools
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total
-from pedalpost.operators.positions import PLACE, last_delivered, with_byte_offsets
+from pedalpost.operators.positions import PLACE, last_delivered
 from pedalpost.sinks.commits import new_commit, read_committed
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.sources.delimited import accepted, rejected, validate
+from pedalpost.sources.blocks import read_located_lines
+from pedalpost.sources.delimited import accepted, rejected, validate, without_accepted_text
 from pedalpost.sources.lines import list_files, read_lines
 from pedalpost.sources.tables import TRIP_COLUMNS, table_schema
+from pedalpost.workspace import materialize
 
 _LOADED_SCHEMA = f"{table_schema('trips')}, file_name string"
 _LEDGER_SCHEMA = "file_name string, loaded bigint, rejected bigint, total_duration bigint"
 
 
-def quarantine_trips(lines: DataFrame, trips_path: str, quarantine_path: str) -> None:
+def quarantine_trips(
+    spark: SparkSession, files_path: str, trips_path: str, quarantine_path: str
+) -> None:
     """Write the valid lines as trips, and the others with their place and reason.
 
-    Together the two new folders account for every line exactly once.
+    Together the two new folders account for every line exactly once. Lines are judged byte for
+    byte, so one that opens with a byte order mark is set aside. Nothing is shuffled.
     """
-    validated = validate(lines, TRIP_COLUMNS)
-    accepted(validated).write.parquet(trips_path)
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line"))
-    located = with_byte_offsets(validated.drop("record").withColumn("line", rejected_text))
-    quarantine = rejected(located).select("file_name", "byte_offset", "line", "reason")
-    quarantine.write.parquet(quarantine_path)
+    validated = validate(read_located_lines(spark, files_path), TRIP_COLUMNS)
+    judged = materialize(without_accepted_text(validated).drop("position"))
+    accepted(judged).write.parquet(trips_path)
+    rejected(judged).write.parquet(quarantine_path)
 
 
 def trip_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,13 +58,13 @@ def load_new_files(
     that stops, at ``max_files`` or by a crash, can therefore simply be started again.
     """
     files = list_files(spark, inbox)
-    done = {row.file_name for row in load_ledger(spark, target).select("file_name").collect()}
-    pending = sorted(files.keys() - done)[:max_files]
-    for first in range(0, len(pending), files_per_commit):
-        names = pending[first : first + files_per_commit]
-        lines = read_lines(spark, inbox, only=[files[name] for name in names])
+    waiting = spark.createDataFrame(pa.table({"file_name": pa.array(files.keys(), pa.string())}))
+    unloaded = waiting.join(load_ledger(spark, target), "file_name", "left_anti")
+    pending = sorted(row.file_name for row in unloaded.collect())[:max_files]
+    for names in itertools.batched(pending, files_per_commit):
+        lines = read_lines(spark, [files[name] for name in names])
         with new_commit(spark, target, "load") as commit:
-            _write_load(lines, names, commit.path)
+            _write_load(lines, list(names), f"{target}/{commit.name}")
     return pending
 
 

@@ -4,45 +4,23 @@ Text is the bulk of such a table. To avoid shuffling it, the operators work out
 places first and join that to a second scan.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.workspace import materialize
 
 PLACE = ["file_name", "position"]
-_SPLIT = ["file_name", "part", "split_start"]
-_ROWS_PER_STRETCH = 4096
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines that were read from files, counting each file from 0."""
+    """Add ``line_no`` to the lines of ``read_located_lines``, counting each file from 0."""
     placed = lines.select("*", "position.*")
-    splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.min("row").alias("first"))
-    line_no = F.col("before") + F.col("row") - F.col("first")
-    numbered = placed.join(materialize(_with_size_before(splits)), _SPLIT)
-    return numbered.select(*lines.columns, line_no.alias("line_no"))
-
-
-def with_byte_offsets(lines: DataFrame) -> DataFrame:
-    """Add ``byte_offset`` unless the lines have one, as those of an archive do.
-
-    Offsets count uncompressed bytes after any byte order mark. They take a running sum over all
-    rows, so pass every line but drop or blank the text that you do not need.
-    """
-    if "byte_offset" in lines.columns:
-        return lines
-    placed = materialize(lines).select("*", "position.*")
-    splits = placed.groupBy(_SPLIT).agg(F.sum("line_bytes").alias("size"))
-    end = F.col("before") + F.sum("line_bytes").over(Window.partitionBy(_SPLIT).orderBy("row"))
-    located = placed.join(_with_size_before(splits), _SPLIT)
-    return located.select(*lines.columns, (end - F.col("line_bytes")).alias("byte_offset"))
-
-
-def _with_size_before(splits: DataFrame) -> DataFrame:
-    """Add the total ``size`` of the same file's earlier splits to a table of one row per split."""
-    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "split_start"))
-    return splits.withColumn("before", so_far - F.col("size"))
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = placed.groupBy("file_name", "block").count()
+    starts = materialize(blocks.withColumn("before", so_far - F.col("count")))
+    numbered = placed.join(starts, ["file_name", "block"])
+    return numbered.select(*lines.columns, (F.col("before") + F.col("row")).alias("line_no"))
 
 
 def _outermost(lines: DataFrame, count: int, from_end: bool = False) -> DataFrame:
@@ -61,35 +39,6 @@ def trim_lines(lines: DataFrame, head: int, tail: int) -> DataFrame:
     return lines.join(materialize(dropped), PLACE, "left_anti")
 
 
-def first_line(lines: DataFrame) -> DataFrame:
-    """Return the first line of the first file by name."""
-    return lines.orderBy(*PLACE).limit(1)
-
-
-def head_per_block(lines: DataFrame, eligible: Column, block_bytes: int, count: int) -> DataFrame:
-    """Keep the first ``count`` lines that are ``eligible`` in each block of each file."""
-
-    def heads(located: DataFrame) -> DataFrame:
-        blocks = located.withColumn("block", F.expr(f"byte_offset div {block_bytes:d}"))
-        return top_per_group(blocks, ["file_name", "block"], ["byte_offset"], count)
-
-    if "byte_offset" in lines.columns:
-        return heads(lines.where(eligible)).select(lines.columns)
-
-    # A scan numbers its rows consecutively, so a head is a run or two of those numbers.
-    row = F.col("position.row")
-    stretch = F.expr(f"position.row div {_ROWS_PER_STRETCH}")
-    located = with_byte_offsets(lines.withColumn("eligible", eligible).drop("line"))
-    runs = materialize(
-        heads(located.where("eligible"))
-        .groupBy("file_name", "block", stretch.alias("stretch"))
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .drop("file_name", "block")
-    )
-    in_run = (stretch == F.col("stretch")) & row.between(F.col("first"), F.col("last"))
-    return lines.join(runs, in_run, "left_semi").where(eligible)
-
-
 def last_delivered(records: DataFrame, key: str) -> DataFrame:
     """Keep each key's record from the last line of the last file by name."""
     latest_first = [F.desc(column) for column in PLACE]

@@ -10,15 +10,15 @@ from pedalpost.queries.shared_sql import (
     DELIVERED_STATIONS_SQL,
     DELIVERED_TRIPS_SQL,
 )
-from pedalpost.sources import delimited, languages, lines, posts
-from pedalpost.sources.archive import archived_lines, unpack
+from pedalpost.sources import blocks, delimited, languages, posts
+from pedalpost.sources.archive import archived_lines, unpack, unpack_unordered
 
 READ_TRIPS_SQL = DELIVERED_TRIPS_SQL
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the trip files, as typed trips."""
-    return delimited.read_trips(spark, unpack(spark, data_dir, "trip_lines"))
+    return delimited.read_trips(spark, unpack_unordered(spark, data_dir, "trip_lines"))
 
 
 READ_STATIONS_SQL = f"SELECT *, NULL::VARCHAR AS notes FROM ({DELIVERED_STATIONS_SQL})"
@@ -26,7 +26,7 @@ READ_STATIONS_SQL = f"SELECT *, NULL::VARCHAR AS notes FROM ({DELIVERED_STATIONS
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the station files, as typed stations."""
-    return delimited.read_stations(spark, unpack(spark, data_dir, "station_lines"))
+    return delimited.read_stations(spark, unpack_unordered(spark, data_dir, "station_lines"))
 
 
 READ_POSTS_SQL = DELIVERED_POSTS_SQL
@@ -34,7 +34,7 @@ READ_POSTS_SQL = DELIVERED_POSTS_SQL
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed rows of the post dump, with their date and tag list."""
-    return posts.read_posts(spark, unpack(spark, data_dir, "post_lines"))
+    return posts.read_posts(spark, unpack_unordered(spark, data_dir, "post_lines"))
 
 
 READ_LANGUAGES_SQL = DELIVERED_LANGUAGES_SQL
@@ -54,7 +54,7 @@ FROM post_lines
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the dump files with its number in its file, from 0."""
-    dump = lines.read_lines(spark, unpack(spark, data_dir, "post_lines"))
+    dump = blocks.read_located_lines(spark, unpack(spark, data_dir, "post_lines"))
     return positions.with_line_numbers(dump).select("file_name", "line_no", "line")
 
 

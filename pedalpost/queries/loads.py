@@ -12,7 +12,7 @@ from pedalpost.queries.shared_sql import (
     last_delivered_sql,
     post_tags_sql,
 )
-from pedalpost.sources.archive import unpack, unpack_lines
+from pedalpost.sources.archive import unpack, unpack_unordered
 from pedalpost.sources.lines import list_files
 from pedalpost.sources.tables import load_table
 from pedalpost.workspace import scratch_path
@@ -23,7 +23,7 @@ EXPORT_POST_TAGS_SQL = post_tags_sql(f"({DELIVERED_POSTS_SQL})")
 def export_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump exported to Parquet, with one row per use of a tag and its year."""
     target = scratch_path(spark, "post-tags")
-    tag_tables.export_post_tags(spark, unpack(spark, data_dir, "post_lines"), target)
+    tag_tables.export_post_tags(spark, unpack_unordered(spark, data_dir, "post_lines"), target)
     return tag_tables.read_post_tags(spark, target)
 
 
@@ -51,7 +51,7 @@ SELECT file_name, byte_offset, line, reason FROM ({CHECKED_TRIP_LINES_SQL}) WHER
 def quarantine_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load of the trip files sets aside, with their place and the reason."""
     trips, quarantine = scratch_path(spark, "trips"), scratch_path(spark, "quarantine")
-    trip_loads.quarantine_trips(unpack_lines(spark, data_dir, "trip_lines"), trips, quarantine)
+    trip_loads.quarantine_trips(spark, unpack(spark, data_dir, "trip_lines"), trips, quarantine)
     return spark.read.parquet(quarantine)
 
 

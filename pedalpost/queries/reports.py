@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpost.jobs import bike_report, language_reports
+from pedalpost.jobs.station_report import write_station_report
+from pedalpost.queries.durations import AVG_DURATION_BY_STATION_SQL
 from pedalpost.queries.files import read_languages
 from pedalpost.queries.fleet import BIKE_COUNT_SQL, TOP_BIKE_ROUTE_SQL, TOP_BIKE_SQL
 from pedalpost.queries.geography import FARTHEST_STATIONS_SQL
@@ -14,9 +16,12 @@ from pedalpost.queries.shared_sql import (
     DELIVERED_STATIONS_SQL,
     DELIVERED_TRIPS_SQL,
     IS_CANDIDATE_SQL,
+    TAG_SQL,
+    TIMED_POSTS_SQL,
     language_ranking_sql,
 )
-from pedalpost.sources.archive import unpack, unpack_lines
+from pedalpost.queries.stations import STATION_TRIP_COUNTS_SQL
+from pedalpost.sources.archive import unpack, unpack_unordered
 from pedalpost.workspace import scratch_path
 
 LANGUAGE_REPORT_SQL = language_ranking_sql(
@@ -26,7 +31,7 @@ LANGUAGE_REPORT_SQL = language_ranking_sql(
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most tagged programming languages of each year from 2010 to 2020, from the dump."""
-    dump = unpack(spark, data_dir, "post_lines")
+    dump = unpack_unordered(spark, data_dir, "post_lines")
     return language_reports.language_report(spark, dump, read_languages(spark, data_dir))
 
 
@@ -43,8 +48,8 @@ LANGUAGE_REPORT_PREVIEW_SQL = language_ranking_sql(
 
 def language_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading languages of 2008 to 2019 among the first 1,000 posts of each mebibyte."""
-    dump = unpack_lines(spark, data_dir, "post_lines")
-    return language_reports.language_report_preview(dump, read_languages(spark, data_dir))
+    dump = unpack(spark, data_dir, "post_lines")
+    return language_reports.language_report_preview(spark, dump, read_languages(spark, data_dir))
 
 
 BIKE_SHARE_REPORT_SQL = f"""
@@ -76,3 +81,66 @@ def bike_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
         stations_path=unpack(spark, data_dir, "station_lines"),
         output=scratch_path(spark, "bike-report"),
     )
+
+
+STATION_REPORT_SQL = f"""
+WITH trips AS ({DELIVERED_TRIPS_SQL}), stations AS ({DELIVERED_STATIONS_SQL}),
+counts AS ({STATION_TRIP_COUNTS_SQL})
+SELECT 'start_trips' AS section, printf('startTrips.count() = %d ', start_trips) AS line FROM counts
+UNION ALL SELECT 'end_trips', printf('endTrips.count() = %d ', end_trips) FROM counts
+UNION ALL SELECT 'avg_duration', printf('(%s,%d)', station, avg_duration)
+          FROM ({AVG_DURATION_BY_STATION_SQL})
+"""
+
+
+def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report of matched trips and mean ride times, from the trip and station files."""
+    report = write_station_report(
+        spark,
+        trips_path=unpack_unordered(spark, data_dir, "trip_lines"),
+        stations_path=unpack_unordered(spark, data_dir, "station_lines"),
+        output=scratch_path(spark, "station-report"),
+    )
+    return report.drop("leg")
+
+
+_ASKED_SQL = f"""
+WITH timed AS MATERIALIZED ({TIMED_POSTS_SQL}),
+asked AS (
+    FROM (SELECT DISTINCT post_id, author_id, time, year(time)::INT AS year, {TAG_SQL} AS language
+          FROM timed WHERE post_type = 1)
+    WHERE language IN ({DELIVERED_LANGUAGES_SQL}))
+"""
+LANGUAGE_ANSWER_REPORT_SQL = f"""{_ASKED_SQL}
+SELECT year, language, count(*) AS questions, count(wait) AS answered,
+       list_sort(list(wait))[(count(wait) + 1) // 2] AS median_wait
+FROM (SELECT year, language, min(epoch_ms(a.time) - epoch_ms(q.time)) // 1000 AS wait
+      FROM asked q
+      LEFT JOIN (FROM timed WHERE post_type = 2) a ON a.parent_id = q.post_id AND a.time >= q.time
+      GROUP BY year, language, q.post_id)
+GROUP BY year, language
+"""
+
+
+def language_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each language's questions in the dump get an answer each year, and how fast."""
+    dump = unpack(spark, data_dir, "post_lines")
+    return language_reports.answer_report(spark, dump, read_languages(spark, data_dir))
+
+
+LANGUAGE_MIGRATION_SQL = f"""{_ASKED_SQL},
+main AS (
+    SELECT author_id, year, language FROM asked WHERE author_id IS NOT NULL
+    GROUP BY author_id, year, language
+    QUALIFY row_number() OVER (PARTITION BY author_id, year ORDER BY count(*) DESC, language) = 1)
+SELECT new.year, old.language AS from_language, new.language AS to_language, count(*) AS authors,
+       count(*) / sum(count(*)) OVER (PARTITION BY new.year, old.language) AS share
+FROM main old JOIN main new ON new.author_id = old.author_id AND new.year = old.year + 1
+GROUP BY new.year, old.language, new.language
+"""
+
+
+def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which languages keep their askers from year to year, and where the others go."""
+    dump = unpack(spark, data_dir, "post_lines")
+    return language_reports.migration_report(spark, dump, read_languages(spark, data_dir))

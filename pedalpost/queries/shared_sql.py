@@ -120,6 +120,17 @@ DELIVERED_POSTS_SQL = f"""
 SELECT post_id, creation_date, tags FROM ({CHECKED_POST_LINES_SQL}) WHERE well_formed
 """
 
+_IDENTIFIED_POSTS_SQL = f"FROM ({CHECKED_POST_LINES_SQL}) WHERE well_formed AND post_id IS NOT NULL"
+TIMED_POSTS_SQL = f"""
+SELECT post_id, tags, try_strptime(creation_date, '%Y-%m-%dT%H:%M:%S.%g') AS time,
+       {_integer(1, "BIGINT")} AS post_type, {_integer(2, "BIGINT")} AS parent_id,
+       {_integer(3, "BIGINT")} AS author_id
+FROM (SELECT post_id, creation_date, tags,
+             [{_attribute("PostTypeId")}, {_attribute("ParentId")}, {_attribute("OwnerUserId")}] f
+      FROM ({last_delivered_sql(_IDENTIFIED_POSTS_SQL, "post_id")}))
+WHERE strftime(time, '%Y-%m-%dT%H:%M:%S.%g') = creation_date AND creation_date >= '0001'
+"""
+
 DELIVERED_LANGUAGES_SQL = """
 SELECT DISTINCT lower(f[1]) AS language
 FROM (SELECT string_split(rtrim(line, ','), ',') AS f FROM language_lines

@@ -40,7 +40,8 @@ WITH arrived AS (FROM ({CHECKED_POST_LINES_SQL}) WHERE well_formed)
 def stream_export_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of dump files, appended exactly once as the files land."""
     path = scratch_path(spark, "post-tags")
-    replay_files(spark, data_dir, "post_lines", partial(posts.append_post_tags, path=path))
+    job = partial(posts.append_post_tags, path=path)
+    replay_files(spark, data_dir, "post_lines", job, ordered=False)
     return posts.read_post_tags(spark, path)
 
 
@@ -115,7 +116,7 @@ def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's spells of continuous use, joined up as late trips arrive."""
     table = bikes.session_table(spark, scratch_path(spark, "sessions"))
     replay_table(spark, data_dir, "trips", partial(bikes.maintain_sessions, table=table))
-    return table.read()
+    return bikes.read_sessions(table)
 
 
 STREAM_BIKE_TURNAROUNDS_SQL = """

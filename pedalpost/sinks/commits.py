@@ -17,29 +17,42 @@ from pedalpost import filesystem
 _MARKERS = "_committed"
 _BATCH = "batch-"
 
+# Markers are filed by the thousand, so that finding the newest never lists them all.
+_MARKERS_PER_FOLDER = 1000
+
 
 class Commit(NamedTuple):
-    """One write: its place in the order of writes, its writer's label for it, and its folder."""
+    """One write: its place in the order of writes, its writer's label for it, and its full name."""
 
     number: int
     label: str
-    path: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        """Take a commit's name apart."""
+        number, label, _ = name.split(".")
+        return cls(int(number), label, name)
+
+    def marker(self, folder: str) -> str:
+        """Return the path of the file whose existence makes this write count."""
+        return f"{folder}/{_MARKERS}/{self.number // _MARKERS_PER_FOLDER:08d}/{self.name}"
 
 
 def commits(spark: SparkSession, folder: str) -> Iterator[Commit]:
     """Yield the finished writes, newest first. A long-lived stream makes very many."""
-    for name in filesystem.names_from_last(spark, f"{folder}/{_MARKERS}"):
-        number, label, _ = name.split(".")
-        yield Commit(int(number), label, f"{folder}/{name}")
+    for group in filesystem.names_from_last(spark, f"{folder}/{_MARKERS}"):
+        for name in filesystem.names_from_last(spark, f"{folder}/{_MARKERS}/{group}"):
+            yield Commit.named(name)
 
 
 @contextlib.contextmanager
 def new_commit(spark: SparkSession, folder: str, label: str) -> Iterator[Commit]:
-    """Offer a fresh path to write to, and commit it if the block ends without an error."""
+    """Offer a fresh name to write under, and commit it if the block ends without an error."""
     number = next((commit.number for commit in commits(spark, folder)), 0) + 1
-    name = f"{number:08d}.{label}.{uuid.uuid4().hex}"
-    yield Commit(number, label, f"{folder}/{name}")
-    filesystem.create_marker(spark, f"{folder}/{_MARKERS}/{name}")
+    commit = Commit.named(f"{number:08d}.{label}.{uuid.uuid4().hex}")
+    yield commit
+    filesystem.create_marker(spark, commit.marker(folder))
 
 
 def batch_label(batch_id: int) -> str:
@@ -47,23 +60,20 @@ def batch_label(batch_id: int) -> str:
     return f"{_BATCH}{batch_id}"
 
 
-def find_batch(spark: SparkSession, folder: str, batch_id: int) -> Commit | None:
-    """Return a micro-batch's commit if it is the newest, the one that a restart may repeat."""
-    batches = (commit for commit in commits(spark, folder) if commit.label.startswith(_BATCH))
-    newest = next(batches, None)
-    return newest if newest and newest.label == batch_label(batch_id) else None
+def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether a micro-batch is the newest one committed, which a restart may repeat."""
+    labels = (commit.label for commit in commits(spark, folder) if commit.label.startswith(_BATCH))
+    return next(labels, None) == batch_label(batch_id)
 
 
-def append_once(rows: DataFrame, folder: str, batch_id: int) -> Commit:
+def append_once(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Commit a micro-batch unless that has been done before."""
-    commit = find_batch(rows.sparkSession, folder, batch_id)
-    if commit is None:
+    if not has_batch(rows.sparkSession, folder, batch_id):
         with new_commit(rows.sparkSession, folder, batch_label(batch_id)) as commit:
-            rows.write.parquet(commit.path)
-    return commit
+            rows.write.parquet(f"{folder}/{commit.name}")
 
 
 def read_committed(spark: SparkSession, folder: str, schema: str, part: str = "") -> DataFrame:
     """Read the Parquet files of all commits, or of the subfolder ``part`` of each."""
-    paths = [f"{commit.path}/{part}" for commit in commits(spark, folder)]
+    paths = [f"{folder}/{commit.name}/{part}" for commit in commits(spark, folder)]
     return spark.read.schema(schema).parquet(*paths)

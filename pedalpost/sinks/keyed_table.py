@@ -1,25 +1,48 @@
-"""A Parquet table whose rows can be replaced by key.
+"""A partitioned Parquet table whose rows can be replaced by key.
 
-A merge appends only the rows that change, so its cost does not depend on the size of the table.
-A read lays the changes over the last snapshot with one anti join.
+A merge appends only the rows that change. A read lays a partition's changes over its last snapshot
+with one anti join. Listing, reading and compaction all go by partition, so a merge costs what it
+delivers plus a share of the partitions that it touches, however large the others are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalpost.sinks.commits import Commit, batch_label, commits, find_batch, new_commit
+from pedalpost import filesystem
+from pedalpost.sinks.commits import Commit, batch_label, commits, has_batch, new_commit
+
+# Partition numbers wrap around, which bounds every list of them.
+MAX_PARTITIONS = 4096
 
 _SNAPSHOT = "snapshot"
 
 
+def id_range(column: str) -> str:
+    """Return SQL that numbers ranges of ten million ids; ids that rise with time touch few."""
+    return f"{column} div 10000000"
+
+
+def week_of(time: str) -> str:
+    """Return SQL that numbers the weeks of a time, to partition a table by."""
+    return f"unix_date(date({time})) div 7"
+
+
+def each_week(first: str, last: str, margin_seconds: int = 0) -> Column:
+    """Repeat a row for every week from a margin before one time to a margin after another."""
+    margin = f"INTERVAL {margin_seconds:d} SECONDS"
+    ends = (F.expr(week_of(time)) for time in (f"{first} - {margin}", f"{last} + {margin}"))
+    return F.explode(F.sequence(*ends))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table in the folder ``path``. A key may have several rows, and is never null.
 
-    After ``compact_after`` merges, the table is written out as a new snapshot.
+    ``partition`` is SQL for a whole number that depends on the key alone. A partition is written
+    out as a new snapshot after ``compact_after`` merges have touched it.
     """
 
     spark: SparkSession
@@ -27,24 +50,29 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_after: int = 32
+    partition: str | None = None
 
-    def read(self) -> DataFrame:
-        """Return the table as it is now; later writes do not affect the result."""
-        snapshot, merges = self._live_commits()
-        stored = self._open(snapshot, self.schema)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Return the table, or some partitions, as of now; later writes do not affect it."""
+        live = [(part, commit) for part, own in self._live(partitions).items() for commit in own]
+        merges = [(part, commit) for part, commit in live if commit.label != _SNAPSHOT]
+        stored = self._open(set(live) - set(merges)).drop("_commit", "_deleted")
         if not merges:
             return stored
-        changes = self._open(merges, f"{self.schema}, _commit bigint, _deleted boolean")
+        changes = self._open(merges)
         untouched = stored.join(changes, list(self.keys), "left_anti")
-        if len(merges) > 1:
+        if len({commit for _, commit in merges}) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return changes.where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """Return the partitions in which the keys of ``rows`` are stored."""
+        return [part for (part,) in rows.select(self._partition_number()).distinct().collect()]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with new_commit(self.spark, self.path, _SNAPSHOT) as commit:
-            rows.write.parquet(commit.path)
+        self._write(rows, _SNAPSHOT, covered=self._partitions())
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table unless it has been written before."""
@@ -59,28 +87,72 @@ class KeyedTable:
         A row for which ``deleted`` is true clears its key without being stored itself. A merge
         with a ``batch_id`` is applied once, however often a stream retries it.
         """
-        if batch_id is not None and find_batch(self.spark, self.path, batch_id):
+        if batch_id is not None and has_batch(self.spark, self.path, batch_id):
             return
-        label = "merge" if batch_id is None else batch_label(batch_id)
+        marked = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        touched = self._write(marked, "merge" if batch_id is None else batch_label(batch_id))
+        crowded = [
+            part
+            for part, live in self._live(touched).items()
+            if sum(commit.label != _SNAPSHOT for commit in live) >= self.compact_after
+        ]
+        if crowded:
+            self._write(self.read(crowded), _SNAPSHOT, covered=crowded)
+
+    def obsolete_folders(self) -> list[str]:
+        """List superseded folders, which can be removed once no earlier read is under way."""
+        return [
+            self._folder(part, commit)
+            for part, live in self._live(None).items()
+            for commit in self._written(part)
+            if live and commit.number < live[-1].number
+        ]
+
+    def _write(self, rows: DataFrame, label: str, covered: Collection[int] = ()) -> list[int]:
+        """Commit rows and return their partitions; ``covered`` ones get a folder in any case."""
+        placed = rows.withColumn("_part", self._partition_number())
+        if self.partition:
+            placed = placed.hint("rebalance", "_part")
         with new_commit(self.spark, self.path, label) as commit:
-            marks = {
-                "_commit": F.lit(commit.number).cast("bigint"),
-                "_deleted": F.lit(False) if deleted is None else deleted,
-            }
-            rows.withColumns(marks).write.parquet(commit.path)
-        if len(self._live_commits()[1]) >= self.compact_after:
-            self.replace(self.read())
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """Return the last snapshot, if there is one, and the merges since."""
-        merges = []
-        for commit in commits(self.spark, self.path):
-            if commit.label == _SNAPSHOT:
-                return [commit], merges
-            merges.append(commit)
-        return [], merges
-
-    def _open(self, parts: list[Commit], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in parts))
-        # The limit tells the optimiser that there is nothing to join with.
-        return rows if parts else rows.limit(0)
+            writer = placed.withColumn("_commit", F.lit(commit.name)).write
+            writer.parquet(f"{self.path}/rows", "append", ["_part", "_commit"])
+            for part in covered:
+                filesystem.make_folder(self.spark, self._folder(part, commit))
+        folders = filesystem.matching_paths(self.spark, self._folder("*", commit))
+        return [int(folder.split("/")[-2].removeprefix("_part=")) for folder in folders]
+
+    def _partition_number(self) -> Column:
+        return F.pmod(F.expr(self.partition or "0"), F.lit(MAX_PARTITIONS)).cast("int")
+
+    def _folder(self, part: int | str, commit: Commit) -> str:
+        return f"{self.path}/rows/_part={part}/_commit={commit.name}"
+
+    def _partitions(self) -> list[int]:
+        names = filesystem.list_names(self.spark, f"{self.path}/rows")
+        return [int(name.removeprefix("_part=")) for name in names if name.startswith("_part=")]
+
+    def _written(self, part: int) -> list[Commit]:
+        names = filesystem.list_names(self.spark, f"{self.path}/rows/_part={part}")
+        return [Commit.named(name.removeprefix("_commit=")) for name in reversed(names)]
+
+    def _live(self, partitions: Collection[int] | None) -> dict[int, list[Commit]]:
+        """Return each partition's finished commits, from the newest back to its last snapshot."""
+        live, is_finished = {}, {}
+        for part in self._partitions() if partitions is None else partitions:
+            live[part] = []
+            for commit in self._written(part):
+                if commit not in is_finished:
+                    is_finished[commit] = filesystem.exists(self.spark, commit.marker(self.path))
+                if is_finished[commit]:
+                    live[part].append(commit)
+                    if commit.label == _SNAPSHOT:
+                        break
+        return live
+
+    def _open(self, places: Collection[tuple[int, Commit]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit string")
+        if not places:
+            # The limit tells the optimiser that there is nothing to join with.
+            return reader.parquet().limit(0)
+        folders = (self._folder(*place) for place in places)
+        return reader.option("basePath", f"{self.path}/rows").parquet(*folders).drop("_part")

@@ -1,18 +1,41 @@
 """Results for people to read."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpost.operators.ranking import top_per_group
+from pedalpost.workspace import materialize
 
-def write_sections(report: DataFrame, sections: Sequence[str], path: str) -> None:
-    """Write rows ``section, leg, line`` as text, each section under its heading.
 
-    The part files read in name order give the whole report. Fails if ``path`` exists.
+def write_report(
+    values: Mapping[str, DataFrame], line_formats: Mapping[str, str], path: str
+) -> DataFrame:
+    """Write a text report to the new folder ``path``, and return it as ``section, leg, line``.
+
+    Each section's format is filled with the columns of its values, other than ``leg``, which orders
+    them. The part files read in name order give the whole report, each section under its heading.
     """
-    names = F.lit(list(sections))
+    sections = (_section(name, line_formats[name], rows) for name, rows in values.items())
+    report = materialize(functools.reduce(DataFrame.unionByName, sections))
+    names = F.lit(list(line_formats))
     headings = report.sparkSession.range(1).select(F.explode(names).alias("section"))
     headings = headings.select("section", F.lit(-1), F.format_string("[%s]", "section"))
     section_number = F.array_position(names, F.col("section"))
     report.union(headings).orderBy(section_number, "leg", "line").select("line").write.text(path)
+    return report
+
+
+def print_heads(report: DataFrame, line_formats: Mapping[str, str], count: int = 3) -> None:
+    """Print the first ``count`` lines of each section of a report."""
+    heads = top_per_group(report, ["section"], ["leg", "line"], count).collect()
+    for row in sorted(heads, key=lambda row: (list(line_formats).index(row.section), row.place)):
+        print(row.line)
+
+
+def _section(name: str, line_format: str, values: DataFrame) -> DataFrame:
+    leg = F.col("leg") if "leg" in values.columns else F.lit(0).cast("bigint")
+    line = F.format_string(line_format, *values.drop("leg").columns)
+    return values.select(F.lit(name).alias("section"), leg.alias("leg"), line.alias("line"))

@@ -1,9 +1,9 @@
 """Line archives: delivered text files kept as Parquet rows ``file_name, byte_offset, line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalpost.sources.lines import read_lines
+from pedalpost.sources.lines import BYTE_ORDER_MARK
 from pedalpost.sources.tables import load_table
 from pedalpost.workspace import scratch_path
 
@@ -13,38 +13,42 @@ def archived_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name).withColumn("position", F.col("byte_offset"))
 
 
-def unpack(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Restore an archive's files into the shared folder and return their folder.
+def unpack(spark: SparkSession, data_dir: str, name: str, part_bytes: int = 64 << 20) -> str:
+    """Restore an archive's files, in order, into the shared folder and return their folder.
 
-    Each file is written as consecutive parts, so a very large one is shared among many tasks.
+    Each file is written as parts of at most about ``part_bytes``, so a very large one is shared
+    among many tasks. A part is named by the recorded offset of its first line, and a new one starts
+    wherever lines were edited or taken out, so readers find every line at its recorded offset.
     """
-    folder = scratch_path(spark, name)
-    (
+    offset, line = F.col("byte_offset"), F.col("line")
+    section = F.expr(f"byte_offset div {part_bytes:d}")
+    along = Window.partitionBy("file_name", section).orderBy(offset)
+    follows_on = offset.eqNullSafe(F.lag(offset + F.octet_length(line) + 1).over(along))
+    marked = F.when(F.col("opens_part"), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    parts = (
         load_table(spark, data_dir, name)
-        .orderBy("file_name", "byte_offset")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, compression="none", lineSep="\n")
+        .withColumn("opens_part", ~follows_on)
+        .withColumn("start", F.max(F.when(F.col("opens_part"), offset)).over(along))
+        .sortWithinPartitions("file_name", "start", offset)
+        .select("file_name", "start", marked.alias("line"))
     )
-    return folder
+    return _written(parts, name)
 
 
-def unpack_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Restore an archive's files and read them as a line table, for a job that uses offsets.
+def unpack_unordered(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``unpack`` without a shuffle, for readers that heed neither order nor blank lines."""
+    return _written(_shielded(load_table(spark, data_dir, name)), name)
 
-    An archive whose lines were edited or thinned out no longer gives back the delivered bytes.
-    It is read as it is, so that the offsets still point into the original files.
-    """
-    archive = archived_lines(spark, data_dir, name)
-    return read_lines(spark, unpack(spark, data_dir, name)) if _is_gapless(archive) else archive
-
-
-def _is_gapless(archive: DataFrame) -> bool:
-    """Whether each line starts where another one ends, so that all inner boundaries cancel."""
-    start = F.col("byte_offset")
-    end = start + F.octet_length("line") + 1
-    uncancelled = F.bit_xor(F.xxhash64(start).bitwiseXOR(F.xxhash64(end)))
-    outer = F.xxhash64(F.lit(0).cast("bigint")).bitwiseXOR(F.xxhash64(F.max(end)))
-    files = archive.groupBy("file_name").agg((uncancelled != outer).alias("has_gap"))
-    return files.where("has_gap").isEmpty()
+
+def _shielded(archive: DataFrame) -> DataFrame:
+    """Put a blank line before each that opens with a byte order mark, so that the mark stays."""
+    line = F.col("line")
+    shielded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    return archive.select("file_name", shielded.alias("line"))
+
+
+def _written(lines: DataFrame, name: str) -> str:
+    folder = scratch_path(lines.sparkSession, name)
+    writer = lines.write.partitionBy(*lines.drop("line").columns).option("maxRecordsPerFile", 0)
+    writer.text(folder, compression="none", lineSep="\n")
+    return folder

@@ -57,6 +57,11 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).drop("record")
 
 
+def without_accepted_text(validated: DataFrame) -> DataFrame:
+    """Blank the ``line`` of valid rows, before both kinds are stored to be told apart later."""
+    return validated.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+
 def read_trips(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read trip files into typed trips."""
     return accepted(validate(read_text(spark, path), TRIP_COLUMNS), strict=strict)

@@ -1,11 +1,13 @@
 """Text files as tables of lines that remember where they came from.
 
 A *line table* has the columns ``file_name``, ``position`` and ``line``. Positions sort a file's
-lines into their order and cost nothing to produce. Together with ``line_bytes`` they are all that
-``operators.positions`` needs to work out line numbers and byte offsets.
+lines into their order and cost nothing to produce. The readers here stay in the JVM and drop a byte
+order mark that opens a file, so such a first line parses like any other. ``sources.blocks`` has the
+reader that keeps every byte and knows offsets.
 
-A file is either an ordinary one, or a folder ``file_name=<name>`` whose ``part-<number>-...``
-files hold consecutive runs of its lines. File names must be unique within one input.
+A file is either an ordinary one, or a folder ``file_name=<name>`` of parts. If their order matters,
+each part lies in a folder ``start=<byte offset>`` and opens with a byte order mark of its own,
+which shields any mark that belongs to its first line. File names must be unique within one input.
 """
 
 import re
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 
 from pedalpost import filesystem
 
-PLACE_SCHEMA = "file_name string, position struct<part: int, split_start: bigint, row: bigint>"
+PLACE_SCHEMA = "file_name string, position struct<start: bigint, split: bigint, row: bigint>"
+BYTE_ORDER_MARK = "\ufeff"
 # By default a file stream ignores files dated a week or more before the newest one.
 ANY_AGE = "36500d"
 
 _PARTS_PREFIX = "file_name="
+# Looking files up recursively turns off partition discovery, which would read 010 as a number.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -37,30 +42,46 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Read just the ``line`` column, for jobs to which the order of lines means nothing."""
-    return spark.read.text(path, lineSep="\n").select(_line())
+    return spark.read.text(path, **_TEXT_OPTIONS).select(_line())
 
 
-def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """Read a file, folder or glob as a line table; ``only`` picks some paths inside a folder."""
+def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read a file, folder or glob, or a list of literal paths, as a line table."""
     _pin_split_size(spark)
-    if only is None:
-        text = spark.read.text(path, lineSep="\n")
-    else:
-        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", each) for each in only]
-        text = spark.read.option("basePath", path).text(literal, lineSep="\n")
-    return with_positions(_with_origin(text))
+    if not isinstance(path, str):
+        path = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", each) for each in path]
+    return with_positions(_with_origin(spark.read.text(path, **_TEXT_OPTIONS)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the lines of files as they land. ``with_positions`` orders each micro-batch."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return _with_origin(reader.text(folder, lineSep="\n"))
+    return _with_origin(reader.text(folder, **_TEXT_OPTIONS))
 
 
 def with_positions(scanned: DataFrame) -> DataFrame:
     """Turn lines that come straight from a scan, still in their order, into a line table."""
-    position = F.struct("part", "split_start", F.monotonically_increasing_id().alias("row"))
-    return scanned.select("file_name", position.alias("position"), "line_bytes", "line")
+    position = F.struct("start", "split", F.monotonically_increasing_id().alias("row"))
+    return scanned.select("file_name", position.alias("position"), "line")
+
+
+def file_name_in(uri: Column) -> Column:
+    """The name of the file that is stored at a URI, in whole or in part."""
+    folder = F.substring_index(F.substring_index(uri, f"/{_PARTS_PREFIX}", -1), "/", 1)
+    whole = _unquoted(F.substring_index(uri, "/", -1))
+    return F.when(uri.contains(f"/{_PARTS_PREFIX}"), _unquoted(_unquoted(folder))).otherwise(whole)
+
+
+def part_start_in(uri: Column) -> Column:
+    """The byte offset within its file of the ordered part at a URI; null for anything else."""
+    start = F.substring_index(F.substring_index(uri, "/start=", -1), "/", 1)
+    return F.when(uri.contains(f"/{_PARTS_PREFIX}") & uri.contains("/start="), start.cast("bigint"))
+
+
+def _unquoted(name: Column) -> Column:
+    """Undo percent-encoding as in a URI, where unlike in a form a plus stands for itself."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _pin_split_size(spark: SparkSession) -> None:
@@ -74,23 +95,16 @@ def _pin_split_size(spark: SparkSession) -> None:
 
 
 def _line() -> Column:
-    """Files are split at line feeds only, so that a carriage return is counted before it goes."""
+    """Files are split at line feeds only; a carriage return before one is dropped."""
     raw = F.col("value")
     return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    stored_name = F.col("_metadata.file_name")
-    if "file_name" in text.columns:
-        name, part = F.col("file_name"), F.split_part(stored_name, F.lit("-"), F.lit(2))
-    else:
-        # The metadata spells names as in a URI, where unlike in a form a plus stands for itself.
-        decoded = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-        name, part = F.when(stored_name.contains("%"), decoded).otherwise(stored_name), F.lit(0)
+    uri = F.col("_metadata.file_path")
     return text.select(
-        name.alias("file_name"),
-        part.cast("int").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        (F.octet_length("value") + 1).cast("bigint").alias("line_bytes"),
+        file_name_in(uri).alias("file_name"),
+        F.zeroifnull(part_start_in(uri)).alias("start"),
+        F.col("_metadata.file_block_start").alias("split"),
         _line(),
     )

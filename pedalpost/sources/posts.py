@@ -13,31 +13,43 @@ from pedalpost.operators.positions import PLACE, last_delivered
 from pedalpost.sources.lines import read_lines, read_text
 
 # The XML attributes that are read, and the columns they become.
-_ATTRIBUTES = {"Id": "post_id", "CreationDate": "creation_date", "Tags": "tags"}
+_TEXT_ATTRIBUTES = {"CreationDate": "creation_date", "Tags": "tags"}
+_ID_ATTRIBUTES = {
+    "Id": "post_id",
+    "PostTypeId": "post_type",
+    "ParentId": "parent_id",
+    "OwnerUserId": "author_id",
+}
+_ATTRIBUTES = _TEXT_ATTRIBUTES | _ID_ATTRIBUTES
+
+CANDIDATE = r"^[ \t]*<row"
 
 _WANTED = "|".join(_ATTRIBUTES)
+_SPACE = r"[\ \t\r]"
 _PLAIN_ROW = rf"""(?x) ^[\ \t]*+ <row
-    (?: \ (?: {_WANTED} | (?!(?i:{_WANTED})=) \w++ ) = (?: "[^"]*+" | '[^']*+' ) )*+
-    \ *+ (?: /> | ></row> ) \ *+ \z"""
+    (?: {_SPACE}++ (?: {_WANTED} | (?!(?i:{_WANTED})\b) \w++ )
+        {_SPACE}*+ = {_SPACE}*+ (?: "[^"]*+" | '[^']*+' ) )*+
+    {_SPACE}*+ (?: /> | ></row> ) {_SPACE}*+ \z"""
 _LONGEST_PLAIN_ROW = 500_000
 
 
 def is_candidate(line: Column) -> Column:
     """Whether a line claims to be a post, as opposed to envelope or blank space."""
-    return line.rlike(r"^[ \t]*<row")
+    return line.rlike(CANDIDATE)
 
 
 def with_post(lines: DataFrame) -> DataFrame:
     """Add ``post``: a line's decoded attributes, or null unless it is one well-formed row."""
     line = F.col("line")
-    post = F.when(_is_plain(line), _parse_plain(line)).when(_is_row(line), _parse_document(line))
+    post = F.when(is_plain(line), _parse_plain(line)).when(_is_row(line), _parse_document(line))
     return lines.withColumn("post", evaluated_once(post))
 
 
 def parse_posts(lines: DataFrame, *kept: str, strict: bool = False) -> DataFrame:
     """Return ``post_id, creation_date, tags`` and the ``kept`` columns of a dump's lines.
 
-    An ill-formed row is left out, or fails the job if ``strict`` is set.
+    ``kept`` may also name ``post_type``, ``parent_id`` and ``author_id``. An ill-formed row is left
+    out, or fails the job if ``strict`` is set.
     """
     rows = with_post(lines.where(is_candidate(F.col("line"))))
     post = F.col("post")
@@ -46,8 +58,8 @@ def parse_posts(lines: DataFrame, *kept: str, strict: bool = False) -> DataFrame
         rows = rows.withColumn("post", checked)
     else:
         rows = rows.where(post.isNotNull())
-    post_id = parse_as(post["post_id"], "bigint").alias("post_id")
-    return rows.select(post_id, "post.creation_date", "post.tags", *kept)
+    ids = {column: parse_as(post[column], "bigint") for column in _ID_ATTRIBUTES.values()}
+    return rows.withColumns(ids).select("post_id", "post.creation_date", "post.tags", *kept)
 
 
 def parse_tagged_posts(lines: DataFrame, *kept: str, strict: bool = False) -> DataFrame:
@@ -62,13 +74,13 @@ def read_posts(spark: SparkSession, path: str, strict: bool = False) -> DataFram
     return parse_posts(read_text(spark, path), strict=strict)
 
 
-def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
+def read_latest_posts(spark: SparkSession, path: str, *kept: str) -> DataFrame:
     """Read each post id's last version in a dump, by file name and then by line."""
-    posts = parse_posts(read_lines(spark, path), *PLACE).dropna(subset="post_id")
+    posts = parse_posts(read_lines(spark, path), *kept, *PLACE).dropna(subset="post_id")
     return last_delivered(posts, "post_id").drop(*PLACE)
 
 
-def _is_plain(line: Column) -> Column:
+def is_plain(line: Column) -> Column:
     """Whether ``from_xml`` can be trusted with a line, as it can with nearly all of a dump.
 
     It is fast, but it ignores text after the element, matches names regardless of case, refuses

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost.operators.intervals import session_pieces
 from pedalpost.operators.joins import lookup
-from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.streaming.runs import for_each_batch, time_span
+from pedalpost.sinks.keyed_table import KeyedTable, each_week, week_of
+from pedalpost.streaming.runs import for_each_batch
 
 
 def position_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -32,10 +32,15 @@ def maintain_positions(trips: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The sessions that ``maintain_sessions`` writes."""
+    """The table that ``maintain_sessions`` writes: each session under every ``week`` it touches."""
     times = "session_start timestamp_ntz, session_end timestamp_ntz"
-    schema = f"bike_id bigint, {times}, trip_count bigint"
-    return KeyedTable(spark, path, schema, ["bike_id", "session_start"])
+    schema = f"bike_id bigint, {times}, trip_count bigint, week bigint"
+    return KeyedTable(spark, path, schema, ["bike_id", "session_start", "week"], partition="week")
+
+
+def read_sessions(table: KeyedTable) -> DataFrame:
+    """Each session of a ``session_table`` once."""
+    return table.read().where(f"week = {week_of('session_start')}").drop("week")
 
 
 def maintain_sessions(
@@ -43,16 +48,18 @@ def maintain_sessions(
 ) -> DataStreamWriter:
     """Keep each bike's spells of use, which end with a pause of ``gap_seconds`` or more.
 
-    Spark's session windows emit nothing without a watermark, so the table itself is the state.
+    Spark's session windows emit nothing without a watermark, so the table itself is the state. A
+    batch reads only the weeks around its own trips, however long ago a session there began.
     """
 
     def extend(rides: DataFrame, batch_id: int) -> None:
-        earliest, latest = time_span(rides, "start_date", "end_date", gap_seconds)
-        in_reach = (F.col("session_end") > earliest) & (F.col("session_start") < latest)
-        ridden = rides.select("bike_id").distinct()
-        stored = lookup(table.read().where(in_reach), ridden, ["bike_id"], "left_semi")
+        weeks = each_week("start_date", "end_date", gap_seconds).alias("week")
+        ridden = rides.select("bike_id", weeks).distinct()
+        nearby = table.read(table.partitions_of(ridden))
+        stored = lookup(nearby, ridden, ["bike_id", "week"], "left_semi").drop("week").distinct()
         changes = _session_changes(stored, rides, gap_seconds)
-        table.merge(changes, deleted=F.isnull("trip_count"), batch_id=batch_id)
+        filed = changes.withColumn("week", each_week("session_start", "session_end"))
+        table.merge(filed, deleted=F.isnull("trip_count"), batch_id=batch_id)
 
     usable = trips.where(F.isnotnull("bike_id") & (F.col("start_date") <= F.col("end_date")))
     return for_each_batch(usable.select("bike_id", "start_date", "end_date"), table.path, extend)

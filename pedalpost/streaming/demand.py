@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost.plans.demand import landmark_departures
 from pedalpost.plans.riders import HEAVY_USE_SECONDS, rider_totals
-from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.streaming.runs import for_each_batch, time_span
+from pedalpost.sinks.keyed_table import KeyedTable, week_of
+from pedalpost.streaming.runs import for_each_batch
 
 
 def heavy_user_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -31,7 +31,8 @@ def maintain_heavy_users(
 def departure_table(spark: SparkSession, path: str) -> KeyedTable:
     """The hourly counts that ``maintain_departures`` writes."""
     schema = "landmark string, hour_start timestamp_ntz, departures bigint"
-    return KeyedTable(spark, path, schema, ["landmark", "hour_start"])
+    keys = ["landmark", "hour_start"]
+    return KeyedTable(spark, path, schema, keys, partition=week_of("hour_start"))
 
 
 def maintain_departures(
@@ -44,8 +45,8 @@ def maintain_departures(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        span = time_span(batch, "start_date", "start_date", margin_seconds=3600)
-        stored = table.read().where(F.col("hour_start").between(*span))
+        hours = batch.select(F.col("start_date").alias("hour_start")).dropna()
+        stored = table.read(table.partitions_of(hours))
         updated = (
             landmark_departures(batch, stations)
             .join(stored.withColumnRenamed("departures", "stored"), list(table.keys), "left")

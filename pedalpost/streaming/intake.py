@@ -6,16 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost.operators.positions import PLACE, last_delivered
 from pedalpost.sinks.commits import append_once, read_committed
-from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.sources.delimited import accepted, rejected, validate
+from pedalpost.sinks.keyed_table import KeyedTable, id_range
+from pedalpost.sources.delimited import accepted, rejected, validate, without_accepted_text
 from pedalpost.sources.lines import PLACE_SCHEMA, with_positions
 from pedalpost.sources.tables import TRIP_COLUMNS, table_schema
 from pedalpost.streaming.runs import for_each_batch
+from pedalpost.workspace import materialize, release
 
 
 def intake_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per trip, with the ``file_name`` and ``position`` that its values came from."""
-    return KeyedTable(spark, path, f"{table_schema('trips')}, {PLACE_SCHEMA}", ["trip_id"])
+    schema = f"{table_schema('trips')}, {PLACE_SCHEMA}"
+    return KeyedTable(spark, path, schema, ["trip_id"], partition=id_range("trip_id"))
 
 
 def maintain_trips(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -26,15 +28,22 @@ def maintain_trips(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         validated = validate(with_positions(batch), TRIP_COLUMNS)
-        append_once(rejected(validated), _quarantine(table), batch_id)
-
-        delivered = last_delivered(accepted(validated, *PLACE), "trip_id")
-        stored = table.read().select("trip_id", F.struct(*PLACE)).toDF("stored_id", "stored_place")
+        judged = materialize(without_accepted_text(validated))
+        append_once(rejected(judged), _quarantine(table), batch_id)
+
+        delivered = accepted(judged, *PLACE)
+        stored = (
+            table.read(table.partitions_of(delivered))
+            .join(delivered.select("trip_id").distinct(), "trip_id", "left_semi")
+            .select(F.col("trip_id").alias("stored_id"), F.struct(*PLACE).alias("stored_place"))
+        )
         is_outdated = [
             F.col("trip_id") == F.col("stored_id"),
             F.struct(*PLACE) < F.col("stored_place"),
         ]
-        table.merge(delivered.join(stored, is_outdated, "left_anti"), batch_id=batch_id)
+        latest = last_delivered(delivered, "trip_id")
+        table.merge(latest.join(stored, is_outdated, "left_anti"), batch_id=batch_id)
+        release(judged)
 
     return for_each_batch(lines, table.path, take_in)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost import filesystem
 from pedalpost.session import SHUFFLE_PARTITIONS, settings, useful_partitions
-from pedalpost.sources.archive import unpack
+from pedalpost.sources.archive import unpack, unpack_unordered
 from pedalpost.sources.lines import stream_lines
 from pedalpost.sources.tables import load_table
 from pedalpost.streaming.runs import catch_up, stream_table
@@ -33,10 +33,16 @@ def replay_table(
 
 
 def replay_files(
-    spark: SparkSession, data_dir: str, name: str, job: StreamingJob, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    job: StreamingJob,
+    deliveries: int = 3,
+    ordered: bool = True,
 ) -> None:
-    """Run ``job`` over the lines of every file in a line archive."""
-    for inbox in _deliver(spark, unpack(spark, data_dir, name), deliveries):
+    """Run ``job`` over every file of a line archive, with its lines ``ordered`` if need be."""
+    waiting = (unpack if ordered else unpack_unordered)(spark, data_dir, name)
+    for inbox in _deliver(spark, waiting, deliveries):
         _run(spark, job(stream_lines(spark, inbox)))
 
 

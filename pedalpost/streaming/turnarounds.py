@@ -2,7 +2,7 @@
 
 Either side of a match may come weeks after the other. A stream-stream join would have to hold
 every trip in its state store for ever. This job instead keeps a Parquet history of dockings and
-undockings, and reads only the part of it that a batch's times can reach.
+undockings, and reads only the weeks of it that a batch's times can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pedalpost.functions.clock import time_slot
 from pedalpost.plans.stations import trip_ends
-from pedalpost.sinks.commits import append_once, read_committed
-from pedalpost.streaming.runs import for_each_batch, time_span
+from pedalpost.sinks.keyed_table import KeyedTable, each_week, id_range, week_of
+from pedalpost.streaming.runs import for_each_batch
+from pedalpost.workspace import materialize, release
 
 _PLACE_SCHEMA = "bike_id bigint, terminal bigint"
-_HISTORY_SCHEMA = f"{_PLACE_SCHEMA}, trip_id bigint, time timestamp_ntz, is_start boolean"
-_MATCH_SCHEMA = f"{_PLACE_SCHEMA}, returning_trip bigint, departing_trip bigint"
 _WAITS_PER_SLOT = 4
 
 
@@ -26,20 +25,36 @@ def append_turnarounds(
     """Append each match to the table at ``path``, once, as soon as both its trips have arrived."""
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        spark, history = batch.sparkSession, f"{path}/_history"
-        recorded = append_once(batch.distinct(), history, batch_id)
-        new = spark.read.schema(_HISTORY_SCHEMA).parquet(recorded.path)
-        in_reach = F.col("time").between(*time_span(new, "time", "time", within_seconds))
-        known = read_committed(spark, history, _HISTORY_SCHEMA).where(in_reach)
-        matches = _matches(new, known, within_seconds)
-        append_once(matches.subtract(read_turnarounds(spark, path)), path, batch_id)
+        history, table = history_table(batch.sparkSession, path), _table(batch.sparkSession, path)
+        new = batch.distinct()
+        history.merge(new.withColumn("week", F.expr(week_of("time"))), batch_id=batch_id)
+        weeks = batch.select(each_week("time", "time", within_seconds).alias("week"))
+        known = history.read(history.partitions_of(weeks))
+        matches = materialize(_matches(new, known, within_seconds).distinct())
+        written = table.read(table.partitions_of(matches))
+        table.merge(matches.join(written, matches.columns, "left_anti"), batch_id=batch_id)
+        release(matches)
 
     return for_each_batch(trip_ends(trips, "bike_id", "trip_id").drop("name").dropna(), path, match)
 
 
 def read_turnarounds(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``append_turnarounds`` writes."""
-    return read_committed(spark, path, _MATCH_SCHEMA)
+    return _table(spark, path).read()
+
+
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The dockings and undockings that ``append_turnarounds`` has seen, by week."""
+    schema = f"{_PLACE_SCHEMA}, trip_id bigint, time timestamp_ntz, is_start boolean, week bigint"
+    keys = ["bike_id", "terminal", "trip_id", "time", "is_start", "week"]
+    return KeyedTable(spark, f"{path}/history", schema, keys, partition="week")
+
+
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    """Matches are filed by id, since a trip that is sent again with other times can match again."""
+    schema = f"{_PLACE_SCHEMA}, returning_trip bigint, departing_trip bigint"
+    keys = ["bike_id", "terminal", "returning_trip", "departing_trip"]
+    return KeyedTable(spark, path, schema, keys, partition=id_range("returning_trip"))
 
 
 def _matches(new: DataFrame, known: DataFrame, within_seconds: int) -> DataFrame:

@@ -36,6 +36,11 @@ FILES = {
         post_line(8, 2021, "<python>"),
         "</posts>",
     ],
+    "questions.xml": [
+        f'<row Id="{year}" PostTypeId="1" OwnerUserId="7" Tags="&lt;{tag}&gt;" '
+        f'CreationDate="{year}-06-01T12:00:00.000" />'
+        for year, tag in ((2010, "ada"), (2011, "r"))
+    ],
     "languages.csv": "name,url Ada,a Java,a JAVA,b Python,a C++,a Go,a,b R,a,, Perl,".split(),
     # A row that is cut off on purpose, made up for these tests.
     "cut.xml": ['<row Id="1'],
@@ -67,7 +72,9 @@ def test_the_cluster_address_and_settings_are_parsed():
 
 
 def test_bike_report(run, tmp_path):
-    run("bike-report ./trips.csv ./stations.csv ./report --strict")
+    printed = run("bike-report ./trips.csv ./stations.csv ./report --strict").splitlines()
+    assert printed[2] == "bikeId = 10, duration = 22401" and "CountOfBikes = 3" in printed
+    assert printed[-1].endswith(f"{tmp_path}/report")
     written = "".join(map(Path.read_text, sorted((tmp_path / "report").glob("part-*"))))
     assert written.splitlines() == [
         "[trips_first_line]",
@@ -90,6 +97,33 @@ def test_bike_report(run, tmp_path):
     ]
 
 
+def test_station_report(run, tmp_path):
+    counts = ["startTrips.count() = 5 ", "endTrips.count() = 4 "]
+    means = ["(Alpha,5700)", "(Beta,5130)", "(Gamma,11000)"]
+    printed = run("station-report ./trips.csv ./stations.csv ./report --strict")
+    assert printed.splitlines()[:-1] == counts + means
+    written = "".join(map(Path.read_text, sorted((tmp_path / "report").glob("part-*"))))
+    sections = ["[start_trips]", counts[0], "[end_trips]", counts[1], "[avg_duration]", *means]
+    assert written.splitlines() == sections
+
+
+def test_the_route_of_a_chosen_bike_or_else_of_the_most_ridden(run):
+    assert len(table_rows(run("bike-route ./trips.csv"))) == 3
+    (leg,) = table_rows(run("bike-route ./trips.csv --bike 12"))
+    assert "2013-08-31 23:59" in leg
+
+
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("answer-report", ["2010 ada 1 0 NULL", "2011 r 1 0 NULL"]),
+        ("language-migration", ["2011 ada r 1 1.0"]),
+    ],
+)
+def test_reports_on_questions(run, command, expected):
+    assert table_rows(run(f"{command} ./questions.xml ./languages.csv")) == expected
+
+
 def test_language_report(run):
     assert table_rows(run("language-report ./posts.xml ./languages.csv --strict")) == REPORT
     other = run("language-report ./posts.xml ./languages.csv --years 2009 2010 --top 1")
@@ -111,7 +145,9 @@ def test_a_report_from_the_export_equals_the_report_from_the_dump(run, layout):
     "command",
     [
         "bike-report ./trips.csv ./languages.csv ./report",
+        "station-report ./trips.csv ./languages.csv ./report",
         "language-report ./cut.xml ./languages.csv",
+        "language-preview ./cut.xml ./languages.csv",
         "export-tags ./cut.xml ./tags",
     ],
 )

@@ -11,7 +11,6 @@ from pedalpost import filesystem
 from pedalpost.jobs import station_register, tag_tables, trip_loads
 from pedalpost.sinks.commits import commits, new_commit
 from pedalpost.sinks.keyed_table import KeyedTable
-from pedalpost.sources.lines import read_lines
 from pedalpost.sources.tables import table_schema
 from tests.support import frame, post_line, rows_of, trip_line, write_files
 
@@ -33,16 +32,19 @@ def stop_before_commit(monkeypatch):
     return run
 
 
-def test_commits_come_newest_first(spark, tmp_path):
+def test_commits_come_newest_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pedalpost.sinks.commits._MARKERS_PER_FOLDER", 5)
     for _ in range(12):
         with new_commit(spark, str(tmp_path), "load"):
             pass
     assert [commit.number for commit in commits(spark, str(tmp_path))] == list(range(12, 0, -1))
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_merges_replace_add_and_remove_by_key(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after)
+@pytest.mark.parametrize(
+    ("compact_after", "partition"), [(2, None), (32, None), (1, "key"), (2, "key")]
+)
+def test_merges_replace_add_and_remove_by_key(spark, tmp_path, compact_after, partition):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after, partition)
     assert rows_of(table.read()) == []
     table.seed(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "a"), (3, None), (3, None)]))
     table.seed(frame(spark, PAIRS, [(9, "ignored")]))
@@ -54,6 +56,20 @@ def test_merges_replace_add_and_remove_by_key(spark, tmp_path, compact_after):
     assert original.count() == 5
 
 
+def test_only_touched_partitions_are_compacted_and_their_old_folders_can_go(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, partition="key")
+    table.seed(frame(spark, PAIRS, [(1, "a"), (2, "a")]))
+    untouched = table.read([2]).inputFiles()
+    for value in "bc":
+        table.merge(frame(spark, PAIRS, [(1, value)]))
+    assert table.read([2]).inputFiles() == untouched
+    assert rows_of(table.read()) == [(1, "c"), (2, "a")]
+
+    obsolete, needed = table.obsolete_folders(), table.read().inputFiles()
+    assert (len(obsolete), len(needed)) == (3, 2)
+    assert not any(folder in name for folder in obsolete for name in needed)
+
+
 def test_a_batch_is_merged_once_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=1)
     table.merge(frame(spark, PAIRS, [(1, "first")]), batch_id=0)
@@ -97,7 +113,7 @@ def test_a_restarted_load_takes_every_file_once(spark, tmp_path, stop_before_com
 def test_trips_and_quarantine_account_for_every_line(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"a.csv": ["x", trip_line(1, 10), "x"]})
     trips, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
-    trip_loads.quarantine_trips(read_lines(spark, inbox), trips, quarantine)
+    trip_loads.quarantine_trips(spark, inbox, trips, quarantine)
     assert rows_of(spark.read.parquet(trips).select("trip_id")) == [(1,)]
     assert rows_of(spark.read.parquet(quarantine)) == [
         ("a.csv", 0, "x", "short_row"),

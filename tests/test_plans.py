@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pedalpost.queries import files, fleet, languages, loads, reports
+from pedalpost.queries import files, fleet, languages, loads, reports, tags
 from pedalpost.queries.demand import ridership_rollup
 from pedalpost.session import settings
 from tests.support import final_plan
@@ -31,13 +31,22 @@ def test_a_vocabulary_too_large_to_broadcast_meets_counts_instead_of_tags(cluste
     assert plan.index("SortMergeJoin") < plan.index("partial_count")
 
 
-@pytest.mark.parametrize(
-    "query", [files.read_trips, files.numbered_lines, files.trim_lines, loads.upsert_trips]
-)
+@pytest.mark.parametrize("query", [files.read_trips, files.trim_lines, loads.upsert_trips])
 def test_bulk_rows_are_not_shuffled(plan_of, query):
     assert not re.search(r"\bExchange ", plan_of(query))
 
 
+def test_numbering_lines_shuffles_only_the_list_of_blocks(plan_of):
+    after_reading, before_reading = plan_of(files.numbered_lines).split("MapInArrow")
+    assert not re.search(r"\bExchange ", after_reading)
+    assert len(re.findall(r"\bExchange ", before_reading)) == 1
+
+
+def test_tag_sketches_are_merged_in_two_levels(plan_of):
+    exchanges = re.findall(r"\bExchange (\w+)", plan_of(tags.approx_frequent_tags))
+    assert exchanges == ["SinglePartition", "hashpartitioning"]
+
+
 def test_a_trip_line_is_split_once(plan_of):
     assert plan_of(files.read_trips).count("split(") == 1
 

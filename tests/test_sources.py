@@ -8,25 +8,30 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from pedalpost.operators.positions import (
-    first_line,
-    head_per_block,
-    trim_lines,
-    with_byte_offsets,
-    with_line_numbers,
-)
-from pedalpost.sources.archive import unpack, unpack_lines
+from pedalpost.functions.text import lower_case
+from pedalpost.operators.positions import trim_lines, with_line_numbers
+from pedalpost.sources.archive import unpack, unpack_unordered
+from pedalpost.sources.blocks import read_block_heads, read_first_line, read_located_lines
 from pedalpost.sources.delimited import read_stations, read_trips
 from pedalpost.sources.languages import read_languages
-from pedalpost.sources.lines import list_files, read_lines
-from pedalpost.sources.posts import read_posts
-from tests.support import archive_rows, in_order, rows_of, write_files, write_tables
+from pedalpost.sources.lines import BYTE_ORDER_MARK, list_files, read_lines
+from pedalpost.sources.posts import is_plain, read_posts
+from tests.support import (
+    archive_rows,
+    final_plan,
+    frame,
+    in_order,
+    rows_of,
+    write_files,
+    write_tables,
+)
 
 TRIP = "1,600,2023-03-12 2:8,Alpha,1,2023-03-12 2:18,,2,10,Subscriber,"
 FILES = {
     "long.txt": [f"{number} {'é' * (number % 37)}" * (number % 5) for number in range(900)],
     "one+only 100% line.txt": ["x" * 10_000],
     "short.txt": ["", "b", "c"],
+    "with mark é.txt": [f"{BYTE_ORDER_MARK}a", f"{BYTE_ORDER_MARK}b", "c"],
 }
 ROWS = [
     '<row Id="1" CreationDate="" Tags=" &lt;a&gt; " />',
@@ -36,6 +41,7 @@ ROWS = [
     '<row Id="4" Tags="😀&#x1F600;" a.b-c="x" é="x" />',
     '<row Id="5">text<row Id="6"><_Tags>x</_Tags></row><![CDATA[<]]></row> <!-- note -->',
     f'<row Id="7" Body="{"a&lt;" * 300_000}" Tags="after a very long body" />',
+    '<row  Id="10"\tTags = "spaced"\t tags\t="other"\t/>\t',
     '<row Id="8" /> text',
     '<row Id="8" /><row Id="9" />',
     '<row Id="8"></row><row Id="9"></row>',
@@ -54,23 +60,25 @@ ROWS = [
 
 
 def located(lines):
-    return rows_of(with_byte_offsets(lines).select("file_name", "byte_offset", "line"))
+    return rows_of(lines.select("file_name", "byte_offset", "line"))
 
 
 def test_lines_are_numbered_across_splits(cluster, tmp_path):
-    numbered = with_line_numbers(read_lines(cluster, write_files(tmp_path, FILES)))
+    numbered = with_line_numbers(read_located_lines(cluster, write_files(tmp_path, FILES), 4096))
     expected = [(name, *entry) for name in FILES for entry in enumerate(FILES[name])]
     assert rows_of(numbered.select("file_name", "line_no", "line")) == expected
 
 
 def test_byte_offsets_hold_across_splits(cluster, tmp_path):
-    assert located(read_lines(cluster, write_files(tmp_path, FILES))) == archive_rows(FILES)
+    assert located(
+        read_located_lines(cluster, write_files(tmp_path, FILES), 99)
+    ) == archive_rows(FILES)
 
 
 def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"one\r\n\r\nlast")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
-    assert located(read_lines(spark, str(tmp_path))) == [
+    assert located(read_located_lines(spark, str(tmp_path), 4)) == [
         ("a.txt", 0, "one"),
         ("a.txt", 5, ""),
         ("a.txt", 7, "last"),
@@ -79,11 +87,15 @@ def test_windows_line_ends_and_compressed_files(spark, tmp_path):
     ]
 
 
-def test_trimming_and_peeking_go_by_position(cluster, tmp_path):
+def test_trimming_goes_by_position(cluster, tmp_path):
     lines = read_lines(cluster, write_files(tmp_path, FILES))
     kept = trim_lines(lines, head=3, tail=1).orderBy("position")
     assert [row.line for row in kept.collect()] == FILES["long.txt"][3:-1]
-    assert rows_of(first_line(lines).select("file_name", "line")) == [("long.txt", "")]
+
+
+def test_the_first_line_is_read_without_opening_another_file(spark, tmp_path):
+    path = write_files(tmp_path, {"0 empty": [], "9.gz": ["not gzip"], "010": ["first", "second"]})
+    assert rows_of(read_first_line(spark, path).select("file_name", "line")) == [("010", "first")]
 
 
 @pytest.mark.parametrize(("block_bytes", "count"), [(500, 2), (10_000, 70), (2**40, 1500)])
@@ -92,23 +104,38 @@ def test_block_heads_are_cut_by_offset_and_not_by_split(cluster, tmp_path, block
     for name, offset, line in archive_rows(FILES):
         if line:
             blocks[name, offset // block_bytes].append((name, line))
-    lines = read_lines(cluster, write_files(tmp_path, FILES))
-    heads = head_per_block(lines, F.col("line") != "", block_bytes, count)
+    heads = read_block_heads(cluster, write_files(tmp_path, FILES), block_bytes, count, ".")
     expected = in_order(entry for block in blocks.values() for entry in block[:count])
     assert rows_of(heads.select("file_name", "line")) == expected
 
 
 def test_an_unpacked_archive_reads_back_exactly(cluster, tmp_path):
     data_dir = write_tables(tmp_path, post_lines=archive_rows(FILES)[::-1])
-    folder = unpack(cluster, data_dir, "post_lines")
+    folder = unpack(cluster, data_dir, "post_lines", part_bytes=7000)
     assert list(list_files(cluster, folder)) == list(FILES)
-    assert located(read_lines(cluster, folder)) == archive_rows(FILES)
+    assert located(read_located_lines(cluster, folder, 5000)) == archive_rows(FILES)
+    in_file_order = read_lines(cluster, folder).orderBy("file_name", "position").collect()
+    assert [row.line for row in in_file_order] == sum(FILES.values(), [])
+
+
+def test_unpacking_for_order_free_readers_takes_one_stage(spark, tmp_path):
+    data_dir, context = write_tables(tmp_path, post_lines=archive_rows(FILES)), spark.sparkContext
+    context.setJobGroup("unordered", "unpack without a shuffle")
+    folder = unpack_unordered(spark, data_dir, "post_lines")
+    (job,) = context.statusTracker().getJobIdsForGroup("unordered")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+    filled = read_lines(spark, folder).where("line != ''").select("file_name", "line")
+    assert rows_of(filled) == in_order(
+        (name, line) for name, _, line in archive_rows(FILES) if line
+    )
 
 
 def test_an_archive_with_gaps_keeps_its_recorded_offsets(spark, tmp_path):
-    thinned = archive_rows(FILES)[::2]
+    thinned = [row for number, row in enumerate(archive_rows(FILES)) if number % 50]
     data_dir = write_tables(tmp_path, post_lines=thinned)
-    assert located(unpack_lines(spark, data_dir, "post_lines")) == thinned
+    folder = unpack(spark, data_dir, "post_lines")
+    assert located(read_located_lines(spark, folder)) == thinned
+    assert located(read_block_heads(spark, folder, 2**20, 120)) == thinned[:120] + thinned[-6:]
 
 
 def test_a_trip_keeps_empty_text_and_a_time_that_daylight_saving_skips(spark, tmp_path):
@@ -147,7 +174,7 @@ def test_posts_are_those_that_an_xml_parser_accepts(spark, tmp_path):
         if row.tag == "row":
             post_id = int(row.get("Id")) if row.get("Id") else None
             expected.append((post_id, row.get("CreationDate"), row.get("Tags")))
-    assert len(expected) == 7
+    assert len(expected) == 8
     assert rows_of(read_posts(spark, write_files(tmp_path, {"a.xml": ROWS}))) == in_order(expected)
 
 
@@ -164,3 +191,16 @@ def test_the_number_of_header_lines_is_a_parameter(spark, tmp_path, header_lines
     path = write_files(tmp_path, {"a.csv": ["name,link", "Ada,x", "ÉIFFEL,x"]})
     expected = [("name",), ("ada",), ("éiffel",)][header_lines:]
     assert rows_of(read_languages(spark, path, header_lines)) == in_order(expected)
+
+
+def test_any_white_space_between_attributes_takes_the_quick_parser(spark):
+    rows = frame(
+        spark, "line string", [('\t<row  Id = "1"\tTags="a"\t/> ',), ('<row tags ="a"/>',)]
+    )
+    assert rows.select(is_plain(F.col("line"))).collect() == [(True,), (False,)]
+
+
+def test_lower_case_ignores_the_locale_without_reflection(spark):
+    lowered = frame(spark, "name string", [("ÉIFFEL",), (None,)]).select(lower_case(F.col("name")))
+    assert lowered.collect() == [("éiffel",), (None,)]
+    assert lowered.dtypes[0][1] == "string" and "java_method" not in final_plan(lowered)

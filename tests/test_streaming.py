@@ -3,6 +3,7 @@
 The broken lines and the failures are made up for these tests.
 """
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,6 +16,8 @@ from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
 from tests.support import frame, post_line, rows_of, trip_line, write_files
 
+WEEK = 7 * 24 * 60
+
 
 def at(minute):
     return datetime(2023, 3, 12, 1) + timedelta(minutes=minute)
@@ -93,7 +96,7 @@ def test_a_late_trip_joins_two_sessions(spark, target, deliver, crash_after_writ
     assert table.read().count() == 3
     crash_after_writing(bikes.maintain_sessions(deliver(trip(4, -5, 11)), table))
     catch_up(bikes.maintain_sessions(deliver(), table))
-    assert rows_of(table.read()) == [(7, at(-5), at(50), 3), (7, at(200), at(210), 1)]
+    assert rows_of(bikes.read_sessions(table)) == [(7, at(-5), at(50), 3), (7, at(200), at(210), 1)]
 
 
 def test_a_turnaround_is_appended_once_whichever_side_comes_first(spark, target, deliver):
@@ -121,3 +124,42 @@ def test_each_dump_file_is_exported_once(spark, tmp_path, target):
         inbox = write_files(tmp_path / "inbox", files)
         catch_up(posts.append_post_tags(stream_lines(spark, inbox), target))
         assert rows_of(posts.read_post_tags(spark, target)) == [("b.xml", 2011, "x")]
+
+
+def test_a_session_is_found_from_any_week_that_it_touches(spark, target, deliver):
+    table = bikes.session_table(spark, target)
+    catch_up(bikes.maintain_sessions(deliver(trip(1, 0, 3 * WEEK)), table))
+    catch_up(bikes.maintain_sessions(deliver(trip(2, 3 * WEEK + 29, 4 * WEEK)), table))
+    catch_up(bikes.maintain_sessions(deliver(trip(3, -WEEK, 0)), table))
+    catch_up(bikes.maintain_sessions(deliver(trip(4, 2 * WEEK, 2 * WEEK)), table))
+    assert rows_of(bikes.read_sessions(table)) == [(7, at(-WEEK), at(4 * WEEK), 4)]
+
+
+@pytest.mark.parametrize("job", ["departures", "sessions", "turnarounds", "intake"])
+def test_a_late_row_reads_only_the_partitions_that_it_touches(
+    spark, tmp_path, target, deliver, monkeypatch, job
+):
+    def run(*trips):
+        if job == "intake":
+            lines = {f"{len(trips)}.csv": [trip_line(each[0], 60) for each in trips]}
+            stream = stream_lines(spark, write_files(tmp_path / "files", lines))
+            catch_up(intake.maintain_trips(stream, intake.intake_table(spark, target)))
+        elif job == "departures":
+            stations = frame(spark, "station_id bigint, landmark string", [])
+            table = demand.departure_table(spark, target)
+            catch_up(demand.maintain_departures(deliver(*trips), stations, table))
+        elif job == "sessions":
+            catch_up(bikes.maintain_sessions(deliver(*trips), bikes.session_table(spark, target)))
+        else:
+            catch_up(turnarounds.append_turnarounds(deliver(*trips), target))
+
+    def recording_read(table, partitions=None):
+        rows = read(table, partitions)
+        opened.append({re.search(r"_part=\d+", name)[0] for name in rows.inputFiles()})
+        return rows
+
+    run(*(trip(n * 10**8 + k, n * WEEK + 5 * k, n * WEEK + 5) for n in range(6) for k in (0, 1)))
+    read, opened = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    run(trip(2 * 10**8 + 2, 2 * WEEK + 9, 2 * WEEK + 99))
+    assert opened and all(len(partitions) == 1 for partitions in opened)
