@@ -3,10 +3,3 @@
 Operators take a table of documents with an integer ``doc_id`` and a ``text``. Other columns are
 never read, so they may have any name; operators that return documents pass them through.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need from this package, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

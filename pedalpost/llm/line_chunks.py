@@ -16,26 +16,35 @@ from pedalpost.operators.joins import lookup
 from pedalpost.workspace import materialize
 
 
-def line_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2) -> DataFrame:
+def line_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
     """Return ``key, first, end, hash, is_blank`` for the chunks that tile each text.
 
-    Lines end at a line feed and are numbered from 0; a chunk holds ``first`` up to ``end``. Whether
-    it ends after a line depends on the ``window`` lines up to there, and on nothing else.
+    Lines end at a line feed and are numbered from 0; a chunk holds ``first`` up to ``end``. It ends
+    where the rolling hash of ``window`` lines is lower than anywhere else within ``min_lines``. So
+    chunks have at least that many lines, unless the text has fewer, and on average nearly twice
+    that.
     """
 
+    def rolling(_: Column, place: Column) -> Column:
+        recent = [F.zeroifnull(F.get("hashes", place - age)) for age in range(window)]
+        return functools.reduce(lambda rolled, older: older.bitwiseXOR(_rotated(rolled)), recent)
+
     def ends_chunk(end: Column) -> Column:
-        recent = (_rotated(F.zeroifnull(F.get("hashes", end - 1 - age)), age) for age in range(window))
-        rolling = functools.reduce(lambda left, right: left.bitwiseXOR(right), recent)
-        return (F.pmod(rolling, F.lit(mean_lines)) == 0) | (end == F.size("hashes"))
+        own, n_lines = F.get("rolled", end - 1), F.size("rolled")
+        is_lowest = end.between(min_lines, n_lines - min_lines)
+        for step in range(1, min_lines):
+            is_lowest &= own < F.least(*(F.get("rolled", end - 1 + away) for away in (-step, step)))
+        return is_lowest | (end == n_lines)
 
     def chunk(end: Column, place: Column) -> Column:
         first = F.zeroifnull(F.get("ends", place - 1))
         return F.struct(first.alias("first"), end.alias("end"), _text_of(first, end).alias("bytes"))
 
-    ends = F.filter(F.sequence(F.lit(1), F.size("hashes")), ends_chunk)
+    ends = F.filter(F.sequence(F.lit(1), F.size("rolled")), ends_chunk)
     return (
         _with_lines(keyed_texts(docs).where(F.col("text").isNotNull()))
         .select("key", "lines", evaluated_once(F.transform("lines", _line_hash)).alias("hashes"))
+        .select("key", "lines", evaluated_once(F.transform("hashes", rolling)).alias("rolled"))
         .select("key", "lines", evaluated_once(ends).alias("ends"))
         .select("key", F.inline(F.transform("ends", chunk)))
         .withColumns({"hash": F.xxhash64("bytes"), "is_blank": ~F.col("bytes").rlike(r"\S")})
@@ -43,7 +52,7 @@ def line_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2) -> DataFr
     )
 
 
-def strip_repeated_chunks(docs: DataFrame, min_lines: int = 2, **chunking: int) -> DataFrame:
+def strip_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
     """Return ``doc_id, text, n_lines, n_removed_lines`` for every row, with later copies cut out.
 
     A chunk of at least ``min_lines`` lines that is not blank stays only at its first place: in the
@@ -51,11 +60,11 @@ def strip_repeated_chunks(docs: DataFrame, min_lines: int = 2, **chunking: int)
     text stays null and has no lines; a text that loses every line becomes empty. Rows equal in id
     and text get the same result, and different texts under one id are ordered by their hash.
     """
-    stripped = _stripped(docs, min_lines, chunking)
+    stripped = _stripped(docs, min_lines, window)
     return stripped.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
-def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, **chunking: int) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
     """Return ``docs`` with the texts of ``strip_repeated_chunks``, less those that lost all lines.
 
     Where a text changes, a column ``n_chars`` is brought up to date.
@@ -67,18 +76,18 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, **chunking: int) -
         length = F.length("text").cast(docs.schema[place].dataType)
         changes["n_chars"] = F.when(is_intact, F.col(f"row.column_{place}")).otherwise(length)
     has_lines = is_intact | (F.col("n_removed_lines") < F.col("n_lines"))
-    return unboxed(_stripped(docs, min_lines, chunking).where(has_lines), docs.columns, **changes)
+    return unboxed(_stripped(docs, min_lines, window).where(has_lines), docs.columns, **changes)
 
 
-def _stripped(docs: DataFrame, min_lines: int, chunking: dict[str, int]) -> DataFrame:
+def _stripped(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
     texts = keyed_texts(docs).drop("doc_id")
     is_eligible = (F.col("end") - F.col("first") >= min_lines) & ~F.col("is_blank")
-    chunks = materialize(line_chunks(docs, **chunking).where(is_eligible).drop("is_blank"))
+    chunks = materialize(line_chunks(docs, min_lines, window).where(is_eligible).drop("is_blank"))
     copies = later_copies(texts, chunks)
 
     spans, n_lines = F.col("spans"), F.zeroifnull(F.array_size("lines"))
     gap_firsts, gap_ends = F.array_prepend(spans["end"], 0), F.array_append(spans["first"], n_lines)
-    gaps = F.zip_with(gap_firsts, gap_ends, lambda first, end: F.when(first < end, _text_of(first, end)))
+    gaps = F.zip_with(gap_firsts, gap_ends, _text_of)
     sizes = F.zip_with(spans["end"], spans["first"], lambda end, first: end - first)
     return _with_lines(texts.join(copies, "key", "left")).select(
         "row",
@@ -115,9 +124,10 @@ def _with_lines(texts: DataFrame) -> DataFrame:
 
 
 def _text_of(first: Column, end: Column) -> Column:
-    """Join a range of ``lines``. Inside a lambda, ``slice`` would copy all lines on every call."""
+    """Join a range of ``lines``; null if it is empty."""
+    # Inside a lambda, slice would copy all lines on every call.
     lines = F.transform(F.sequence(first, end - 1), lambda number: F.get("lines", number))
-    return F.array_join(lines, "\n")
+    return F.when(first < end, F.array_join(lines, "\n"))
 
 
 def _line_hash(line: Column) -> Column:
@@ -128,5 +138,5 @@ def _add(left: Column, right: Column) -> Column:
     return left + right
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _rotated(value: Column) -> Column:
+    return F.shiftleft(value, 1).bitwiseOR(F.shiftrightunsigned(value, 63))

@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from pedalpost.llm.corpus import keyed_texts
@@ -41,14 +42,24 @@ def test_a_shifted_passage_is_cut_the_same_way_and_removed(cluster):
     rows = [(shift, "\n".join(lines(1000 * shift, shift) + passage)) for shift in range(6)]
     docs = documents(cluster, rows)
     ends = line_chunks(docs).select("key.doc_id", (F.col("end") - F.col("key.doc_id")).alias("end"))
-    assert_rows(ends.where("end >= 2").groupBy("end").count().select("count").distinct(), [(6,)])
+    assert_rows(ends.where("end >= 3").groupBy("end").count().select("count").distinct(), [(6,)])
     first, *later = strip_repeated_chunks(docs).sort("doc_id").collect()
     assert first.text == rows[0][1]
     for row in later:
-        assert row.n_removed_lines >= 40
+        assert row.n_removed_lines >= 50
         assert row.text.split("\n")[: row.doc_id] == lines(1000 * row.doc_id, row.doc_id)
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 4])
+def test_no_chunk_is_too_short_so_an_exact_copy_leaves_no_stub(spark, min_lines):
+    docs = documents(spark, [(doc_id, "\n".join(lines(0, 200))) for doc_id in (1, 2)])
+    assert min(
+        end - first for _, first, end, *_ in line_chunks(docs, min_lines).collect()
+    ) >= min_lines
+    stripped = strip_repeated_chunks(docs, min_lines).select("doc_id", "n_removed_lines")
+    assert_rows(stripped, [(1, 0), (2, 200)])
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark):
     texts = keyed_texts(documents(spark, [(1, "a\nb"), (2, "a\nb "), (3, "a\nb")])).drop("doc_id")
     colliding = texts.selectExpr("key", "0 AS first", "2 AS end", "42L AS hash")
@@ -60,12 +71,14 @@ def test_single_lines_and_blank_runs_stay_and_emptied_documents_go(spark):
     rows += [(5, " \n\n"), (6, " \n\n"), (7, "x\r\ny")]
     docs = documents(spark, rows)
     kept = [row for row in docs.collect() if row[0] not in (2, None)]
-    assert_rows(drop_repeated_chunks(docs, mean_lines=10**9), kept)
+    assert_rows(drop_repeated_chunks(docs), kept)
 
 
 def test_a_repeat_within_one_text_goes_and_its_length_is_updated(spark):
     text = "\n".join(lines(0, 20) * 2000)
-    docs = table(spark, "doc_id bigint, text string, n_chars bigint", [(1, text, 0), (2, "b", None)])
+    docs = table(
+        spark, "doc_id bigint, text string, n_chars bigint", [(1, text, 0), (2, "b", None)]
+    )
     changed, intact = sorted(drop_repeated_chunks(docs).collect())
     assert set(changed[1].split("\n")) == set(lines(0, 20))
     assert changed.n_chars == len(changed[1]) < len(text) / 3
