@@ -15,7 +15,8 @@ from pedalpost.llm.decontamination import drop_contaminated
 from pedalpost.llm.line_chunks import drop_repeated_chunks
 from pedalpost.llm.near_duplicates import drop_near_duplicates
 from pedalpost.llm.queries import RANK_FILE, training_labels
-from pedalpost.workspace import materialize
+from pedalpost.session import build_session
+from pedalpost.workspace import advance, discard_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +67,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = advance(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="cluster address, such as local[8] or spark://host:7077")
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder")
+    options = parser.parse_args()
+    with build_session(options.master) as spark:
+        try:
+            run(spark, options.data_dir).write.parquet(options.output)
+        finally:
+            discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
