@@ -167,8 +167,8 @@ def _encoded(segments: DataFrame, vocabulary: Vocabulary, merges: Merges) -> Dat
     token_bytes = np.zeros(max(vocabulary.ranks.values()) + 1, np.int32)
     token_bytes[list(vocabulary.ranks.values())] = [len(token) for token in vocabulary.ranks]
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        pieces = [pattern.findall(word) for word in words]
+    def encode_words(words: pa.BinaryArray) -> pa.ListArray:
+        pieces = [pattern.findall(word.decode()) for word in words.to_numpy(zero_copy_only=False)]
         ids = merges.encode([piece.encode() for of_word in pieces for piece in of_word])
         return list_array(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, pieces)))])
 

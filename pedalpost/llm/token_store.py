@@ -5,7 +5,9 @@ that says where in the stream each shard starts. Every task attempt writes under
 and only files in the committed manifest count, so a lost or repeated task cannot damage a store.
 """
 
+import functools
 import itertools
+import os
 import uuid
 from collections.abc import Callable
 from pathlib import Path
@@ -17,17 +19,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pedalpost import filesystem
-from pedalpost.llm.batches import Batches, flat_items, list_array, map_batches, offsets_of
+from pedalpost.llm.batches import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    flat_items,
+    list_array,
+    map_batches,
+    offsets_of,
+)
 from pedalpost.llm.corpus import parts_for, picked
 from pedalpost.llm.token_files import DOCUMENT, ShardReader, ShardWriter
-from pedalpost.llm.word_cache import WordCache
+from pedalpost.llm.word_cache import WordCache, opens_spaced_word
 
 _SHARDS = "shard int, file string, n_documents bigint, n_tokens bigint"
 _IDS_PER_BATCH = 1 << 20
-_WORDS_PER_CALL = 200
+_WORDS_PER_RUN = 200
 
 
 def write_token_store(
@@ -52,12 +63,13 @@ def write_token_store(
         raise FileExistsError(f"{path} is not empty")
     filesystem.make_folder(spark, path)
     folder, definition = _uri(spark, path), Path(tokenizer_path).read_text(encoding="utf-8")
+    token_bytes = _token_bytes(Tokenizer.from_str(definition))
 
     def write_shard(batches: Batches) -> Batches:
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.ids"
         system, location = FileSystem.from_uri(f"{folder}/{name}")
-        encode = _encoder(definition)
+        encode = _encoder(definition, token_bytes)
         with system.open_output_stream(location) as stream:
             writer = ShardWriter(stream, block_ids)
             for batch in batches:
@@ -145,35 +157,50 @@ def _documents(reader: ShardReader, shard_start: int) -> Batches:
         )
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Load a tokenizer, behind a word cache where that changes no id."""
+def _encoder(definition: str, token_bytes: np.ndarray | None) -> Callable[[pa.Array], pa.ListArray]:
+    """Load a tokenizer, behind a word cache if ``token_bytes`` says that this changes no id."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def word_by_word(words: list[str]) -> pa.ListArray:
-        ids, counts = [], []
-        for some in itertools.batched(words, _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
+    encode = functools.partial(tokenizer.encode_batch_fast, add_special_tokens=False)
 
     def text_by_text(texts: pa.Array) -> pa.ListArray:
-        whole = texts.fill_null("").to_pylist()
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
+        ids = [encoding.ids for encoding in encode(texts.fill_null("").to_pylist())]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return WordCache(word_by_word).encode if _splits_like_gpt(tokenizer) else text_by_text
-
-
-def _splits_like_gpt(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
+    def word_by_word(words: pa.BinaryArray) -> pa.ListArray:
+        """Pass words on in runs wherever the library will part them, and part the ids by length."""
+        data, offsets = flat_bytes(words)
+        runs_on = opens_spaced_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        runs_on[::_WORDS_PER_RUN] = False
+        runs = binary_array(data, offsets[~np.append(runs_on, False)]).cast(pa.string())
+        encodings = encode(runs.to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(itertools.chain.from_iterable(each.ids for each in encodings), np.int32)
+        return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+    if token_bytes is None:
+        return text_by_text
+    # The library's own cache would add nothing, and it outlives the task in a reused worker.
+    tokenizer.model._resize_cache(0)
+    return WordCache(word_by_word).encode
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Return the length of each token if the tokenizer is plain byte-level BPE, split like GPT-2."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    is_plain = (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
         and tokenizer.normalizer is None
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return lengths if is_plain else None

@@ -9,47 +9,85 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pedalpost.llm.batches import binary_array, flat_bytes, list_array
+from pedalpost.llm.words import hash_spans
 
 # The first UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _IS_VISIBLE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b"\n!,.:;?"))
 
-_CACHE_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 120
+
+def opens_spaced_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space before a visible character."""
+    opens = np.zeros(len(data), bool)
+    opens[:-1] = (data[:-1] == ord(" ")) & _IS_VISIBLE.take(data[1:])
+    return opens
 
 
 class WordCache:
-    """Encodes whole texts through ``encode_words``, which gives each word a list of 32-bit ids."""
+    """Encodes whole texts through ``encode_words``, which gives each word a list of 32-bit ids.
+
+    A word's hash picks one of the ``slots``, and the word that was last stored there is compared
+    with it byte for byte. The cache starts afresh once it holds ``max_bytes``.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    def __init__(
+        self,
+        encode_words: Callable[[pa.BinaryArray], pa.ListArray],
+        slots: int = 1 << 22,
+        max_bytes: int = 64 << 20,
+    ):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
+        self._entry_in_slot = np.zeros(slots, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text; a null text has none."""
         data, offsets = flat_bytes(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[:-2] = (data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]]
-        is_edge[1:-1] |= (data[:-1] - ord("a") < 26) & _IS_PUNCTUATION[data[1:]]
+        is_edge = np.append(opens_spaced_word(data), True)
+        is_edge[1:-1] |= (data[:-1] - ord("a") < 26) & _IS_PUNCTUATION.take(data[1:])
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
 
         coded = binary_array(data, edges).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_offsets = flat_bytes(self._packed_ids(words).take(coded.indices))
+        entries = self._entries(coded.dictionary)
+        ids, id_offsets = flat_bytes(self._ids.take(entries).take(coded.indices))
         return list_array(ids.view(np.int32), id_offsets[np.searchsorted(edges, offsets)] // 4)
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        if unseen := [word for word in words if word not in known]:
-            ids = self._encode_words([word.decode() for word in unseen])
-            packed = binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())
-            known.update(zip(unseen, packed.to_numpy(zero_copy_only=False).tolist()))
-            self._bytes += packed.nbytes + sum(map(len, unseen)) + _ENTRY_OVERHEAD * len(unseen)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _entries(self, words: pa.BinaryArray) -> np.ndarray:
+        if self._words.size + self._ids.size > self._max_bytes:
+            self._words, self._ids, self._entry_in_slot[:] = _Shelf(), _Shelf(), 0
+        data, offsets = flat_bytes(words)
+        slots = hash_spans(data, offsets[:-1], offsets[1:]) % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        if len(unseen):
+            new_words = words.take(unseen)
+            ids = self._encode_words(new_words)
+            self._ids.add(binary_array(ids.values.to_numpy(), ids.offsets.to_numpy()))
+            self._entry_in_slot[slots[unseen]] = entries[unseen] = self._words.add(new_words)
+        return entries
+
+
+class _Shelf:
+    """A growing list of binary values in one buffer. Value 0 is empty, which no word is."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def add(self, values: pa.BinaryArray) -> np.ndarray:
+        first, (data, offsets) = len(self._offsets) // 4 - 1, flat_bytes(values)
+        self._offsets += (offsets[1:] + len(self._data)).astype(np.int32).tobytes()
+        self._data += data.tobytes()
+        return first + np.arange(len(values))
+
+    def take(self, entries: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) // 4 - 1, buffers).take(entries)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pedalpost.llm.batches import BATCH_BYTES, map_batches
+from pedalpost.llm.word_cache import WordCache
 from pedalpost.llm.words import folded_words, hash_ngrams, spaced_words
 from tests.llm.support import words_of
 
@@ -42,3 +43,15 @@ def test_batches_are_bounded_by_bytes(spark):
 
     texts = spark.range(0, 100, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
     assert max(map_batches(texts, sizes, "size bigint").collect()).size < BATCH_BYTES + 110_000
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(TEXTS, max_size=5))
+def test_the_word_cache_survives_collisions_and_being_emptied(batches):
+    def bytes_as_ids(words):
+        return pa.array([list(word) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    cache = WordCache(bytes_as_ids, slots=3, max_bytes=200)
+    for texts in batches:
+        ids = cache.encode(pa.array(texts, pa.string())).to_pylist()
+        assert ids == [list((text or "").encode()) for text in texts]
