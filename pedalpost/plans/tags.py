@@ -65,18 +65,19 @@ def approx_frequent_tags(posts: DataFrame, share: float = 0.005) -> DataFrame:
     """
     threshold = 0.9 * share
     listed, tracked = math.ceil(2 / share), math.ceil(60 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(tag, {tracked})")
     merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
     frequent = F.expr(f"approx_top_k_estimate(sketch, {listed})")
+    # Merging fails without any sketch, so a null tag provides an empty one.
+    no_tag = posts.sparkSession.range(1).select("id", F.lit(None))
     return (
         tag_occurrences(posts, F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS merge"))
+        .union(no_tag)
         .groupBy("merge")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(tag, {tracked}) AS sketch"), F.count("*").alias("uses")
-        )
+        .agg(sketch.alias("sketch"), F.count("tag").alias("uses"))
         .agg(merged.alias("sketch"), F.sum("uses").alias("all_uses"))
-        .dropna(subset="all_uses")
         .select(F.inline(frequent).alias("tag", "uses"), "all_uses")
-        .where(F.col("uses") >= F.col("all_uses") * threshold)
+        .where(F.isnotnull("tag") & (F.col("uses") >= F.col("all_uses") * threshold))
         .drop("all_uses")
     )
 
