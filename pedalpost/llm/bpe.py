@@ -66,7 +66,8 @@ def encode_documents(
     merges = Merges(vocabulary.ranks)
     texts = keyed_texts(docs).select("key", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > chunk_chars
-    short = texts.where(~is_long).select("key.doc_id", "text", F.lit(None).cast("int").alias("stop"))
+    no_stop = F.lit(None).cast("int").alias("stop")
+    short = texts.where(~is_long).select("key.doc_id", "text", no_stop)
 
     chunks = _overlapping_chunks(texts.where(is_long), chunk_chars, overlap)
     segments = _stitched(chunks, vocabulary.pattern, chunk_chars, overlap)
@@ -144,19 +145,21 @@ def _stitched(chunks: DataFrame, pattern: str, chunk_chars: int, overlap: int) -
     head, tail = F.col("boundaries")[0], F.col("boundaries")[1]
     seam = F.array_min(F.array_intersect(tail, F.lead(head).over(along)))
     is_proven = F.count("seam").over(along) == F.col("chunk") + 1
-    owned = F.when(F.col("stop").isNull(), F.left("text", F.lit(chunk_chars))).otherwise(F.col("text"))
-    start = F.zeroifnull(F.lag("stop").over(along))
-    earlier_stops = F.count("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    stop, core = F.col("stop"), F.left("text", F.lit(chunk_chars))
+    start = F.zeroifnull(F.lag(stop).over(along))
+    trimmed = {
+        "segment": F.count(stop).over(along.rowsBetween(Window.unboundedPreceding, -1)),
+        "text": F.substr(F.when(stop.isNull(), core).otherwise(F.col("text")), start + 1),
+        "stop": chunk_chars + stop - start,
+    }
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "text")))
     return (
         chunks.withColumn("boundaries", batch_column(boundaries, "array<array<int>>", "text"))
         .withColumn("seam", seam)
         .withColumn("stop", F.when(is_proven, F.col("seam")))
-        .select("key", "copies", "chunk", earlier_stops.alias("segment"),
-                F.substr(owned, start + 1).alias("text"),
-                (chunk_chars + F.col("stop") - start).alias("stop"))
+        .withColumns(trimmed)
         .groupBy("key", "copies", "segment")
-        .agg(F.array_join(in_order["text"], "").alias("text"), F.max("stop").alias("stop"))
+        .agg(F.array_join(in_order["text"], "").alias("text"), F.max(stop).alias("stop"))
     )
 
 
@@ -181,7 +184,8 @@ def _encoded(segments: DataFrame, vocabulary: Vocabulary, merges: Merges) -> Dat
             counts = ends - offsets[:-1]
             if counts.sum() < len(ids):
                 ids = ids.take(ranges(offsets[:-1], counts))
-            yield batch.select(others.names).append_column("ids", list_array(ids, offsets_of(counts)))
+            kept = list_array(ids, offsets_of(counts))
+            yield batch.select(others.names).append_column("ids", kept)
 
     stop_byte = F.octet_length(F.coalesce(F.left("text", "stop"), "text"))
     in_bytes = segments.withColumn("stop", stop_byte)

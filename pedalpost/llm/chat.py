@@ -72,7 +72,7 @@ def format_conversations(
         context = _CONTEXT_TURNS if row["segment"] else 0
         text, spans, rewrites = locate_turns(template, messages, context)
         trained = [[span.text_start, span.text_end] for span in spans if span.role in trained_roles]
-        return row | {"text": text, "rewrites_history": rewrites, "turns": spans, "loss_spans": trained}
+        return dict(row, text=text, rewrites_history=rewrites, turns=spans, loss_spans=trained)
 
     def render(batches: Batches) -> Batches:
         for batch in batches:
@@ -97,7 +97,9 @@ def locate_turns(
         edges.append(len(rendered))
         texts.append(_text_span(template, prefix, number, rendered))
     if rewrites:
-        every = [_text_span(template, messages, number, rendered) for number in range(len(messages))]
+        every = [
+            _text_span(template, messages, number, rendered) for number in range(len(messages))
+        ]
         edges = [0, *(end for _, end in every[:-1]), len(rendered)][context:]
         texts = every[context:]
     spans = [

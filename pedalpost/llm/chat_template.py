@@ -1,8 +1,8 @@
 """A chat template that can be read back exactly, whatever the turns say.
 
-A turn is written as ``<turn>``, the role, a line feed, the text, ``</turn>`` and a line feed. Inside
-a role or text, a backslash is doubled and one is put after the ``<`` of either tag, so no text can
-close its turn or open another. A line feed in a role also gets one.
+A turn is written as ``<turn>``, the role, a line feed, the text, ``</turn>`` and a line feed.
+Inside a role or text, a backslash is doubled and one is put after the ``<`` of either tag, so no
+text can close its turn or open another. A line feed in a role also gets one.
 """
 
 import re

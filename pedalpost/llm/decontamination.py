@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from pedalpost.llm.alignment import MATCH, align
 from pedalpost.llm.batches import (
@@ -35,6 +37,8 @@ from pedalpost.workspace import materialize
 _WORD_CELLS = 1 << 18
 _FILTER_BITS = 1 << 27
 
+_LEAK = "struct<item_id: long, score: long, similarity: double, first_word: long, end_word: long>"
+
 
 class Search(NamedTuple):
     """How seeds are chosen, and how good an alignment must be to count as a leak.
@@ -65,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Return ``doc_id, contaminated, similarity, leaks`` for every row, as ``find_leaks`` finds them.
+    """Return ``doc_id, contaminated, similarity, leaks`` for every row, by ``find_leaks``.
 
     A clean row has similarity 0 and no leaks. Each row is judged by its own text, whatever its id.
     """
@@ -83,7 +87,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Return, unchanged, the rows of ``docs`` that ``contamination`` finds clean."""
     leaking = materialize(_leaks(docs, benchmark, search).select("key"))
     clean = keyed_texts(docs).select("key", "row").join(leaking, "key", "left_anti")
@@ -128,7 +134,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _word_bits(texts: DataFrame, items: DataFrame) -> np.ndarray:
     """Return how surprising, in bits, the words of each hash cell are in the whole corpus."""
-    cells = items.select(F.explode("words").alias("word")).select(F.pmod("word", F.lit(_WORD_CELLS)))
+    words = items.select(F.explode("words").alias("word"))
+    cells = words.select(F.pmod("word", F.lit(_WORD_CELLS)))
     # An extra cell counts all words.
     wanted = np.append(cells.distinct().toArrow()[0].to_numpy(), _WORD_CELLS)
 
@@ -196,8 +203,8 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
             ends = np.minimum(places + search.seed_words + search.margin, offsets[rows + 1])
             breaks = np.ones(len(places) + 1, bool)
             breaks[1:-1] = firsts[1:] >= ends[:-1]
-            rows, starts, hit_offsets = rows[breaks[:-1]], firsts[breaks[:-1]], np.flatnonzero(breaks)
-            sizes = ends[breaks[1:]] - starts
+            rows, starts = rows[breaks[:-1]], firsts[breaks[:-1]]
+            sizes, hit_offsets = ends[breaks[1:]] - starts, np.flatnonzero(breaks)
             within = places - np.repeat(starts, np.diff(hit_offsets))
             hits = pa.StructArray.from_arrays([within.astype(np.int32), ngrams], ["place", "seed"])
             yield pa.record_batch(
@@ -216,15 +223,16 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, search: Search) -> DataFrame:
-    """Return ``key, leak`` for the pairs of ``passage`` and item ``words`` that align well enough."""
-    fields = [("item_id", pa.int64()), ("score", pa.int64()), ("similarity", pa.float64())]
-    leak_type = pa.struct([*fields, ("first_word", pa.int64()), ("end_word", pa.int64())])
+    """Return ``key, leak`` where a ``passage`` and an item's ``words`` align well enough."""
+    leak_type = to_arrow_type(DataType.fromDDL(_LEAK))
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
             leaks = {}
             for row, start in enumerate(batch["start"].to_pylist()):
-                item, passage = (batch[name][row].values.to_numpy() for name in ("words", "passage"))
+                item, passage = (
+                    batch[name][row].values.to_numpy() for name in ("words", "passage")
+                )
                 needed = MATCH * min(search.min_similarity * len(item), search.long_overlap)
                 if found := align(item, passage, needed):
                     similarity = found.score / (MATCH * len(item))
@@ -233,5 +241,4 @@ def _aligned(pairs: DataFrame, search: Search) -> DataFrame:
             keys = batch["key"].take(pa.array(leaks.keys(), pa.int64()))
             yield pa.record_batch({"key": keys, "leak": pa.array(leaks.values(), leak_type)})
 
-    leak = "item_id: bigint, score: bigint, similarity: double, first_word: bigint, end_word: bigint"
-    return map_batches(pairs, score, f"{pairs.select('key').schema.toDDL()}, leak struct<{leak}>")
+    return map_batches(pairs, score, f"{pairs.select('key').schema.toDDL()}, leak {_LEAK}")

@@ -46,7 +46,7 @@ class Merges:
     def _merge_side_by_side(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray
     ) -> None:
-        """Pieces with equally many parts form a matrix, which each merge makes one column narrower."""
+        """Pieces with equally many parts form a matrix; each merge takes a column off it."""
         places, parts = starts[:0], np.empty((0, sizes.max(initial=0)), np.int64)
         for size in range(parts.shape[1], 1, -1):
             joining, columns = starts[sizes == size], np.arange(size)

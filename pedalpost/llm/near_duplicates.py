@@ -101,7 +101,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFr
     )
 
 
-def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _links(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int
+) -> DataFrame:
     """Return confirmed links ``src, dst`` that connect whatever all confirmable links would."""
     candidates = materialize(_anchored(materialize(_candidates(nodes, similarity)), similarity))
     housed = candidates.select("key", "node", "home").join(texts, "key")

@@ -64,7 +64,8 @@ REPEATED_PASSAGES_SQL = r"""
     ), windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
         FROM numbered
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
         QUALIFY count(*) OVER ahead = 13
     ), removed AS (
         SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place
@@ -83,7 +84,9 @@ REPEATED_PASSAGES_SQL = r"""
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to 13-word passages of earlier documents."""
     cleaned = remove_repeated_passages(load_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +118,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATES_SQL = r"""
     WITH RECURSIVE texts AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), numbered AS (
@@ -123,7 +127,8 @@ NEAR_DUPLICATES_SQL = r"""
     ), shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
         FROM numbered
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
         QUALIFY count(*) OVER ahead = 5 OR place = 1
     ), members AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
@@ -150,7 +155,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the runs of lines that already stand at an earlier place."""
+    """Give every document's text without the runs of lines that also stand at an earlier place."""
     return strip_repeated_chunks(load_corpus_table(spark, data_dir, "documents"))
 
 

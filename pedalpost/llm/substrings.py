@@ -30,7 +30,7 @@ _COUNTER_BITS = 5
 
 _SUSPECT = np.dtype([("digest", np.uint64, 2), ("doc_id", np.int64)])
 _SLICES = "block int, shard int, entries binary"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<array<bigint>>, text string"
+_RESULT = "doc_id long, n_words long, n_removed long, removed array<array<long>>, text string"
 
 
 def remove_repeated_passages(

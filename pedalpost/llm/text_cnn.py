@@ -76,7 +76,9 @@ def table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum((hashes % TABLE_ROWS).astype(np.int32), 1), words.offsets
 
 
-def fit(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()) -> TextCnn:
+def fit(
+    texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
+) -> TextCnn:
     """Train on each text's table rows and its label, 0 or 1.
 
     Unless both labels occur there is nothing to learn, and every text gets a chance near 0.
@@ -124,7 +126,9 @@ def gradients(
     by_response = by_logit[:, None] * model.weights * (active > 0)
     by_filter = (by_response[..., None] * windows[strongest]).sum(axis=0) * _TAPS
     dense = [by_filter, by_response.sum(axis=0), by_logit @ active, by_logit.sum(keepdims=True)]
-    by_vector = (by_response[..., None] * model.filters).reshape(*strongest.shape, _SPAN, DIMENSIONS)
+    by_vector = (by_response[..., None] * model.filters).reshape(
+        *strongest.shape, _SPAN, DIMENSIONS
+    )
     return dense, strongest[..., None] + np.arange(_SPAN), by_vector
 
 
@@ -144,7 +148,9 @@ def _windows(vectors: np.ndarray) -> np.ndarray:
     return sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS].copy()
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _evidence(
+    texts: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Return each table row's evidence, and each text's words' evidence from the other texts alone.
 
     A text counts once for each distinct word, so several words of one stem add up.

@@ -67,7 +67,9 @@ class ShardReader:
         self._stream = stream
         trailer_size = struct.calcsize(_TRAILER)
         stream.seek(-trailer_size, 2)
-        self.block_ids, blocks, documents, magic = struct.unpack(_TRAILER, stream.read(trailer_size))
+        self.block_ids, blocks, documents, magic = struct.unpack(
+            _TRAILER, stream.read(trailer_size)
+        )
         if magic != MAGIC:
             raise ValueError("not a token shard, or one that was cut short")
         index_size, records_size = 8 * (_PLANES * blocks + 1), DOCUMENT.itemsize * documents

@@ -1,8 +1,9 @@
 """Writing a corpus as one ordered stream of token ids, and reading it back.
 
-A store is a folder of shard files, laid out as ``token_files`` describes, and a Parquet ``manifest``
-that says where in the stream each shard starts. Every task attempt writes under a name of its own,
-and only files in the committed manifest count, so a lost or repeated task cannot damage a store.
+A store is a folder of shard files, laid out as ``token_files`` describes, and a Parquet
+``manifest`` that says where in the stream each shard starts. Every task attempt writes under a name
+of its own, and only files in the committed manifest count, so a lost or repeated task cannot damage
+a store.
 """
 
 import functools
@@ -14,7 +15,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pedalpost import filesystem
+from pedalpost.filesystem import arrow_location
 from pedalpost.llm.batches import (
     Batches,
     binary_array,
@@ -62,13 +63,14 @@ def write_token_store(
     if filesystem.list_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     filesystem.make_folder(spark, path)
-    folder, definition = _uri(spark, path), Path(tokenizer_path).read_text(encoding="utf-8")
+    folder = filesystem.full_uri(spark, path)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
     token_bytes = _token_bytes(Tokenizer.from_str(definition))
 
     def write_shard(batches: Batches) -> Batches:
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.ids"
-        system, location = FileSystem.from_uri(f"{folder}/{name}")
+        system, location = arrow_location(f"{folder}/{name}")
         encode = _encoder(definition, token_bytes)
         with system.open_output_stream(location) as stream:
             writer = ShardWriter(stream, block_ids)
@@ -93,7 +95,7 @@ def write_token_store(
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Return ``doc_id, start, ids`` for every document; ``start`` counts the ids before it."""
-    folder = _uri(spark, path)
+    folder = filesystem.full_uri(spark, path)
 
     def read_shards(batches: Batches) -> Batches:
         for shard in (row for batch in batches for row in batch.to_pylist()):
@@ -106,7 +108,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """Return the ids from ``start`` up to ``stop`` as rows ``start, ids``, through the indexes."""
-    folder = _uri(spark, path)
+    folder = filesystem.full_uri(spark, path)
 
     def read_shards(batches: Batches) -> Batches:
         for shard in (row for batch in batches for row in batch.to_pylist()):
@@ -123,14 +125,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return map_batches(shards, read_shards, "start bigint, ids array<int>")
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    """Spell a path as Arrow needs it: with its scheme, and under Arrow's name for S3."""
-    system, location = filesystem.resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def _open(uri: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(uri)
+    system, location = arrow_location(uri)
     return system.open_input_file(location)
 
 
@@ -189,7 +185,7 @@ def _encoder(definition: str, token_bytes: np.ndarray | None) -> Callable[[pa.Ar
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """Return the length of each token if the tokenizer is plain byte-level BPE, split like GPT-2."""
+    """Return each token's length if the tokenizer is plain byte-level BPE, split like GPT-2."""
     splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
     is_plain = (
         isinstance(splitter, ByteLevel)

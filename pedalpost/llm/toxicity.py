@@ -32,15 +32,15 @@ def train_classifier(
     """Fit the classifier on a sample of the whole texts that ``labels`` (doc_id, toxic) covers.
 
     The sample is drawn by hash, has each text once, and holds at most ``max_texts`` texts of
-    ``max_bytes`` together. Rows with a null id, text or label teach nothing. A text with both labels
-    counts as toxic. Without examples of both kinds, the model finds nothing toxic.
+    ``max_bytes`` together. Rows with a null id, text or label teach nothing. A text with both
+    labels counts as toxic. Without examples of both kinds, the model finds nothing toxic.
     """
     texts = keyed_texts(docs).where(F.col("text").isNotNull())
-    sizes = texts.select("doc_id", "key", F.octet_length("text").alias("n_bytes"))
+    sizes = texts.select("doc_id", "key", F.octet_length("text").alias("size"))
     drawn = (
         sizes.join(_one_label_each(labels), "doc_id")
-        .groupBy("key.text_hash")
-        .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"), F.max("n_bytes").alias("size"))
+        .groupBy("key.text_hash", "size")
+        .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
         .where(F.col("size") <= max_bytes)
         .orderBy("text_hash")
         .limit(max_texts)
@@ -80,7 +80,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
     ``min_examples`` of each label to be listed; the null language never is.
     """
     step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1)).alias("step")
-    histogram = scores.join(_one_label_each(labels), "doc_id").groupBy("lang", "toxic", step).count()
+    labelled = scores.join(_one_label_each(labels), "doc_id")
+    histogram = labelled.groupBy("lang", "toxic", step).count()
     cut, is_toxic, count = F.col("cut"), F.col("toxic") == 1, F.col("count")
     errors = F.sum(F.when((F.col("step") >= cut) != is_toxic, count).otherwise(0))
     rarer = F.least(*(F.sum(F.when(side, count).otherwise(0)) for side in (is_toxic, ~is_toxic)))

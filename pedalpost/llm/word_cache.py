@@ -90,4 +90,5 @@ class _Shelf:
 
     def take(self, entries: np.ndarray) -> pa.BinaryArray:
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
-        return pa.Array.from_buffers(pa.binary(), len(self._offsets) // 4 - 1, buffers).take(entries)
+        values = pa.Array.from_buffers(pa.binary(), len(self._offsets) // 4 - 1, buffers)
+        return values.take(entries)

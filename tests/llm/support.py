@@ -15,7 +15,9 @@ CLASHING_NAMES = ["key", "row", "count", "score", "lines", "spans", "block", "id
 def prose(seed: int, words: int) -> str:
     """Return made-up words; texts of different seeds share next to no word pair."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices("aeioubdklmnrst", k=dice.randint(3, 8))) for _ in range(words))
+    return " ".join(
+        "".join(dice.choices("aeioubdklmnrst", k=dice.randint(3, 8))) for _ in range(words)
+    )
 
 
 def odd_documents() -> list[tuple]:

@@ -9,7 +9,8 @@ from pedalpost.llm.chat_template import Message, parse_turns, render_turns, unes
 from tests.llm.support import table
 
 SCHEMA = "conv_id bigint, turn int, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["\\", "<turn>", "</turn>", "<", "turn>", "\n", "a"])).map("".join)
+CONTROLS = st.sampled_from(["\\", "<turn>", "</turn>", "<", "turn>", "\n", "a"])
+HOSTILE = st.lists(CONTROLS).map("".join)
 CHAT = [Message("user", "hi"), Message("assistant", "[why] yes"), Message("user", "a")]
 
 
@@ -36,7 +37,9 @@ def test_text_that_no_template_wrote_is_refused():
 
 def test_spans_are_found_in_an_unknown_template():
     def numbered(messages):
-        return "^" + "".join(f"{n}.{role}: {text.upper()};" for n, (role, text) in enumerate(messages))
+        return "^" + "".join(
+            f"{n}.{role}: {text.upper()};" for n, (role, text) in enumerate(messages)
+        )
 
     text, spans, rewrites = locate_turns(numbered, CHAT[:2])
     assert (text, rewrites) == ("^0.user: HI;1.assistant: [WHY] YES;", False)
@@ -50,7 +53,8 @@ def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
 
     rows = [(1, turn, *message) for turn, message in enumerate([*CHAT, CHAT[1]])]
     rows += [(2, turn, *message) for turn, message in enumerate(CHAT[:2])]
-    long, short = format_conversations(table(spark, SCHEMA, rows), forgetful).sort("conv_id").collect()
+    formatted = format_conversations(table(spark, SCHEMA, rows), forgetful)
+    long, short = formatted.sort("conv_id").collect()
     assert (long.rewrites_history, masked(long)) == (True, ["yes", "[why] yes"])
     assert (short.rewrites_history, masked(short)) == (False, ["[why] yes"])
 

@@ -75,14 +75,18 @@ def test_the_sample_has_exactly_the_leaks_that_a_text_search_finds(
     texts = {doc_id: folded(text) for doc_id, text in sample_documents}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert sum(leaks for _, leaks in expected) > 10
-    assert_rows(benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated"), expected)
+    assert_rows(
+        benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated"), expected
+    )
 
 
 def test_odd_rows(spark, odd_rows):
     item = prose(1, 40)
     items = [(2, item), (1, item), (1, item), (3, None), (4, ""), (5, "one"), (None, prose(2, 30))]
     docs, benchmark = documents(spark, odd_rows), table(spark, ITEMS, items)
-    leaks = [[1] if item in (text or "") else [None] * (text == prose(2, 30)) for _, text in odd_rows]
+    leaks = [
+        [1] if item in (text or "") else [None] * (text == prose(2, 30)) for _, text in odd_rows
+    ]
     report = contamination(docs, benchmark).select("doc_id", "leaks.item_id")
     assert_rows(report, [(doc_id, found) for (doc_id, _), found in zip(odd_rows, leaks)])
     clean = [row for row, found in zip(docs.collect(), leaks) if not found]

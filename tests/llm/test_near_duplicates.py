@@ -31,7 +31,9 @@ def brute_force(rows, percent):
 def test_the_sample_matches_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_rows(near_duplicates(spark, sample_dir), connection.sql(NEAR_DUPLICATES_SQL).fetchall())
+        assert_rows(
+            near_duplicates(spark, sample_dir), connection.sql(NEAR_DUPLICATES_SQL).fetchall()
+        )
 
 
 def test_no_link_is_lost_in_buckets_of_many_tiles(cluster):
@@ -84,4 +86,5 @@ def test_pruning_keeps_its_miss_probability_and_drops_distant_pairs(likeness, le
     signatures = np.random.default_rng(0).random((pairs + 1, SIGNATURE_BYTES)) > likeness
     signatures[pairs] = False
     test = Similarity(0.8, miss_probability=0.01)
-    assert least <= len(test.survivors(signatures, np.arange(pairs), np.full(pairs, pairs))) / pairs <= most
+    survivors = test.survivors(signatures, np.arange(pairs), np.full(pairs, pairs))
+    assert least <= len(survivors) / pairs <= most

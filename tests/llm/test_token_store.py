@@ -26,7 +26,9 @@ def expected_stream(rows, name=TOKENIZER_FILE):
 
 
 def stored(spark, rows, folder, name=TOKENIZER_FILE):
-    write_token_store(documents(spark, rows), str(folder), tokenizer_file(name), END_ID, block_ids=50)
+    write_token_store(
+        documents(spark, rows), str(folder), tokenizer_file(name), END_ID, block_ids=50
+    )
     return read_token_store(spark, str(folder))
 
 

@@ -29,7 +29,9 @@ def test_held_out_documents(spark):
     sample_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
     scores = toxicity_scores(spark, sample_dir).collect()
-    outcomes = [(labels[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in labels]
+    outcomes = [
+        (labels[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in labels
+    ]
     hits = outcomes.count((1, 1))
     assert hits / (hits + outcomes.count((1, 0))) >= 0.85
     assert hits / (hits + outcomes.count((0, 1))) >= 0.85
@@ -90,9 +92,13 @@ def test_each_language_gets_the_cut_with_the_fewest_errors(spark):
 def test_odd_rows(spark, model, odd_rows):
     clean = [(doc_id, text, None) for doc_id, text in odd_rows]
     toxic = [(doc_id, "you grolk", "en") for doc_id, _ in odd_rows]
-    docs, thresholds = table(spark, DOCUMENTS, clean + toxic), frame(spark, "lang string, threshold double", [])
-    assert toxicity.score_documents(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
-    assert_rows(toxicity.drop_toxic(docs, model, thresholds), table(spark, DOCUMENTS, clean).collect())
+    docs = table(spark, DOCUMENTS, clean + toxic)
+    thresholds = frame(spark, "lang string, threshold double", [])
+    scores = toxicity.score_documents(docs, model)
+    assert scores.where("score BETWEEN 0 AND 1").count() == docs.count()
+    assert_rows(
+        toxicity.drop_toxic(docs, model, thresholds), table(spark, DOCUMENTS, clean).collect()
+    )
 
 
 @pytest.mark.parametrize("bound", [{"max_texts": 1}, {"max_bytes": 7}, {"max_bytes": 0}])

@@ -63,7 +63,9 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 
 
 def test_the_sample_is_judged_in_one_scan_of_two_columns(spark, sample_dir):
-    result, pages = url_verdicts(spark, sample_dir), stored_rows(sample_dir, "pages", "page_id", "url")
+    result, pages = url_verdicts(spark, sample_dir), stored_rows(
+        sample_dir, "pages", "page_id", "url"
+    )
     expected = [(page_id, *urlsplit(url)[1:3]) for page_id, url in pages]
     assert_rows(result.select("page_id", "host", "path"), expected)
     plan = final_plan(result)
