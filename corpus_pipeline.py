@@ -6,6 +6,8 @@ texts pass every filter and get no ids; of repeated rows, one stays. The operato
 have the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
