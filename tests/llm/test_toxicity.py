@@ -17,7 +17,10 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 20)} {'grolk' * (n % 4 == 0)} {prose(n + 500, 9)}", "en") for n in range(200)]
+    rows = [
+        (n, f"{prose(n, 20)} {'grolk' * (n % 4 == 0)} {prose(n + 500, 9)}", "en")
+        for n in range(200)
+    ]
     labels = [(n, int(n % 4 == 0)) for n in range(200)]
     docs = table(spark, DOCUMENTS, [*rows, rows[0], (200, None, None), (None, "grolk", None)])
     labels += [labels[1], (2, None), (200, 1), (None, 0), (999, 1)]
