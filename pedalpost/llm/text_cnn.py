@@ -26,6 +26,7 @@ FILTER_WIDTHS = (1, 3, 5)
 FILTERS_PER_WIDTH = 6
 
 _STEM_BYTES = 6
+_WINDOWS_AT_ONCE = 32_768
 _SPAN = max(FILTER_WIDTHS)
 # All filters are stored at the widest width; this marks the taps that each one really has.
 _TAPS = np.arange(_SPAN).repeat(DIMENSIONS) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -57,8 +58,13 @@ class TextCnn(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Return the chance of a positive label for each whole text; null counts as empty."""
         rows, firsts = _padded(*table_rows(texts))
-        responses = self.filters @ _windows(_vectors(self.table, rows)).T
-        return self.head(np.maximum.reduceat(responses, firsts, axis=1).T)[1]
+        pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        for start in range(0, len(rows) - _SPAN + 1, _WINDOWS_AT_ONCE):
+            windows = _windows(_vectors(self.table, rows[start:][: _WINDOWS_AT_ONCE + _SPAN - 1]))
+            first, last = np.searchsorted(firsts, [start, start + len(windows) - 1], "right") - 1
+            own, cuts = pooled[first : last + 1], np.maximum(firsts[first : last + 1] - start, 0)
+            np.maximum(own, np.maximum.reduceat(self.filters @ windows.T, cuts, axis=1).T, out=own)
+        return self.head(pooled)[1]
 
     def head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the activations and probabilities that follow from pooled responses."""

@@ -48,9 +48,11 @@ def test_one_word_at_the_end_of_a_very_long_text_counts(model):
     assert clean < toxicity.DEFAULT_THRESHOLD < toxic
 
 
-def test_a_score_does_not_depend_on_neighbouring_rows(model):
+@pytest.mark.parametrize("windows_at_once", [3, 1000])
+def test_a_score_does_not_depend_on_neighbouring_rows(model, monkeypatch, windows_at_once):
     texts = ["grolk", "", None, prose(901, 3), "grolk"]
     alone = [model.probabilities(pa.array([text], pa.string()))[0] for text in texts]
+    monkeypatch.setattr(text_cnn, "_WINDOWS_AT_ONCE", windows_at_once)
     assert model.probabilities(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
     assert alone[1] == alone[2] < 0.1
 
