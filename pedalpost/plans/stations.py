@@ -14,6 +14,7 @@ from pedalpost.functions.clock import day_of
 from pedalpost.functions.geometry import distance, is_finite
 from pedalpost.functions.text import name_key
 from pedalpost.operators.joins import lookup
+from pedalpost.operators.ranking import top_per_group
 
 TripEnd = Literal["start", "end"]
 TRIP_ENDS: tuple[TripEnd, TripEnd] = ("start", "end")
@@ -138,29 +139,34 @@ def station_name_history(trips: DataFrame) -> DataFrame:
     """The periods in which each terminal went by each name, which the register does not keep.
 
     Spellings that differ only in case, white space or Unicode form are one name, and a period shows
-    its commonest. A day counts for the name that most of its trips use. ``valid_until`` is the
-    first day of the next name, and null for the current one.
+    its commonest. A day counts for the name that most of its trips use, unless the days before and
+    after it agree on another. ``valid_until`` is the first day of the next name, if there is one.
     """
-    name, day, key = F.col("name"), F.col("day"), F.col("key")
-    by_name = Window.partitionBy("terminal", day, key)
-    by_day = Window.partitionBy("terminal", day).orderBy(F.desc("mentions"), "first_spelling")
-    in_order = Window.partitionBy("terminal").orderBy(day)
-    valid_until = F.lead("valid_from").over(Window.partitionBy("terminal").orderBy("valid_from"))
-    return (
+    name, key = F.col("name"), F.col("key")
+    daily = (
         trip_ends(trips)
         .dropna()
         .groupBy("terminal", day_of(F.col("time")).alias("day"), name)
         .count()
-        .withColumn("key", name_key(name))
         # Even the busiest terminal has only a few rows per day by now.
         .repartition("terminal")
-        .withColumn("mentions", F.sum("count").over(by_name))
-        .withColumn("first_spelling", F.min(name).over(by_name))
-        .withColumn("rank", F.rank().over(by_day))
-        .where("rank = 1")
-        .withColumn("last_key", F.lag(key).over(in_order))
-        .withColumn("renamed_on", F.when(~key.eqNullSafe(F.col("last_key")), day))
+        .groupBy("terminal", "day", name_key(name).alias("key"))
+        .agg(
+            F.struct(-F.sum("count"), F.min(name)).alias("standing"),
+            F.collect_list(F.struct(name, "count")).alias("spellings"),
+        )
+    )
+    in_order = Window.partitionBy("terminal").orderBy("day")
+    before, after = F.col("before"), F.col("after")
+    valid_until = F.lead("valid_from").over(Window.partitionBy("terminal").orderBy("valid_from"))
+    return (
+        top_per_group(daily, ["terminal", "day"], ["standing"], 1)
+        .withColumns({"before": F.lag(key).over(in_order), "after": F.lead(key).over(in_order)})
+        .where(~F.coalesce((before == after) & (key != before), F.lit(False)))
+        .withColumn("before", F.lag(key).over(in_order))
+        .withColumn("renamed_on", F.when(~key.eqNullSafe(before), F.col("day")))
         .withColumn("valid_from", F.max("renamed_on").over(in_order))
+        .select("terminal", "valid_from", F.inline("spellings"))
         .groupBy("terminal", "valid_from", name)
         .agg(F.sum("count").alias("uses"))
         .groupBy("terminal", "valid_from")

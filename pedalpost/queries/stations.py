@@ -82,13 +82,16 @@ WITH mentions AS (
 daily AS (
     SELECT terminal, day, key FROM mentions GROUP BY terminal, day, key
     QUALIFY row_number() OVER (PARTITION BY terminal, day ORDER BY count(*) DESC, min(name)) = 1),
+steady AS (
+    FROM daily WINDOW days AS (PARTITION BY terminal ORDER BY day)
+    QUALIFY (lag(key) OVER days = lead(key) OVER days AND key <> lag(key) OVER days) IS NOT TRUE),
 periods AS (
-    SELECT terminal, key, day AS valid_from,
+    SELECT terminal, day AS valid_from,
            lead(day) OVER (PARTITION BY terminal ORDER BY day) AS valid_until
-    FROM (FROM daily
+    FROM (FROM steady
           QUALIFY key IS DISTINCT FROM lag(key) OVER (PARTITION BY terminal ORDER BY day)))
 SELECT DISTINCT ON (terminal, valid_from) terminal, name, valid_from, valid_until
-FROM periods JOIN mentions USING (terminal, key)
+FROM mentions JOIN steady USING (terminal, day, key) JOIN periods USING (terminal)
 WHERE day >= valid_from AND (day < valid_until OR valid_until IS NULL)
 GROUP BY terminal, name, valid_from, valid_until ORDER BY count(*) DESC, name
 """

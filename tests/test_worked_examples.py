@@ -77,9 +77,8 @@ def test_a_misplaced_station_is_found_but_not_its_neighbour(answer):
 
 
 def test_a_rename_opens_a_period_but_another_spelling_does_not(answer):
-    names = [
-        ["Café "], ["Café", "Café"], ["CAFÉ", "Cafe\u0301", "Abbey"], [None], ["Cafe"], ["cafe"]
-    ]
+    names = [["Café "], ["Café", "Café"], ["CAFÉ", "Cafe\u0301", "Abbey"], [None]]
+    names += [["Cafe"], ["Slip of one day"], ["cafe"]]
     trips = [
         trip(1, number * DAY, start_station=name, end_terminal=None)
         for number, spellings in enumerate(names)
