@@ -51,7 +51,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     The key holds the id and a hash of the text. It joins a result to the right rows even where
     ids are null or repeated, and copies of one text under different ids do not share it.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # With the type that Parquet gives back, joins need no cast and can share one shuffle.
+    key = F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
     return boxed(docs, doc_id="bigint", text="string").withColumn("key", key)
 
 

@@ -37,6 +37,10 @@ def test_the_sample_equals_a_search_by_hand_and_runs_no_python(spark, sample_dir
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_comparing_and_cutting_share_one_shuffle_of_the_texts(cluster, sample_dir):
+    assert final_plan(deduplicated_lines(cluster, sample_dir)).count("documents.parquet") == 1
+
+
 def test_a_shifted_passage_is_cut_the_same_way_and_removed(cluster):
     passage = lines(100, 60)
     rows = [(shift, "\n".join(lines(1000 * shift, shift) + passage)) for shift in range(6)]
