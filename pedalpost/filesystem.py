@@ -38,6 +38,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """Return the size of everything in the files and folders that fit a glob pattern."""
+    system, location = resolve(spark, pattern)
+    entries = system.globStatus(location) or []
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside ``folder``; none if it does not exist."""
     system, location = resolve(spark, folder)

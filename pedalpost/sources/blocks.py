@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalpost.filesystem import arrow_location
+from pedalpost.filesystem import arrow_location, total_bytes
 from pedalpost.sources.lines import BYTE_ORDER_MARK, file_name_in, part_start_in
 
 _MARK_BYTES = len(BYTE_ORDER_MARK.encode())
@@ -39,8 +39,7 @@ def read_block_heads(
     spark: SparkSession, path: str, block_bytes: int, count: float, pattern: str = ""
 ) -> DataFrame:
     """Like ``read_located_lines`` for each block's first ``count`` matches of ``pattern``."""
-    parts = _parts(spark, path)
-    all_bytes = parts.agg(F.sum("size")).first()[0] or 0
+    parts, all_bytes = _parts(spark, path), total_bytes(spark, path)
     tasks = max(
         min(math.ceil(all_bytes / block_bytes), spark.sparkContext.defaultParallelism),
         all_bytes // _BYTES_PER_TASK + 1,
