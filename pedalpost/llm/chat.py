@@ -56,9 +56,9 @@ def format_conversations(
     """Render rows ``conv_id, turn, role, text`` into ``text`` with ``turns`` and ``loss_spans``.
 
     ``loss_spans`` lists ``[start, end]`` of the texts of ``trained_roles``. A conversation is one
-    row, with ``segment`` 0, unless it has more than ``segment_turns`` turns. Then different tasks
-    render its segments. Put together, they equal one rendering of the whole if the template neither
-    rewrites history nor looks back more than two turns; for others, raise ``segment_turns``.
+    row, marked ``is_whole``, unless it has more than ``segment_turns`` turns. Then different tasks
+    render each ``segment``. Put together, they equal one rendering of the whole if the template
+    neither rewrites history nor looks back more than two turns; else raise ``segment_turns``.
 
     A null role or text is empty. Null turns come last, and ties are ordered by role and text.
     A repeated row is a turn each time. Rows without a conv_id form one conversation.
@@ -78,7 +78,10 @@ def format_conversations(
         for batch in batches:
             yield pa.RecordBatch.from_pylist([formatted(row) for row in batch.to_pylist()], schema)
 
-    return map_batches(_segments(turns, segment_turns), render, _RESULT)
+    # As two branches, so that a filter on is_whole skips the work of the other.
+    short, long = (map_batches(kind, render, _RESULT) for kind in _segments(turns, segment_turns))
+    whole = short.withColumn("is_whole", F.lit(True))
+    return whole.union(long.withColumn("is_whole", F.lit(False)))
 
 
 def locate_turns(
@@ -127,8 +130,11 @@ def _shared_length(versions: list[str], stride: int = 256) -> int:
     return start + len(os.path.commonprefix([low[start:][:stride], high[start:][:stride]]))
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Gather ``conv_id, segment, turns``; a later segment's list starts with its context."""
+def _segments(turns: DataFrame, segment_turns: int) -> list[DataFrame]:
+    """Gather ``conv_id, segment, turns`` for the short conversations, and for the long ones.
+
+    A later segment's list starts with its context.
+    """
     rows = picked(turns, conv_id="bigint", turn="bigint", role="string", text="string")
     rows = rows.fillna("", ["role", "text"]).withColumn("is_unnumbered", F.isnull("turn"))
     order = ["is_unnumbered", "turn", "role", "text"]
@@ -145,5 +151,5 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
         .withColumn("reach", F.least(number + _CONTEXT_TURNS, "count"))
         .select(*rows.columns, F.explode(F.sequence(own, helped)).alias("segment"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    return short.unionByName(long).groupBy("conv_id", "segment").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    return [kind.groupBy("conv_id", "segment").agg(in_order) for kind in (short, long)]

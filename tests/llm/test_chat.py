@@ -85,4 +85,5 @@ def test_the_segments_of_a_long_conversation_add_up_to_the_whole(cluster, length
     segments = format_conversations(turns, segment_turns=8).sort("segment").collect()
     assert [len(segment.turns) for segment in segments] == [8] * 5 + [1] * (length - 40)
     assert "".join(segment.text for segment in segments) == render_turns(messages)
+    assert not any(segment.is_whole for segment in segments)
     assert sum(map(masked, segments), []) == [text for _, text in messages[1::2]]
