@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalpost.llm.batches import Batches, batch_column, flat_bytes, map_batches, ranges
 from pedalpost.llm.corpus import picked
-from pedalpost.llm.words import GOLDEN_RATIO, mix
+from pedalpost.llm.words import hash_spans, mix
 
 SAMPLE_SIZE = 64
 
@@ -36,10 +36,6 @@ class Level(NamedTuple):
     starts: np.ndarray
     opens_text: np.ndarray
 
-    def kept(self, places: np.ndarray, names: np.ndarray) -> "Level":
-        """Return the symbols that start at ``places``, under new names."""
-        return Level(names, self.starts[places], self.opens_text[places])
-
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text of any length. Null counts as empty.
@@ -103,39 +99,44 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
     opens_text[offsets] = True
     level = Level(data, np.arange(len(data), dtype=np.int32), opens_text[:-1])
     while True:
-        level = _phrases(_without_runs(level))
+        level = _phrases(level)
         yield level
         if level.opens_text.all():
             return
 
 
-def _without_runs(level: Level) -> Level:
-    """Name each run of one symbol by that symbol and its length; a coin needs unequal sides."""
-    differs = level.opens_text.copy()
-    differs[1:] |= level.names[1:] != level.names[:-1]
-    firsts = np.flatnonzero(differs)
-    repeats = np.diff(firsts, append=len(differs)).astype(np.uint64) - 1
-    return level.kept(firsts, level.names[firsts] + repeats * GOLDEN_RATIO)
+def _phrases(level: Level) -> Level:
+    """Name each phrase by the symbols in it; a lone phrase keeps its name."""
+    symbols, firsts = level.names, np.flatnonzero(_opens_phrase(level))
+    ends = np.append(firsts, len(symbols))[1:]
+    if symbols.itemsize == 1:
+        hashes = hash_spans(symbols, firsts, ends)
+    else:
+        hashes = np.add.reduceat(mix(symbols + ranges(0, ends - firsts).view(np.uint64)), firsts)
+        np.copyto(hashes, symbols[firsts], where=ends - firsts == 1)
+    return Level(hashes, level.starts[firsts], level.opens_text[firsts])
 
 
-def _phrases(level: Level) -> Level:
-    """Start a phrase at each local maximum of the labels, but not at a text's second symbol."""
-    labels, opens = level.names, level.opens_text
+def _opens_phrase(level: Level) -> np.ndarray:
+    """Start a phrase at each local maximum of the labels, but not beside either end of a text.
+
+    A coin needs unequal sides, so a run of one symbol is labelled as a whole.
+    """
+    opens_run = level.opens_text.copy()
+    opens_run[1:] |= level.names[1:] != level.names[:-1]
+    labels, opens_text = level.names[opens_run], level.opens_text[opens_run]
     for _ in range(_TOSSES):
-        labels = _toss(labels, opens)
-    is_first = opens.copy()
+        labels = _toss(labels, opens_text)
     is_peak = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
-    is_first[1:-1] |= is_peak & ~opens[:-2] & ~opens[2:]
-
-    firsts = np.flatnonzero(is_first)
-    sizes = np.diff(firsts, append=len(is_first))
-    parts = mix(level.names ^ (ranges(0, sizes).view(np.uint64) << 32))
-    names = np.where(sizes > 1, np.add.reduceat(parts, firsts), level.names[firsts])
-    return level.kept(firsts, names)
+    chosen = opens_text.copy()
+    chosen[1:-1] |= is_peak & ~opens_text[:-2] & ~opens_text[2:]
+    opens_phrase = np.zeros_like(opens_run)
+    opens_phrase[opens_run] = chosen
+    return opens_phrase
 
 
 def _toss(labels: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
-    """Relabel each symbol by the lowest bit in which it differs from the last, and its own value."""
+    """Relabel each symbol by the lowest bit in which it differs from the last, and that bit."""
     difference = labels ^ np.roll(labels, 1)
     difference[opens_text] = 1
     lowest_bit = difference & -difference
