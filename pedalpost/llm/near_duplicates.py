@@ -9,7 +9,8 @@ the groups are wanted, not every link, so candidates are tried in two passes:
    size. No bucket is cut short, so no link that could join two groups is skipped.
 
 For the exact comparison each node has a *home*, about a megabyte of related texts. A text that must
-meet several nodes of a home travels there once.
+meet several nodes of a home travels there once. A home with many such guests receives them in
+several *sittings*, each in a task of its own.
 """
 
 import functools
@@ -38,7 +39,7 @@ from pedalpost.workspace import materialize
 
 _BUCKET = ["band", "bucket"]
 _HOME_BYTES = 1 << 20
-_HOME_NODES = 256
+_HOME_NODES = 128
 _PAIRS_AT_ONCE = 100_000
 
 
@@ -250,18 +251,23 @@ def _confirmed(visits: DataFrame, housed: DataFrame, similarity: Similarity) ->
 
     def compare(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in batch.to_pylist())
-        homes = itertools.groupby(rows, itemgetter("home"))
+        homes = itertools.groupby(rows, itemgetter("home", "sitting"))
         links = (link for _, at_home in homes for link in _links_at_home(at_home, similarity))
         for some in itertools.batched(links, _PAIRS_AT_ONCE):
             yield pa.record_batch(list(map(pa.array, zip(*some))), ["src", "dst"])
 
-    guests = lookup(visits, housed.drop("home"), ["node"])
-    hosts = housed.join(visits.select("home").distinct(), "home", "left_semi")
+    crowding = visits.groupBy("home").agg(F.ceil(F.count("*") / _HOME_NODES).alias("sittings"))
+    seated = lookup(visits, crowding, ["home"])
+    guests = lookup(seated, housed.drop("home"), ["node"]).withColumn(
+        "sitting", F.pmod(F.hash("node"), "sittings")
+    )
+    every_sitting = F.explode(F.sequence(F.lit(0), F.col("sittings") - 1))
+    hosts = housed.join(crowding, "home").withColumn("sitting", every_sitting)
     meetings = (
         hosts.unionByName(guests, allowMissingColumns=True)
         .withColumn("text", F.col("text").cast("binary"))
-        .repartition("home")
-        .sortWithinPartitions("home", F.isnotnull("hosts"))
+        .repartition("home", "sitting")
+        .sortWithinPartitions("home", "sitting", F.isnotnull("hosts"))
     )
     return map_batches(meetings, compare, "src bigint, dst bigint")
 
