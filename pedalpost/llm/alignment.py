@@ -21,7 +21,7 @@ class Alignment(NamedTuple):
 def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment | None:
     """Return the best local alignment if it scores at least ``min_score``.
 
-    Memory grows with the passage alone. Among equal scores, the one that ends first wins.
+    Memory grows with the longer sequence alone. Among equal scores, one that ends first wins.
     """
     present = set(passage.tolist())
     if MATCH * sum(word in present for word in item.tolist()) < min_score:
@@ -34,7 +34,10 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Fill the table a row at a time; gaps within a row are a running maximum."""
+    """Fill the table a row at a time, along its longer side; gaps in a row are a running maximum."""
+    if len(item) > len(passage):
+        score, column, row = _best_cell(passage, item)
+        return score, row, column
     gaps = GAP * np.arange(len(passage) + 1)
     scores, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
     for row, word in enumerate(item, 1):
