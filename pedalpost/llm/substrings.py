@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pedalpost.llm.batches import binary_array, flat_bytes, list_array, offsets_of
 from pedalpost.llm.corpus import parts_for, picked
 from pedalpost.llm.words import hash_ngrams, spaced_words
+from pedalpost.session import SHUFFLE_PARTITIONS
 
 # A window's counters, one in each row of the sketch, lie in one narrow column of a shard. A 32-bit
 # code therefore names them all: its high bits pick the column and five bits each pick a counter.
 _SKETCH_ROWS = 3
 _COUNTER_BITS = 5
 
+_MOST_BLOCKS_PER_TASK = 64
+
 _SUSPECT = np.dtype([("digest", np.uint64, 2), ("doc_id", np.int64)])
 _SLICES = "block int, shard int, entries binary"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<array<long>>, text string"
@@ -47,9 +50,11 @@ def remove_repeated_passages(
     """
     texts = picked(docs, doc_id="bigint", text="string")
     parts = parts_for(texts, block_bytes)
+    wanted_tasks = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = min(parts, max(wanted_tasks, parts // _MOST_BLOCKS_PER_TASK))
 
     def by(rows: DataFrame, part: str) -> GroupedData:
-        return rows.repartitionById(parts, part).groupBy(part)
+        return rows.repartitionById(tasks, part).groupBy(part)
 
     def sketch(rows: pa.Table) -> pa.Table:
         return _Block(rows, window, parts).sketch()
