@@ -64,10 +64,12 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = 1024
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: one with its smallest id."""
-    firsts = _grouped(docs, similarity, tile_nodes).where(F.col("key") == F.col("first"))
-    copies = materialize(firsts.groupBy("key").count())
-    kept = keyed_texts(docs).select("key", "row").join(copies, "key")
-    if not copies.where("count > 1").isEmpty():
+    is_first = (F.col("key") == F.col("first")).alias("is_first")
+    counted = _grouped(docs, similarity, tile_nodes).groupBy("key", is_first).count()
+    surplus = materialize(counted.where("NOT is_first OR count > 1"))
+    rows = keyed_texts(docs).select("key", "row")
+    kept = rows.join(surplus.where("NOT is_first"), "key", "left_anti")
+    if not surplus.where("is_first").isEmpty():
         kept = kept.dropDuplicates(["key"])
     return unboxed(kept, docs.columns)
 
