@@ -34,7 +34,7 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float) -> Alignment
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Fill the table a row at a time, along its longer side; gaps in a row are a running maximum."""
+    """Fill the table in rows along its longer side; gaps in a row are a running maximum."""
     if len(item) > len(passage):
         score, column, row = _best_cell(passage, item)
         return score, row, column
