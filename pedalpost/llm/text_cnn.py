@@ -179,7 +179,7 @@ def _evidence(
     for rows, label in zip(texts, labels):
         used, uses = own_counts(rows)
         by_row[used] = excess(counts[used] - np.outer(uses, [1 - label, label]))
-        from_others.append(by_row[rows].sum(axis=1))
+        from_others.append(by_row[rows].sum(axis=1).astype(np.float16))
     return excess(counts), from_others
 
 

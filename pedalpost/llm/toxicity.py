@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalpost.llm.batches import batch_column
+from pedalpost.llm.batches import Batches, batch_column, list_array, map_batches
 from pedalpost.llm.corpus import boxed, keyed_texts, picked, unboxed
 from pedalpost.llm.text_cnn import TextCnn, Training, fit, table_rows
 from pedalpost.operators.joins import lookup
@@ -19,7 +19,6 @@ DEFAULT_THRESHOLD = 0.3
 
 # Thresholds are chosen in steps of one hundredth.
 _STEPS = 100
-_TEXTS_PER_BATCH = 256
 
 
 def train_classifier(
@@ -47,13 +46,27 @@ def train_classifier(
     )
     fitting = drawn.withColumn("total", F.sum("size").over(Window.orderBy("text_hash")))
     chosen = F.broadcast(fitting.where(F.col("total") <= max_bytes))
-    sample = texts.join(chosen, "key").select("total", "toxic", "text").distinct().toArrow()
-
-    sample, examples = sample.sort_by("total"), []
-    for batch in sample.to_batches(_TEXTS_PER_BATCH):
-        rows, offsets = table_rows(batch["text"])
-        examples += np.split(rows, offsets[1:-1])
-    return fit(examples, sample["toxic"].to_numpy(), training)
+    sample = texts.join(chosen, "key").select("total", "toxic", "text").distinct()
+    return _fitted(sample.repartition(1).sortWithinPartitions("total"), training)
+
+
+def _fitted(sample: DataFrame, training: Training) -> TextCnn:
+    """Train in the one task that holds the bounded sample, and fetch only the weights."""
+
+    def train(batches: Batches) -> Batches:
+        examples, labels = [], []
+        for batch in batches:
+            rows, offsets = table_rows(batch["text"])
+            examples += np.split(rows, offsets[1:-1])
+            labels += batch["toxic"].to_pylist()
+        for weights in fit(examples, np.array(labels, int), training):
+            values = list_array(weights.ravel(), [0, weights.size])
+            yield pa.record_batch({"shape": [weights.shape], "values": values})
+
+    fetched = map_batches(sample, train, "shape array<bigint>, values array<float>").toArrow()
+    weights = [values.values.to_numpy().reshape(shape.as_py()) for shape, values in zip(*fetched)]
+    # Spark does not call the function at all if the sample is empty.
+    return TextCnn(*weights) if weights else fit([], np.empty(0, int), training)
 
 
 def toxicity(text: Column | str, model: TextCnn) -> Column:
