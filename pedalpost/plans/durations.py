@@ -27,21 +27,31 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("row_count", "trip_count")
 
 
-def approx_duration_quantiles(trips: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Median and tail ride times per month and for ``all``, within 1/``accuracy`` in rank."""
-    shares = [percent / 100 for percent in _PERCENTILES.values()]
+def approx_duration_quantiles(
+    trips: DataFrame, sketch_size: int = 4000, sketches_per_merge: int = 256
+) -> DataFrame:
+    """Median and tail ride times per month and for ``all``, from one pass through KLL sketches.
+
+    Ranks are off by less than 3/``sketch_size`` in 99 runs of 100. The tasks' sketches are merged
+    in groups, then by month, and ``all`` is merged from the months, so no task receives them all.
+    """
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")
+    merge = F.floor(F.spark_partition_id() / sketches_per_merge).alias("merge")
+    shares = F.array(*(F.lit(percent / 100) for percent in _PERCENTILES.values()))
+    values = F.kll_sketch_get_quantile_bigint("sketch", shares).cast("array<int>")
     return (
-        trips.select(month_of(F.col("start_date")).alias("month"), "duration")
-        .dropna()
+        trips.dropna(subset=["start_date", "duration"])
+        .select(month_of(F.col("start_date")).alias("month"), "duration", merge)
+        .groupBy("month", "merge")
+        .agg(F.kll_sketch_agg_bigint("duration", sketch_size).alias("sketch"))
+        .groupBy("month")
+        .agg(merged)
         .rollup("month")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.percentile_approx("duration", shares, accuracy).alias("values"),
-        )
+        .agg(merged)
         .select(
             F.coalesce(month_text(F.col("month")), F.lit("all")).alias("period"),
-            "trip_count",
-            *(F.col("values")[index].alias(name) for index, name in enumerate(_PERCENTILES)),
+            F.kll_sketch_get_n_bigint("sketch").alias("trip_count"),
+            *(values[index].alias(name) for index, name in enumerate(_PERCENTILES)),
         )
     )
 

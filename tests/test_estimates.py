@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from pedalpost.jobs.bike_sketches import add_daily_sketches, estimate_active_bikes
+from pedalpost.plans.durations import approx_duration_quantiles
 from pedalpost.plans.languages import sampled_language_counts
 from pedalpost.plans.tags import approx_frequent_tags
 from pedalpost.queries import durations, fleet, languages, tags
@@ -52,6 +53,17 @@ def test_duration_quantiles(spark, data_dir):
             assert bisect.bisect_right(exact[period], value) >= math.floor((share - 0.002) * count)
 
 
+def test_duration_quantiles_merged_in_several_groups_from_more_rides_than_a_sketch_holds(spark):
+    trips = spark.range(0, 200_000, numPartitions=7).selectExpr(
+        "int(id) AS duration", "make_timestamp_ntz(2023, int(1 + id % 2), 1, 0, 0, 0) AS start_date"
+    )
+    found = rows_of(approx_duration_quantiles(trips, sketches_per_merge=2))
+    counts = [("2023-01", 100_000), ("2023-02", 100_000), ("all", 200_000)]
+    assert [row[:2] for row in found] == counts
+    for row in found:
+        assert row[2:] == pytest.approx((100_000, 180_000, 198_000), abs=400)
+
+
 def check_frequent_tags(found: dict, exact: dict):
     total = sum(exact.values())
     assert {tag for tag, uses in exact.items() if uses >= 0.005 * total} <= found.keys()
