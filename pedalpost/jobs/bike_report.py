@@ -1,10 +1,13 @@
 """The bike-share report: five analyses of trip and station files, as lines of text."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpost.functions.clock import minute_text
 from pedalpost.plans import fleet, geography, riders
+from pedalpost.session import side_by_side
 from pedalpost.sinks.text import write_report
 from pedalpost.sources.blocks import read_first_line
 from pedalpost.sources.delimited import read_stations, read_trips
@@ -29,18 +32,28 @@ def write_bike_report(
 
     It opens with the first line of each input, so that an unexpected header is seen at once.
     """
-    # Four analyses read the trips, so the files are parsed once and kept in columnar form.
-    trips = read_trips(spark, trips_path, strict)
-    trips = materialize(trips.drop("start_terminal", "end_terminal", "subscription_type"))
-    farthest = geography.farthest_stations(read_stations(spark, stations_path, strict))
-    times = {column: minute_text(F.col(column)) for column in ("start_date", "end_date")}
-    values = {
-        "trips_first_line": read_first_line(spark, trips_path).select("line"),
-        "stations_first_line": read_first_line(spark, stations_path).select("line"),
-        "top_bike": fleet.top_bike(trips),
-        "farthest_stations": farthest.select("distance", "station_a", "station_b"),
-        "top_bike_route": fleet.top_bike_route(trips).drop("bike_id").withColumns(times),
-        "bike_count": fleet.bike_count(trips),
-        "heavy_users": riders.heavy_users(trips),
-    }
+
+    def of_trips() -> dict[str, DataFrame]:
+        # Four analyses read the trips, so the files are parsed once and kept in columnar form.
+        trips = read_trips(spark, trips_path, strict)
+        trips = materialize(trips.drop("start_terminal", "end_terminal", "subscription_type"))
+        times = {column: minute_text(F.col(column)) for column in ("start_date", "end_date")}
+        return {
+            "top_bike": fleet.top_bike(trips),
+            "top_bike_route": fleet.top_bike_route(trips).drop("bike_id").withColumns(times),
+            "bike_count": fleet.bike_count(trips),
+            "heavy_users": riders.heavy_users(trips),
+        }
+
+    def of_stations() -> dict[str, DataFrame]:
+        farthest = geography.farthest_stations(read_stations(spark, stations_path, strict))
+        return {"farthest_stations": farthest.select("distance", "station_a", "station_b")}
+
+    def of_files() -> dict[str, DataFrame]:
+        return {
+            "trips_first_line": read_first_line(spark, trips_path).select("line"),
+            "stations_first_line": read_first_line(spark, stations_path).select("line"),
+        }
+
+    values = ChainMap(*side_by_side(spark, of_trips, of_stations, of_files))
     return write_report(values, LINE_FORMATS, output)

@@ -1,5 +1,7 @@
 """Queries that run the report jobs over the archived files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpost.jobs import bike_report, language_reports
@@ -21,8 +23,28 @@ from pedalpost.queries.shared_sql import (
     language_ranking_sql,
 )
 from pedalpost.queries.stations import STATION_TRIP_COUNTS_SQL
+from pedalpost.session import side_by_side
 from pedalpost.sources.archive import unpack, unpack_unordered
-from pedalpost.workspace import scratch_path
+from pedalpost.workspace import materialize, scratch_path
+
+Unpacker = Callable[[SparkSession, str, str], str]
+
+
+def _dump_and_vocabulary(spark: SparkSession, data_dir: str, unpacker: Unpacker) -> list:
+    return side_by_side(
+        spark,
+        lambda: unpacker(spark, data_dir, "post_lines"),
+        lambda: materialize(read_languages(spark, data_dir)),
+    )
+
+
+def _trip_and_station_files(spark: SparkSession, data_dir: str, unpacker: Unpacker) -> list[str]:
+    return side_by_side(
+        spark,
+        lambda: unpacker(spark, data_dir, "trip_lines"),
+        lambda: unpacker(spark, data_dir, "station_lines"),
+    )
+
 
 LANGUAGE_REPORT_SQL = language_ranking_sql(
     f"({DELIVERED_POSTS_SQL})", DELIVERED_LANGUAGES_SQL, years=(2010, 2020), top=10
@@ -31,8 +53,8 @@ LANGUAGE_REPORT_SQL = language_ranking_sql(
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most tagged programming languages of each year from 2010 to 2020, from the dump."""
-    dump = unpack_unordered(spark, data_dir, "post_lines")
-    return language_reports.language_report(spark, dump, read_languages(spark, data_dir))
+    dump, vocabulary = _dump_and_vocabulary(spark, data_dir, unpack_unordered)
+    return language_reports.language_report(spark, dump, vocabulary)
 
 
 _BLOCK_HEADS_SQL = f"""
@@ -48,8 +70,8 @@ LANGUAGE_REPORT_PREVIEW_SQL = language_ranking_sql(
 
 def language_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading languages of 2008 to 2019 among the first 1,000 posts of each mebibyte."""
-    dump = unpack(spark, data_dir, "post_lines")
-    return language_reports.language_report_preview(spark, dump, read_languages(spark, data_dir))
+    dump, vocabulary = _dump_and_vocabulary(spark, data_dir, unpack)
+    return language_reports.language_report_preview(spark, dump, vocabulary)
 
 
 BIKE_SHARE_REPORT_SQL = f"""
@@ -75,12 +97,8 @@ UNION ALL SELECT 'heavy_users', 0, printf('user "%s" spent %d seconds', zip_code
 
 def bike_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the five fleet analyses, from the trip and station files."""
-    return bike_report.write_bike_report(
-        spark,
-        trips_path=unpack(spark, data_dir, "trip_lines"),
-        stations_path=unpack(spark, data_dir, "station_lines"),
-        output=scratch_path(spark, "bike-report"),
-    )
+    trips, stations = _trip_and_station_files(spark, data_dir, unpack)
+    return bike_report.write_bike_report(spark, trips, stations, scratch_path(spark, "bike-report"))
 
 
 STATION_REPORT_SQL = f"""
@@ -95,12 +113,8 @@ UNION ALL SELECT 'avg_duration', printf('(%s,%d)', station, avg_duration)
 
 def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of matched trips and mean ride times, from the trip and station files."""
-    report = write_station_report(
-        spark,
-        trips_path=unpack_unordered(spark, data_dir, "trip_lines"),
-        stations_path=unpack_unordered(spark, data_dir, "station_lines"),
-        output=scratch_path(spark, "station-report"),
-    )
+    trips, stations = _trip_and_station_files(spark, data_dir, unpack_unordered)
+    report = write_station_report(spark, trips, stations, scratch_path(spark, "station-report"))
     return report.drop("leg")
 
 
@@ -124,8 +138,8 @@ GROUP BY year, language
 
 def language_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each language's questions in the dump get an answer each year, and how fast."""
-    dump = unpack(spark, data_dir, "post_lines")
-    return language_reports.answer_report(spark, dump, read_languages(spark, data_dir))
+    dump, vocabulary = _dump_and_vocabulary(spark, data_dir, unpack)
+    return language_reports.answer_report(spark, dump, vocabulary)
 
 
 LANGUAGE_MIGRATION_SQL = f"""{_ASKED_SQL},
@@ -142,5 +156,5 @@ GROUP BY new.year, old.language, new.language
 
 def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages keep their askers from year to year, and where the others go."""
-    dump = unpack(spark, data_dir, "post_lines")
-    return language_reports.migration_report(spark, dump, read_languages(spark, data_dir))
+    dump, vocabulary = _dump_and_vocabulary(spark, data_dir, unpack)
+    return language_reports.migration_report(spark, dump, vocabulary)

@@ -1,8 +1,10 @@
 """Starting a Spark session and working with its settings."""
 
 import contextlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -42,6 +44,17 @@ def useful_partitions(spark: SparkSession) -> int:
     return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), 2 * spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the small jobs of one leave no cores idle.
+
+    Their jobs stay in the caller's job group and pool. A failure is raised once all steps have
+    ended. They share the session, so none may change its settings.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a block."""

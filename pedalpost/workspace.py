@@ -2,6 +2,7 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 import weakref
 
@@ -17,6 +18,9 @@ _run_folders: dict[str, str] = {}
 # The folder of each table that ``materialize`` has written.
 _step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
+# Steps that run side by side must agree on one local folder.
+_local_folder_lock = threading.Lock()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -35,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _local_folder().name
+    with _local_folder_lock:
+        return _local_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
