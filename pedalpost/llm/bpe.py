@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from pedalpost.llm.batches import (
 )
 from pedalpost.llm.corpus import keyed_texts
 from pedalpost.llm.merges import Merges
+from pedalpost.llm.split_patterns import compile_split_pattern
 from pedalpost.llm.word_cache import WordCache
 
 # The GPT-2 pre-tokeniser: contractions, letters, digits, other signs and white space.
@@ -131,12 +131,13 @@ def _stitched(chunks: DataFrame, pattern: str, chunk_chars: int, overlap: int) -
     Where two scans share no boundary in their overlap, later seams prove nothing, so the rest of
     that text becomes one segment. A text's last segment has no ``stop``.
     """
+    splitter = compile_split_pattern(pattern)
 
     def boundaries(texts: pa.Array) -> pa.Array:
         found = []
         for text in texts.to_pylist():
             # The last two pieces may have been shaped by the chunk's end.
-            ends = offsets_of([len(piece) for piece in regex.findall(pattern, text)[:-2]])
+            ends = offsets_of([len(piece) for piece in splitter.findall(text)[:-2]])
             head, tail = ends[ends <= overlap], ends[ends >= chunk_chars] - chunk_chars
             found.append([head.tolist(), tail.tolist()])
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
@@ -166,12 +167,12 @@ def _stitched(chunks: DataFrame, pattern: str, chunk_chars: int, overlap: int) -
 def _encoded(segments: DataFrame, vocabulary: Vocabulary, merges: Merges) -> DataFrame:
     """Replace ``text`` by the ``ids`` of its pieces, as far as they end by ``stop``."""
     others = segments.drop("text", "stop").schema
-    pattern = regex.compile(vocabulary.pattern)
+    splitter = compile_split_pattern(vocabulary.pattern)
     token_bytes = np.zeros(max(vocabulary.ranks.values()) + 1, np.int32)
     token_bytes[list(vocabulary.ranks.values())] = [len(token) for token in vocabulary.ranks]
 
     def encode_words(words: pa.BinaryArray) -> pa.ListArray:
-        pieces = [pattern.findall(word.decode()) for word in words.to_numpy(zero_copy_only=False)]
+        pieces = [splitter.findall(word.decode()) for word in words.to_numpy(zero_copy_only=False)]
         ids = merges.encode([piece.encode() for of_word in pieces for piece in of_word])
         return list_array(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, pieces)))])
 

@@ -12,6 +12,7 @@ from pedalpost.llm import bpe
 from pedalpost.llm.corpus import tokenizer_file
 from pedalpost.llm.merges import Merges
 from pedalpost.llm.queries import RANK_FILE, bpe_digests
+from pedalpost.llm.split_patterns import compile_split_pattern
 from tests.llm.support import assert_rows, documents
 
 # Pieces on which a scan that starts or stops in mid-text goes wrong.
@@ -54,6 +55,21 @@ def test_seams_change_no_id(spark, vocabulary, expected_ids, chunk_chars, overla
     assert_rows(encoded, [(doc_id, expected_ids(text)) for doc_id, text in rows * 2])
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_character_is_classed_as_by_tiktoken(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([value]): value for value in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    expected = bytes(matcher.encode_ordinary(everything)).decode()
+    assert set(compile_split_pattern(pattern).findall(everything)) == set(expected)
+
+
+def test_recently_assigned_characters_get_the_ids_of_tiktoken(spark, vocabulary, expected_ids):
+    rows = list(enumerate(f"a{new}'s 1{new}'ll do" * 3 for new in "\u088f\U00011de0\U000323b0"))
+    encoded = bpe.encode_documents(documents(spark, rows), vocabulary, chunk_chars=16, overlap=12)
+    assert_rows(encoded, [(doc_id, expected_ids(text)) for doc_id, text in rows])
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, vocabulary, expected_ids, odd_rows):
     encoded = bpe.encode_documents(documents(spark, odd_rows), vocabulary)
     expected = [(doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in odd_rows]
