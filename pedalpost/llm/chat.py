@@ -27,7 +27,7 @@ from pedalpost.workspace import materialize
 
 Template = Callable[[Sequence[Message]], str]
 
-# A later segment is rendered after so many earlier turns, which keeps alternating roles in step.
+# A segment is rendered with so many turns on either side, which keeps alternating roles in step.
 _CONTEXT_TURNS = 2
 
 _RESULT = """
@@ -57,8 +57,8 @@ def format_conversations(
 
     ``loss_spans`` lists ``[start, end]`` of the texts of ``trained_roles``. A conversation is one
     row, marked ``is_whole``, unless it has more than ``segment_turns`` turns. Then different tasks
-    render each ``segment``. Put together, they equal one rendering of the whole if the template
-    neither rewrites history nor looks back more than two turns; else raise ``segment_turns``.
+    render each ``segment``. Put together, they equal one rendering of the whole unless the
+    template looks more than two turns back or ahead; for such a template, raise ``segment_turns``.
 
     A null role or text is empty. Null turns come last, and ties are ordered by role and text.
     A repeated row is a turn each time. Rows without a conv_id form one conversation.
@@ -69,8 +69,9 @@ def format_conversations(
 
     def formatted(row: dict) -> dict:
         messages = [Message(turn["role"], turn["text"]) for turn in row["turns"]]
-        context = _CONTEXT_TURNS if row["segment"] else 0
-        text, spans, rewrites = locate_turns(template, messages, context)
+        first = _CONTEXT_TURNS if row["segment"] else 0
+        own = slice(first, first + segment_turns)
+        text, spans, rewrites = locate_turns(template, messages, own)
         trained = [[span.text_start, span.text_end] for span in spans if span.role in trained_roles]
         return dict(row, text=text, rewrites_history=rewrites, turns=spans, loss_spans=trained)
 
@@ -85,39 +86,51 @@ def format_conversations(
 
 
 def locate_turns(
-    template: Template, messages: list[Message], context: int = 0
+    template: Template, messages: list[Message], own: slice = slice(None)
 ) -> tuple[str, list[Span], bool]:
     """Return the output, the turns' spans, and whether the template rewrote history.
 
-    The first ``context`` messages are shown to the template but left out of the output.
+    Messages outside ``own`` are shown to the template but left out of the output. The spans tile
+    the output. A text that the template leaves out has an empty span.
     """
-    rendered = template(messages[:context]) if context else ""
-    edges, texts, rewrites = [len(rendered)], [], False
-    for number in range(context, len(messages)):
+    rendered, spans, closings, rewrites = "", [], [], False
+    for number, message in enumerate(messages):
         prefix, previous = messages[: number + 1], rendered
         rendered = template(prefix)
         rewrites = rewrites or not rendered.startswith(previous)
-        edges.append(len(rendered))
-        texts.append(_text_span(template, prefix, number, rendered))
-    if rewrites:
-        every = [
-            _text_span(template, messages, number, rendered) for number in range(len(messages))
-        ]
-        edges = [0, *(end for _, end in every[:-1]), len(rendered)][context:]
-        texts = every[context:]
-    spans = [
-        Span(message.role, *(place - edges[0] for place in (start, *text, end)))
-        for message, start, text, end in zip(messages[context:], edges, texts, edges[1:])
-    ]
-    return rendered[edges[0] :], spans, rewrites
+        start, end = _text_span(template, prefix, number, rendered) or [len(rendered)] * 2
+        spans.append(Span(message.role, len(previous), start, end, len(rendered)))
+        closings.append(rendered[end:])
+    kept = (_relocated(template, messages, rendered, closings) if rewrites else spans)[own]
+    first, last = (kept[0].start, kept[-1].end) if kept else (0, 0)
+    shifted = [Span(role, *(place - first for place in places)) for role, *places in kept]
+    return rendered[first:last], shifted, rewrites
+
+
+def _relocated(
+    template: Template, messages: list[Message], rendered: str, closings: list[str]
+) -> list[Span]:
+    """Find the turns in the final rendering; each keeps what is left of its first closing."""
+    spans, edge = [], 0
+    for number, (message, closing) in enumerate(zip(messages, closings)):
+        if found := _text_span(template, messages, number, rendered):
+            start, end = found
+            following = end + _shared_length([closing, rendered[end : end + len(closing)]])
+        else:
+            start = end = following = edge
+        spans.append(Span(message.role, edge, start, end, following))
+        edge = following
+    return [*spans[:-1], spans[-1]._replace(end=len(rendered))]
 
 
 def _text_span(
     template: Template, messages: list[Message], number: int, rendered: str
-) -> tuple[int, int]:
-    """Return the part of ``rendered`` that changes with the text of one message."""
+) -> tuple[int, int] | None:
+    """Return the part of ``rendered`` that changes with the text of one message, if any does."""
     before, role, after = messages[:number], messages[number].role, messages[number + 1 :]
     versions = [rendered, *(template([*before, Message(role, text), *after]) for text in "ab")]
+    if min(versions) == max(versions):
+        return None
     start = _shared_length(versions)
     return start, len(rendered) - _shared_length([version[start:][::-1] for version in versions])
 
@@ -133,7 +146,7 @@ def _shared_length(versions: list[str], stride: int = 256) -> int:
 def _segments(turns: DataFrame, segment_turns: int) -> list[DataFrame]:
     """Gather ``conv_id, segment, turns`` for the short conversations, and for the long ones.
 
-    A later segment's list starts with its context.
+    A segment's list includes its context on both sides.
     """
     rows = picked(turns, conv_id="bigint", turn="bigint", role="string", text="string")
     rows = rows.fillna("", ["role", "text"]).withColumn("is_unnumbered", F.isnull("turn"))
@@ -145,11 +158,9 @@ def _segments(turns: DataFrame, segment_turns: int) -> list[DataFrame]:
     short = rows.join(long_ids, is_long, "left_anti").withColumn("segment", F.lit(0))
 
     number = F.col("number")
-    own, helped = (F.floor((place - 1) / segment_turns) for place in (number, F.col("reach")))
-    long = (
-        number_repeated_rows(rows.join(long_ids, is_long), ["conv_id"], order, "number")
-        .withColumn("reach", F.least(number + _CONTEXT_TURNS, "count"))
-        .select(*rows.columns, F.explode(F.sequence(own, helped)).alias("segment"))
-    )
+    reach = F.greatest(number - _CONTEXT_TURNS, F.lit(1)), F.least(number + _CONTEXT_TURNS, "count")
+    served = F.sequence(*(F.floor((place - 1) / segment_turns) for place in reach))
+    numbered = number_repeated_rows(rows.join(long_ids, is_long), ["conv_id"], order, "number")
+    long = numbered.select(*rows.columns, F.explode(served).alias("segment"))
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
     return [kind.groupBy("conv_id", "segment").agg(in_order) for kind in (short, long)]

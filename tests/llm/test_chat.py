@@ -18,6 +18,11 @@ def masked(row):
     return [unescape(row.text[start:end]) for start, end in row.loss_spans]
 
 
+def forgetful(messages):
+    earlier = [(role, text.removeprefix("[why] ")) for role, text in messages[:-1]]
+    return "".join(f"{role}: {text}\n" for role, text in [*earlier, messages[-1]])
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.builds(Message, HOSTILE, HOSTILE), min_size=1, max_size=4))
 def test_no_text_can_forge_a_turn_or_move_a_span(messages):
@@ -47,10 +52,6 @@ def test_spans_are_found_in_an_unknown_template():
 
 
 def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
-    def forgetful(messages):
-        earlier = [(role, text.removeprefix("[why] ")) for role, text in messages[:-1]]
-        return "".join(f"{role}: {text}\n" for role, text in [*earlier, messages[-1]])
-
     rows = [(1, turn, *message) for turn, message in enumerate([*CHAT, CHAT[1]])]
     rows += [(2, turn, *message) for turn, message in enumerate(CHAT[:2])]
     formatted = format_conversations(table(spark, SCHEMA, rows), forgetful)
@@ -59,6 +60,15 @@ def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
     assert (short.rewrites_history, masked(short)) == (False, ["[why] yes"])
 
 
+def test_a_turn_that_the_template_drops_has_an_empty_span():
+    def last_two(messages):
+        return "".join(f"{text};" for _, text in messages[-2:]) + "END"
+
+    text, spans, rewrites = locate_turns(last_two, CHAT)
+    assert (text, rewrites) == ("[why] yes;a;END", True)
+    assert [span[1:] for span in spans] == [(0, 0, 0, 0), (0, 0, 9, 10), (10, 10, 11, 15)]
+
+
 def test_odd_rows(spark):
     long_text = "🙂" * 200_000
     rows = [
@@ -87,3 +97,16 @@ def test_the_segments_of_a_long_conversation_add_up_to_the_whole(cluster, length
     assert "".join(segment.text for segment in segments) == render_turns(messages)
     assert not any(segment.is_whole for segment in segments)
     assert sum(map(masked, segments), []) == [text for _, text in messages[1::2]]
+
+
+def test_history_is_rewritten_across_the_edges_of_segments(cluster):
+    messages = [
+        Message(("user", "assistant")[turn % 2], f"{'[why] ' * (turn in (3, 19))}say {turn}")
+        for turn in range(20)
+    ]
+    turns = table(cluster, SCHEMA, [(7, turn, *message) for turn, message in enumerate(messages)])
+    segments = format_conversations(turns, forgetful, segment_turns=4).sort("segment").collect()
+    assert "".join(segment.text for segment in segments) == forgetful(messages)
+    answers = [f"say {turn}" for turn in range(1, 19, 2)]
+    assert sum(map(masked, segments), []) == [*answers, "[why] say 19"]
+    assert segments[0].rewrites_history
