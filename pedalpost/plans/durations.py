@@ -32,8 +32,8 @@ def approx_duration_quantiles(
 ) -> DataFrame:
     """Median and tail ride times per month and for ``all``, from one pass through KLL sketches.
 
-    Ranks are off by less than 3/``sketch_size`` in 99 runs of 100. The tasks' sketches are merged
-    in groups, then by month, and ``all`` is merged from the months, so no task receives them all.
+    The sketches are random: in 99 runs of 100, ranks are off by at most about 3/``sketch_size``.
+    They are merged in groups of tasks, then by month, then overall, so no task receives them all.
     """
     merged = F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")
     merge = F.floor(F.spark_partition_id() / sketches_per_merge).alias("merge")
