@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pedalpost.llm.alignment import MATCH, align
+from pedalpost.llm.alignment import MATCH, Alignment, align
 from pedalpost.llm.batches import (
     Batches,
     batch_column,
@@ -44,10 +44,11 @@ class Search(NamedTuple):
     """How seeds are chosen, and how good an alignment must be to count as a leak.
 
     A seed has ``seed_words`` words and a chance below 2 ** -``seed_bits``, or is in the rarer half
-    of its item. An n-gram that more than ``template_items`` items share is part of their template;
-    it is a seed only for items that have nothing less common. Alignments reach ``margin`` words
-    beyond the outermost seeds. A leak scores at least ``min_similarity`` of a perfect copy, or as
-    much as ``long_overlap`` words copied exactly.
+    of its item, however many items share it. Alignments reach ``margin`` words beyond the outermost
+    seeds. A leak scores at least ``min_similarity`` of a perfect copy. Around an item's *own*
+    seeds, as much as ``long_overlap`` words copied exactly is enough. A seed is its own if at most
+    ``template_items`` items have it, or if the item has nothing less common. So a prompt that many
+    items share leaks only those that mostly consist of it.
     """
 
     seed_words: int = 3
@@ -104,16 +105,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
 
     first = F.greatest(F.min("place") - search.margin, F.lit(0))
     end = F.max("place") + search.seed_words + search.margin
+    own_places = F.collect_list(F.when(F.col("is_own"), F.col("place")))
     seeded = (
         lookup(passages.select("key", "start", F.inline("hits")), seeds, ["seed"])
         .groupBy("key", "start", "item")
-        .agg(first.alias("first"), (end - first).alias("size"))
+        .agg(first.alias("first"), (end - first).alias("size"), own_places.alias("own_places"))
     )
     stretches = seeded.join(passages, ["key", "start"]).select(
         "key",
         "item",
         (F.col("start") + F.col("first")).alias("start"),
         F.slice("passage", F.col("first") + 1, "size").alias("passage"),
+        F.transform("own_places", lambda place: place - F.col("first")).alias("own_places"),
     )
     return _aligned(lookup(stretches, items, ["item"]), search).distinct()
 
@@ -156,6 +159,8 @@ def _word_bits(texts: DataFrame, items: DataFrame) -> np.ndarray:
 
 
 def _seeds(items: DataFrame, word_bits: np.ndarray, search: Search) -> DataFrame:
+    """Return ``seed, item, is_own`` for the rare n-grams of each item, and of its own text."""
+
     def ngrams(batches: Batches) -> Batches:
         for batch in batches:
             words, offsets = flat_items(batch["words"])
@@ -168,15 +173,15 @@ def _seeds(items: DataFrame, word_bits: np.ndarray, search: Search) -> DataFrame
 
     of_item = Window.partitionBy("item")
     most_items = F.greatest(F.min("n_items").over(of_item), F.lit(search.template_items))
-    least_bits = F.least(F.median("bits").over(of_item), F.lit(search.seed_bits))
+    own_median = F.median(F.when(F.col("is_own"), F.col("bits"))).over(of_item)
+    least_bits = F.least(F.median("bits").over(of_item), own_median, F.lit(search.seed_bits))
     every = map_batches(items, ngrams, "item bigint, seed bigint, bits float").distinct()
     return (
         with_group_size(every, "seed", "n_items")
         .withColumn("is_own", F.col("n_items") <= most_items)
-        .where("is_own")
         .withColumn("is_rare", F.col("bits") >= least_bits)
         .where("is_rare")
-        .select("seed", "item")
+        .select("seed", "item", "is_own")
     )
 
 
@@ -230,11 +235,11 @@ def _aligned(pairs: DataFrame, search: Search) -> DataFrame:
         for batch in batches:
             leaks = {}
             for row, start in enumerate(batch["start"].to_pylist()):
-                item, passage = (
-                    batch[name][row].values.to_numpy() for name in ("words", "passage")
+                item, passage, own_places = (
+                    batch[name][row].values.to_numpy()
+                    for name in ("words", "passage", "own_places")
                 )
-                needed = MATCH * min(search.min_similarity * len(item), search.long_overlap)
-                if found := align(item, passage, needed):
+                if found := _best_leak(item, passage, own_places, search):
                     similarity = found.score / (MATCH * len(item))
                     item_id, span = batch["item_id"][row].as_py(), (found.first, found.end)
                     leaks[row] = (item_id, found.score, similarity, *np.add(start, span))
@@ -242,3 +247,23 @@ def _aligned(pairs: DataFrame, search: Search) -> DataFrame:
             yield pa.record_batch({"key": keys, "leak": pa.array(leaks.values(), leak_type)})
 
     return map_batches(pairs, score, f"{pairs.select('key').schema.toDDL()}, leak {_LEAK}")
+
+
+def _best_leak(
+    item: np.ndarray, passage: np.ndarray, own_places: np.ndarray, search: Search
+) -> Alignment | None:
+    """Return the alignment that makes ``passage`` a leak, given where it has own seeds."""
+    similar = MATCH * search.min_similarity * len(item)
+    if not len(own_places):
+        return align(item, passage, similar)
+    needed = min(similar, MATCH * search.long_overlap)
+    found = align(item, passage, needed)
+    if not found or found.score >= similar:
+        return found
+    if np.any((found.first <= own_places) & (own_places < found.end)):
+        return found
+    # The best match is only shared text, which must not hide a shorter one at the own seeds.
+    first = max(int(own_places.min()) - search.margin, 0)
+    end = own_places.max() + search.seed_words + search.margin
+    found = align(item, passage[first:end], needed)
+    return found and Alignment(found.score, first + found.first, first + found.end)

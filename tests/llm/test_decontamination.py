@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +66,31 @@ def test_a_leak_in_most_documents_is_found_and_a_shared_prompt_is_not_one(spark)
     assert_rows(found.select("doc_id", "item_id"), [(n, 0) for n in range(90) if n % 3])
 
 
+@pytest.mark.parametrize("n_items", [9, 60])
+def test_a_passage_leaks_every_item_that_mostly_consists_of_it(cluster, n_items):
+    passage = prose(30, 100)
+    items = [(number, f"{passage} {prose(300 + number, 10)}") for number in range(n_items)]
+    rows = [(1, f"{prose(31, 40)} {passage} {prose(32, 40)}"), (2, prose(33, 200))]
+    assert_rows(
+        find_leaks(documents(cluster, rows), table(cluster, ITEMS, items)),
+        [(1, number, 200, 100 / 110, 40, 140) for number in range(n_items)],
+    )
+
+
+def test_a_problem_with_another_number_leaks_all_its_variants(spark):
+    *items, unlisted = [(n, f"{prose(40, 12)} {n} {prose(41, 12)}") for n in range(13)]
+    found = find_leaks(documents(spark, [unlisted]), table(spark, ITEMS, items))
+    assert_rows(found.select("item_id", "score"), [(number, 47) for number in range(12)])
+
+
+def test_a_long_prompt_does_not_hide_a_shorter_overlap_with_one_item(spark):
+    prompt = prose(50, 30)
+    items = [(number, f"{prompt} {prose(500 + number, 60)}") for number in range(12)]
+    rows = [(1, f"{prose(500, 14)} {prose(51, 30)} {prompt}"), (2, prose(52, 5000))]
+    found = find_leaks(documents(spark, rows), table(spark, ITEMS, items))
+    assert_rows(found, [(1, 0, 28, 14 / 90, 0, 14)])
+
+
 def test_the_sample_has_exactly_the_leaks_that_a_text_search_finds(
     spark, sample_dir, sample_documents
 ):
