@@ -14,13 +14,14 @@ from pedalpost.operators.graph.edges import both_ways
 from pedalpost.operators.joins import lookup
 from pedalpost.operators.neighbours import closest_by_cosine
 from pedalpost.operators.ordered import number_rows
+from pedalpost.operators.pairs import member_pairs
 from pedalpost.operators.ranking import top_per_group
 from pedalpost.workspace import materialize
 
 DIMENSIONS = 256
 
-# A tag's companions stand at most so many places from it in a tag list. Lists are seldom longer.
-CONTEXT = 8
+# A list of up to so many tags is paired up where it is; a longer one in tiles across the cluster.
+_SHORT_LIST = 64
 
 
 def similar_tags(posts: DataFrame, count: int = 5) -> DataFrame:
@@ -41,13 +42,13 @@ def similar_tags(posts: DataFrame, count: int = 5) -> DataFrame:
 def tag_vectors(posts: DataFrame) -> DataFrame:
     """Return every tag's ``uses`` and its unit ``vector``, which is null if it has no company.
 
-    Each distinct tag list of a post is a context of its own, so the work is linear in the input.
+    Each distinct tag list of a post is a context of its own, in which every two tags are company.
     """
     listed = F.array_distinct(tag_array(F.col("tags"))).alias("listed")
-    lists = materialize(posts.dropna(subset="tags").select("post_id", listed).distinct())
-    uses = lists.select("listed", F.posexplode("listed").alias("place", "tag"))
-    following = F.explode(F.slice("listed", F.col("place") + 2, CONTEXT))
-    pairs = both_ways(uses.select("tag", following).toDF("src", "dst"))
+    lists = posts.dropna(subset="tags").select("post_id", listed).distinct()
+    lists = materialize(lists.select(F.monotonically_increasing_id().alias("list_id"), "listed"))
+    uses = lists.select(F.explode("listed").alias("tag"))
+    pairs = both_ways(_companions(lists))
     links = materialize(pairs.groupBy("src", "dst").agg(F.count("*").alias("together")))
     all_links = links.agg(F.sum("together")).first()[0]
     degrees = links.groupBy("src").sum("together")
@@ -77,6 +78,16 @@ def tag_vectors(posts: DataFrame) -> DataFrame:
     return uses.groupBy("tag").agg(F.count("*").alias("uses")).join(vectors, "tag", "left")
 
 
+def _companions(lists: DataFrame) -> DataFrame:
+    """Return ``src, dst`` once for every two tags of each list."""
+    is_short = F.size("listed") <= _SHORT_LIST
+    placed = lists.where(is_short).select("listed", F.posexplode("listed").alias("place", "tag"))
+    following = F.explode(F.slice("listed", F.col("place") + 2, F.size("listed")))
+    members = lists.where(~is_short).select("list_id", F.explode("listed").alias("tag"))
+    tiled = member_pairs(members, "list_id", "tag").where(F.col("a") != F.col("b"))
+    return placed.select("tag", following).union(tiled.select("a", "b")).toDF("src", "dst")
+
+
 def _spellings(tags: DataFrame) -> DataFrame:
     """Give each variant its most used spelling, and that one all its variants by their uses."""
     folded = tags.withColumn("folded", folded_spelling(F.col("tag")))

@@ -1,5 +1,6 @@
 """The models return the right rows, and beat a naive guess on data that they have not seen."""
 
+import itertools
 import math
 from collections import Counter
 from datetime import datetime, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pedalpost.models.customers import score_customers
 from pedalpost.models.demand_forecast import forecast_held_out_demand
 from pedalpost.models.ride_time import predict_held_out_durations
-from pedalpost.models.tag_vectors import similar_tags, tag_vectors
+from pedalpost.models.tag_vectors import DIMENSIONS, similar_tags, tag_vectors
 from pedalpost.models.usage_profiles import cluster_terminals
 from pedalpost.operators.neighbours import closest_by_cosine
 from pedalpost.queries import models
@@ -156,6 +157,25 @@ def test_tags_with_the_same_company_substitute_for_each_other(spark):
     assert all(tag not in (other, "hermit") for tag, _, _, other, _ in found)
 
 
+def test_every_two_tags_of_a_list_are_company_however_far_apart(spark):
+    spans = [(0, 2), (1, 10), (5, 30), (20, 64), (50, 65), (100, 300), (100, 70), (395, 12)]
+    lists = [[f"t{number}" for number in range(first, first + size)] for first, size in spans]
+    together = Counter(pair for tags in lists for pair in itertools.permutations(tags, 2))
+    degrees, total = Counter(tag for tag, _ in together.elements()), together.total()
+
+    rows = [(place // 2, f"<{'><'.join(tags)}>") for place, tags in enumerate(lists)]
+    vectors = tag_vectors(frame(spark, "post_id int, tags string", rows))
+    found = vectors.select("tag", "vector", F.hash("tag"), F.xxhash64("tag")).collect()
+    cells = {tag: (cell % DIMENSIONS, -1 if sign < 0 else 1) for tag, _, cell, sign in found}
+    expected = {tag: np.zeros(DIMENSIONS) for tag in degrees}
+    for (tag, companion), count in together.items():
+        information = max(math.log(count * total / degrees[tag] / degrees[companion]), 0)
+        dimension, sign = cells[companion]
+        expected[tag][dimension] += sign * information * math.log1p(count)
+    for tag, vector, *_ in found:
+        np.testing.assert_allclose(vector, expected[tag] / np.linalg.norm(expected[tag]), atol=1e-6)
+
+
 def test_substitutes_have_the_recall_of_a_search_over_all_tags(spark, sample_dir):
     tags = materialize(tag_vectors(load_table(spark, sample_dir, "posts")).dropna())
     table = tags.toArrow().to_pandas().set_index("tag")
