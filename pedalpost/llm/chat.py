@@ -10,6 +10,7 @@ final rendering instead, so the mask still covers what is really there.
 """
 
 import os
+import sys
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -52,19 +53,24 @@ def format_conversations(
     template: Template = render_turns,
     trained_roles: Collection[str] = ("assistant",),
     segment_turns: int = 64,
+    is_local: bool = False,
 ) -> DataFrame:
     """Render rows ``conv_id, turn, role, text`` into ``text`` with ``turns`` and ``loss_spans``.
 
     ``loss_spans`` lists ``[start, end]`` of the texts of ``trained_roles``. A conversation is one
-    row, marked ``is_whole``, unless it has more than ``segment_turns`` turns. Then different tasks
-    render each ``segment``. Put together, they equal one rendering of the whole unless the
-    template looks more than two turns back or ahead; for such a template, raise ``segment_turns``.
+    row, marked ``is_whole``, unless it has more than ``segment_turns`` turns and the template is
+    local. Then different tasks render each ``segment``, and together they equal the whole. The
+    default template is local; ``is_local`` declares that another one neither counts turns nor
+    looks more than two back or ahead.
 
     A null role or text is empty. Null turns come last, and ties are ordered by role and text.
     A repeated row is a turn each time. Rows without a conv_id form one conversation.
     """
     if segment_turns < _CONTEXT_TURNS:
         raise ValueError(f"a segment needs at least {_CONTEXT_TURNS} turns")
+    if not (is_local or template is render_turns):
+        # No amount of context is sure to be enough for an unknown template.
+        segment_turns = sys.maxsize
     schema = to_arrow_schema(DataType.fromDDL(_RESULT))
 
     def formatted(row: dict) -> dict:

@@ -105,8 +105,21 @@ def test_history_is_rewritten_across_the_edges_of_segments(cluster):
         for turn in range(20)
     ]
     turns = table(cluster, SCHEMA, [(7, turn, *message) for turn, message in enumerate(messages)])
-    segments = format_conversations(turns, forgetful, segment_turns=4).sort("segment").collect()
+    formatted = format_conversations(turns, forgetful, segment_turns=4, is_local=True)
+    segments = formatted.sort("segment").collect()
+    assert len(segments) == 5
     assert "".join(segment.text for segment in segments) == forgetful(messages)
     answers = [f"say {turn}" for turn in range(1, 19, 2)]
     assert sum(map(masked, segments), []) == [*answers, "[why] say 19"]
     assert segments[0].rewrites_history
+
+
+def test_a_template_that_looks_far_back_sees_all_of_a_long_conversation(spark):
+    def numbered(messages):
+        return "".join(f"{n}.{role}: {text};" for n, (role, text) in enumerate(messages))
+
+    messages = [Message(("user", "assistant")[turn % 2], f"say {turn}") for turn in range(70)]
+    turns = table(spark, SCHEMA, [(7, turn, *message) for turn, message in enumerate(messages)])
+    rows = format_conversations(turns, numbered).sort("segment").collect()
+    assert "".join(row.text for row in rows) == numbered(messages)
+    assert sum(map(masked, rows), []) == [text for _, text in messages[1::2]]
