@@ -4,9 +4,7 @@ import random
 from collections import defaultdict
 from collections.abc import Iterable
 
-# A block gets as many attempts as fit into this many links, up to a limit.
-_LINKS_PER_SEARCH = 200_000
-_MAX_ATTEMPTS = 24
+_ATTEMPTS = 24
 
 # The share of nodes that follow a random neighbour in the first sweeps of a further attempt.
 _SHAKES = (0.5, 0.3, 0.2, 0.1, 0.05)
@@ -26,9 +24,8 @@ def improve_block(
     Other blocks move at the same time. So that two nodes cannot just swap places, one that follows
     a node of another block goes only ``upward``, or only downward, in community number.
     """
-    links = sum(len(node["ties"]) for node in nodes)
     attempts = []
-    for attempt in range(min(max(_LINKS_PER_SEARCH // links, 1), _MAX_ATTEMPTS)):
+    for attempt in range(_ATTEMPTS):
         search = _Search(nodes, total_weight, upward, random.Random(f"{seed} {attempt}"))
         for shake in _SHAKES if attempt else ():
             search.sweep(shake)

@@ -8,6 +8,7 @@ import pytest
 
 from pedalpost.operators.graph.communities import communities
 from pedalpost.operators.graph.components import connected_components
+from pedalpost.operators.graph.local_moves import improve_block
 from pedalpost.operators.graph.pagerank import pagerank
 from pedalpost.operators.graph.paths import cheapest_paths
 from pedalpost.plans.cooccurrence import tag_communities
@@ -125,6 +126,23 @@ def test_faint_communities_are_found_and_are_connected(spark, edges, block_links
     assert brute_force.components(inner + [(node, node) for node in found]) == found
 
 
+def test_a_large_block_is_searched_as_thoroughly_as_a_small_one(monkeypatch):
+    def sweeps_for(links):
+        shakes = []
+
+        def sweep(_, shake):
+            shakes.append(shake)
+            return 0.0
+
+        monkeypatch.setattr("pedalpost.operators.graph.local_moves._Search.sweep", sweep)
+        ties = [{"community": 1, "volume": links, "crowd": None}] * links
+        improve_block([{"node": 0, "community": 0, "volume": links, "ties": ties}], links, True, 0)
+        return shakes
+
+    assert any(sweeps_for(250_000))
+    assert sweeps_for(250_000) == sweeps_for(10)
+
+
 def test_large_tag_sets_link_their_tags_without_being_paired_up(spark):
     rows = [(post, f"<{post}-{number:03d}>") for post in (1, 2, 3) for number in range(300)]
     rows += [(4, "<1-007><2-007>"), (5, "<3-000><extra>"), (6, "<alone>")]
