@@ -1,8 +1,9 @@
 """Communities of high modularity, by a parallel form of the Louvain method with refinement.
 
-Nodes are dealt into blocks of bounded size. Each task moves its own nodes until none wants to, and
-the blocks are dealt anew until modularity stops rising. The communities are then moved in the same
-way as the nodes of a smaller graph, single nodes are refined again, and so on while that pays.
+Nodes are dealt into blocks of bounded size, and each task moves its own nodes until none wants to.
+The communities are then moved in the same way as the nodes of a smaller graph, single nodes are
+dealt and refined anew, and so on while either pays. Taking turns matters: each block finds its own
+share of a community, and the smaller graph joins those shares at once rather than node by node.
 
 A *crowd* is a set of nodes that are all linked with each other. It is kept as a list of members,
 and its pull is worked out from counts per community, so its pairs are never built.
@@ -13,7 +14,7 @@ import math
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalpost.operators.graph.components import connected_components
@@ -48,16 +49,21 @@ def communities(
     if crowds is None:
         crowds = edges.select(F.lit(0).alias("crowd"), F.col("src").alias("node")).limit(0)
     names, graph = _numbered(edges, crowds)
-    grouping, quality = _settled(graph, _each_alone(graph), -math.inf, min_gain, block_links)
-    while True:
+    blocks = _blocks(graph, block_links)
+    grouping, quality = _each_alone(graph), -math.inf
+    for turn in itertools.count():
+        grouping, refined = _improved(graph, grouping, quality, blocks, turn)
+        is_settled, quality = blocks == 1 or refined < quality + min_gain, refined
         coarse = _collapsed(graph, grouping)
-        merged, gained = _settled(coarse, _each_alone(coarse), quality, min_gain, block_links)
-        if gained < quality + min_gain:
-            break
-        by_merged = lookup(grouping, merged.toDF("community", "merged"), ["community"])
-        grouping = advance(grouping, by_merged.select("node", F.col("merged").alias("community")))
+        coarse_blocks = _blocks(coarse, block_links)
+        merged, gained = _improved(coarse, _each_alone(coarse), quality, coarse_blocks, turn)
+        if gained >= quality + min_gain:
+            renamed = lookup(grouping, merged.toDF("community", "merged"), ["community"])
+            grouping = advance(grouping, renamed.select("node", F.col("merged").alias("community")))
+            is_settled, quality = False, gained
         release(merged, coarse.nodes, coarse.arcs, coarse.members)
-        grouping, quality = _settled(graph, grouping, gained, min_gain, block_links)
+        if is_settled:
+            break
 
     parts = names.join(connected_components(_inner_links(graph, grouping)), "node", "left")
     parts = parts.withColumn("component", F.coalesce("component", "node"))
@@ -94,36 +100,39 @@ def _each_alone(graph: _Graph) -> DataFrame:
     return graph.nodes.select("node", F.col("node").alias("community"))
 
 
-def _settled(
-    graph: _Graph, grouping: DataFrame, quality: float, min_gain: float, block_links: int
+def _blocks(graph: _Graph, block_links: int) -> int:
+    return math.ceil((graph.arcs.count() + graph.members.count()) / block_links) or 1
+
+
+def _improved(
+    graph: _Graph, grouping: DataFrame, quality: float, blocks: int, turn: int
 ) -> tuple[DataFrame, float]:
-    """Improve a grouping until a pass in each direction has gained next to nothing."""
-    blocks = math.ceil((graph.arcs.count() + graph.members.count()) / block_links) or 1
-    idle = 0
-    for number in itertools.count():
+    """Make a pass in each direction, and keep what raises the modularity."""
+    # A block without neighbours has nothing new to learn from another pass.
+    for number in (2 * turn, 2 * turn + 1)[:blocks]:
         moved = materialize(_moved(graph, grouping, blocks, number))
         reached = _modularity(graph, moved)
-        idle = idle + 1 if reached < quality + min_gain else 0
         if reached > quality:
             grouping, moved, quality = moved, grouping, reached
         release(moved)
-        # A block without neighbours has nothing new to learn from another pass.
-        if idle == 2 or blocks == 1:
-            return grouping, quality
+    return grouping, quality
 
 
 def _moved(graph: _Graph, grouping: DataFrame, blocks: int, number: int) -> DataFrame:
     total_weight = graph.total_weight
 
     def improve(block: pa.Table) -> pa.Table:
-        chosen = improve_block(block.to_pylist(), total_weight, number % 2 == 0, number)
+        nodes = block.to_struct_array().combine_chunks()
+        chosen = improve_block(nodes, total_weight, number % 2 == 0, number)
         return pa.table({"node": list(chosen), "chosen": list(chosen.values())})
 
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node, F.lit(number)), F.lit(blocks)).cast("int")
+
     placed = graph.nodes.join(grouping, "node")
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
-    block = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(blocks)).cast("int")
-    placed = lookup(placed, volumes, ["community"]).withColumn("block", block)
-    ties = _arc_ties(graph, placed).unionByName(
+    placed = lookup(placed, volumes, ["community"]).withColumn("block", block_of("node"))
+    ties = _arc_ties(graph, placed, block_of("src")).unionByName(
         _crowd_ties(graph, placed), allowMissingColumns=True
     )
     listed = F.sort_array(F.collect_list(F.struct(*ties.drop("node").columns)))
@@ -138,12 +147,11 @@ def _moved(graph: _Graph, grouping: DataFrame, blocks: int, number: int) -> Data
     )
 
 
-def _arc_ties(graph: _Graph, placed: DataFrame) -> DataFrame:
+def _arc_ties(graph: _Graph, placed: DataFrame, own_block: Column) -> DataFrame:
     """Arcs that leave a block are added up per community, which keeps a hub's list short."""
     far = placed.select("node", "community", "volume", "block")
     arcs = lookup(graph.arcs, far.withColumnRenamed("node", "dst"), ["dst"])
-    arcs = lookup(arcs, placed.select("node", "block").toDF("src", "own_block"), ["src"])
-    neighbour = F.when(F.col("block") == F.col("own_block"), F.col("dst")).alias("neighbour")
+    neighbour = F.when(F.col("block") == own_block, F.col("dst")).alias("neighbour")
     by_target = arcs.groupBy(F.col("src").alias("node"), neighbour, "community", "volume")
     return by_target.agg(F.sum("weight").alias("weight"))
 

@@ -1,8 +1,7 @@
 """Moving the nodes of one block between communities while all other nodes stand still."""
 
-import random
-from collections import defaultdict
-from collections.abc import Iterable
+import numpy as np
+import pyarrow as pa
 
 _ATTEMPTS = 24
 
@@ -10,9 +9,22 @@ _ATTEMPTS = 24
 _SHAKES = (0.5, 0.3, 0.2, 0.1, 0.05)
 _NOISE = 1e-9
 
+# A sweep deals the nodes into so many turns; those of one turn choose at the same time.
+_TURNS = 8
+
+_TIE = pa.struct(
+    dict.fromkeys(["neighbour", "community", "crowd"], pa.int64())
+    | dict.fromkeys(["volume", "weight", "here", "there"], pa.float64())
+)
+_NODE = pa.struct(
+    dict.fromkeys(["node", "community"], pa.int64())
+    | dict.fromkeys(["degree", "volume"], pa.float64())
+    | {"ties": pa.list_(_TIE)}
+)
+
 
 def improve_block(
-    nodes: list[dict], total_weight: float, upward: bool, seed: int
+    nodes: pa.StructArray | list[dict], total_weight: float, upward: bool, seed: int
 ) -> dict[int, int]:
     """Return the community of each node after the best of several randomised local searches.
 
@@ -24,67 +36,166 @@ def improve_block(
     Other blocks move at the same time. So that two nodes cannot just swap places, one that follows
     a node of another block goes only ``upward``, or only downward, in community number.
     """
-    attempts = []
-    for attempt in range(_ATTEMPTS):
-        search = _Search(nodes, total_weight, upward, random.Random(f"{seed} {attempt}"))
+    block = _Block(pa.array(nodes, _NODE).sort(by="node"), total_weight, upward)
+
+    def searched(attempt: int) -> _Search:
+        search = _Search(block, np.random.default_rng([seed, attempt]))
         for shake in _SHAKES if attempt else ():
             search.sweep(shake)
         while search.sweep(0) > _NOISE:
             pass
-        attempts.append((search.gain, -attempt, search.community))
-    return max(attempts)[-1]
+        return search
+
+    best = max(map(searched, range(_ATTEMPTS)), key=lambda search: search.worth)
+    return dict(zip(block.nodes.tolist(), block.communities[best.community].tolist()))
+
+
+class _Block:
+    """A block as arrays, in which nodes, communities and crowds are numbered from 0.
+
+    A tie's ``end`` is a node or, counting on after the nodes, a community. Each node gets a tie of
+    no weight to itself, so that staying is always among its options.
+    """
+
+    def __init__(self, nodes: pa.StructArray, total_weight: float, upward: bool):
+        ties, count = nodes.field("ties").flatten(), len(nodes)
+        owner = nodes.field("ties").value_parent_indices().to_numpy()
+        self.total_weight, self.upward = total_weight, upward
+        self.nodes, self.degree = _field("node", nodes), _field("degree", nodes)
+        self.communities, firsts, numbers, _ = np.unique_all(_field("community", nodes, ties))
+        self.volume = _field("volume", nodes, ties)[firsts]
+        self.home, target, weight = numbers[:count], numbers[count:], _field("weight", ties)
+
+        inner, crowded = (np.array(ties.field(name).is_valid()) for name in ("neighbour", "crowd"))
+        end = np.where(inner, self.nodes.searchsorted(_field("neighbour", ties)), count + target)
+        offsets = owner.searchsorted(np.arange(count + 1))
+        self.offsets = offsets + np.arange(count + 1)
+        self.end = np.insert(end, offsets[:-1], np.arange(count))
+        self.weight = np.insert(weight * ~crowded, offsets[:-1], 0)
+        self.either_way = np.insert(inner | crowded, offsets[:-1], True)
+
+        # A cell stands for the members of one crowd in one community.
+        self.crowd_offsets = owner[crowded].searchsorted(np.arange(count + 1))
+        self.members = weight[crowded]
+        self.first_cell = np.unique_inverse(_field("crowd", ties)[crowded])[1] * len(self.volume)
+        cells = self.first_cell + np.stack([self.home[owner[crowded]], target[crowded]])
+        sizes = np.concatenate([_field(name, ties)[crowded] for name in ("here", "there")])
+        self.cells, firsts = np.unique(cells, return_index=True)
+        self.sizes = sizes[firsts]
 
 
 class _Search:
-    def __init__(self, nodes: list[dict], total_weight: float, upward: bool, dice: random.Random):
-        self._nodes, self._dice = sorted(nodes, key=lambda node: node["node"]), dice
-        self._total_weight, self._upward = total_weight, upward
-        self.community = {node["node"]: node["community"] for node in nodes}
-        self.gain = 0.0
-        self._volume, self._crowd_sizes = {}, defaultdict(int)
-        for node in nodes:
-            self._volume[node["community"]] = node["volume"]
-            for tie in node["ties"]:
-                self._volume[tie["community"]] = tie["volume"]
-                if tie["crowd"] is not None:
-                    self._crowd_sizes[tie["crowd"], tie["community"]] = tie["there"]
-                    self._crowd_sizes[tie["crowd"], node["community"]] = tie["here"]
+    """One attempt. Its ``worth`` is the modularity that it has gained, in units of weight."""
+
+    def __init__(self, block: _Block, dice: np.random.Generator):
+        self._block, self._dice, self._turns = block, dice, _TURNS
+        self._at_end = np.concatenate([block.home, np.arange(len(block.volume))])
+        self.community, self.worth = self._at_end[: len(block.home)], 0.0
+        self._volume = block.volume.copy()
+        self._cells, self._sizes = block.cells, block.sizes
+        # The least by which staying beats any move. A node that has a lead need not be asked.
+        self._lead = np.full(len(block.home), -np.inf)
 
     def sweep(self, shake: float) -> float:
-        """Offer every node a move, and return the gain in modularity, in units of weight."""
-        before = self.gain
-        self._dice.shuffle(self._nodes)
-        for node in self._nodes:
-            home = self.community[node["node"]]
-            crowds = [tie for tie in node["ties"] if tie["crowd"] is not None]
-            self._count(node, crowds, home, -1)
-            benefits = self._benefits(node, crowds, home)
-            if self._dice.random() < shake:
-                chosen = self._dice.choice(list(benefits))
-            else:
-                chosen = max(benefits, key=benefits.get)
-            self._count(node, crowds, chosen, 1)
-            self.community[node["node"]] = chosen
-            self.gain += benefits[chosen] - benefits[home]
-        return self.gain - before
-
-    def _count(self, node: dict, crowds: Iterable[dict], community: int, sign: int) -> None:
-        self._volume[community] += sign * node["degree"]
-        for tie in crowds:
-            self._crowd_sizes[tie["crowd"], community] += sign * tie["weight"]
-
-    def _benefits(self, node: dict, crowds: Iterable[dict], home: int) -> dict[int, float]:
-        """Return what joining each community that is open to the node would be worth."""
-        pulls, open_to = defaultdict(int), {home}
-        for tie in node["ties"]:
-            target = self.community.get(tie["neighbour"], tie["community"])
-            if tie["crowd"] is None:
-                pulls[target] += tie["weight"]
-            if tie["neighbour"] is not None or (target > home) == self._upward:
-                open_to.add(target)
-        open_to.update(tie["community"] for tie in crowds)
-        for tie in crowds:
-            for target in open_to:
-                pulls[target] += tie["weight"] * self._crowd_sizes[tie["crowd"], target]
-        share = node["degree"] / self._total_weight
-        return {target: pulls[target] - share * self._volume[target] for target in open_to}
+        """Offer a move to every node that could want one, and return the gain in ``worth``."""
+        before, shaken = self.worth, self._dice.random(len(self.community)) < shake
+        in_crowd = np.diff(self._block.crowd_offsets) > 0
+        due = self._dice.permutation(np.flatnonzero(shaken | in_crowd | (self._lead < 0)))
+        homes, volumes, sizes = self.community.copy(), self._volume.copy(), self._sizes
+        for turn in range(min(self._turns, len(due))):
+            nodes = due[turn :: self._turns]
+            self._move(nodes, self._choices(nodes, shaken[nodes]))
+        moved = np.flatnonzero(self.community != homes)
+        if len(moved):
+            self._account(moved, homes, volumes, sizes)
+            if not shake and self.worth - before <= _NOISE and self._turns < len(due):
+                # Moves of one turn have spoilt each other, which smaller turns put an end to.
+                self._turns *= 2
+                return self.sweep(0)
+        return self.worth - before
+
+    def _choices(self, nodes: np.ndarray, shaken: np.ndarray) -> np.ndarray:
+        """Return each node's best community, or any that is open to it if it is ``shaken``."""
+        owner, target, benefit = self._benefits(nodes)
+        home, offsets = self.community[nodes], owner.searchsorted(np.arange(len(nodes) + 1))
+        at_home = target == home[owner]
+        staying, moving = benefit[at_home], np.where(at_home, -np.inf, benefit)
+        most = np.maximum.reduceat(moving, offsets[:-1])
+        best = np.flatnonzero(moving == most[owner])
+        best = target[best[best.searchsorted(offsets[:-1])]]
+        drawn = offsets[:-1] + (self._dice.random(len(nodes)) * np.diff(offsets)).astype(int)
+        self._lead[nodes] = np.where(shaken, -np.inf, staying - np.maximum(most, 0))
+        return np.where(shaken, target[drawn], np.where(most > staying + _NOISE, best, home))
+
+    def _benefits(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List the options: a place in ``nodes``, an open community, and what joining is worth."""
+        block, home = self._block, self.community[nodes]
+        owner, ties = _spans(block.offsets, nodes)
+        target = self._at_end[block.end[ties]]
+        order, starts = _groups(owner * len(self._volume) + target)
+        ties, owner, target = ties[order], owner[starts], target[order[starts]]
+        is_open = np.logical_or.reduceat(block.either_way[ties], starts)
+        is_open = np.flatnonzero(is_open | ((target > home[owner]) == block.upward))
+        owner, target = owner[is_open], target[is_open]
+        pull = np.add.reduceat(block.weight[ties], starts)[is_open]
+        at_home, degree = target == home[owner], block.degree[nodes][owner]
+        if len(self._cells):
+            option, ties = _spans(block.crowd_offsets, nodes[owner])
+            cells, own = block.first_cell[ties] + target[option], block.members[ties]
+            found = self._cells.searchsorted(cells) % len(self._cells)
+            others = self._sizes[found] * (self._cells[found] == cells) - own * at_home[option]
+            pull += np.bincount(option, own * others, len(pull))
+        chance = degree / block.total_weight * (self._volume[target] - degree * at_home)
+        return owner, target, pull - chance
+
+    def _move(self, nodes: np.ndarray, chosen: np.ndarray) -> None:
+        block, leaving = self._block, chosen != self.community[nodes]
+        nodes, chosen = nodes[leaving], chosen[leaving]
+        home, self.community[nodes] = self.community[nodes], chosen
+        np.subtract.at(self._volume, home, block.degree[nodes])
+        np.add.at(self._volume, chosen, block.degree[nodes])
+        if len(self._cells) and len(nodes):
+            owner, ties = _spans(block.crowd_offsets, nodes)
+            first, own = block.first_cell[ties], block.members[ties]
+            cells = np.concatenate([self._cells, first + home[owner], first + chosen[owner]])
+            order, starts = _groups(cells)
+            sizes = np.add.reduceat(np.concatenate([self._sizes, -own, own])[order], starts)
+            self._cells, self._sizes = cells[order[starts]][sizes > 0], sizes[sizes > 0]
+
+    def _account(
+        self, moved: np.ndarray, homes: np.ndarray, volumes: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        """Given the state before a sweep, add its gain and take what it can have cost off leads."""
+        block, count = self._block, len(homes)
+        owner, ties = _spans(block.offsets, moved)
+        node, end, weight = moved[owner], block.end[ties], block.weight[ties]
+        was, now = np.concatenate([homes, self._at_end[count:]])[end], self._at_end[end]
+        # A tie between two nodes that have both moved is met from either side.
+        once = np.where(was == now, weight, weight / 2)
+        self.worth += once[now == self.community[node]].sum() - once[was == homes[node]].sum()
+        self.worth += ((self._sizes**2).sum() - (sizes**2).sum()) / 2
+        squares = (self._volume - volumes) * (self._volume + volumes)
+        self.worth -= squares.sum() / (2 * block.total_weight)
+
+        flows = (np.bincount(side[moved], block.degree[moved]) for side in (homes, self.community))
+        self._lead -= block.degree / block.total_weight * sum(flow.max() for flow in flows)
+        self._lead -= 2 * np.bincount(end, weight, count)[:count]
+
+
+def _field(name: str, *records: pa.StructArray) -> np.ndarray:
+    return np.concatenate([each.field(name).fill_null(0).to_numpy() for each in records])
+
+
+def _spans(offsets: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List the items of some nodes: the node's place in ``nodes``, and the item's number."""
+    ends = offsets[nodes + 1]
+    sizes = ends - offsets[nodes]
+    owner = np.arange(len(nodes)).repeat(sizes)
+    return owner, np.arange(len(owner)) + (ends - sizes.cumsum())[owner]
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the order that sorts ``keys``, and where in it each run of equal keys starts."""
+    order = keys.argsort()
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -143,6 +144,29 @@ def test_a_large_block_is_searched_as_thoroughly_as_a_small_one(monkeypatch):
     assert sweeps_for(250_000) == sweeps_for(10)
 
 
+def test_a_large_block_is_searched_in_seconds():
+    dice, weights = random.Random(1), Counter()
+    for _ in range(60_000):
+        a = dice.randrange(3000)
+        b = dice.randrange(a % 10, 3000, 10) if dice.random() < 0.7 else dice.randrange(3000)
+        weights[min(a, b), max(a, b)] += a != b
+    edges = [(a, b, weight) for (a, b), weight in weights.items() if weight]
+    arcs = edges + [(b, a, weight) for a, b, weight in edges]
+    degrees = Counter()
+    for a, _, weight in arcs:
+        degrees[a] += weight
+    nodes = {n: dict(node=n, community=n, degree=d, volume=d, ties=[]) for n, d in degrees.items()}
+    for a, b, weight in arcs:
+        tie = dict(neighbour=b, community=b, volume=degrees[b], weight=weight, crowd=None)
+        nodes[a]["ties"].append(tie)
+
+    began = time.thread_time()
+    found = improve_block(list(nodes.values()), degrees.total(), True, 0)
+    assert time.thread_time() - began < 15
+    planted = brute_force.modularity(edges, {node: node % 10 for node in nodes})
+    assert brute_force.modularity(edges, found) >= planted - 1e-9
+
+
 def test_large_tag_sets_link_their_tags_without_being_paired_up(spark):
     rows = [(post, f"<{post}-{number:03d}>") for post in (1, 2, 3) for number in range(300)]
     rows += [(4, "<1-007><2-007>"), (5, "<3-000><extra>"), (6, "<alone>")]
