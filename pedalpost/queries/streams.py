@@ -131,5 +131,6 @@ WHERE a.trip_id <> b.trip_id
 def stream_bike_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken out again within 15 minutes of their return, matched as trips arrive."""
     path = scratch_path(spark, "turnarounds")
-    replay_table(spark, data_dir, "trips", partial(turnarounds.append_turnarounds, path=path))
+    job = partial(turnarounds.append_turnarounds, path=path)
+    replay_table(spark, data_dir, "trips", job, stateful=False)
     return turnarounds.read_turnarounds(spark, path)

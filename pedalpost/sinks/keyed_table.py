@@ -66,6 +66,14 @@ class KeyedTable:
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return changes.where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
 
+    def read_appended(self, partitions: Collection[int]) -> DataFrame:
+        """Return partitions as stored, with repeats, for a table whose rows never change or go.
+
+        Unlike ``read`` this compares no keys, and so needs no shuffle.
+        """
+        live = [(part, commit) for part, own in self._live(partitions).items() for commit in own]
+        return self._open(live).drop("_commit", "_deleted")
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """Return the partitions in which the keys of ``rows`` are stored."""
         return [part for (part,) in rows.select(self._partition_number()).distinct().collect()]

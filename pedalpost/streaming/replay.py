@@ -22,14 +22,21 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, job: StreamingJob, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    job: StreamingJob,
+    deliveries: int = 3,
+    stateful: bool = True,
 ) -> None:
-    """Run ``job`` over every row of a stored table."""
+    """Run ``job`` over every row of a stored table; it is ``stateful`` if it has state stores."""
     rows, waiting = load_table(spark, data_dir, name), scratch_path(spark, name)
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+    # A task sorts its rows by delivery only once it has this many files open.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+        rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
     for inbox in _deliver(spark, waiting, deliveries):
-        _run(spark, job(stream_table(spark, inbox, name)))
+        _run(spark, job(stream_table(spark, inbox, name)), stateful)
 
 
 def replay_files(
@@ -46,9 +53,9 @@ def replay_files(
         _run(spark, job(stream_lines(spark, inbox)))
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, stateful: bool = True) -> None:
     # A stream saves one state store per shuffle partition in every batch, however empty.
-    with settings(spark, {SHUFFLE_PARTITIONS: useful_partitions(spark)}):
+    with settings(spark, {SHUFFLE_PARTITIONS: useful_partitions(spark)} if stateful else {}):
         catch_up(writer)
 
 

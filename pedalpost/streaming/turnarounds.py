@@ -5,7 +5,7 @@ every trip in its state store for ever. This job instead keeps a Parquet history
 undockings, and reads only the weeks of it that a batch's times can reach.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,11 +26,10 @@ def append_turnarounds(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         history, table = history_table(batch.sparkSession, path), _table(batch.sparkSession, path)
-        new = batch.distinct()
-        history.merge(new.withColumn("week", F.expr(week_of("time"))), batch_id=batch_id)
         weeks = batch.select(each_week("time", "time", within_seconds).alias("week"))
-        known = history.read(history.partitions_of(weeks))
-        matches = materialize(_matches(new, known, within_seconds).distinct())
+        earlier = history.read_appended(history.partitions_of(weeks)).drop("week")
+        history.merge(batch.withColumn("week", F.expr(week_of("time"))), batch_id=batch_id)
+        matches = materialize(_matches(batch, earlier, within_seconds).distinct())
         written = table.read(table.partitions_of(matches))
         table.merge(matches.join(written, matches.columns, "left_anti"), batch_id=batch_id)
         release(matches)
@@ -44,7 +43,7 @@ def read_turnarounds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The dockings and undockings that ``append_turnarounds`` has seen, by week."""
+    """The dockings and undockings that ``append_turnarounds`` has seen, by week, with repeats."""
     schema = f"{_PLACE_SCHEMA}, trip_id bigint, time timestamp_ntz, is_start boolean, week bigint"
     keys = ["bike_id", "terminal", "trip_id", "time", "is_start", "week"]
     return KeyedTable(spark, f"{path}/history", schema, keys, partition="week")
@@ -57,33 +56,30 @@ def _table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, keys, partition=id_range("returning_trip"))
 
 
-def _matches(new: DataFrame, known: DataFrame, within_seconds: int) -> DataFrame:
-    """Let new returns look ahead for departures, and new departures look back for returns.
+def _matches(new: DataFrame, earlier: DataFrame, within_seconds: int) -> DataFrame:
+    """Let returns look ahead for departures, and keep the matches of which a side is new.
 
-    The join key includes a time slot, so nothing meets a bike's whole history at a terminal.
+    The join key includes a time slot, so nothing meets a bike's whole history at a terminal. One
+    shuffle by that key serves both to drop repeated rows and to join.
     """
-    time, is_start = F.col("time"), F.col("is_start")
-    wait = F.make_dt_interval(secs=F.lit(within_seconds))
-    earliest = F.when(is_start, time - wait).otherwise(time)
-    slot_seconds = within_seconds * _WAITS_PER_SLOT
-    slots = F.sequence(time_slot(earliest, slot_seconds), time_slot(earliest + wait, slot_seconds))
-    partners = known.select(
-        "bike_id",
-        "terminal",
-        time_slot(time, slot_seconds).alias("slot"),
-        (~is_start).alias("is_start"),
-        F.col("trip_id").alias("partner_id"),
-        time.alias("partner_time"),
+    ends = new.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
     )
-    own, partner = F.col("trip_id"), F.col("partner_id")
+    key = ["bike_id", "terminal", "slot"]
+
+    def side(is_start: bool, slot: Column, *names: str) -> DataFrame:
+        slotted = ends.where(F.col("is_start") == is_start).withColumn("slot", slot)
+        copies = slotted.repartition(*key).groupBy(*key, "trip_id", "time")
+        return copies.agg(F.max("is_new")).toDF(*key, *names)
+
+    time, wait = F.col("time"), F.make_dt_interval(secs=F.lit(within_seconds))
+    first, last = (time_slot(end, within_seconds * _WAITS_PER_SLOT) for end in (time, time + wait))
+    in_reach = F.explode(F.sequence(first, last))
+    returns = side(False, in_reach, "returning_trip", "returned", "new_return")
+    departures = side(True, first, "departing_trip", "departed", "new_departure")
     return (
-        new.withColumn("slot", F.explode(slots))
-        .join(partners, ["bike_id", "terminal", "slot", "is_start"])
-        .where((own != partner) & F.col("partner_time").between(earliest, earliest + wait))
-        .select(
-            "bike_id",
-            "terminal",
-            F.when(is_start, partner).otherwise(own).alias("returning_trip"),
-            F.when(is_start, own).otherwise(partner).alias("departing_trip"),
-        )
+        returns.join(departures, key)
+        .where("(new_return OR new_departure) AND returning_trip != departing_trip")
+        .where(F.col("departed").between(F.col("returned"), F.col("returned") + wait))
+        .select("bike_id", "terminal", "returning_trip", "departing_trip")
     )

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+from collections.abc import Callable
 from pathlib import Path
 from xml.sax.saxutils import quoteattr
 
@@ -83,6 +84,18 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return how many rows its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with one view per table of a data folder."""
     connection = duckdb.connect()

@@ -14,7 +14,7 @@ from pedalpost.sources.lines import stream_lines
 from pedalpost.sources.tables import table_schema
 from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
-from tests.support import frame, post_line, rows_of, trip_line, write_files
+from tests.support import frame, post_line, rows_of, shuffled_rows, trip_line, write_files
 
 WEEK = 7 * 24 * 60
 
@@ -107,6 +107,27 @@ def test_a_turnaround_is_appended_once_whichever_side_comes_first(spark, target,
     assert rows_of(turnarounds.read_turnarounds(spark, target)) == [(7, 1, 1, 2), (7, 1, 1, 5)]
 
 
+def test_a_batch_shuffles_the_history_of_its_own_weeks_only_and_only_once(spark, target, deliver):
+    def run(*trips):
+        writer = turnarounds.append_turnarounds(deliver(*trips), target)
+        return shuffled_rows(spark, lambda: catch_up(writer))
+
+    run(*(trip(n, 0, 5, terminal=n) for n in range(250)))
+    run(*(trip(n, n // 500 * WEEK, n // 500 * WEEK + 5, terminal=n) for n in range(250, 1000)))
+    ends_in_the_week = 2 * 500
+    assert run(trip(1000, 10, 20, terminal=3)) < 1.1 * ends_in_the_week
+    assert rows_of(turnarounds.read_turnarounds(spark, target)) == [(7, 3, 3, 1000)]
+
+
+def test_repeated_trips_match_once_after_a_stop_between_history_and_matches(
+    spark, target, deliver, crash_after_writing
+):
+    catch_up(turnarounds.append_turnarounds(deliver(*[trip(1, 0, 55)] * 50), target))
+    crash_after_writing(turnarounds.append_turnarounds(deliver(*[trip(2, 70, 80)] * 50), target))
+    catch_up(turnarounds.append_turnarounds(deliver(trip(1, 0, 55)), target))
+    assert rows_of(turnarounds.read_turnarounds(spark, target)) == [(7, 1, 1, 2)]
+
+
 def test_the_last_file_by_name_wins_even_if_it_comes_first(
     spark, tmp_path, target, crash_after_writing
 ):
