@@ -4,23 +4,32 @@ The model is naive Bayes. Its counts stay in a table with one row per tag and la
 seen together, because the number of tags has no bound.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.functions.posts import post_year, tag_array
 from pedalpost.operators.joins import lookup
 from pedalpost.operators.ranking import top_per_group
+from pedalpost.session import useful_partitions
 from pedalpost.workspace import materialize
 
 # A tag's languages start out as this many posts' worth of the overall mix.
 _PRIOR_POSTS = 5.0
 
+# A vote is what one tag of one post says for one language.
+_VOTES_PER_TASK = 500_000
+
 
-def predict_languages(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def predict_languages(
+    posts: DataFrame, vocabulary: DataFrame, broadcast_rows: int = 200_000
+) -> DataFrame:
     """Return ``post_id, language, predicted`` for unlabelled posts and those of the last year.
 
     A post takes part if it has some other tag and at most one language, which is its label. The
-    model learns from the labelled posts of the earlier years.
+    model learns from the labelled posts of the earlier years. At most ``broadcast_rows`` of its
+    rows are sent to every executor and the rest are joined by tag, which gives the same result.
     """
     clues = materialize(_clues(posts, vocabulary))
     last_year = clues.agg(F.max("year")).first()[0]
@@ -30,7 +39,7 @@ def predict_languages(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     unknown = clues.where(~is_training)
     scores = (
-        unknown.join(evidence, "tag", "left")
+        _votes(unknown, evidence, broadcast_rows)
         .groupBy("post_id", "language", "predicted")
         .agg((F.log(F.max("prior")) + F.sum("weight")).alias("score"))
     )
@@ -39,6 +48,37 @@ def predict_languages(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return best.select("post_id", "language", predicted.alias("predicted"))
 
 
+def _votes(clues: DataFrame, evidence: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Left join clues to the evidence of their tags, and partition the result by post.
+
+    A common tag has been seen with nearly every language. Its clues are therefore multiplied only
+    after the shuffle, in the task that adds them up.
+    """
+    widths = evidence.groupBy("tag").agg(F.count("*").alias("width"))
+    uses = clues.groupBy("tag").count().join(widths, "tag", "left").fillna(1, "width")
+    loads = materialize(uses.withColumn("votes", F.col("count") * F.col("width")))
+    tasks = math.ceil((loads.agg(F.sum("votes")).first()[0] or 0) / _VOTES_PER_TASK)
+    order = [F.desc("count"), "tag"]
+    common = materialize(
+        loads.where(F.col("width") > 1)
+        .orderBy(*order)
+        .limit(broadcast_rows)
+        .withColumn("total", F.sum("width").over(Window.orderBy(*order)))
+        .where(F.col("total") <= broadcast_rows)
+        .select("tag")
+    )
+    packed = evidence.select("tag", F.struct("predicted", "prior", "weight"))
+    rare_votes = packed.join(common, "tag", "left_anti").toDF("tag", "rare")
+    common_votes = packed.join(common, "tag", "left_semi").toDF("tag", "common")
+    return (
+        lookup(clues, rare_votes, ["tag"], "left")
+        .repartition(max(tasks, useful_partitions(clues.sparkSession)), "post_id")
+        .join(F.broadcast(common_votes), "tag", "left")
+        .withColumn("vote", F.coalesce("rare", "common"))
+        .select("post_id", "language", "vote.*")
+    )
+
+
 def _clues(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row ``post_id, tag, year, language`` per other tag of a post that takes part."""
     mentions = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalpost.models.customers import score_customers
 from pedalpost.models.demand_forecast import forecast_held_out_demand
+from pedalpost.models.post_language import predict_languages
 from pedalpost.models.ride_time import predict_held_out_durations
 from pedalpost.models.tag_vectors import DIMENSIONS, similar_tags, tag_vectors
 from pedalpost.models.usage_profiles import cluster_terminals
@@ -20,8 +21,9 @@ from pedalpost.queries import models
 from pedalpost.queries.shared_sql import LANDMARKS_SQL, TAG_SQL, VOCABULARY_SQL, YEAR_SQL
 from pedalpost.sources.tables import load_table, load_tables
 from pedalpost.workspace import materialize
-from tests.support import fetch, frame, in_order, rows_of
+from tests.support import fetch, frame, in_order, rows_of, shuffled_rows
 
+POSTS = "post_id bigint, creation_date string, tags string"
 STARTS = "start_terminal int, start_date timestamp_ntz"
 HELD_OUT = "start_date::DATE > max(start_date::DATE) OVER () - 28"
 
@@ -141,6 +143,28 @@ def test_post_languages(spark, data_dir, sample_dir):
         assert (predicted == actual).mean() > (actual == seen.most_common(1)[0][0]).mean() + 0.3
 
 
+def test_a_common_tag_does_not_multiply_the_posts_that_are_shuffled(spark):
+    names = [f"language{number:03d}" for number in range(100)]
+    rows = [(-n, "2010", f"<{name}><common>") for n, name in enumerate([*names, names[7]], 1)]
+    rows += [(n, "2011", "<common>") for n in range(1000)]
+    posts, vocabulary = frame(spark, POSTS, rows), frame(spark, "language string", zip(names))
+    found = []
+    sent = shuffled_rows(spark, lambda: found.extend(rows_of(predict_languages(posts, vocabulary))))
+    assert found == [(n, None, names[7]) for n in range(1000)]
+    assert sent < 15 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 2, 100])
+def test_broadcast_and_joined_tags_vote_together(cluster, broadcast_rows):
+    known = ["<c><x>"] * 4 + ["<go><x>"] * 3 + ["<go><y>"] * 3 + ["<r><y>"] * 4 + ["<r><z>"]
+    asked = ["<x>", "<y>", "<x><y>", "<x><new>", "<new>", "<c><z>"]
+    rows = [(-n, "2010", tags) for n, tags in enumerate(known + ["<c><w>"], 1)]
+    rows += [(n, "2011", tags) for n, tags in enumerate(asked)]
+    vocabulary = frame(cluster, "language string", [("c",), ("go",), ("r",)])
+    found = predict_languages(frame(cluster, POSTS, rows), vocabulary, broadcast_rows)
+    assert [row[2] for row in rows_of(found)] == ["c", "r", "go", "c", "go", "r"]
+
+
 def test_tags_with_the_same_company_substitute_for_each_other(spark):
     tag_lists = [
         *(f"<{db}><{topic}>" for db in ("pg-sql", "pg-sql", "mysql") for topic in ("join", "key")),
