@@ -189,18 +189,20 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
     """Return ``key, start, passage, hits`` for each stretch of words around possible seeds."""
     bits = seeds.select(F.pmod("seed", F.lit(_FILTER_BITS)).cast("int").alias("bit"))
     marked = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
-    place, value = (column.to_numpy() for column in marked.toArrow())
-    bit_filter = np.zeros(_FILTER_BITS // 64, np.uint64)
-    bit_filter[place] = value.view(np.uint64)
-    shared_filter = texts.sparkSession.sparkContext.broadcast(bit_filter)
+    # Only the words of the filter that have a bit set pass through the driver.
+    filled = [column.to_numpy() for column in marked.toArrow()]
+    shared_words = texts.sparkSession.sparkContext.broadcast(filled)
 
     def scan(batches: Batches) -> Batches:
+        place, value = shared_words.value
+        bit_filter = np.zeros(_FILTER_BITS // 64, np.uint64)
+        bit_filter[place] = value.view(np.uint64)
         for batch in batches:
             words = folded_words(batch["text"])
             hashes, offsets = words.hashes(), words.offsets
             places, ngrams = hash_ngrams(hashes, offsets, search.seed_words)
             bit = ngrams % _FILTER_BITS
-            passes = (shared_filter.value[bit >> 6] >> (bit & 63)) & 1 == 1
+            passes = (bit_filter[bit >> 6] >> (bit & 63)) & 1 == 1
             places, ngrams = places[passes], ngrams[passes].view(np.int64)
 
             rows = np.searchsorted(offsets, places, "right") - 1

@@ -10,6 +10,7 @@ of each vector is counted rather than learnt: how much likelier a positive label
 that word. During training a text's own count is left out, as it will be for new texts.
 """
 
+import io
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -73,6 +74,21 @@ class TextCnn(NamedTuple):
         return active, np.exp(-np.logaddexp(0, -logits))
 
 
+def packed(model: TextCnn) -> bytes:
+    """Serialise a model without the table rows that are zero, as most are after training."""
+    used, buffer = np.flatnonzero(model.table.any(axis=1)).astype(np.int32), io.BytesIO()
+    np.savez(buffer, used, model.table[used], *model[1:])
+    return buffer.getvalue()
+
+
+def unpacked(data: bytes) -> TextCnn:
+    """Restore exactly the model that was ``packed``."""
+    used, vectors, *dense = np.load(io.BytesIO(data)).values()
+    table = np.zeros((TABLE_ROWS, DIMENSIONS), vectors.dtype)
+    table[used] = vectors
+    return TextCnn(table, *dense)
+
+
 def table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the table rows of every word, and the offsets of the texts among the words."""
     words = folded_words(texts)

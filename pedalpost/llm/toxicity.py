@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalpost.llm.batches import Batches, batch_column, list_array, map_batches
+from pedalpost.llm.batches import Batches, batch_column, map_batches
 from pedalpost.llm.corpus import boxed, keyed_texts, picked, unboxed
-from pedalpost.llm.text_cnn import TextCnn, Training, fit, table_rows
+from pedalpost.llm.text_cnn import TextCnn, Training, fit, packed, table_rows, unpacked
 from pedalpost.operators.joins import lookup
 from pedalpost.workspace import materialize
 
@@ -59,23 +59,24 @@ def _fitted(sample: DataFrame, training: Training) -> TextCnn:
             rows, offsets = table_rows(batch["text"])
             examples += np.split(rows, offsets[1:-1])
             labels += batch["toxic"].to_pylist()
-        for weights in fit(examples, np.array(labels, int), training):
-            values = list_array(weights.ravel(), [0, weights.size])
-            yield pa.record_batch({"shape": [weights.shape], "values": values})
+        model = fit(examples, np.array(labels, int), training)
+        yield pa.record_batch({"model": [packed(model)]})
 
-    fetched = map_batches(sample, train, "shape array<bigint>, values array<float>").toArrow()
-    weights = [values.values.to_numpy().reshape(shape.as_py()) for shape, values in zip(*fetched)]
+    fetched = map_batches(sample, train, "model binary").collect()
     # Spark does not call the function at all if the sample is empty.
-    return TextCnn(*weights) if weights else fit([], np.empty(0, int), training)
+    return unpacked(fetched[0].model) if fetched else fit([], np.empty(0, int), training)
 
 
 def toxicity(text: Column | str, model: TextCnn) -> Column:
     """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
-    # The model's size is fixed: about 17 MB.
-    shared = SparkSession.active().sparkContext.broadcast(tuple(model))
+    # The model's size is bounded: about 17 MB, of which only the rows in use travel.
+    shared = SparkSession.active().sparkContext.broadcast(packed(model))
+    in_task = None
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(TextCnn(*shared.value).probabilities(texts))
+        nonlocal in_task
+        in_task = in_task or unpacked(shared.value)
+        return pa.array(in_task.probabilities(texts))
 
     return batch_column(score, "double", text)
 

@@ -1,6 +1,7 @@
 """The toxicity classifier and its thresholds. The "toxic" words here are made up for the tests."""
 
 import os
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,18 @@ def test_held_out_documents(spark):
     assert not any(row.held_out and row.doc_id in learnt for row in scores)
 
 
+def test_a_model_travels_without_its_unused_rows_and_scores_the_same(spark, model, monkeypatch):
+    def recording_broadcast(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    broadcast, sizes, text = spark.sparkContext.broadcast, [], f"{prose(4, 20)} grolk"
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording_broadcast)
+    scored = toxicity.score_documents(table(spark, DOCUMENTS, [(1, text, "en")]), model)
+    assert scored.first().score == model.probabilities(pa.array([text]))[0]
+    assert 0 < sum(sizes) < model.table.nbytes / 20
+
+
 def test_one_word_at_the_end_of_a_very_long_text_counts(model):
     harmless = prose(900, 50) * 2000
     clean, toxic = model.probabilities(pa.array([harmless, f"{harmless} “GROLK!”"]))
