@@ -92,7 +92,8 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets skipped stages, which wrote nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
 
 
