@@ -13,10 +13,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from pedalpost.llm.batches import binary_array, flat_bytes, offsets_of, ranges
+from pedalpost.llm.batches import binary_array, flat_bytes, list_array, offsets_of, ranges
 from pedalpost.llm.words import hash_ngrams, mix, spaced_words
 
+Counts = int | np.ndarray | Column
+
 # One byte is kept of each minimum, and they are compared a batch at a time.
 SIGNATURE_BYTES = 288
 _BATCH = 32
@@ -68,7 +71,7 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
-    def reached_by(self, shared: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+    def reached_by(self, shared: Counts, total: Counts) -> bool | np.ndarray | Column:
         """Whether ``shared`` out of ``total`` reaches the threshold, in whole numbers."""
         numerator, denominator = self._ratio
         return denominator * shared >= numerator * total
@@ -79,6 +82,11 @@ class Similarity:
         shifted = (words[step:] for step in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
+    def hashed_shingles(self, texts: pa.Array) -> pa.ListArray:
+        """Return a 64-bit hash of every shingle of each text, repeats included."""
+        hashes, offsets = self._shingle_hashes(texts)
+        return list_array(hashes.view(np.int64), offsets)
+
     def sign(self, texts: pa.Array) -> pa.StructArray:
         """Return ``n_shingles`` and the ``signature`` of each text."""
         hashes, offsets = self._shingle_hashes(texts)

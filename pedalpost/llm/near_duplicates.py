@@ -1,12 +1,15 @@
 """Grouping near copies: MinHash bands propose, a Bayesian test prunes, full shingle sets decide.
 
 Equal texts are one *node*. Nodes that agree in a band share a *bucket* and are candidates. Only
-the groups are wanted, not every link, so candidates are tried in two passes:
+the groups are wanted, not every link, so candidates are tried in three passes:
 
 1. Each node is compared with its *anchor*, the most central node in any of its buckets. This takes
    one comparison per node and settles the bulk of even a huge family of near copies.
-2. All candidates that the first pass left in different families are compared, in tiles of bounded
-   size. No bucket is cut short, so no link that could join two groups is skipped.
+2. The nodes of buckets that this leaves much divided are the *crowd*. Among themselves they meet in
+   the finer buckets of ``rare_shingles``, which part only texts that cannot reach the threshold.
+   Each is compared with the anchors of those.
+3. All candidates that are still in different families are compared, in tiles of bounded size. No
+   bucket is cut short, so no link that could join two groups is skipped.
 
 For the exact comparison each node has a *home*, about a megabyte of related texts. A text that must
 meet several nodes of a home travels there once. A home with many such guests receives them in
@@ -33,15 +36,22 @@ from pedalpost.llm.batches import (
 )
 from pedalpost.llm.corpus import keyed_texts, unboxed
 from pedalpost.llm.minhash import Similarity, signature_matrix
+from pedalpost.llm.rare_shingles import fewest_differences, parity_matrix, rare_seats
 from pedalpost.operators.graph.components import connected_components
 from pedalpost.operators.joins import lookup
-from pedalpost.workspace import materialize
+from pedalpost.workspace import advance, materialize
 
 _BUCKET = ["band", "bucket"]
 _HOME_BYTES = 1 << 20
 _HOME_NODES = 128
 _PAIRS_AT_ONCE = 100_000
 
+# With more nodes than this outside its largest family, a bucket is divided before it is paired up.
+_FEW_OUTSIDERS = 8
+
+# The crowd's own buckets come before those of every band.
+_CROWD_BAND = -1
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = 1024
@@ -112,12 +122,29 @@ def _links(
     housed = candidates.select("key", "node", "home").join(texts, "key")
     housed = materialize(housed.dropDuplicates(["key"]).drop("key"))
 
-    to_anchors = materialize(_confirmed(_anchor_visits(candidates, similarity), housed, similarity))
-    followers = to_anchors.select(F.col("src").alias("family"), F.col("dst").alias("node"))
+    def to_anchors(followers: DataFrame) -> DataFrame:
+        visits = _anchor_visits(followers, candidates, similarity)
+        return materialize(_confirmed(visits, housed, similarity))
+
+    stars = to_anchors(candidates)
+    members = _in_families(candidates, stars)
+    crowd = materialize(_crowd(members, similarity))
+    crowd_seats = rare_seats(crowd.join(housed, "node"), similarity)
+    if not crowd_seats.isEmpty():
+        merged = connected_components(stars.union(to_anchors(_reanchored(members, crowd_seats))))
+        stars = merged.select(F.col("component").alias("src"), F.col("node").alias("dst"))
+        members = _in_families(candidates, stars)
+
+    tiles = _tiles(members, _seats(members, crowd, crowd_seats, similarity), tile_nodes)
+    visits = materialize(_tile_visits(tiles, similarity))
+    return stars.union(advance(visits, _confirmed(visits, housed, similarity)))
+
+
+def _in_families(candidates: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add each node's ``family``: the one ``src`` that links to it, or else the node itself."""
+    followers = stars.select(F.col("src").alias("family"), F.col("dst").alias("node"))
     members = candidates.join(followers, "node", "left")
-    members = members.withColumn("family", F.coalesce("family", "node"))
-    visits = _tile_visits(_tiles(members, similarity, tile_nodes), similarity)
-    return to_anchors.union(materialize(_confirmed(visits, housed, similarity)))
+    return members.withColumn("family", F.coalesce("family", "node"))
 
 
 def _in_buckets(nodes: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
@@ -153,51 +180,110 @@ def _anchored(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(anchored, homes, ["anchor"]).withColumn("home", home).drop("homes")
 
 
-def _anchor_visits(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _anchor_visits(followers: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``home, node, hosts``: each anchor with the followers that the test does not prune."""
 
     def survives(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         both, rows = signature_matrix(pa.concat_arrays([ours, theirs])), np.arange(len(ours))
-        return pa.array(np.isin(rows, similarity.survivors(both, rows, rows + len(ours))))
+        return pa.array(np.isin(rows, _promising(both, rows, rows + len(ours), similarity)))
 
-    anchors = candidates.select(F.col("node").alias("anchor"), F.col("signature").alias("theirs"))
+    anchors = nodes.select(F.col("node").alias("anchor"), F.col("signature").alias("theirs"))
     return (
-        lookup(candidates.where("node != anchor"), anchors, ["anchor"])
+        lookup(followers.where("node != anchor"), anchors, ["anchor"])
         .where(batch_column(survives, "boolean", "signature", "theirs"))
         .groupBy("home", F.col("anchor").alias("node"))
         .agg(F.collect_list("node").alias("hosts"))
     )
 
 
-def _tiles(members: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _promising(
+    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Return the numbers of the pairs of rows that agree in a band and survive the test."""
+    alive = similarity.survivors(signatures, left, right)
+    bands, width = similarity.banding
+    equal = signatures[left[alive], : bands * width] == signatures[right[alive], : bands * width]
+    return alive[equal.reshape(-1, bands, width).all(axis=2).any(axis=1)]
+
+
+def _crowd(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return ``node, family, n_shingles`` for all members of the buckets with many outsiders."""
+    seats = _in_buckets(members, similarity, "family", "n_shingles")
+    crowded = (
+        seats.groupBy(*_BUCKET, "family")
+        .count()
+        .groupBy(_BUCKET)
+        .agg((F.sum("count") - F.max("count")).alias("outsiders"))
+        .where(F.col("outsiders") > _FEW_OUTSIDERS)
+    )
+    return lookup(seats, crowded, _BUCKET).select("node", "family", "n_shingles").distinct()
+
+
+def _reanchored(members: DataFrame, crowd_seats: DataFrame) -> DataFrame:
+    """Give members a row for each ``anchor`` of another family that leads one of their buckets.
+
+    A bucket's anchor is the node that has the greatest part of its shingles left to share.
+    """
+    seats = crowd_seats.join(members, "node")
+    part = F.col("shareable") / F.col("n_shingles")
+    leader = F.max(F.struct(part, "centrality", "node", "family")).alias("leader")
+    leaders = seats.where("NOT is_passive").groupBy("bucket").agg(leader)
+    return (
+        lookup(seats, leaders, ["bucket"])
+        .where("family != leader.family")
+        .select("node", "home", "signature", F.col("leader.node").alias("anchor"))
+        .distinct()
+    )
+
+
+def _seats(
+    members: DataFrame, crowd: DataFrame, crowd_seats: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Return the columns of ``rare_seats``, ``band`` and ``family``; two passive seats never meet.
+
+    The crowd has buckets of its own, and stays in those of the bands for the other nodes' sake.
+    """
+    marked = members.join(crowd.select("node", F.lit(True).alias("in_crowd")), "node", "left")
+    marked = marked.withColumns(
+        {"shareable": F.col("n_shingles"), "is_passive": F.isnotnull("in_crowd")}
+    )
+    own = crowd_seats.join(members.select("node", "family"), "node")
+    return _in_buckets(marked, similarity, "family", "shareable", "is_passive").unionByName(
+        own.withColumn("band", F.lit(_CROWD_BAND)), allowMissingColumns=True
+    )
+
+
+def _tiles(members: DataFrame, seats: DataFrame, tile_nodes: int) -> DataFrame:
     """Cut each bucket of several families into tiles: ``members`` of one block, or of two.
 
-    The bucket's largest family fills the last blocks, which need not meet each other.
+    The bucket's largest family, or its passive seats if they are more, fill the last blocks, which
+    need not meet each other.
     """
-    seats = _in_buckets(members, similarity, "family")
-    outsiders = F.sum("count") - F.max("count")
+    insiders = F.greatest(F.max("count"), F.sum("passive"))
+    largest = F.max(F.struct("count", "family"))["family"]
     mixed = (
         seats.groupBy(*_BUCKET, "family")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("is_passive").alias("passive"))
         .groupBy(_BUCKET)
         .agg(
-            F.max(F.struct("count", "family"))["family"].alias("largest"),
-            F.ceil(outsiders / tile_nodes).alias("outer_blocks"),
-            F.ceil(F.max("count") / tile_nodes).alias("inner_blocks"),
+            F.when(F.max("count") == insiders, largest).alias("largest"),
+            F.ceil((F.sum("count") - insiders) / tile_nodes).alias("outer_blocks"),
+            F.ceil(insiders / tile_nodes).alias("inner_blocks"),
         )
         .where("outer_blocks > 0")
     )
     outer, inner, lot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
-    is_inside = F.col("family") == F.col("largest")
+    is_inside = F.coalesce(F.col("family") == F.col("largest"), "is_passive")
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
+    bounds = ["shareable", "is_passive", "parities"]
     seated = (
         lookup(seats, mixed, _BUCKET)
         .withColumns({"block": block, "partners": partners})
         .groupBy("node")
-        .agg(F.collect_list(F.struct(*_BUCKET, "block", "partners")).alias("seats"))
+        .agg(F.collect_list(F.struct(*_BUCKET, *bounds, "block", "partners")).alias("seats"))
     )
-    member = F.struct("block", "node", "family", "home", "n_shingles", "signature")
+    member = F.struct("block", "node", "family", "home", "n_shingles", *bounds, "signature")
     return (
         members.join(seated, "node")
         .select("*", F.inline("seats"))
@@ -216,13 +302,17 @@ def _tile_visits(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             yield from _surviving_pairs(batch, similarity)
 
     found = map_batches(tiles, prune, "home bigint, node bigint, hosts array<bigint>")
-    return found.groupBy("home", "node").agg(F.flatten(F.collect_list("hosts")).alias("hosts"))
+    hosts = F.array_distinct(F.flatten(F.collect_list("hosts")))
+    return found.groupBy("home", "node").agg(hosts.alias("hosts"))
 
 
 def _surviving_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Batches:
     """Test each member of a tile's low block against the later members of its high block."""
     members, offsets = flat_items(tiles["members"])
-    block, node, family, home, size = (column.to_numpy() for column in members.flatten()[:-1])
+    block, node, family, home, size, shareable, is_passive = (
+        column.to_numpy(zero_copy_only=False) for column in members.flatten()[:-2]
+    )
+    parities = parity_matrix(members.field("parities"))
     signatures = signature_matrix(members.field("signature"))
     bands, width = similarity.banding
     band_keys = signatures[:, : bands * width].copy().view(f"S{width}")
@@ -237,12 +327,17 @@ def _surviving_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Batches:
     cuts = np.flatnonzero(np.diff(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)) + 1
     for some in np.split(places, cuts):
         pairs = np.stack([np.repeat(some, counts[some]), ranges(firsts[some], counts[some])])
-        fits = similarity.reached_by(size[pairs].min(axis=0), size[pairs].max(axis=0))
-        pairs = pairs[:, fits & (family[pairs[0]] != family[pairs[1]])]
+        shared = shareable[pairs].min(axis=0)
+        fits = similarity.reached_by(shared, size[pairs].sum(axis=0) - shared)
+        meets = (family[pairs[0]] != family[pairs[1]]) & ~is_passive[pairs].all(axis=0)
+        pairs = pairs[:, fits & meets]
         # A pair belongs to the first band in which it agrees.
         for earlier, keys in enumerate(band_keys.T):
             pairs = pairs[:, (band[pairs[0]] <= earlier) | (keys[pairs[0]] != keys[pairs[1]])]
-        guest, host = pairs[:, similarity.survivors(signatures, *pairs)]
+        total = size[pairs].sum(axis=0)
+        shared = (total - fewest_differences(parities, *pairs)) // 2
+        pairs = pairs[:, similarity.reached_by(shared, total - shared)]
+        guest, host = pairs[:, _promising(signatures, *pairs, similarity)]
         visits = pa.table({"home": home[host], "node": node[guest], "host": node[host]})
         listed = visits.group_by(["home", "node"], use_threads=False).aggregate([("host", "list")])
         yield from listed.rename_columns({"host_list": "hosts"}).to_batches()

@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pedalpost.llm import near_duplicates as grouping
 from pedalpost.llm.minhash import SIGNATURE_BYTES, Similarity, signature_matrix
 from pedalpost.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pedalpost.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
+from pedalpost.llm.rare_shingles import fewest_differences, parity_matrix, rare_seats
 from tests.llm.support import assert_rows, documents, odd_documents, prose, words_of
+from tests.support import frame
 
 
 def brute_force(rows, percent):
@@ -50,6 +53,71 @@ def test_no_link_is_lost_in_buckets_of_many_tiles(cluster):
     assert_rows(near_duplicate_groups(documents(cluster, rows), Similarity(0.85), 8), expected)
 
 
+def edited_copies(text, edits):
+    """Return made-up copies of a text, in each of which so many words are deliberately replaced."""
+    dice, copies = random.Random(text), []
+    for count in edits:
+        words = text.split()
+        for place in dice.sample(range(len(words)), count):
+            words[place] = f"edit{dice.randrange(1000)}"
+        copies.append(" ".join(words))
+    return copies
+
+
+@pytest.mark.parametrize(
+    "versions",
+    [
+        {prose(1, 150): [0] + [1, 4] * 200},
+        {prose(1, 150): [3] * 400},
+        {prose(1, 150): [0] + [1] * 250, f"{prose(1, 130)} {prose(2, 20)}": [0] + [1] * 150},
+    ],
+    ids=["near misses around a family", "near misses without a centre", "two versions"],
+)
+def test_a_large_group_costs_few_comparisons_per_text(spark, monkeypatch, versions):
+    confirmed, compared = grouping._confirmed, []
+
+    def counting(visits, *arguments):
+        compared.extend(len(visit.hosts) for visit in visits.collect())
+        return confirmed(visits, *arguments)
+
+    monkeypatch.setattr(grouping, "_confirmed", counting)
+    rows = list(enumerate(itertools.chain(*itertools.starmap(edited_copies, versions.items()))))
+    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 80))
+    assert sum(compared) < 5 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.85])
+def test_rare_shingles_part_no_near_copies_of_any_size(spark, threshold):
+    # Made-up copies of copies, in which words are deliberately cut out, put in and repeated.
+    dice, family, similarity = random.Random(0), [prose(1, 90).split()], Similarity(threshold)
+    for number in range(300):
+        words = list(dice.choice(family))
+        place = dice.randrange(len(words))
+        added = dice.choice([prose(number % 9, dice.randint(0, 6)).split(), words[:7]])
+        words[place : place + dice.randint(0, 9)] = added
+        family.append(words)
+    texts = list(map(" ".join, family))
+    sets = [similarity.shingles(text.encode()) for text in texts]
+    rows = [(node, node // 3, len(sets[node]), text) for node, text in enumerate(texts)]
+    crowd = frame(spark, "node bigint, family bigint, n_shingles bigint, text string", rows)
+    seats = rare_seats(crowd, similarity).orderBy("node").collect()
+    parities = parity_matrix(pa.array([seat.parities for seat in seats]))
+
+    met = set()
+    for (left, one), (right, two) in itertools.combinations(enumerate(seats), 2):
+        if one.bucket == two.bucket and not (one.is_passive and two.is_passive):
+            ours, theirs = sets[one.node], sets[two.node]
+            assert fewest_differences(parities, [left], [right]) <= len(ours ^ theirs)
+            if len(ours & theirs) <= min(one.shareable, two.shareable):
+                met.add((one.node, two.node))
+    links = {
+        (one, two)
+        for (one, ours), (two, theirs) in itertools.combinations(enumerate(sets), 2)
+        if one // 3 != two // 3 and similarity.reached_by(len(ours & theirs), len(ours | theirs))
+    }
+    assert len(links) > 100 and links <= met
+
+
 def test_the_threshold_is_exact_and_only_ascii_is_lower_cased(spark):
     first, second = prose(1, 24).split(), prose(2, 104).split()
     texts = [first, first[:21], second, second[:88], ["A", "b"], ["a\n", "B"], ["É"], ["é"], [], []]
