@@ -5,7 +5,7 @@ every trip in its state store for ever. This job instead keeps a Parquet history
 undockings, and reads only the weeks of it that a batch's times can reach.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +17,7 @@ from pedalpost.workspace import materialize, release
 
 _PLACE_SCHEMA = "bike_id bigint, terminal bigint"
 _WAITS_PER_SLOT = 4
+_ENDS_PER_TILE = 1000
 
 
 def append_turnarounds(
@@ -59,27 +60,55 @@ def _table(spark: SparkSession, path: str) -> KeyedTable:
 def _matches(new: DataFrame, earlier: DataFrame, within_seconds: int) -> DataFrame:
     """Let returns look ahead for departures, and keep the matches of which a side is new.
 
-    The join key includes a time slot, so nothing meets a bike's whole history at a terminal. One
-    shuffle by that key serves both to drop repeated rows and to join.
+    Both sides are read and shuffled together, where a join would scan every row once per side.
+    The key includes a time slot, so nothing meets a bike's whole history at a terminal.
     """
     ends = new.withColumn("is_new", F.lit(True)).unionByName(
         earlier.withColumn("is_new", F.lit(False))
     )
-    key = ["bike_id", "terminal", "slot"]
-
-    def side(is_start: bool, slot: Column, *names: str) -> DataFrame:
-        slotted = ends.where(F.col("is_start") == is_start).withColumn("slot", slot)
-        copies = slotted.repartition(*key).groupBy(*key, "trip_id", "time")
-        return copies.agg(F.max("is_new")).toDF(*key, *names)
-
+    key, is_start = ["bike_id", "terminal", "slot"], F.col("is_start")
     time, wait = F.col("time"), F.make_dt_interval(secs=F.lit(within_seconds))
     first, last = (time_slot(end, within_seconds * _WAITS_PER_SLOT) for end in (time, time + wait))
-    in_reach = F.explode(F.sequence(first, last))
-    returns = side(False, in_reach, "returning_trip", "returned", "new_return")
-    departures = side(True, first, "departing_trip", "departed", "new_departure")
+    in_reach = F.explode(F.when(is_start, F.array(first)).otherwise(F.sequence(first, last)))
+
+    slot = Window.partitionBy(*key)
+    has_both_sides = F.bool_or(is_start).over(slot) & F.bool_or(~is_start).over(slot)
+    candidates = (
+        ends.withColumn("slot", in_reach)
+        .withColumn("may_match", has_both_sides & F.bool_or("is_new").over(slot))
+        .where("may_match")
+    )
     return (
-        returns.join(departures, key)
+        _pair_up(candidates, key)
         .where("(new_return OR new_departure) AND returning_trip != departing_trip")
         .where(F.col("departed").between(F.col("returned"), F.col("returned") + wait))
         .select("bike_id", "terminal", "returning_trip", "departing_trip")
     )
+
+
+def _pair_up(ends: DataFrame, key: list[str]) -> DataFrame:
+    """Pair every distinct return with every distinct departure of the same ``key``.
+
+    A set cannot spill, so each side is cut into tiles, and a tile meets all of the other side's.
+    """
+    is_start, trip_end = F.col("is_start"), F.struct("trip_id", "time", "is_new")
+    number = F.dense_rank().over(Window.partitionBy(*key, is_start).orderBy("trip_id", "time"))
+
+    def tiles(on_side: Column) -> Column:
+        last = F.max(F.when(on_side, F.col("tile"))).over(Window.partitionBy(*key))
+        return F.when(on_side, F.array("tile")).otherwise(F.sequence(F.lit(0), last))
+
+    return (
+        ends.withColumn("tile", F.floor(number / _ENDS_PER_TILE))
+        .withColumns({"return_tiles": tiles(~is_start), "departure_tiles": tiles(is_start)})
+        .withColumn("return_tile", F.explode("return_tiles"))
+        .withColumn("departure_tile", F.explode("departure_tiles"))
+        .groupBy(*key, "return_tile", "departure_tile")
+        .agg(
+            F.collect_set(F.when(~is_start, trip_end)).alias("returns"),
+            F.collect_set(F.when(is_start, trip_end)).alias("departures"),
+        )
+        .select("*", F.inline("returns").alias("returning_trip", "returned", "new_return"))
+        .select("*", F.inline("departures").alias("departing_trip", "departed", "new_departure"))
+        .drop("return_tile", "departure_tile", "returns", "departures")
+    )

@@ -86,6 +86,15 @@ def final_plan(result: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run ``action`` and return how many rows its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return how many rows its jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     action()
@@ -94,7 +103,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     # In a long session Spark soon forgets skipped stages, which wrote nothing.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [context.statusStore().lastStageAttempt(n) for n in stages]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,15 @@ from pedalpost.sources.lines import stream_lines
 from pedalpost.sources.tables import table_schema
 from pedalpost.streaming import bikes, demand, intake, posts, turnarounds
 from pedalpost.streaming.runs import catch_up, stream_table
-from tests.support import frame, post_line, rows_of, shuffled_rows, trip_line, write_files
+from tests.support import (
+    frame,
+    post_line,
+    rows_of,
+    scanned_rows,
+    shuffled_rows,
+    trip_line,
+    write_files,
+)
 
 WEEK = 7 * 24 * 60
 
@@ -119,6 +127,28 @@ def test_a_batch_shuffles_the_history_of_its_own_weeks_only_and_only_once(spark,
     assert rows_of(turnarounds.read_turnarounds(spark, target)) == [(7, 3, 3, 1000)]
 
 
+def test_a_batch_reads_the_history_once_for_returns_and_departures(spark, target, deliver):
+    def run(*trips):
+        writer = turnarounds.append_turnarounds(deliver(*trips), target)
+        return scanned_rows(spark, lambda: catch_up(writer))
+
+    run(*(trip(n, 0, 5, terminal=n) for n in range(500)))
+    stored_ends = 2 * 500
+    assert stored_ends <= run(trip(500, 10, 20, terminal=3)) < 1.1 * stored_ends
+    assert rows_of(turnarounds.read_turnarounds(spark, target)) == [(7, 3, 3, 500)]
+
+
+def test_every_match_of_a_crowded_quarter_hour_is_found(spark, target, deliver):
+    few, many = range(2), range(10, 2510)
+    trips, expected = [], []
+    for terminal, returning, departing in [(1, few, many), (2, many, few)]:
+        trips += [trip(n, -100, 5, terminal=terminal) for n in returning]
+        trips += [trip(n, 10, 200, terminal=terminal) for n in departing]
+        expected += [(7, terminal, first, second) for first in returning for second in departing]
+    catch_up(turnarounds.append_turnarounds(deliver(*trips, *trips), target))
+    assert rows_of(turnarounds.read_turnarounds(spark, target)) == expected
+
+
 def test_repeated_trips_match_once_after_a_stop_between_history_and_matches(
     spark, target, deliver, crash_after_writing
 ):

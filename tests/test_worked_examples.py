@@ -163,6 +163,22 @@ def test_relocations_skip_repeats_and_unknown_terminals(answer):
     assert answer("bike_relocations", trips=trips) == [(2, 1, 3, 2)]
 
 
+def test_turnarounds_pair_all_trips_in_reach_once_and_nulls_match_nothing(answer):
+    returns = [trip(1, 0, 50)] * 3 + [trip(2, 0, 59), trip(2, 0, 60)]
+    returns += [trip(3, 0, 55, **{gap: None}) for gap in ("bike_id", "end_terminal", "end_date")]
+    departures = [
+        trip(trip_id, start, 500, start_terminal=2)
+        for trip_id, start in [(4, 49), (5, 50), (2, 61), (6, 65), (6, 65), (7, 75), (8, 76)]
+    ]
+    departures += [
+        trip(9, 60, 500, start_terminal=2, bike_id=None),
+        trip(9, 60, 500, start_terminal=None),
+        trip(9, 60, 500, start_terminal=2, start_date=None),
+    ]
+    matches = answer("stream_bike_turnarounds", trips=returns + departures)
+    assert matches == [(7, 2, *pair) for pair in [(1, 2), (1, 5), (1, 6), (2, 6), (2, 7)]]
+
+
 def test_each_audit_rule_at_its_boundary(answer):
     trips = [trip(1, 0, duration=None)] * 3 + [trip(2, 0, duration=119), trip(2, 0, duration=120)]
     trips += [
