bike_itineraries: slice only the bikes that need it

Symptom: Listing each bike's stops shuffled about five times the size of the trips table.
Evidence: On 2.4 million trips (51 MB) it wrote 251 MB of shuffle and read 303 MB. Every bike took the route meant for very busy ones: a range shuffle, a window shuffle, a written table and two shuffles to gather the list.
Fix: Count trips per bike and slice only bikes above one partition's share; fewer of them exist than partitions, so that list is safe to broadcast. The others are ordered and gathered in one shuffle by bike. bike_relocations shares the ordering step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 453 -> 306 s, shuffle 2.51 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.48 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1638 -> 877 s, shuffle 15.31 -> 3.31 GB, spill 1.70 -> 0.00 GB, read 2.87 -> 2.91 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 434 -> 320 s, shuffle 2.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.47 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -2,7 +2,8 @@
 
 A plain window sorts each group in one task. Here the rows are cut into slices of equal size by
 range, so a large group spans many slices. Each slice is scanned on its own, and the few values
-that cross slice boundaries are carried over afterwards.
+that cross slice boundaries are carried over afterwards. Slicing costs a second shuffle and a written
+table, which small groups can do without; ``split_by_group_size`` finds them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pedalpost.operators.ranges import expand_range
 from pedalpost.operators.ranking import Order
+from pedalpost.session import SHUFFLE_PARTITIONS
 from pedalpost.workspace import materialize
 
 
@@ -35,15 +37,44 @@ def previous(value: Column) -> Lookback:
     return Lookback(boxed, F.last, lambda far, near: F.coalesce(near, far)["value"])
 
 
+def split_by_group_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of small groups, and of those with more than one shuffle partition's share.
+
+    The groups are counted in a pass of their own, so ``rows`` should be cheap to read again.
+    """
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sizes = rows.groupBy(F.col(key).alias("_group")).count()
+    share = sizes.select(F.sum("count") / partitions).scalar()
+    # Fewer groups than there are partitions can exceed that share, however many rows there are.
+    large = F.broadcast(materialize(sizes.where(F.col("count") > share).select("_group")))
+    is_listed = F.col(key).eqNullSafe(F.col("_group"))
+    return rows.join(large, is_listed, "left_anti"), rows.join(large, is_listed, "left_semi")
+
+
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Order, **lookbacks: Lookback
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    *,
+    small_groups: bool = False,
+    **lookbacks: Lookback,
 ) -> DataFrame:
     """Add one column per lookback, taking each group of ``keys`` in ``order``.
 
-    Rows that tie in keys and order share a slice, so collapse copies first.
+    Rows that tie in keys and order share a slice, so collapse copies first. With ``small_groups``
+    each group is scanned whole by one task, and the result stays partitioned by ``keys``.
     """
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
     values = {name: lookback.value for name, lookback in lookbacks.items()}
+    if small_groups:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        scanned = rows.withColumn("_near", _summaries(lookbacks, values, whole, last_row=-1))
+        results = [
+            lookback.combine(F.lit(None), F.col("_near")[name]).alias(name)
+            for name, lookback in lookbacks.items()
+        ]
+        return scanned.select(*rows.columns, *results)
+
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
     is_last = F.lead(F.lit(1)).over(within).isNull()
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)

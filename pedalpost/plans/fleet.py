@@ -10,6 +10,7 @@ from pedalpost.operators.ordered import (
     number_repeated_rows,
     number_rows,
     previous,
+    split_by_group_size,
     total_before,
 )
 from pedalpost.operators.ranking import top_per_group
@@ -90,23 +91,28 @@ def top_bike_route(trips: DataFrame) -> DataFrame:
     return bike_routes(trips.join(single_row, "bike_id", "left_semi"))
 
 
-def _legs(trips: DataFrame) -> DataFrame:
-    """Each bike's distinct trips, with their ``leg`` from 0 and where the bike was ``left_at``."""
-    legs = trips.dropna(subset=["bike_id", "start_date"]).select("bike_id", *_LEG_ORDER).distinct()
-    return look_back(
-        legs,
-        ["bike_id"],
-        [F.asc_nulls_last(column) for column in _LEG_ORDER],
-        leg=total_before(F.lit(1)),
-        left_at=previous(F.col("end_terminal")),
+def _legs(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bike's distinct trips, with their ``leg`` from 0 and where the bike was ``left_at``.
+
+    The first table has the ordinary bikes and is partitioned by bike. The second has the bikes
+    with so many trips that several tasks must share them.
+    """
+    rides = trips.dropna(subset=["bike_id", "start_date"]).select("bike_id", *_LEG_ORDER)
+    ordinary, busy = split_by_group_size(rides, "bike_id")
+    order = [F.asc_nulls_last(column) for column in _LEG_ORDER]
+    lookbacks = {"leg": total_before(F.lit(1)), "left_at": previous(F.col("end_terminal"))}
+    return (
+        look_back(ordinary.distinct(), ["bike_id"], order, small_groups=True, **lookbacks),
+        look_back(busy.distinct(), ["bike_id"], order, **lookbacks),
     )
 
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Moves without a rider: a bike left at one terminal starts its next trip at another."""
     left_at, taken_from = F.col("left_at"), F.col("start_terminal")
+    ordinary, busy = _legs(trips)
     return (
-        _legs(trips)
+        ordinary.unionByName(busy)
         .where(left_at != taken_from)
         .groupBy(left_at.alias("from_terminal"), taken_from.alias("to_terminal"))
         .agg(F.count("*").alias("moves"), F.count_distinct("bike_id").alias("bikes"))
@@ -116,12 +122,17 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
 def bike_itineraries(trips: DataFrame) -> DataFrame:
     """One row per bike with the terminals it passed through, none twice in a row.
 
-    A list is put together from pieces that are sorted by different tasks. Only the finished
-    row, at eight bytes per stop, has to fit into one; ``bike_routes`` has no such limit.
+    A busy bike's list is put together from pieces that are sorted by different tasks. Only the
+    finished row, at eight bytes per stop, has to fit into one; ``bike_routes`` has no such limit.
     """
+    ordinary, busy = _legs(trips.dropna(subset=["start_terminal", "end_terminal"]))
+    # Gathered before the union, an ordinary bike's stops need no further shuffle.
+    return _gather_stops(ordinary).unionByName(_gather_stops(busy))
+
+
+def _gather_stops(legs: DataFrame) -> DataFrame:
     start, end = F.col("start_terminal"), F.col("end_terminal")
     new_stops = F.array_compact(F.array(F.nullif(start, F.col("left_at")), F.nullif(end, start)))
-    legs = _legs(trips.dropna(subset=["start_terminal", "end_terminal"]))
     stops = F.flatten(F.sort_array(F.collect_list(F.struct("leg", "stops")))["stops"])
     return (
         legs.withColumn("stops", new_stops)

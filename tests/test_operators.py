@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pedalpost.operators.itemsets import frequent_itemsets
 from pedalpost.operators.joins import lookup
-from pedalpost.operators.ordered import look_back, number_repeated_rows, previous, total_before
+from pedalpost.operators.ordered import (
+    look_back,
+    number_repeated_rows,
+    previous,
+    split_by_group_size,
+    total_before,
+)
 from pedalpost.operators.pairs import member_pairs
 from pedalpost.operators.quantiles import exact_percentiles
 from pedalpost.operators.ranges import expand_range
@@ -38,6 +44,22 @@ def test_look_back_equals_a_plain_window(cluster, skewed, keys):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_small_groups_scanned_whole_equal_sliced_ones(skewed):
+    value, order = F.col("value"), [F.desc("step")]
+    lookbacks = {"total": total_before(value), "last": previous(value)}
+    whole = look_back(skewed, ["key"], order, small_groups=True, **lookbacks)
+    sliced = look_back(skewed, ["key"], order, **lookbacks)
+    assert whole.dtypes == sliced.dtypes
+    assert rows_of(whole) == rows_of(sliced)
+
+
+@pytest.mark.parametrize(("hot", "rare"), [(7, None), (None, 7)])
+def test_a_group_is_large_only_beyond_the_share_of_one_partition(cluster, hot, rare):
+    small, large = [(1,)] * 5 + [(2,), (rare,), (rare,)], [(hot,)] * 6 + [(3,)] * 6
+    parts = split_by_group_size(frame(cluster, "key int", small + large), "key")
+    assert [rows_of(part) for part in parts] == [in_order(small), in_order(large)]
+
+
 def test_copies_of_a_row_get_consecutive_numbers(cluster):
     rows = frame(cluster, "name string", [("b",)] * 25_000 + [("c",), ("a",)])
     numbered = rows_of(number_repeated_rows(rows, [], ["name"], "number"))

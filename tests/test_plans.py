@@ -1,13 +1,16 @@
 """Properties of physical plans that small results cannot show but large inputs depend on."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from pedalpost.queries import files, fleet, languages, loads, reports, tags
 from pedalpost.queries.demand import ridership_rollup
 from pedalpost.session import settings
-from tests.support import final_plan
+from tests.support import final_plan, shuffled_rows, write_tables
+
+FLEET_TRIPS = 4000
 
 
 @pytest.fixture
@@ -19,6 +22,14 @@ def plan_of(spark, messy_dir):
     return plan
 
 
+@pytest.fixture
+def fleet_dir(tmp_path):
+    """A data folder in which 40 bikes share the trips evenly."""
+    starts = (datetime(2023, 1, 1) + timedelta(minutes=n) for n in range(FLEET_TRIPS))
+    trips = [(n, 60, time, "A", 1, time, "B", 2, n % 40, "", "z") for n, time in enumerate(starts)]
+    return write_tables(tmp_path, trips=trips)
+
+
 def test_the_language_report_parses_each_post_once_and_in_the_jvm(plan_of):
     plan = plan_of(reports.language_report)
     assert plan.count("from_xml(") == 1
@@ -69,3 +80,8 @@ def test_a_hot_month_is_cut_to_ten_bikes_before_the_shuffle(plan_of):
 
 def test_the_levels_of_the_rollup_share_one_scan(plan_of):
     assert plan_of(ridership_rollup).count("trips.parquet") == 1
+
+
+def test_itineraries_of_ordinary_bikes_are_not_cut_into_slices(spark, fleet_dir):
+    shuffled = shuffled_rows(spark, lambda: fleet.bike_itineraries(spark, fleet_dir).collect())
+    assert shuffled < 2.1 * FLEET_TRIPS

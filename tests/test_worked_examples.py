@@ -163,6 +163,19 @@ def test_relocations_skip_repeats_and_unknown_terminals(answer):
     assert answer("bike_relocations", trips=trips) == [(2, 1, 3, 2)]
 
 
+@pytest.mark.parametrize("other_trips", [1, 200], ids=["busy bike", "ordinary bike"])
+def test_an_itinerary_skips_copies_and_gaps_and_orders_ties(answer, other_trips):
+    trips = [trip(1, 0), trip(1, 0, duration=5), trip(1, 0, end_terminal=3)]
+    trips += [trip(3, 10, start_terminal=4), trip(2, 10, start_terminal=3, end_terminal=3)]
+    gaps = ("bike_id", "start_date", "start_terminal", "end_terminal")
+    trips += [trip(4, 5, **{gap: None}) for gap in gaps]
+    trips += [trip(n, n, bike_id=8) for n in range(other_trips)]
+    assert answer("bike_itineraries", trips=trips) == [
+        (7, 4, [1, 2, 1, 3, 4, 2]),
+        (8, other_trips, [1, 2] * other_trips),
+    ]
+
+
 def test_turnarounds_pair_all_trips_in_reach_once_and_nulls_match_nothing(answer):
     returns = [trip(1, 0, 50)] * 3 + [trip(2, 0, 59), trip(2, 0, 60)]
     returns += [trip(3, 0, 55, **{gap: None}) for gap in ("bike_id", "end_terminal", "end_date")]
