bike_relocations: drop repeated trips while ordering them

Symptom: Finding moved bikes shuffled about four times the size of the trips table.
Evidence: On 2.4 million trips (51 MB) it wrote 209 MB of shuffle and read 261 MB. One shuffle of 52 MB served only to remove repeated rows.
Fix: Copies of an ordinary bike's trip lie side by side once its trips are sorted, so drop them there. Very busy bikes still remove copies before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 254 s, shuffle 2.12 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 268 -> 239 MB; at 6 GB of input CPU 1471 -> 682 s, shuffle 13.02 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.36 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 414 -> 282 s, shuffle 2.13 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -2,8 +2,8 @@
 
 A plain window sorts each group in one task. Here the rows are cut into slices of equal size by
 range, so a large group spans many slices. Each slice is scanned on its own, and the few values
-that cross slice boundaries are carried over afterwards. Slicing costs a second shuffle and a written
-table, which small groups can do without; ``split_by_group_size`` finds them.
+that cross slice boundaries are carried over afterwards. Slicing costs a second shuffle and a
+written table, which small groups can do without; ``split_by_group_size`` finds them.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,6 +1,6 @@
 """How much each bike is ridden and where it goes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpost.functions.aggregates import total
@@ -101,8 +101,13 @@ def _legs(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     ordinary, busy = split_by_group_size(rides, "bike_id")
     order = [F.asc_nulls_last(column) for column in _LEG_ORDER]
     lookbacks = {"leg": total_before(F.lit(1)), "left_at": previous(F.col("end_terminal"))}
+    # Only copies tie in this order, so the lookback's own shuffle and sort can drop them. A busy
+    # bike may have too many copies for one task, and ``distinct`` thins them before it shuffles.
+    by_bike = Window.partitionBy("bike_id").orderBy(*order)
+    is_first = F.row_number().over(by_bike) == F.rank().over(by_bike)
+    first_copies = ordinary.withColumn("is_first", is_first).where("is_first").drop("is_first")
     return (
-        look_back(ordinary.distinct(), ["bike_id"], order, small_groups=True, **lookbacks),
+        look_back(first_copies, ["bike_id"], order, small_groups=True, **lookbacks),
         look_back(busy.distinct(), ["bike_id"], order, **lookbacks),
     )
 

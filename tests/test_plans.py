@@ -85,3 +85,8 @@ def test_the_levels_of_the_rollup_share_one_scan(plan_of):
 def test_itineraries_of_ordinary_bikes_are_not_cut_into_slices(spark, fleet_dir):
     shuffled = shuffled_rows(spark, lambda: fleet.bike_itineraries(spark, fleet_dir).collect())
     assert shuffled < 2.1 * FLEET_TRIPS
+
+
+@pytest.mark.parametrize("query", [fleet.bike_relocations, fleet.bike_itineraries])
+def test_one_shuffle_orders_the_trips_of_ordinary_bikes_and_drops_copies(spark, fleet_dir, query):
+    assert shuffled_rows(spark, lambda: query(spark, fleet_dir).collect()) < 1.1 * FLEET_TRIPS

@@ -163,6 +163,16 @@ def test_relocations_skip_repeats_and_unknown_terminals(answer):
     assert answer("bike_relocations", trips=trips) == [(2, 1, 3, 2)]
 
 
+@pytest.mark.parametrize("other_trips", [1, 200], ids=["busy bike", "ordinary bike"])
+def test_relocations_count_copies_once_and_order_unknown_terminals_last(answer, other_trips):
+    ends = [(None, 5), (None, 5), (3, None), (3, 4), (3, 4), (1, 2), (1, 2)]
+    trips = [trip(1, 0, start_terminal=start, end_terminal=end) for start, end in ends]
+    trips += [trip(1, 10), trip(1, 10, duration=5), trip(2, 5, bike_id=None)]
+    trips += [trip(3, 6, bike_id=None), trip(4, 5, start_date=None)]
+    trips += [trip(n, n, bike_id=8, end_terminal=1) for n in range(other_trips)]
+    assert answer("bike_relocations", trips=trips) == [(2, 3, 1, 1), (4, 3, 1, 1), (5, 1, 1, 1)]
+
+
 @pytest.mark.parametrize("other_trips", [1, 200], ids=["busy bike", "ordinary bike"])
 def test_an_itinerary_skips_copies_and_gaps_and_orders_ties(answer, other_trips):
     trips = [trip(1, 0), trip(1, 0, duration=5), trip(1, 0, end_terminal=3)]
